@@ -1,0 +1,44 @@
+"""Folder operations on whichever Hadoop file system a path names."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on the local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def children(self) -> list[str]:
+        """Names of the entries directly inside; none if the folder is absent."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def size(self) -> int:
+        """Bytes held by all files below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def absolute_path(self) -> str:
+        """The path from the file system's root, without scheme or host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
+    def rename_to(self, target: Folder) -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self._path} to {target._path}")
+
+    def delete(self) -> None:
+        self._files.delete(self._path, True)
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(str(self._path))
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
