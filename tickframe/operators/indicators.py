@@ -21,6 +21,9 @@ _HILBERT_OUTER, _HILBERT_INNER = 0.0962, 0.5769
 _SHORTEST_CYCLE, _LONGEST_CYCLE = 6.0, 50.0
 _MESA_WARM_UP = 32
 
+# Relative sizes below this are what float arithmetic leaves of an exact zero.
+_NOISE = 1e-12
+
 
 def crossover(series: OrderedSeries, line: str, other: str, name: str = "crossover") -> OrderedSeries:
     """Add 1 where ``line`` crosses above ``other``, -1 where it crosses below, else 0; touching is no cross."""
@@ -184,7 +187,7 @@ def _track_cycle(cycle: tuple, smooth: float) -> tuple[tuple, float]:
     phasor = 0.2 * complex(in_phase[0] - hilbert(quadrature), quadrature[0] + hilbert(in_phase)) + 0.8 * before
     turn = 0.2 * phasor.conjugate() * before + 0.8 * complex(*turn)
     angle = math.atan(turn.imag / turn.real) if turn.real else 0.0
-    measured = min(max(math.tau / angle if angle else period, 0.67 * period), 1.5 * period)
+    measured = min(max(math.tau / angle if abs(angle) > _NOISE else period, 0.67 * period), 1.5 * period)
     period = 0.2 * min(max(measured, _SHORTEST_CYCLE), _LONGEST_CYCLE) + 0.8 * period
-    phase = math.degrees(math.atan(quadrature[0] / in_phase[0])) if in_phase[0] else 0.0
+    phase = math.degrees(math.atan(quadrature[0] / in_phase[0])) if abs(in_phase[0]) > _NOISE * abs(smooth) else 0.0
     return (prices, detrended, in_phase, quadrature, (phasor.real, phasor.imag), (turn.real, turn.imag), period), phase

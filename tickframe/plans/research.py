@@ -63,7 +63,7 @@ def spread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anchored_bars(spark: SparkSession, data_dir: str, period: int = PERIOD_SECONDS) -> DataFrame:
     """Build bars that start at a trade rather than on the clock; a trade or a snapshot closes them."""
-    priced = _trades(spark, data_dir).where(f"{known('price + size')} IS NOT NULL")
+    priced = _trades(spark, data_dir).where("price IS NOT NULL AND size IS NOT NULL")
     events = union_all(
         project(priced, *MARKET, "time", "seq", "price", "size", is_quote="false"),
         project(_books(spark, data_dir), *MARKET, "time", "seq", is_quote="true"),
@@ -118,7 +118,7 @@ def source_activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "market_trades")
+    return derive(read_table(spark, data_dir, "market_trades"), price=known("price"), size=known("size"))
 
 
 def _books(spark: SparkSession, data_dir: str) -> DataFrame:

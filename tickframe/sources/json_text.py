@@ -15,7 +15,9 @@ def parse_object(rows: DataFrame, column: str, schema: str) -> DataFrame:
     cut-off text, whose leading fields must not be trusted, so only such rows are checked a second time.
     """
     parsed = evaluate_once(rows, "doc", f"from_json({column}, '{schema}, _unparsed STRING', {_OPTIONS})")
-    return derive(parsed, doc=f"IF(doc._unparsed IS NULL OR json_object_keys({column}) IS NOT NULL, doc, NULL)")
+    is_closed = rf"(endswith({column}, '}}') OR {column} RLIKE r'\}}\s*\z')"
+    is_object = f"startswith(schema_of_variant(try_parse_json({column})), 'OBJECT')"
+    return derive(parsed, doc=f"IF({is_closed} AND (doc._unparsed IS NULL OR {is_object}), doc, NULL)")
 
 
 def may_hold_string(column: str, word: str) -> str:

@@ -59,13 +59,13 @@ class Layer:
         return spark.read.schema(StructType(fields)).parquet(self.path)
 
     def _any_partition(self, spark: SparkSession) -> str:
-        """One day's folder, whose files show the schema without a listing of the whole layer."""
+        """A recent day's folder, whose files show the schema without a listing of the whole layer."""
         path = self.path
         for column in self.partitions:
             names = [name for name in Folder(spark, path).children() if name.startswith(f"{column}=")]
             if not names:
                 raise FileNotFoundError(f"nothing is stored under {path}")
-            path = f"{path}/{max(names)}"
+            path = f"{path}/{max(names, key=lambda name: (len(name), name))}"
         return path
 
 
