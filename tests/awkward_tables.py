@@ -57,7 +57,10 @@ def feed_messages(dice):
     def levels(around, count):
         noise = (0, 0, 1e-10)
         return [
-            {"price": dice.rarely(dice.price(around) + dice.choice(noise), "9", chance=0.002), "amount": dice.choice([0, 1, 2.5, 7])}
+            {
+                "price": dice.rarely(dice.price(around) + dice.choice(noise), "9", chance=0.002),
+                "amount": dice.choice([0, 1, 2.5, 7]),
+            }
             for _ in range(dice.randint(0, count))
         ]
 
@@ -148,16 +151,23 @@ def order_ticks(dice):
 
 def order_log_lines(dice):
     actions = ["new", "confirm_new", "pending_mass_cancel", "confirm_cxl", "fill", "cancel", "mass_cancel", "reject"]
-    files = {"a/om.log": 260, "b c+d/om.log": 50, "flat/tidy_om.csv": 30, "é/om.log": 0, "a/custom.log": 5, "c/om.log": 1}
+    files = {
+        "a/om.log": 260, "b c+d/om.log": 50, "flat/tidy_om.csv": 30, "é/om.log": 0, "a/custom.log": 5, "c/om.log": 1
+    }
     for path, count in files.items():
         lines = ["2020-03-01 23:50:00.1,orderid,price,size,fillqty,action,state,side,leavesqty,sym,a,b,c,d,e"]
         for _, time in dice.clock(count, steps=(0.000101, 0.02, 1.25, 20, -0.001)):
-            fields = [f"{time:%Y-%m-%d %H:%M:%S.%f}", str(dice.choice([-1, -1, *range(count // 8 + 1)])), "99.5", "2", "1e0"]
+            fields = [
+                f"{time:%Y-%m-%d %H:%M:%S.%f}", str(dice.choice([-1, -1, *range(count // 8 + 1)])), "99.5", "2", "1e0"
+            ]
             fields += [dice.choice(actions), " Sent", "1", "", dice.choice(["BTCUSDP", "EOSUSDT"]), "Limit", "GTC"]
             fields += [dice.choice(["", '"Post,Reject"', '"say ""ö"", twice"']), "", dice.choice(["", "ladder"])]
             line = ",".join(fields)
             if "tidy" not in path:
-                fields[0] = dice.choices([fields[0], f"{time:%Y%m%dT%H:%M:%S.%f}"[:-2], "2020-02-30 10:00:00.1", fields[0][:19]], [12, 6, 1, 1])[0]
+                fields[0] = dice.choices(
+                    [fields[0], f"{time:%Y%m%dT%H:%M:%S.%f}"[:-2], "2020-02-30 10:00:00.1", fields[0][:19]],
+                    [12, 6, 1, 1],
+                )[0]
                 fields[dice.choice([1, 2, 7])] = dice.rarely(fields[1], "n/a", "NaN", "1.5") or ""
                 line = ",".join([*fields, "0", "0"][: dice.choices(range(12, 18), [1, 3, 3, 15, 3, 1])[0]])
                 line = dice.rarely(line, line[:9] + "\0\0" + line[9:], line[:-9], "x", chance=0.1) or ""
@@ -171,11 +181,25 @@ def fix_log(dice):
             fields = [f"55={dice.hot(['BTCUSDP', 'ETHH20'])}", "268=9"]
             for _ in range(dice.randint(0, 12 if kind == "W" else 3)):
                 fields += [f"279={dice.randint(0, 3)}", f"269={dice.choice('000111234')}", f"270={dice.price()}"]
-                fields += [f"271={dice.choice(['0', '1', '2.5', '2.5', 'x'])}", "272=20200301-23:50:00.5", f"1057={dice.randint(1, 3)}"]
+                fields += [
+                    f"271={dice.choice(['0', '1', '2.5', '2.5', 'x'])}",
+                    "272=20200301-23:50:00.5",
+                    f"1057={dice.randint(1, 3)}",
+                ]
             return fields
         if kind in "D8":
-            parties = dice.choices(["453=2", "448=a", "448=b", "447=D", "802=1", "523=x", "803=1", "136=1", "137=2", "9411=k=v"], k=12)
-            return [f"11={dice.hot(range(9))}", "55=BTCUSDP", f"150={dice.choice('0123488')}", "58=遅延", "58=größe 10=1", "453=1", *parties]
+            parties = dice.choices(
+                ["453=2", "448=a", "448=b", "447=D", "802=1", "523=x", "803=1", "136=1", "137=2", "9411=k=v"], k=12
+            )
+            return [
+                f"11={dice.hot(range(9))}",
+                "55=BTCUSDP",
+                f"150={dice.choice('0123488')}",
+                "58=遅延",
+                "58=größe 10=1",
+                "453=1",
+                *parties,
+            ]
         number = numbers[session, 1]
         return {
             "A": [f"108={dice.choice([1, 10])}"],
@@ -198,7 +222,12 @@ def fix_log(dice):
     for seq, time in dice.clock(320):
         session, direction = dice.hot([7, 7, 2**33]), dice.choice([0, 0, 1])
         text = "".join(message() for _ in range(dice.choice([1, 1, 1, 2, 3])))
-        yield {"seq": seq, "session_id": session, "direction": direction, "msg": dice.rarely(text, text[:-1], text + "8=FI", "", f"10=0{SOH}")}
+        yield {
+            "seq": seq,
+            "session_id": session,
+            "direction": direction,
+            "msg": dice.rarely(text, text[:-1], text + "8=FI", "", f"10=0{SOH}"),
+        }
 
 
 def venue_messages(dice):
@@ -207,7 +236,9 @@ def venue_messages(dice):
         number = dice.randint(1, 12)
         fields = {"id": dice.rarely(number), "market": dice.rarely(FUTURES[number % 2 * number // 2]), "status": status}
         fields |= {"clientId": dice.rarely(str(dice.randint(1, 2000)), "manual-1", "9" * 19, "-5"), "type": "limit"}
-        return fields | {"side": "buy", "price": dice.rarely(dice.price()), "size": 1, "filledSize": 0, "remainingSize": 1.0}
+        return fields | {
+            "side": "buy", "price": dice.rarely(dice.price()), "size": 1, "filledSize": 0, "remainingSize": 1.0
+        }
 
     def candle(number=float):
         return {name: dice.rarely(number(dice.price()), chance=0.02) for name in ("open", "high", "low", "close")}
@@ -220,31 +251,76 @@ def venue_messages(dice):
 
     def coins():
         amounts = ["100", "100.00000000", "100.1", "99.9", "0"]
-        return {coin: {"available": dice.rarely(dice.choice(amounts), ""), "freeze": dice.rarely("0.5", "x")} for coin in dice.sample(["EOS", "USDT", "eos"], 2)}
+        return {
+            coin: {"available": dice.rarely(dice.choice(amounts), ""), "freeze": dice.rarely("0.5", "x")}
+            for coin in dice.sample(["EOS", "USDT", "eos"], 2)
+        }
 
     def futures_trade():
         flag = dice.choice([True, False, "true", "false", None])
-        return {"id": dice.rarely(dice.randint(1, 12)), "price": dice.price() + 1e-10, "size": 1, "side": "buy", "liquidation": flag, "time": moment().isoformat()}
+        return {
+            "id": dice.rarely(dice.randint(1, 12)),
+            "price": dice.price() + 1e-10,
+            "size": 1,
+            "side": "buy",
+            "liquidation": flag,
+            "time": moment().isoformat(),
+        }
 
     def spot_trade():
-        return {"id": dice.randint(1, 12), "time": moment().timestamp(), "price": dice.rarely("3.5", ""), "amount": "2", "type": "sell"}
+        return {
+            "id": dice.randint(1, 12),
+            "time": moment().timestamp(),
+            "price": dice.rarely("3.5", ""),
+            "amount": "2",
+            "type": "sell",
+        }
 
     def fill():
-        fields = {"id": dice.rarely(dice.randint(1, 110)), "future": dice.rarely(dice.hot(FUTURES[:2])), "orderId": 2**40}
-        fields |= {"price": dice.price(), "size": dice.rarely(dice.choice([0.1, 0.2, 0.3]), 0), "side": dice.rarely(dice.choice(["buy", "sell"]), chance=0.01)}
-        return fields | {"fee": dice.rarely(0.07), "feeRate": 0.0007, "liquidity": "maker", "time": dice.rarely(time.isoformat(), "late")}
+        fields = {
+            "id": dice.rarely(dice.randint(1, 110)), "future": dice.rarely(dice.hot(FUTURES[:2])), "orderId": 2**40
+        }
+        fields |= {
+            "price": dice.price(),
+            "size": dice.rarely(dice.choice([0.1, 0.2, 0.3]), 0),
+            "side": dice.rarely(dice.choice(["buy", "sell"]), chance=0.01),
+        }
+        return fields | {
+            "fee": dice.rarely(0.07),
+            "feeRate": 0.0007,
+            "liquidity": "maker",
+            "time": dice.rarely(time.isoformat(), "late"),
+        }
 
     def spot_order():
-        fields = {"id": 5, "market": "EOS_USDT", "type": dice.rarely(dice.randint(1, 2)), "price": dice.rarely(str(dice.price(5)), "")}
-        return fields | {"filledAmount": dice.rarely("1.5"), "dealFee": dice.rarely("0.01", ""), "mtime": dice.rarely(moment().timestamp())}
+        fields = {
+            "id": 5,
+            "market": "EOS_USDT",
+            "type": dice.rarely(dice.randint(1, 2)),
+            "price": dice.rarely(str(dice.price(5)), ""),
+        }
+        return fields | {
+            "filledAmount": dice.rarely("1.5"),
+            "dealFee": dice.rarely("0.01", ""),
+            "mtime": dice.rarely(moment().timestamp()),
+        }
 
     def five_minutes():
         end = START + timedelta(minutes=5 * dice.randint(0, 70))
         fields = {"timestamp": dice.rarely(end.isoformat()), "symbol": dice.rarely(dice.hot(["XBTUSD", "ETHUSD"]))}
-        return fields | candle() | {"volume": dice.rarely(dice.choice([0, 0, 5, 40])), "vwap": dice.rarely(dice.price(), chance=0.3)}
+        return fields | candle() | {
+            "volume": dice.rarely(dice.choice([0, 0, 5, 40])), "vwap": dice.rarely(dice.price(), chance=0.3)
+        }
 
     futures = {
-        "ticker": lambda: {"bid": dice.rarely(dice.price()), "bidSize": 1, "ask": 1e-7, "askSize": 2e7, "last": 1.5, "time": moment().timestamp()},
+        "ticker": lambda: {
+            "bid": dice.rarely(dice.price()),
+            "bidSize": 1,
+            "ask": 1e-7,
+            "askSize": 2e7,
+            "last": 1.5,
+            "time": moment().timestamp(),
+        },
         "trades": lambda: some(futures_trade),
         "orders": order,
         "open_orders": lambda: some(order) + some(order),
@@ -257,20 +333,36 @@ def venue_messages(dice):
         lambda: {"method": "order.update", "params": [dice.rarely(dice.randint(1, 3)), spot_order()]},
         lambda: {"method": "balance.update", "params": some(coins)},
         lambda: {"id": 4, "result": coins()},
-        lambda: {"id": dice.choice([5, 6, 7]), "result": {"period": dice.choice([14400, 86400, 60]), **candle(str), "baseVolume": "2.675", "quoteVolume": dice.rarely("-0.125", "")}},
+        lambda: {
+            "id": dice.choice([5, 6, 7]),
+            "result": {
+                "period": dice.choice([14400, 86400, 60]),
+                **candle(str),
+                "baseVolume": "2.675",
+                "quoteVolume": dice.rarely("-0.125", ""),
+            },
+        },
     ]
     for seq, time in dice.clock(900, steps=(0, 0.5, 9.5, 60, 120, -5), start=START - timedelta(hours=4, minutes=30)):
         venue, subaccount = dice.choices(["ftx", "gateio", "bitmex"], [6, 3, 1])[0], dice.rarely(dice.hot(SUBACCOUNTS))
         if venue == "ftx":
             channel = dice.choices(list(futures), [3, 9, 14, 1, 17, 1, 1])[0]
-            payload = {"type": dice.rarely(dice.choice(["update", "history"]), "subscribed", "error"), "channel": channel}
+            payload = {
+                "type": dice.rarely(dice.choice(["update", "history"]), "subscribed", "error"), "channel": channel
+            }
             payload |= {"market": dice.rarely(dice.hot(FUTURES)), "data": dice.rarely(futures[channel](), chance=0.02)}
         elif venue == "gateio":
             subaccount = dice.rarely(dice.hot(["spot.eos", "spot.idle", "spot.unknown"]))
             payload = dice.choices(spot, [2, 4, 4, 1, 2])[0]() | {"error": dice.rarely(None, {"code": 1})}
         else:
             payload = {"table": dice.rarely("tradeBin5m"), "data": some(five_minutes)}
-        yield {"seq": seq, "received_at": time, "venue": venue, "subaccount": subaccount, "payload": dice.json_text(payload)}
+        yield {
+            "seq": seq,
+            "received_at": time,
+            "venue": venue,
+            "subaccount": subaccount,
+            "payload": dice.json_text(payload),
+        }
 
 
 def account_polls(dice):
@@ -280,26 +372,53 @@ def account_polls(dice):
     def position(market):
         fields = {"future": dice.rarely(market), "side": dice.rarely("buy"), "entry_price": amount()}
         fields["net_size"] = dice.rarely(dice.choice([0.0, 0.5, 0.75, -2.0]), math.nan)
-        for name in ("open_size", "cost", "estimated_liquidation_price", "recent_pnl", "unrealized_pnl", "realized_pnl"):
+        for name in (
+            "open_size", "cost", "estimated_liquidation_price", "recent_pnl", "unrealized_pnl", "realized_pnl"
+        ):
             fields[name] = 1.0 if name == "open_size" else amount()
         return fields | {"recent_average_open_price": dice.rarely(10_000.000004), "recent_break_even_price": amount()}
 
     def shares(level):
-        return {name: dice.rarely(level + dice.choice([0, 0, 0.00005]), math.nan, chance=0.02) for name in ("at_bbo_fraction", "near_bbo_fraction")}
+        return {
+            name: dice.rarely(level + dice.choice([0, 0, 0.00005]), math.nan, chance=0.02)
+            for name in ("at_bbo_fraction", "near_bbo_fraction")
+        }
 
-    for number, (_, time) in enumerate(dice.clock(60, steps=(60, 240, 600, 1800), start=START - timedelta(days=1, hours=5))):
+    for number, (_, time) in enumerate(
+        dice.clock(60, steps=(60, 240, 600, 1800), start=START - timedelta(days=1, hours=5))
+    ):
         for subaccount in SUBACCOUNTS:
             profits = {"A": dice.choice([3, 0.005, "7", None, True]), "B": dice.choice([-2.67, 1e-3])}
             day = dice.rarely(f"{time:%a, %d %b %Y} 00:00:00 GMT", "pending", "Fri, 28 Feb 2020 00:00:00 GMT")
             answers = {
-                "account": {name: amount() for name in ("total_account_value", "total_position_size", "collateral", "free_collateral")},
-                "wallets": [{"coin": dice.rarely(coin), "free": amount(), "total": dice.rarely(dice.choice([0.0, 0.004, 2.675]), math.nan), "usd_value": amount()} for coin in ("USD", "ETH")],
+                "account": {
+                    name: amount()
+                    for name in ("total_account_value", "total_position_size", "collateral", "free_collateral")
+                },
+                "wallets": [
+                    {
+                        "coin": dice.rarely(coin),
+                        "free": amount(),
+                        "total": dice.rarely(dice.choice([0.0, 0.004, 2.675]), math.nan),
+                        "usd_value": amount(),
+                    }
+                    for coin in ("USD", "ETH")
+                ],
                 "positions": [position(market) for market in dice.sample(FUTURES, dice.randint(0, 5))],
                 "pnl": dice.json_text({"today": dice.choice([1, 2]), "pnlByDay": {"1": profits}, "totalPnl": profits}),
-                "maker_month": [{"market": market, **shares(dice.choice([0.125, 0.5, 0.3]))} for market in dice.sample(FUTURES, 3)],
-                "maker_day": [{"market": dice.rarely(market, chance=0.02), "date": day, **shares(number // 2 / 100)} for market in FUTURES[:3]],
+                "maker_month": [
+                    {"market": market, **shares(dice.choice([0.125, 0.5, 0.3]))} for market in dice.sample(FUTURES, 3)
+                ],
+                "maker_day": [
+                    {"market": dice.rarely(market, chance=0.02), "date": day, **shares(number // 2 / 100)}
+                    for market in FUTURES[:3]
+                ],
+            }
+            yield {
+                "polled_at": time,
+                "subaccount": subaccount,
+                **{name: dice.rarely(value) for name, value in answers.items()},
             }
-            yield {"polled_at": time, "subaccount": subaccount, **{name: dice.rarely(value) for name, value in answers.items()}}
 
 
 def hedge_requests(dice):
@@ -318,7 +437,9 @@ def hedge_requests(dice):
 
 
 def market_listings(dice):
-    others = [("ftx", "USDT-PERP"), ("ftx", "EOS-1227"), ("gateio", "BTC_USDT"), ("gateio", "XRP_USDT"), ("other", "BTC-PERP")]
+    others = [
+        ("ftx", "USDT-PERP"), ("ftx", "EOS-1227"), ("gateio", "BTC_USDT"), ("gateio", "XRP_USDT"), ("other", "BTC-PERP")
+    ]
     rows = [
         {
             "exchange": exchange,
@@ -329,8 +450,12 @@ def market_listings(dice):
             "enabled": dice.rarely(dice.random() < 0.7),
             "price_increment": dice.rarely(dice.choice([0.5, 0.5, 10.0, 5e-7]), 0.0, math.nan),
             "size_increment": dice.rarely(dice.choice([0.001, 100.0, 1e-9])),
-            "expiry": dice.rarely(f"2020-03-0{dice.randint(1, 5)}T03:00:00+{dice.choice(['00', '05'])}:00", "never", chance=0.3),
-            "listed_at": dice.choice([" 2019-09-04 22:08:27  ", "2020-03-03 03:44:46.208707", "2019-01-01 00:00:00", "soon", None]),
+            "expiry": dice.rarely(
+                f"2020-03-0{dice.randint(1, 5)}T03:00:00+{dice.choice(['00', '05'])}:00", "never", chance=0.3
+            ),
+            "listed_at": dice.choice(
+                [" 2019-09-04 22:08:27  ", "2020-03-03 03:44:46.208707", "2019-01-01 00:00:00", "soon", None]
+            ),
             "volume_usd_24h": dice.rarely(dice.choice([5.0, 9.0]), math.nan),
             "maker_fee": dice.rarely(-5e-5, math.nan, chance=0.3),
             "taker_fee": dice.rarely(7e-4),

@@ -28,11 +28,17 @@ def http_time(text):
 
 
 def held(poll):
-    return {entry["future"]: entry for entry in poll.positions or [] if entry and entry["future"] is not None and entry["net_size"]}
+    return {
+        entry["future"]: entry
+        for entry in poll.positions or []
+        if entry and entry["future"] is not None and entry["net_size"]
+    }
 
 
 def answered_polls(tables):
-    polls = sorted((poll for poll in tables.account_polls if poll.positions is not None), key=lambda poll: poll.polled_at)
+    polls = sorted(
+        (poll for poll in tables.account_polls if poll.positions is not None), key=lambda poll: poll.polled_at
+    )
     return grouped(polls, lambda poll: poll.subaccount)
 
 
@@ -91,7 +97,9 @@ def amounts(poll):
 
 
 def account_summary(tables):
-    for time, polls in grouped((p for p in tables.account_polls if p.account is not None), lambda p: p.polled_at).items():
+    for time, polls in grouped(
+        (p for p in tables.account_polls if p.account is not None), lambda p: p.polled_at
+    ).items():
         for poll in polls:
             yield time, False, poll.subaccount or "Main", *(half_even(amount, 2) for amount in amounts(poll))
         totals = map(sum, zip(*map(amounts, polls)))
@@ -102,14 +110,21 @@ def quoting(tables):
     """Per poll and market: the day's and the month's (deep, bbo) shares, their possible checks, and who quoted."""
     assigned, entries = {row.subaccount: row.markets or [] for row in tables.subaccounts if row.subaccount}, []
     for poll in tables.account_polls:
-        todays = [e for e in poll.maker_day or [] if e and (day := http_time(e["date"])) and day.date() == poll.polled_at.date()]
+        todays = [
+            e
+            for e in poll.maker_day or []
+            if e and (day := http_time(e["date"])) and day.date() == poll.polled_at.date()
+        ]
         for period, listed in (("day", todays), ("month", poll.maker_month or [])):
             for entry in filter(None, listed):
                 if entry["market"] is not None and entry["market"] in assigned.get(poll.subaccount, []):
                     entries.append({**entry, "period": period, "time": poll.polled_at, "who": poll.subaccount})
     for (time, market), rows in sorted(grouped(entries, lambda entry: (entry["time"], entry["market"])).items()):
         day, month = (
-            [sum(exact(row[name]) for row in rows if row["period"] == period) for name in ("near_bbo_fraction", "at_bbo_fraction")]
+            [
+                sum(exact(row[name]) for row in rows if row["period"] == period)
+                for name in ("near_bbo_fraction", "at_bbo_fraction")
+            ]
             for period in ("day", "month")
         )
         today = 2 * time.hour + (time.minute > 30)
@@ -119,7 +134,12 @@ def quoting(tables):
 def maker_stats(tables):
     for time, market, day, month, day_checks, month_checks, names in quoting(tables):
         yield (
-            *(time, market, *(half_even(share, 4) for share in day), *(half_even(share * day_checks, 2) for share in day)),
+            *(
+                time,
+                market,
+                *(half_even(share, 4) for share in day),
+                *(half_even(share * day_checks, 2) for share in day),
+            ),
             *(half_even(share, 4) for share in month),
             *(half_even(month[0] * month_checks, 2), math.ceil(month[1] * month_checks), ",".join(names)),
         )
@@ -155,7 +175,12 @@ def stream_hedge_decisions(tables):
         notional = entry["net_size"] * rounded(entry["recent_average_open_price"], 5) if entry else 0.0
         is_whole = None not in (request.symbol, request.subaccount) and request.side in ("buy", "sell")
         size = float(request.size) if is_whole and re.fullmatch(r"-?\d+(\.\d+)?", request.size or "") else None
-        refusals = {"invalid": size is None, "unknown_instrument": not market, "over_cap": notional > 5000, "zero_size": not size}
+        refusals = {
+            "invalid": size is None,
+            "unknown_instrument": not market,
+            "over_cap": notional > 5000,
+            "zero_size": not size,
+        }
         decision, order = next((name for name, applies in refusals.items() if applies), "hedge"), (None, None)
         if decision == "hedge":
             order = "buy" if (size > 0) == (request.side == "buy") else "sell", abs(size)
@@ -166,10 +191,23 @@ def stream_instrument_master(tables):
     live = sorted(filter(is_live_future, tables.market_listings), key=lambda row: row.fetched_at)
     for row in {row.name: row for row in live}.values():
         fees = (-1.0 if fee is None else fee for fee in (row.maker_fee, row.taker_fee))
-        steps = [None if step is None else f"{step:.8f}".rstrip("0").rstrip(".") for step in (row.price_increment, row.size_increment)]
+        steps = [
+            None if step is None else f"{step:.8f}".rstrip("0").rstrip(".")
+            for step in (row.price_increment, row.size_increment)
+        ]
         decimals = (step and len(step.partition(".")[2]) for step in steps)
         size = 20000 if row.name.startswith("BTC") else 7500 if row.name.startswith(("ETH", "EOS", "XRP")) else 4000
-        yield row.name, instrument_name(row.name) or "", row.type, row.enabled, *fees, *steps, *decimals, size, row.fetched_at
+        yield (
+            row.name,
+            instrument_name(row.name) or "",
+            row.type,
+            row.enabled,
+            *fees,
+            *steps,
+            *decimals,
+            size,
+            row.fetched_at,
+        )
 
 
 def market_volume_ranking(tables):

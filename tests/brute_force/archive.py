@@ -72,7 +72,9 @@ def book_intermediate_to_features(tables):
 
 
 def trades_raw_to_features(tables):
-    for key, rows in buckets(since_2019(tables.market_trades), lambda row: (row.exchange, row.symbol, lake_name(row.symbol))):
+    for key, rows in buckets(
+        since_2019(tables.market_trades), lambda row: (row.exchange, row.symbol, lake_name(row.symbol))
+    ):
         prices, sizes = [row.price for row in rows], present(row.size for row in rows)
         forced, sells = [int(row.liquidation is True) for row in rows], [int(row.side != "buy") for row in rows]
         yield (
@@ -86,24 +88,40 @@ def trades_raw_to_features(tables):
 
 def lake_feature_lookup(tables):
     def wanted(exchange, width, time):
-        return (exchange, width) == ("ftx", "60_second_bucketing") and date(2020, 2, 29) <= time.date() <= date(2020, 3, 1)
+        return (exchange, width) == (
+            "ftx", "60_second_bucketing"
+        ) and date(2020, 2, 29) <= time.date() <= date(2020, 3, 1)
 
     books = {(r[1], r[3]): r for r in book_intermediate_to_features(tables) if wanted(r[0], r[2], r[3])}
     trades = grouped((r for r in trades_raw_to_features(tables) if wanted(r[0], r[3], r[4])), lambda r: (r[2], r[4]))
     for key in books.keys() | trades.keys():
         quoted = (books[key][4], books[key][5], books[key][7]) if key in books else (0, None, None)
         sizes = present(r[10] for r in trades[key])
-        yield *key, *quoted, sum(r[5] for r in trades[key]), sum(r[13] for r in trades[key]), sum(sizes) if sizes else None
+        yield (
+            *key,
+            *quoted,
+            sum(r[5] for r in trades[key]),
+            sum(r[13] for r in trades[key]),
+            sum(sizes) if sizes else None,
+        )
 
 
 def book_levels(tables):
     for row in once(tables.book_snapshots):
         sides = ([level for level in levels(row, side) if None not in level] for side in ("bid", "ask"))
-        yield row.seq, row.time, row.exchange, row.symbol, *([level[n] for level in side] for side in sides for n in (0, 1))
+        yield (
+            row.seq,
+            row.time,
+            row.exchange,
+            row.symbol,
+            *([level[n] for level in side] for side in sides for n in (0, 1)),
+        )
 
 
 def top(row):
-    bid, bid_size, ask, ask_size = (value or 0.0 for value in (row.bidprice0, row.bidsize0, row.askprice0, row.asksize0))
+    bid, bid_size, ask, ask_size = (
+        value or 0.0 for value in (row.bidprice0, row.bidsize0, row.askprice0, row.asksize0)
+    )
     return bid, bid_size, ask, ask_size, max(round(ask - bid, 8), 0.0)
 
 
@@ -159,7 +177,16 @@ def trade_prices_on_tick(tables):
         tick = max(ticks.get((row.exchange, row.symbol), 0), 0) or None
         rounded = None if None in (units, tick) else round(Fraction(units, tick)) * tick
         code = {"buy": 1, "bid": 1, "sell": 2, "ask": 2}.get(row.side, -1)
-        yield row.seq, row.exchange, row.symbol, units, tick, rounded, None if rounded is None else rounded != units, code
+        yield (
+            row.seq,
+            row.exchange,
+            row.symbol,
+            units,
+            tick,
+            rounded,
+            None if rounded is None else rounded != units,
+            code,
+        )
 
 
 def priced_trades(tables):
@@ -168,7 +195,9 @@ def priced_trades(tables):
 
 def flow(trades, now):
     return sum(
-        row.price * row.size * (1 if row.side == "buy" else -1) * math.exp(-((now - row.time) // timedelta(seconds=1)) / 60)
+        row.price * row.size * (1 if row.side == "buy" else -1) * math.exp(
+            -((now - row.time) // timedelta(seconds=1)) / 60
+        )
         for row in trades
     )
 
@@ -196,7 +225,9 @@ def order_flow_hit_rate(tables):
             for count, row in enumerate(rows[1:], 1):
                 value = flow(rows[max(count - size, 0) : count], rows[count - 1].time)
                 foretold = "buy" if value > 0 else "sell"
-                (neutral if abs(value) <= 1e-9 else hits if row.side == foretold else misses).append(row.price * row.size)
+                (
+                    neutral if abs(value) <= 1e-9 else hits if row.side == foretold else misses
+                ).append(row.price * row.size)
             yield *key, size, len(hits), len(misses), len(neutral), sum(hits), sum(misses)
 
 

@@ -53,7 +53,9 @@ def smoothed(bars):
         for bar in bars:
             basis = result[-1] if result else bar
             opening, close = (basis.open + basis.close) / 2, (bar.open + bar.high + bar.low + bar.close) / 4
-            result.append(Bar(bar.start, opening, max(bar.high, opening, close), min(bar.low, opening, close), close, 0))
+            result.append(
+                Bar(bar.start, opening, max(bar.high, opening, close), min(bar.low, opening, close), close, 0)
+            )
         bars = result
     return bars
 
@@ -157,7 +159,9 @@ def mesa_lines(bars):
         i2, q2 = new_i2, new_q2
         measured = 360 / math.degrees(math.atan(im / re)) if re and abs(im / re) > 1e-12 else period
         period = 0.2 * min(max(min(max(measured, 0.67 * period), 1.5 * period), 6), 50) + 0.8 * period
-        phase_before, phase = phase, math.degrees(math.atan(q1[-1] / i1[-1])) if abs(i1[-1]) > 1e-12 * abs(smooth[-1]) else 0.0
+        phase_before, phase = phase, math.degrees(
+            math.atan(q1[-1] / i1[-1])
+        ) if abs(i1[-1]) > 1e-12 * abs(smooth[-1]) else 0.0
         alpha = max(0.5 / max(phase_before - phase, 1), 0.05)
         mama = alpha * middle + (1 - alpha) * mama
         fama = 0.5 * alpha * mama + (1 - 0.5 * alpha) * fama
@@ -247,7 +251,12 @@ def bar_resample(tables):
 
 
 def stream_tumbling_bars(tables):
-    return [(symbol, n, *bar, count) for symbol, bars in series(tables) for n in (5, 15) for bar, count in rolled_up(bars, n)]
+    return [
+        (symbol, n, *bar, count)
+        for symbol, bars in series(tables)
+        for n in (5, 15)
+        for bar, count in rolled_up(bars, n)
+    ]
 
 
 def timeframe_alignment(tables):
@@ -259,7 +268,12 @@ def timeframe_alignment(tables):
 
 
 def heikin_ashi(tables):
-    return [(symbol, n, *bar[:5]) for symbol, bars in series(tables) for n in (15, 60) for bar in smoothed(resampled(bars, n))]
+    return [
+        (symbol, n, *bar[:5])
+        for symbol, bars in series(tables)
+        for n in (15, 60)
+        for bar in smoothed(resampled(bars, n))
+    ]
 
 
 def ema_crossovers(tables):
@@ -270,11 +284,15 @@ def ema_crossovers(tables):
 
 
 def parabolic_sar(tables):
-    return [(symbol, bar.start, *values) for symbol, bars in series(tables) for bar, values in zip(bars, sar_line(bars))]
+    return [
+        (symbol, bar.start, *values) for symbol, bars in series(tables) for bar, values in zip(bars, sar_line(bars))
+    ]
 
 
 def supertrend_bands(tables):
-    return [(symbol, bar.start, *values) for symbol, bars in series(tables) for bar, values in zip(bars, bands(bars, 7, 3))]
+    return [
+        (symbol, bar.start, *values) for symbol, bars in series(tables) for bar, values in zip(bars, bands(bars, 7, 3))
+    ]
 
 
 def supertrend(tables):

@@ -15,7 +15,11 @@ def source_activity_timeline(tables):
         "order_log": [formatted_time(stamp, order_logs.DASHED, order_logs.COMPACT) for stamp in stamps],
         "bars": [bars.start_of(row) for row in tables.minute_bars],
         "ticks": [None if tick.time_ms is None else ticks.time_of(tick) for tick in tables.order_ticks],
-        "maker_day": [entry and accounts.http_time(entry["date"]) for poll in tables.account_polls for entry in poll.maker_day or []],
+        "maker_day": [
+            entry and accounts.http_time(entry["date"])
+            for poll in tables.account_polls
+            for entry in poll.maker_day or []
+        ],
     }
     counts = Counter((source, time and floor_time(time, 60)) for source in times for time in times[source])
     return [(*key, count) for key, count in counts.items()]
@@ -31,7 +35,14 @@ def custom_series_hooks(tables):
         signals[market] = signal
     for market, events in by_market(feed.messages(tables, "trade", "delta")).items():
         for trades, closer in feed.anchor(events):
-            yield "strategy", *market, closer.seq, closer.time, "bar_return", trades[-1].trade[1] / trades[0].trade[1] - 1
+            yield (
+                "strategy",
+                *market,
+                closer.seq,
+                closer.time,
+                "bar_return",
+                trades[-1].trade[1] / trades[0].trade[1] - 1,
+            )
     for symbol, rows in bars.series(tables):
         closes, streak = [bar.close for bar in rows], 0
         for bar, before in zip(rows, closes[:1] + closes):

@@ -40,7 +40,9 @@ def decode(row):
             whole = line.get("isSnapshot") is True if line["type"] == "book_change" else line.get("name") != "quote"
             message.kind, message.time, message.entries = "snapshot" if whole else "delta", time, entries
     elif line.get("type") == "trade":
-        time, price, size = iso_time(line.get("timestamp")), json_number(line.get("price")), json_number(line.get("amount"))
+        time, price, size = iso_time(
+            line.get("timestamp")
+        ), json_number(line.get("price")), json_number(line.get("amount"))
         if None not in (time, price, size) and line.get("side") in SIDES:
             message.kind, message.time, message.id = "trade", time, json_integer(line.get("id"))
             message.trade = (SIDES[line["side"]], round(price, 8), size)
@@ -80,14 +82,32 @@ def archive_trades(tables):
     for m in messages(tables, "trade"):
         if name := instrument_name(m.symbol):
             side, price, size = m.trade
-            yield m.seq, m.time, m.exchange, m.symbol, name, m.id, price, size, side, (m.exchange, m.symbol, m.id) in liquidated
+            yield (
+                m.seq,
+                m.time,
+                m.exchange,
+                m.symbol,
+                name,
+                m.id,
+                price,
+                size,
+                side,
+                (m.exchange, m.symbol, m.id) in liquidated,
+            )
 
 
 def archive_books(tables):
     for m, book in replay(tables):
         if name := instrument_name(m.symbol):
             sides = ((book.levels(side) + [(None, None)] * 20)[:20] for side in ("bid", "ask"))
-            yield m.seq, m.time, m.exchange, m.symbol, name, *(cell for side in sides for level in side for cell in level)
+            yield (
+                m.seq,
+                m.time,
+                m.exchange,
+                m.symbol,
+                name,
+                *(cell for side in sides for level in side for cell in level),
+            )
 
 
 def feed_to_minute_features(tables):
@@ -129,7 +149,16 @@ def book_ladder_at(tables):
 def stream_live_book(tables):
     for m, book in replay(tables):
         kind = update_kind(m.top_before, book.top())
-        yield m.seq, m.exchange, m.symbol, m.time, *book.top(), kind == "spread_update", kind == "bbo_update", m.kind == "trade"
+        yield (
+            m.seq,
+            m.exchange,
+            m.symbol,
+            m.time,
+            *book.top(),
+            kind == "spread_update",
+            kind == "bbo_update",
+            m.kind == "trade",
+        )
 
 
 def anchor(events):
@@ -174,5 +203,7 @@ def archive_backfill_calendar(tables):
         if row.exchange == "ftx" and row.type in ("perpetual", "future")
     ]
     for day in map(date.fromordinal, range(date(2019, 8, 8).toordinal(), date(2020, 4, 3).toordinal())):
-        names = [name for name, since, until in spans if not (since and since.date() > day or until and until.date() < day)]
+        names = [
+            name for name, since, until in spans if not (since and since.date() > day or until and until.date() < day)
+        ]
         yield day, len(names), ",".join(sorted(filter(None, names)))

@@ -157,7 +157,9 @@ def fix_sequence_audit(tables):
                 findings["duplicate"] = seen[m.number]
             if m.type == "4":
                 findings["reset"] = reset_to
-            if m.direction == 0 and m.time and time_before and m.time - time_before > timedelta(milliseconds=1100 * heartbeat):
+            if m.direction == 0 and m.time and time_before and m.time - time_before > timedelta(
+                milliseconds=1100 * heartbeat
+            ):
                 findings["silence"] = (m.time - time_before) // timedelta(milliseconds=1)
             for finding, amount in findings.items():
                 yield *m.id, finding, *key, m.number, expected, amount, m.tag("43") == "Y"

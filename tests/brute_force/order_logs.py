@@ -59,7 +59,9 @@ def order_log_clean(tables):
 
 
 def orders(tables):
-    return grouped((row for row in order_log_clean(tables) if row.orderid is not None), lambda row: (row.file, row.orderid))
+    return grouped(
+        (row for row in order_log_clean(tables) if row.orderid is not None), lambda row: (row.file, row.orderid)
+    )
 
 
 def order_transition_latencies(tables):
@@ -81,7 +83,9 @@ def order_latency_backfill(tables):
     for file, rows in grouped(order_log_clean(tables), lambda row: row.file).items():
         for pair in PAIRS if any(row.orderid not in (None, -1) for row in rows) else ():
             values = sorted(row[-1] for row in latencies[file, *pair])
-            summary = [Fraction(sum(values), len(values)), *(percentile(values, p) for p in LEVELS)] if values else [0] * 6
+            summary = [
+                Fraction(sum(values), len(values)), *(percentile(values, p) for p in LEVELS)
+            ] if values else [0] * 6
             yield file, rows[0].ts.date(), rows[0].sym, *pair, len(values), *(float(round(value)) for value in summary)
 
 

@@ -70,7 +70,16 @@ def order_queue_positions(tables):
         for side in book.sides:
             for queue in book.levels(side).values():
                 for n, order in enumerate(queue):
-                    yield *key, side, order.id, order.price, order.qty, order.since, n + 1, sum(o.qty for o in queue[:n])
+                    yield (
+                        *key,
+                        side,
+                        order.id,
+                        order.price,
+                        order.qty,
+                        order.since,
+                        n + 1,
+                        sum(o.qty for o in queue[:n]),
+                    )
 
 
 def order_depth_ladder(tables):

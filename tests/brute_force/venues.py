@@ -48,7 +48,11 @@ def has(entry, *fields):
 
 
 def own(tables, channel, *fields):
-    return [(row, data) for row, _, data in futures(tables, channel, dict) if row.subaccount is not None and has(data, *fields)]
+    return [
+        (row, data)
+        for row, _, data in futures(tables, channel, dict)
+        if row.subaccount is not None and has(data, *fields)
+    ]
 
 
 def order_updates(tables):
@@ -62,7 +66,9 @@ def fills(tables):
 def first_fills(candidates):
     firsts = {}
     for row, fill in candidates:
-        firsts.setdefault((row.subaccount, fill["id"]), (row, fill, exact(fill["size"]) * (1 if fill.get("side") == "buy" else -1)))
+        firsts.setdefault(
+            (row.subaccount, fill["id"]), (row, fill, exact(fill["size"]) * (1 if fill.get("side") == "buy" else -1))
+        )
     return list(firsts.values())
 
 
@@ -120,7 +126,9 @@ def public_trades(tables):
                 values = trade["price"], trade["size"], trade.get("side"), trade.get("liquidation") in (True, "true")
                 yield row, body.get("market"), ((time - EPOCH) // timedelta(milliseconds=1), trade["id"]), values
     for row, body in spot(tables):
-        market, trades = (body.get("params") or [None, None])[:2] if body.get("method") == "trades.update" else (None, None)
+        market, trades = (
+            body.get("params") or [None, None]
+        )[:2] if body.get("method") == "trades.update" else (None, None)
         for trade in (trades or [])[::-1]:
             values = text_number(trade.get("price")), text_number(trade.get("amount")), trade.get("type"), False
             if has(trade, "id", "time") and None not in values[:2]:
@@ -141,7 +149,9 @@ def stream_open_orders(tables):
     books = defaultdict(dict)
     for row, data in sorted(order_updates(tables) + lists, key=lambda pair: pair[0].seq):
         if isinstance(data, list):
-            books[row.subaccount] = {order["id"]: (row.seq, order) for order in data if has(order, "id", "market", "status")}
+            books[row.subaccount] = {
+                order["id"]: (row.seq, order) for order in data if has(order, "id", "market", "status")
+            }
         elif data["status"] == "closed":
             books[row.subaccount].pop(data["id"], None)
         else:
@@ -190,7 +200,9 @@ def fill_round_trips(tables):
                 if position == 0:
                     gross, fees = float(-sum(leg[1] * leg[2] for leg in legs)), sum(leg[3] for leg in legs)
                     number, total = number + 1, total + gross - fees
-                    trip = "long" if legs[0][1] > 0 else "short", legs[0][0], row.seq, float(sum(max(leg[1], 0) for leg in legs))
+                    trip = "long" if legs[0][1] > 0 else "short", legs[0][0], row.seq, float(
+                        sum(max(leg[1], 0) for leg in legs)
+                    )
                     yield *key, number, *trip, gross, fees, gross - fees, total
                     legs = []
 
@@ -211,7 +223,9 @@ def balances(tables):
         groups = body.get("params") if is_update else [body.get("result")] if body.get("id") == 4 else None
         for coins in groups or []:
             for coin, amounts in (coins or {}).items():
-                if row.subaccount is not None and (available := text_number((amounts or {}).get("available"))) is not None:
+                if row.subaccount is not None and (
+                    available := text_number((amounts or {}).get("available"))
+                ) is not None:
                     yield row, is_update, coin, available, text_number(amounts.get("freeze")) or 0.0
 
 
@@ -249,7 +263,10 @@ def ranges(tables):
         result = body.get("result")
         if body.get("id") in (6, 7) and row.subaccount is not None and has(result, "period"):
             prices = [text_number(result.get(name)) for name in PRICES]
-            sizes = [text_number(result.get(name)) and float(exact(result[name], 2)) for name in ("baseVolume", "quoteVolume")]
+            sizes = [
+                text_number(result.get(name)) and float(exact(result[name], 2))
+                for name in ("baseVolume", "quoteVolume")
+            ]
             if None not in prices:
                 yield row, result["period"], prices, sizes
 
@@ -266,7 +283,17 @@ def venue_candles(tables):
     for row, body, data in futures(tables, "candles", list):
         for item, bar in enumerate(data, 1):
             if has(bar, *PRICES) and (start := iso_time(bar.get("startTime"))):
-                yield row.seq, item, "ftx", body.get("market"), start, 86400, *map(bar.get, (*PRICES, "volume")), None, None
+                yield (
+                    row.seq,
+                    item,
+                    "ftx",
+                    body.get("market"),
+                    start,
+                    86400,
+                    *map(bar.get, (*PRICES, "volume")),
+                    None,
+                    None,
+                )
     for row, item, end, bar in bins(tables):
         start = end - timedelta(minutes=5)
         yield row.seq, item, "bitmex", bar["symbol"], start, 300, *map(bar.get, (*PRICES, "volume", "vwap")), None
@@ -304,7 +331,9 @@ def stream_order_silence_alerts(tables):
     updates = grouped(order_updates(tables), lambda pair: pair[1]["market"])
     for check in clock(ceil_time(min(times), 2400), max(times), 2400):
         for market in watched:
-            seen = [(row, order) for row, order in updates[market] if floor_time(check, 86400) <= row.received_at <= check]
+            seen = [
+                (row, order) for row, order in updates[market] if floor_time(check, 86400) <= row.received_at <= check
+            ]
             statuses = {(row.subaccount, order["id"]): order["status"] for row, order in seen}
             closed = max((row.received_at for row, order in seen if order["status"] == "closed"), default=None)
             late = closed and (check - closed).total_seconds()

@@ -44,7 +44,9 @@ def test_merged_sketches_of_a_large_group_stay_within_their_rank_error(spark):
 
 def test_the_model_is_least_squares_on_a_stable_scattered_half(spark, sample, blocks_of):
     scored = {row[:3]: row for row in rows_of(midprice_model(spark, sample.folder))}
-    markets = [rows for rows in grouped(archive.midprice_dataset(sample), lambda row: row[:2]).values() if len(rows) >= 20]
+    markets = [
+        rows for rows in grouped(archive.midprice_dataset(sample), lambda row: row[:2]).values() if len(rows) >= 20
+    ]
     assert scored.keys() == {row[:3] for rows in markets for row in rows}
     for rows in markets:
         train = [row for row in rows if scored[row[:3]][4]]
@@ -66,7 +68,9 @@ def planted(spark):
     dice, start, rows = random.Random(5), datetime(2020, 3, 1, tzinfo=timezone.utc), []
     for step in range(400):
         mid, change = 10_000 + dice.gauss(0, 5), dice.gauss(0, 0.01)
-        features = {"noisy": (mid, change), "flat mid": (0.1, change), "flat": (0.1, 0.0), "collinear": (mid, mid / 1e4 - 1)}
+        features = {
+            "noisy": (mid, change), "flat mid": (0.1, change), "flat": (0.1, 0.0), "collinear": (mid, mid / 1e4 - 1)
+        }
         for symbol, (x, y) in features.items():
             target = 5 + 0.9 * x + 40 * y + (dice.gauss(0, 0.01) if symbol == "noisy" else 0)
             rows.append(("ftx", symbol, start + timedelta(seconds=10 * step), x, 1, y, target))

@@ -39,7 +39,9 @@ def test_cleaning_accounts_for_every_line_of_the_order_logs(spark, tmp_path):
     folder = write(tmp_path / "logs", {"run/om.log": lines, "run/om.log.bak": lines, "custom.log": lines})
     clean = order_logs.clean_log_folder(spark, folder, f"{tmp_path}/out")
     shown = clean.select("source_file", "line_no", "size", "execinst", "strategy")
-    assert_same_rows(shown, [("run/om.log", 2, 2, "PostOnly", "ladder"), ("run/om.log", 3, None, "Post,Only", "ftx_market_maker")])
+    assert_same_rows(
+        shown, [("run/om.log", 2, 2, "PostOnly", "ladder"), ("run/om.log", 3, None, "Post,Only", "ftx_market_maker")]
+    )
     reasons = {error["line_no"]: error["reason"] for error in csv_records(tmp_path / "out" / "errors")}
     assert reasons == {"1": "header", "4": "field_count", "5": "reject", "6": "bad_time"}
 
@@ -48,7 +50,11 @@ def test_an_upload_takes_whole_files_once_and_names_the_failed(spark, tmp_path):
     good = [HEADER, log_line("01.0", "new"), log_line("02.0", "reject")]
     files = {"good_om.csv": good, "bad/om.log": [*good, log_line("03.0", "new", order="n/a")], "idle/om.log": [HEADER]}
     folder, output = write(tmp_path / "logs", files), tmp_path / "out"
-    expected = [("good_om.csv", "loaded", 2, 0, None, 2), ("bad/om.log", "failed", 3, 1, 4, 0), ("idle/om.log", "empty", 0, 0, None, 0)]
+    expected = [
+        ("good_om.csv", "loaded", 2, 0, None, 2),
+        ("bad/om.log", "failed", 3, 1, 4, 0),
+        ("idle/om.log", "empty", 0, 0, None, 0),
+    ]
     assert_same_rows(order_logs.upload_log_folder(spark, folder, str(output)), expected)
     assert [error["source_file"] for error in csv_records(output / "errors")] == ["bad/om.log"]
 
@@ -64,7 +70,9 @@ def test_a_watched_folder_adds_four_rows_per_new_log(spark, tmp_path):
         table = order_logs.watch_log_folder(spark, write(tmp_path / "logs", {name: lines}), f"{tmp_path}/out")
     assert table.count() == 8
     measured = table.where("count > 0").select("source_file", "to_state", "percentile_50")
-    assert_same_rows(measured, [("first/om.log", "confirm_new", 1_250_000), ("second/om.log", "confirm_new", 1_250_000)])
+    assert_same_rows(
+        measured, [("first/om.log", "confirm_new", 1_250_000), ("second/om.log", "confirm_new", 1_250_000)]
+    )
 
 
 def test_tick_files_get_exact_prices_and_their_date_from_the_path(spark, tmp_path):
@@ -76,7 +84,9 @@ def test_tick_files_get_exact_prices_and_their_date_from_the_path(spark, tmp_pat
         (*book, 3, "trade", None, 5, 12_345_678, midnight.replace(microsecond=1000)),
     ]
     assert_same_rows(ticks, expected)
-    assert csv_records(tmp_path / "out" / "invalid") == [{"source_file": "XYZ_2020-03-02.csv", "line_no": "2", "line": lines[1]}]
+    assert csv_records(tmp_path / "out" / "invalid") == [
+        {"source_file": "XYZ_2020-03-02.csv", "line_no": "2", "line": lines[1]}
+    ]
 
 
 def test_bar_layouts_differ_in_time_and_in_what_an_empty_cell_means(spark, tmp_path):
@@ -85,6 +95,8 @@ def test_bar_layouts_differ_in_time_and_in_what_an_empty_cell_means(spark, tmp_p
         "positional/BTCUSD/2020.csv": [",o,c,h,l,v,t", "0,1,2,3,0.5,,2020-03-01 00:00:00"],
     }
     bar = ("BTCUSD", datetime(2020, 3, 1, tzinfo=timezone.utc), 1, 3, 0.5, 2)
-    assert sorted(rows_of(bars.load_bar_csv(spark, write(tmp_path, files)))) == [("epoch_ms", *bar, None), ("positional", *bar, 0)]
+    assert sorted(
+        rows_of(bars.load_bar_csv(spark, write(tmp_path, files)))
+    ) == [("epoch_ms", *bar, None), ("positional", *bar, 0)]
     with pytest.raises(FileNotFoundError):
         bars.load_bar_csv(spark, f"{tmp_path}/epoch_ms")

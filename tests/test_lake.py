@@ -60,7 +60,9 @@ def test_a_delta_load_opens_and_rewrites_only_recent_days_and_new_symbols(spark,
         features = lake.load_book_features(spark, DELTA_LOAD, folder)
         loaded = features.where("bucket_size = '60_second_bucketing'").groupBy("symbol", "day", "load_type").count()
         days = {"BTCUSDP": [7, 8, 9, 10, 11], "ETHUSDP": [8, 12], "XRPH20": [2]}
-        assert_same_rows(loaded, [(s, d, INITIAL_LOAD if d in (7, 8) else DELTA_LOAD, 2) for s in days for d in days[s]])
+        assert_same_rows(
+            loaded, [(s, d, INITIAL_LOAD if d in (7, 8) else DELTA_LOAD, 2) for s in days for d in days[s]]
+        )
     assert data_files(folder, "feature/**/day=[78]") == old_features
 
 

@@ -52,7 +52,9 @@ def test_the_trade_log_has_a_folder_per_rule(spark, awkward, tmp_path):
 
 
 def test_an_edited_market_list_drives_a_later_backfill_plan(spark, awkward, tmp_path):
-    (tmp_path / "markets.csv").write_text("market,instrument,type,enabled,expiry\nNEW-0327,NEWH20,future,true,2020-03-27\n")
+    (tmp_path / "markets.csv").write_text(
+        "market,instrument,type,enabled,expiry\nNEW-0327,NEWH20,future,true,2020-03-27\n"
+    )
     period = date(2020, 3, 27), date(2020, 3, 28)
     archive.archive_backfill_calendar(spark, awkward.folder, str(tmp_path), *period, f"{tmp_path}/markets.csv")
     days = [list(record.values()) for record in csv_records(tmp_path / "calendar")]

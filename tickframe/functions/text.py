@@ -1,4 +1,4 @@
-"""Splitting of CSV records whose number of fields is not known in advance."""
+"""Cleaning and splitting of text."""
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 
@@ -8,6 +8,11 @@ def without_nuls(text: str) -> str:
     return f"replace({text}, chr(0), '')"
 
 
+def unescape_path(path: str) -> str:
+    """A file path with its percent escapes resolved; unlike in a web form, a plus sign stands for itself."""
+    return f"url_decode(replace({path}, '+', '%2B'))"
+
+
 def csv_fields(line: str) -> str:
     """The fields of one CSV record as an array; an empty line has none.
 

@@ -16,6 +16,7 @@ from tickframe.sources.json_text import parse_object
 # The entries of a poll's positions in which something is held.
 _HELD = f"filter(positions, entry -> entry.future IS NOT NULL AND {known('entry.net_size')} != 0)"
 
+_CHARACTERS_OF_NUMBERS_AND_TIMES = set("0123456789.e-: ")
 _PNL = "today STRING, pnlByDay MAP<STRING, MAP<STRING, VARIANT>>, totalPnl MAP<STRING, VARIANT>"
 _ACCOUNT_FIELDS = {
     "account_value": "total_account_value",
@@ -110,8 +111,10 @@ def search_page(
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page size count from 1")
-    cells = F.expr("array(" + ", ".join(f"lower(string(`{name}`))" for name in rows.columns) + ")")
-    matches = rows.where(F.exists(cells, lambda cell: cell.contains(F.lower(F.lit(text)))))
+    could_be_numeric = set(text.lower()) <= _CHARACTERS_OF_NUMBERS_AND_TIMES
+    searched = [name for name, kind in rows.dtypes if could_be_numeric or kind not in ("double", "timestamp")]
+    found = " OR ".join(f"contains(lower(string(`{name}`)), _text)" for name in searched)
+    matches = rows.withColumn("_text", F.lower(F.lit(text))).where(found or "false").drop("_text")
     order = [F.desc(sort_by) if descending else F.asc_nulls_last(sort_by), *tiebreak]
     skipped = (page - 1) * page_size
     shown = matches.orderBy(*order).offset(skipped).limit(page_size)

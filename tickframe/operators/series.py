@@ -25,6 +25,8 @@ BLOCK_ROWS_SETTING = "spark.tickframe.blockRows"
 DEFAULT_BLOCK_ROWS = 250_000
 
 _ROWS_PER_TASK = 2_000_000
+_FEWEST_ROWS_PER_TASK = 20_000
+_TASKS_PER_CORE = 4
 _MOST_TASKS = 100_000
 _THROUGH_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -99,9 +101,12 @@ class OrderedSeries:
         block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         lengths = aggregate(rows, keys, _length="count(*)")
         longest, total = lengths.selectExpr("ifnull(max(_length), 0)", "ifnull(sum(_length), 0)").first()
-        tasks = max(spark.sparkContext.defaultParallelism, min(total // _ROWS_PER_TASK, _MOST_TASKS))
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(cores, min(total // _ROWS_PER_TASK, _MOST_TASKS))
         if longest <= block_rows:
             return cls(reduce(rows.repartition(tasks, *keys)), keys, order, keys, tasks)
+        # Blocks fall unevenly on hash partitions; several tasks per core even that out.
+        tasks = max(tasks, min(_TASKS_PER_CORE * cores, total // _FEWEST_ROWS_PER_TASK))
         ranged = reduce(rows).repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
         # Storing the block numbers fixes them: a repeated task could otherwise draw other range bounds.
         blocks = materialize(derive(ranged, **{BLOCK: f"monotonically_increasing_id() DIV {block_rows}"}))
@@ -180,9 +185,9 @@ class OrderedSeries:
         Read it with ``get``, which gives null where the series has no row that far back.
         """
         lags = ", ".join(f"lag({value}, {back}) OVER ({self._in_block})" for back in range(1, depth + 1))
-        rows = self._windowed({name: f"array({lags})"})
         if not self.is_split:
-            return replace(self, rows=rows)
+            return self.derive(**{name: f"array({lags})"})
+        rows = self._windowed({name: f"array({lags})", "_row": f"row_number() OVER ({self._in_block})"})
         newest_first = [f"{column} DESC" for column in self.order]
         tails = aggregate(
             top_per_key(self.rows, self.block_keys, newest_first, depth, rank="_back"),
@@ -191,9 +196,8 @@ class OrderedSeries:
         )
         nearby = f"collect_list(_tail) OVER ({self.across_blocks} ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"
         carried = f"slice(flatten(reverse({nearby})), 1, {depth})"
-        merged = f"slice(concat(array_compact({name}), ifnull(_carry.{name}, array())), 1, {depth})"
-        near_block_start = f"{name}[{depth - 1}] IS NULL"
-        return self._carry_in(rows, tails, {name: carried}, {name: f"IF({near_block_start}, {merged}, {name})"})
+        merged = ", ".join(f"ifnull({name}[{n}], get(_carry.{name}, {n + 1} - _row))" for n in range(depth))
+        return self._carry_in(rows, tails, {name: carried}, {name: f"array({merged})"}).drop("_row")
 
     @property
     def across_blocks(self) -> str:

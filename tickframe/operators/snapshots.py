@@ -28,7 +28,9 @@ def to_level_lists(wide: DataFrame) -> DataFrame:
         return f"filter(array({levels}), level -> {is_present})"
 
     sides = project(wide, *kept, **{side: present_levels(side) for side in SIDES})
-    return project(sides, *kept, **{f"{side}_{measure}s": f"{side}.{measure}" for side in SIDES for measure in _MEASURES})
+    return project(
+        sides, *kept, **{f"{side}_{measure}s": f"{side}.{measure}" for side in SIDES for measure in _MEASURES}
+    )
 
 
 def to_wide(books: DataFrame, depth: int = 20) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.folders import Folder
 
-_DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Applied to every session that does not set them itself.
+_TUNING = {
+    # The JVM does not compile longer methods, which makes stages over 80-column books three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split the hot keys of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Few bytes can mean many day folders to write, so small shuffles stay spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Unlike the default type, this one has the statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.ui.enabled": "false",
 }
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -26,14 +29,19 @@ _scoped_tables: ContextVar[list[Folder] | None] = ContextVar("scoped_tables", de
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's settings; under spark-submit, leave ``master`` unset."""
-    builder = SparkSession.builder.appName("tickframe").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a configured session without the web UI; under spark-submit, leave ``master`` unset."""
+    builder = SparkSession.builder.appName("tickframe").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configure(spark)
+    return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make the session read clock times and cut days in UTC, as every venue does."""
+def configure(spark: SparkSession) -> None:
+    """Make a session keep time in UTC, as every venue does, and tune it. All readers call this."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

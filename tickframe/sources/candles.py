@@ -19,7 +19,9 @@ def all_candles(messages: DataFrame, subaccounts: DataFrame) -> DataFrame:
         bitmex.bins(messages), start=plus_seconds("end_time", -bitmex.BIN_SECONDS), seconds=str(bitmex.BIN_SECONDS)
     )
     ranges = derive(
-        gateio.ranges(messages).join(project(subaccounts, "subaccount", symbol="get(markets, 0)"), "subaccount", "left"),
+        gateio.ranges(messages).join(
+            project(subaccounts, "subaccount", symbol="get(markets, 0)"), "subaccount", "left"
+        ),
         item="1",
         start=plus_seconds("received_at", "-period"),
         seconds="period",

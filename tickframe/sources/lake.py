@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tickframe.folders import Folder
 from tickframe.frames import derive
 from tickframe.functions.times import date_parts
-from tickframe.session import use_utc
+from tickframe.session import configure
 
 DAY_PARTS = ("year", "month", "day")
 PARTITION_DATE = "make_date(year, month, day)"
@@ -35,23 +35,20 @@ class Layer:
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the day partitions that ``rows`` touch, leave the rest alone, and return the layer.
 
-        Range partitioning gives a quiet day one file and spreads a busy one over several tasks, whose
-        files follow each other in time.
+        Rebalancing gives a quiet day one file and spreads a busy one over several tasks. Every file is
+        in time order.
         """
-        spark = rows.sparkSession
         dated = derive(rows, **date_parts(self.time))
-        order = [*self.partitions, self.time]
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = dated.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write
+        writer = dated.hint("rebalance", *self.partitions).sortWithinPartitions(*self.partitions, self.time).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partitions)
-        return self.read(spark, dated.schema)
+        return self.read(rows.sparkSession, dated.schema)
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """The stored rows with their partition columns; filters on those skip whole folders.
 
         The partition columns are declared, so that a symbol made of digits stays text.
         """
-        use_utc(spark)
+        configure(spark)
         if schema is None:
             schema = spark.read.parquet(self._any_partition(spark)).schema
         fields = [field for field in schema if field.name not in self.partitions]
@@ -95,7 +92,7 @@ def read_raw(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     The folders are exchange, symbol or instrument, year, month and day, the last two unpadded. They may
     be named ``column=value`` or by the bare value, in which case the files hold exchange and symbol.
     """
-    use_utc(spark)
+    configure(spark)
     declared = StructType.fromDDL(schema) if schema else None
     exchanges = [name for name in Folder(spark, path).children() if name.startswith("exchange=")]
     if exchanges:

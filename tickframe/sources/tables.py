@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.folders import Folder
-from tickframe.session import use_utc
+from tickframe.session import configure
 
 MARKET = ("exchange", "symbol")
 
@@ -49,7 +49,7 @@ _BYTES_THAT_OCCUPY_A_CORE = 64 << 20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    use_utc(spark)
+    configure(spark)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
@@ -72,7 +72,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A micro-batch takes all files that have arrived, so a backlog may be stored in any order. If files
     do arrive in order, ``spark.tickframe.stream.maxBytesPerTrigger`` bounds the size of a batch.
     """
-    use_utc(spark)
+    configure(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if batch_bytes := spark.conf.get(STREAM_BATCH_BYTES_SETTING, None):
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

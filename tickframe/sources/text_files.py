@@ -8,43 +8,41 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tickframe.folders import Folder
 from tickframe.frames import aggregate, derive, project
-from tickframe.session import materialize, use_utc
+from tickframe.functions.text import unescape_path
+from tickframe.session import configure, materialize
 
 
 def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The lines of all matching files in a folder tree: ``source_file``, ``line_no`` from 1, ``line``."""
-    return number_lines(_scan(spark, spark.read, folder, name_pattern))
+    configure(spark)
+    return number_lines(_scan(spark.read, folder, name_pattern), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The lines of files as they arrive; pass each micro-batch to ``number_lines`` before any shuffle."""
-    return _scan(spark, spark.readStream, folder, name_pattern)
+    configure(spark)
+    return _scan(spark.readStream, folder, name_pattern)
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their true line numbers, without gathering a file in one task.
+def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+    """Give freshly scanned lines their path within ``folder`` and their true line numbers.
 
-    A large file is read in several splits, and the rows of a split get consecutive ids. A line's
-    number is its id plus an offset per split, which follows from the sizes of the splits before it.
+    A large file is read in several splits, and the rows of a split get consecutive ids. A line's number
+    is its id plus an offset that follows from the sizes of the splits before, so no file is gathered.
     """
-    split = ["source_file", "split_start"]
+    split = ["uri", "split_start"]
     lines = materialize(derive(scanned, row_id="monotonically_increasing_id()"))
-    splits = aggregate(lines, split, lines="count(*)", last_id="max(row_id)")
-    lines_so_far = "sum(lines) OVER (PARTITION BY source_file ORDER BY split_start)"
-    offsets = project(splits, *split, offset=f"{lines_so_far} - last_id")
-    return project(lines.join(offsets, split), "source_file", "row_id + offset AS line_no", "line")
-
-
-def _scan(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, name_pattern: str
-) -> DataFrame:
-    use_utc(spark)
-    root = Folder(spark, folder).absolute_path().rstrip("/")
-    # The path is a URI, in which a plus sign stands for itself.
-    path = r"url_decode(replace(regexp_replace(_metadata.file_path, r'^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
-    return project(
-        reader.text(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern),
+    root = Folder(scanned.sparkSession, folder).absolute_path().rstrip("/")
+    path = unescape_path("regexp_replace(uri, '^[^:/]+:(//[^/]*)?', '')")
+    offsets = project(
+        aggregate(lines, split, lines="count(*)", last_id="max(row_id)"),
+        *split,
         source_file=f"substr({path}, {len(root) + 2})",
-        split_start="_metadata.file_block_start",
-        line="value",
+        offset="sum(lines) OVER (PARTITION BY uri ORDER BY split_start) - last_id",
     )
+    return project(lines.join(materialize(offsets), split), "source_file", "row_id + offset AS line_no", "line")
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str, name_pattern: str) -> DataFrame:
+    lines = reader.text(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return project(lines, uri="_metadata.file_path", split_start="_metadata.file_block_start", line="value")

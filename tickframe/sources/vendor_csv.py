@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickframe.frames import project
 from tickframe.functions.numbers import known, or_zero, read_integer
+from tickframe.functions.text import unescape_path
 from tickframe.functions.times import iso_time
-from tickframe.session import use_utc
+from tickframe.session import configure
 
 _LEVEL_COLUMN = re.compile(r"(?P<side>bid|ask)s(?P<level>\d+)(?P<measure>price|amount)")
 
@@ -22,8 +23,9 @@ BAR_LAYOUTS = {
 }
 
 # The name of the folder that holds a file, which may be written as ``name`` or as ``column=name``.
-_FOLDER = r"regexp_extract(_metadata.file_path, r'([^/=]*)/[^/]*$', 1)"
-_FOLDER_NAME = f"url_decode(replace(url_decode(replace({_FOLDER}, '+', '%2B')), '+', '%2B'))"
+# It is escaped twice, once as a folder name and once as part of a URI.
+_FOLDER = "substring_index(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), '=', -1)"
+_FOLDER_NAME = f"IF(contains({_FOLDER}, '%'), {unescape_path(unescape_path(_FOLDER))}, {_FOLDER})"
 
 
 def read_book_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +34,7 @@ def read_book_csv(spark: SparkSession, folder: str) -> DataFrame:
     The header gives the depth: ``bids[0].amount`` becomes ``bidsize0``, and so on. ``timestamp`` may be
     ISO-8601 text or epoch microseconds. A file whose header differs from the others fails the read.
     """
-    use_utc(spark)
+    configure(spark)
     options = {"header": True, "recursiveFileLookup": True, "escape": '"'}
     header = spark.read.options(**options).csv(folder).columns
     levels = {}
@@ -56,7 +58,7 @@ def read_bar_csv(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """
     if layout not in BAR_LAYOUTS:
         raise ValueError(f"unknown bar layout {layout!r}; expected one of {', '.join(BAR_LAYOUTS)}")
-    use_utc(spark)
+    configure(spark)
     schema, start, read_cell = BAR_LAYOUTS[layout]
     bars = project(
         spark.read.csv(folder, schema, header=True, recursiveFileLookup=True),

@@ -36,7 +36,9 @@ def live_book_job(lines: DataFrame, folder: str) -> StreamJob:
         resting.commit(_as_deltas(ladders.resting_levels(messages, MARKET, ["is_new", "seq"])), batch_id)
 
     decoded = decode_feed(lines).where(TIMED_KINDS)
-    return batch_job(project(decoded, "seq", *MARKET, "time", "kind", "bids", "asks", part="0"), folder, process, tops.read)
+    return batch_job(
+        project(decoded, "seq", *MARKET, "time", "kind", "bids", "asks", part="0"), folder, process, tops.read
+    )
 
 
 def anchored_bars_job(lines: DataFrame, folder: str, period: int = anchored_bars.PERIOD_SECONDS) -> StreamJob:

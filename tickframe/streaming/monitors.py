@@ -26,7 +26,7 @@ def order_latency_job(spark: SparkSession, log_folder: str, folder: str) -> Stre
         table.commit(latency_summary(order_logs.clean_rows(order_logs.repair(batch))), batch_id)
 
     lines = stream_lines(spark, log_folder, order_logs.FILE_PATTERN)
-    return batch_job(lines, folder, process, table.read, prepare=number_lines)
+    return batch_job(lines, folder, process, table.read, prepare=partial(number_lines, folder=log_folder))
 
 
 def hedge_job(
