@@ -188,7 +188,7 @@ def archive_daily_plan(tables):
     for row in tables.market_listings:
         day, expiry = row.fetched_at.date() - timedelta(days=1), iso_time(row.expiry)
         live = row.source == "live" and row.type in ("perpetual", "future")
-        expiring = row.source == "expired" and row.type == "future" and expiry and expiry.date() == row.fetched_at.date()
+        expiring = (row.source, row.type, expiry and expiry.date()) == ("expired", "future", row.fetched_at.date())
         if row.exchange == "ftx" and (live or expiring) and (row.enabled or (expiry and expiry.date() >= day)):
             chosen.add((day, row.exchange, row.name))
         if row.exchange == "gateio" and (row.name == "BTC_USDT" or row.name.split("_")[0] in coins):

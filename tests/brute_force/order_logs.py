@@ -18,7 +18,8 @@ PAIRS = [
 LEVELS = [Fraction(level) for level in ("0.1", "0.5", "0.9", "0.99", "0.9999")]
 
 Clean = namedtuple(
-    "Clean", "file line_no ts orderid price size fillqty action state side leavesqty sym ordtype tif execinst why strategy"
+    "Clean",
+    "file line_no ts orderid price size fillqty action state side leavesqty sym ordtype tif execinst why strategy",
 )
 
 

@@ -5,7 +5,10 @@ import io
 import json
 import math
 from contextlib import redirect_stdout
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.brute_force import accounts, archive, bars, combined, feed, fix, order_logs, ticks, venues
@@ -19,9 +22,23 @@ _PAYLOAD_READERS = {
 }
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times in UTC whatever the machine's time zone."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    columns = fetched(result).columns
+    in_utc = (c.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(c.type) else c for c in columns)
+    return list(zip(*(column.to_pylist() for column in in_utc)))
+
+
+def run_sql(query: str, folder: str) -> pa.Table:
+    """Runs a query in DuckDB over the tables of a data folder."""
+    with duckdb.connect() as database:
+        for file in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
+        return pa.table(database.sql(query))
 
 
 def csv_records(folder) -> list[dict]:
@@ -42,18 +59,19 @@ def brute_force_version(name: str):
     return next((function for function in found if callable(function)), None)
 
 
-def assert_matches_brute_force(name: str, result: DataFrame, tables) -> None:
-    expected = list(brute_force_version(name)(tables))
+def assert_matches_brute_force(name: str, result: DataFrame | pa.Table, tables) -> None:
+    result, expected = fetched(result), list(brute_force_version(name)(tables))
     assert expected, "the input gives this job nothing to do"
     if read := _PAYLOAD_READERS.get(name):
         assert {row[0]: read(row[-1]) for row in rows_of(result)} == {row[0]: row[-1] for row in expected}
-        result, expected = result.drop("payload"), [row[:-1] for row in expected]
+        result, expected = result.drop_columns("payload"), [row[:-1] for row in expected]
     assert_same_rows(result, expected)
 
 
-def assert_same_rows(result: DataFrame, expected) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected) -> None:
     """The two hold the same rows in any order; doubles may differ by float noise."""
-    inexact = [kind == "double" for _, kind in result.dtypes]
+    result = fetched(result)
+    inexact = [pa.types.is_floating(kind) for kind in result.schema.types]
 
     def order(row):
         cells = [(None if cell != cell else cell, is_double) for cell, is_double in zip(row, inexact, strict=True)]
@@ -62,7 +80,7 @@ def assert_same_rows(result: DataFrame, expected) -> None:
 
     actual, expected = sorted(rows_of(result), key=order), sorted(expected, key=order)
     for got, wanted in zip(actual, expected):
-        wrong = [name for name, *cells in zip(result.columns, got, wanted) if not _same(*cells)]
+        wrong = [name for name, *cells in zip(result.column_names, got, wanted) if not _same(*cells)]
         assert not wrong, f"{wrong} differ: got {got}, expected {wanted}"
     assert len(actual) == len(expected)
 

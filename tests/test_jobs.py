@@ -1,12 +1,20 @@
-"""Every job that reads the input tables gives the rows of its brute-force version, from a sound plan."""
+"""Every job that reads the input tables gives the rows of its brute-force version and its SQL, from a sound plan."""
 
 import inspect
 import re
 
 import pytest
 
-from tests.comparing import assert_matches_brute_force, brute_force_version, physical_plan
+from tests.comparing import (
+    assert_matches_brute_force,
+    assert_same_rows,
+    brute_force_version,
+    physical_plan,
+    rows_of,
+    run_sql,
+)
 from tickframe.cli import find_jobs
+from tickframe.plans import sql
 
 JOBS = {name: job for name, job in find_jobs().items() if "data_dir" in inspect.signature(job).parameters}
 
@@ -18,6 +26,15 @@ EXACT = sorted(JOBS.keys() - INEXACT)
 SLOW_TO_FORGET = re.compile("adaptive_|ema_|heikin_ashi|supertrend_bands|two_timeframe")
 
 
+def assert_correct(name, result, tables):
+    rows = result.toArrow()
+    assert_matches_brute_force(name, rows, tables)
+    if name in sql.names():
+        stated = run_sql(sql.definition(name), tables.folder)
+        assert stated.column_names == rows.column_names
+        assert_same_rows(rows, rows_of(stated))
+
+
 def test_every_job_is_covered():
     assert [name for name in EXACT if not brute_force_version(name)] == []
 
@@ -28,10 +45,10 @@ def test_on_realistic_tables(spark, sample, name):
     plan = physical_plan(result)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert name == "position_search" or "SinglePartition" not in plan
-    assert_matches_brute_force(name, result, sample)
+    assert_correct(name, result, sample)
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT if not name.startswith("stream_")])
 def test_on_awkward_tables_cut_into_small_blocks(spark, awkward, blocks_of, name):
     with blocks_of(150 if SLOW_TO_FORGET.match(name) else 11):
-        assert_matches_brute_force(name, JOBS[name](spark, awkward.folder), awkward)
+        assert_correct(name, JOBS[name](spark, awkward.folder), awkward)

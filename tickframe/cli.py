@@ -29,7 +29,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         module = importlib.import_module(f"{plans.__name__}.{found.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and next(iter(inspect.signature(function).parameters)) == "spark":
+            if is_own and list(inspect.signature(function).parameters)[:1] == ["spark"]:
                 jobs[name] = function
     return jobs
 

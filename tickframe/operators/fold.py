@@ -13,15 +13,15 @@ from __future__ import annotations
 import itertools
 import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tickframe.frames import derive, project
+from tickframe.frames import derive, project, union_all
 from tickframe.operators.series import BLOCK, OrderedSeries
 from tickframe.session import materialize
 
@@ -34,6 +34,8 @@ _WARM_UP_ROWS = 5_000
 _PASSES_OVER_ALL_STALE_BLOCKS = 8
 _MOST_BLOCKS_IN_A_FILTER = 1_000
 _NO_STATE = json.dumps(None)
+_ENDS = ("_entry", "_exit")
+_END_FIELDS = [StructField(name, StringType()) for name in _ENDS]
 
 
 def fold(series: OrderedSeries, step: Step, inputs: Sequence[str], outputs: str) -> OrderedSeries:
@@ -41,19 +43,15 @@ def fold(series: OrderedSeries, step: Step, inputs: Sequence[str], outputs: str)
 
     The state must survive a trip through JSON. A result of None leaves all new columns null.
     """
-    added = StructType.fromDDL(outputs)
-    result_type = pa.struct(to_arrow_schema(added))
-
-    def emit(block: pa.Table, seed: pa.Table | None) -> list[pa.Array]:
-        state = json.loads(seed["entry"][0].as_py()) if seed else None
-        results = []
-        for values in row_values(block, inputs):
-            state, result = step(state, *values)
-            results.append(result)
-        return [*block.columns, *pa.array(results, result_type).flatten()]
-
-    entries = _entry_states(series, step, inputs) if series.is_split else None
-    return transform_blocks(series, emit, StructType(series.rows.schema.fields + added.fields), entries)
+    recurrence = _Recurrence(step, tuple(inputs), StructType.fromDDL(outputs))
+    if not series.is_split:
+        return replace(series, rows=recurrence.apply(series).drop(*_ENDS))
+    guessed = materialize(_with_reached(series, recurrence.guess_ends(series)))
+    rows = materialize(recurrence.apply(series, guessed))
+    checked = materialize(_with_reached(series, rows.where("_exit IS NOT NULL")))
+    if not checked.where("_is_stale").isEmpty():
+        rows = materialize(recurrence.apply(series, _settle(series, recurrence, checked)))
+    return replace(series, rows=rows.drop(*_ENDS))
 
 
 def transform_blocks(
@@ -93,39 +91,83 @@ def row_values(table: pa.Table, columns: Sequence[str]) -> Iterator[tuple]:
     return zip(*(values(table[name]) for name in columns))
 
 
-def _entry_states(series: OrderedSeries, step: Step, inputs: Sequence[str]) -> DataFrame:
-    """For every block, the state in which a single pass over its series would reach it, as JSON."""
-    block_keys = series.block_keys
-    narrow = replace(series, rows=materialize(series.keep(*inputs).rows))
-    schema = project(narrow.rows, *block_keys, entry="string(NULL)", exit="string(NULL)").schema
+@dataclass(frozen=True)
+class _Recurrence:
+    """Runs a step over blocks. ``_entry`` and ``_exit`` are a block's first and last state as JSON."""
+
+    step: Step
+    inputs: tuple[str, ...]
+    outputs: StructType
+
+    def apply(self, series: OrderedSeries, starts: DataFrame | None = None) -> DataFrame:
+        """All rows with their outputs, each block run from the state it has ``_reached`` in ``starts``.
+
+        The last row of a block also holds the block's ends.
+        """
+        result_type = pa.struct(to_arrow_schema(self.outputs))
+
+        def kernel(block: pa.Table, start: pa.Table | None) -> list[pa.Array]:
+            entry = start["_reached"][0].as_py() if start else _NO_STATE
+            results, exit_state = self._run(block, entry)
+            blank = pa.nulls(block.num_rows - 1, pa.string())
+            ends = (pa.chunked_array([blank, [end]]) for end in (entry, exit_state))
+            return [*block.columns, *pa.array(results, result_type).flatten(), *ends]
+
+        return map_blocks(series, kernel, StructType([*series.rows.schema, *self.outputs, *_END_FIELDS]), starts)
+
+    def guess_ends(self, series: OrderedSeries) -> DataFrame:
+        """A row per block, with the state to which its last rows lead from nothing."""
+        return self._ends(series, None, lambda block, _: (block.slice(max(len(block) - _WARM_UP_ROWS, 0)), _NO_STATE))
+
+    def find_ends(self, series: OrderedSeries, starts: DataFrame) -> DataFrame:
+        """A row per block of ``starts``, with the state to which it leads from the one it has ``_reached``."""
 
-    def trial(block: pa.Table, entry: str | None) -> list[pa.Array]:
-        state = json.loads(entry or _NO_STATE)
-        for values in row_values(block, inputs):
-            state, _ = step(state, *values)
-        ends = [entry, json.dumps(state, sort_keys=True)]
-        return [*block.select(block_keys).slice(0, 1).columns, *(pa.array([end], pa.string()) for end in ends)]
+        def choose(block: pa.Table, start: pa.Table) -> tuple[pa.Table, str]:
+            return (block, start["_reached"][0].as_py()) if start else (block.slice(0, 0), _NO_STATE)
 
-    def guess(block: pa.Table, _: None) -> list[pa.Array]:
-        skipped = max(block.num_rows - _WARM_UP_ROWS, 0)
-        return trial(block.slice(skipped), None if skipped else _NO_STATE)
+        return self._ends(series, starts, choose)
 
-    def repeat(block: pa.Table, seed: pa.Table) -> list[pa.Array]:
-        if not seed:
-            return [column.slice(0, 0) for column in trial(block.slice(0, 0), None)]
-        return trial(block, seed["entry"][0].as_py())
+    def _ends(self, series: OrderedSeries, starts: DataFrame | None, choose: Callable) -> DataFrame:
+        block_keys = series.block_keys
 
-    trials = materialize(map_blocks(narrow, guess, schema))
+        def kernel(block: pa.Table, start: pa.Table | None) -> list[pa.Array]:
+            rows, entry = choose(block, start)
+            keys = rows.select(block_keys).slice(0, 1)
+            ends = (entry, self._run(rows, entry)[1])
+            return [*keys.columns, *(pa.array([end] * keys.num_rows, pa.string()) for end in ends)]
+
+        schema = StructType([*series.project(*block_keys).schema, *_END_FIELDS])
+        return map_blocks(series.keep(*self.inputs), kernel, schema, starts)
+
+    def _run(self, block: pa.Table, entry: str) -> tuple[list, str]:
+        step, state, results = self.step, json.loads(entry), []
+        for values in row_values(block, self.inputs):
+            state, result = step(state, *values)
+            results.append(result)
+        return results, json.dumps(state, sort_keys=True)
+
+
+def _with_reached(series: OrderedSeries, ends: DataFrame) -> DataFrame:
+    """Per block, the state that the block before has ``_reached``, and whether it started from another."""
+    reached = f"lag(_exit, 1, '{_NO_STATE}') OVER ({series.across_blocks})"
+    return derive(project(ends, *series.block_keys, *_ENDS, _reached=reached), _is_stale="_entry != _reached")
+
+
+def _settle(series: OrderedSeries, recurrence: _Recurrence, checked: DataFrame) -> DataFrame:
+    """Run stale blocks again until each starts where the one before it ends.
+
+    If that does not happen soon, the state does not forget, and only the first of each stretch of stale
+    blocks is worth running.
+    """
+    stored = replace(series, rows=materialize(series.keep(*recurrence.inputs).rows))
+    leads_stretch = f"_is_stale AND NOT lag(_is_stale, 1, false) OVER ({series.across_blocks})"
     for passes in itertools.count():
-        checked = derive(trials, reached=f"lag(exit, 1, '{_NO_STATE}') OVER ({series.across_blocks})")
-        checked = derive(checked, due="NOT entry <=> reached")
-        if passes >= _PASSES_OVER_ALL_STALE_BLOCKS:
-            checked = derive(checked, due=f"due AND NOT lag(due, 1, false) OVER ({series.across_blocks})")
-        due = project(checked.where("due"), *block_keys, entry="reached")
-        due_blocks = [str(row[0]) for row in due.select(BLOCK).take(_MOST_BLOCKS_IN_A_FILTER + 1)]
-        if not due_blocks:
-            return trials
-        few = len(due_blocks) <= _MOST_BLOCKS_IN_A_FILTER
-        blocks = narrow.where(f"{BLOCK} IN ({', '.join(due_blocks)})") if few else narrow
-        settled = checked.where("NOT due").select(*schema.names)
-        trials = materialize(settled.unionByName(map_blocks(blocks, repeat, schema, due)))
+        marked = derive(checked, _is_due="_is_stale" if passes < _PASSES_OVER_ALL_STALE_BLOCKS else leads_stretch)
+        due = marked.where("_is_due")
+        numbers = [str(row[0]) for row in due.select(BLOCK).take(_MOST_BLOCKS_IN_A_FILTER + 1)]
+        if not numbers:
+            return checked
+        are_few = len(numbers) <= _MOST_BLOCKS_IN_A_FILTER
+        blocks = stored.where(f"{BLOCK} IN ({', '.join(numbers)})") if are_few else stored
+        ends = union_all(marked.where("NOT _is_due"), recurrence.find_ends(blocks, due))
+        checked = materialize(_with_reached(series, ends))

@@ -84,9 +84,9 @@ def market_events(messages: DataFrame, period: int = PERIOD_SECONDS) -> OrderedS
     stored = materialize(project(messages.where(TIMED_KINDS), "seq", *MARKET, "time", "kind", "bids", "asks", *trade))
     series = OrderedSeries.of(stored, MARKET, ["seq"])
     bars = closed_bars(series.where("kind != 'snapshot'").keep("time", *trade), period)
-    closings = project(bars, seq="close_seq", closed_bar="struct(open, high, low, close, volume, trades)")
+    closings = project(bars, *MARKET, seq="close_seq", closed_bar="struct(open, high, low, close, volume, trades)")
     tops = replay_tops(series)
-    return replace(tops, rows=tops.rows.join(closings, "seq", "left"))
+    return replace(tops, rows=tops.rows.join(closings, [*MARKET, "seq"], "left"))
 
 
 def run_strategy(events: OrderedSeries, strategy: Strategy) -> DataFrame:

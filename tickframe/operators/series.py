@@ -101,12 +101,9 @@ class OrderedSeries:
         block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         lengths = aggregate(rows, keys, _length="count(*)")
         longest, total = lengths.selectExpr("ifnull(max(_length), 0)", "ifnull(sum(_length), 0)").first()
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(cores, min(total // _ROWS_PER_TASK, _MOST_TASKS))
+        tasks = _task_count(total, spark.sparkContext.defaultParallelism)
         if longest <= block_rows:
             return cls(reduce(rows.repartition(tasks, *keys)), keys, order, keys, tasks)
-        # Blocks fall unevenly on hash partitions; several tasks per core even that out.
-        tasks = max(tasks, min(_TASKS_PER_CORE * cores, total // _FEWEST_ROWS_PER_TASK))
         ranged = reduce(rows).repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
         # Storing the block numbers fixes them: a repeated task could otherwise draw other range bounds.
         blocks = materialize(derive(ranged, **{BLOCK: f"monotonically_increasing_id() DIV {block_rows}"}))
@@ -228,3 +225,9 @@ class OrderedSeries:
         carries = aggregate(continued, [BLOCK], _carries=f"map_from_entries(collect_list(struct({key}, _carry)))")
         joined = derive(rows.join(materialize(carries), BLOCK, "left"), _carry=f"try_element_at(_carries, {key})")
         return replace(self, rows=derive(joined, **merged).drop("_carries", "_carry"))
+
+
+def _task_count(rows: int, cores: int) -> int:
+    """Series fall unevenly on hash partitions, so a core gets several tasks once there are rows enough."""
+    balanced = min(_TASKS_PER_CORE * cores, rows // _FEWEST_ROWS_PER_TASK)
+    return max(cores, balanced, min(rows // _ROWS_PER_TASK, _MOST_TASKS))

@@ -22,6 +22,10 @@ _TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Unlike the default type, this one has the statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The ids that streams remember in order to drop repeats must not be bounded by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 _application_folders: dict[tuple[str, str], str] = {}

@@ -18,10 +18,9 @@ def all_candles(messages: DataFrame, subaccounts: DataFrame) -> DataFrame:
     bins = derive(
         bitmex.bins(messages), start=plus_seconds("end_time", -bitmex.BIN_SECONDS), seconds=str(bitmex.BIN_SECONDS)
     )
+    first_markets = project(subaccounts, "subaccount", symbol="get(markets, 0)")
     ranges = derive(
-        gateio.ranges(messages).join(
-            project(subaccounts, "subaccount", symbol="get(markets, 0)"), "subaccount", "left"
-        ),
+        gateio.ranges(messages).join(first_markets, "subaccount", "left"),
         item="1",
         start=plus_seconds("received_at", "-period"),
         seconds="period",

@@ -19,11 +19,16 @@ PARTITION_DATE = "make_date(year, month, day)"
 
 @dataclass(frozen=True)
 class Layer:
-    """A table in ``column=value`` folders: first by ``keys``, then by the UTC day of ``time``."""
+    """A table in ``column=value`` folders: first by ``keys``, then by the UTC day of ``time``.
+
+    With ``files_in_order``, the files of a busy day also follow each other in time. That takes a sampling
+    pass over the rows to write, which is cheap after an aggregation but would repeat a raw scan.
+    """
 
     path: str
     keys: Sequence[str]
     time: str = "timestamp"
+    files_in_order: bool = False
 
     @property
     def partitions(self) -> list[str]:
@@ -35,13 +40,17 @@ class Layer:
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the day partitions that ``rows`` touch, leave the rest alone, and return the layer.
 
-        Rebalancing gives a quiet day one file and spreads a busy one over several tasks. Every file is
-        in time order.
+        A quiet day becomes one file and a busy one is spread over several tasks. Every file is in time order.
         """
+        spark, order = rows.sparkSession, [*self.partitions, self.time]
         dated = derive(rows, **date_parts(self.time))
-        writer = dated.hint("rebalance", *self.partitions).sortWithinPartitions(*self.partitions, self.time).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partitions)
-        return self.read(rows.sparkSession, dated.schema)
+        spread = dated.repartitionByRange(*order) if self.files_in_order else dated.hint("rebalance", *self.partitions)
+        writer = spread.sortWithinPartitions(*order).write.partitionBy(*self.partitions)
+        # A replacing write commits its partitions one by one, which a new layer can do without.
+        if Folder(spark, self.path).exists():
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
+        return self.read(spark, dated.schema)
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """The stored rows with their partition columns; filters on those skip whole folders.
@@ -83,7 +92,7 @@ def intermediate_layer(lake: str) -> Layer:
 
 def feature_layer(lake: str, kind: str) -> Layer:
     """Bucketed ``book`` or ``trades`` features."""
-    return Layer(f"{lake}/feature/{kind}", ("exchange", "symbol", "bucket_size"))
+    return Layer(f"{lake}/feature/{kind}", ("exchange", "symbol", "bucket_size"), files_in_order=True)
 
 
 def read_raw(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
