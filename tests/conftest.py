@@ -5,7 +5,7 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tests.brute_force.common import Tables
-from tickframe.operators.series import BLOCK_ROWS_SETTING
+from tickframe.operators.blocks import BLOCK_ROWS_SETTING
 from tickframe.session import build_session
 
 

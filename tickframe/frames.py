@@ -38,11 +38,6 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def distinct(rows: DataFrame) -> DataFrame:
-    """Each row once, however often it was delivered."""
-    return rows.distinct()
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. Map tasks pre-aggregate, so a hot key costs nothing extra."""
     return _extreme_per_key(rows, keys, order, "max_by")

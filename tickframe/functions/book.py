@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from tickframe.functions.numbers import known, or_zero
+from tickframe.functions.numbers import known, or_zero, round_price
 
 SIDES = ("bid", "ask")
 
@@ -33,4 +33,4 @@ def book_imbalance(depth: int) -> str:
 
 def clamped_spread(bid: str, ask: str) -> str:
     """The spread as strategies see it: free of float noise, and 0 for a locked or crossed book."""
-    return f"greatest(round({ask} - {bid}, 8), 0D)"
+    return f"greatest({round_price(f'{ask} - {bid}')}, 0D)"

@@ -27,6 +27,16 @@ def read_number(text: str, kind: str = "DOUBLE") -> str:
     return f"IF({text} RLIKE r'{_NUMBER}', try_cast({text} AS {kind}), NULL)"
 
 
+def round_price(value: str) -> str:
+    """A double rounded to eight decimals, which rids it of float noise.
+
+    ``round`` goes by way of text, so it is kept for the values that plain arithmetic could get wrong.
+    """
+    units = f"({value}) * {UNITS_PER_ONE}D"
+    is_clear = f"abs({value}) < 1e6 AND abs({units} - rint({units})) < 0.25D"
+    return f"IF({is_clear}, rint({units}) / {UNITS_PER_ONE}D + 0D, round({value}, 8))"
+
+
 def exact(value: str) -> str:
     """The value as an eight-place decimal, whose sums do not depend on the order of adding."""
     return f"try_cast({value} AS {EXACT})"

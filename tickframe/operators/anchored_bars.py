@@ -6,19 +6,29 @@ trade exceed the period closes the bar, and a closing trade opens the next.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import json
+import math
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickframe.frames import aggregate, derive, project
 from tickframe.functions.times import MICROS_PER_SECOND
 from tickframe.operators.bars import PRICES, merged_bar
-from tickframe.operators.fold import fold
-from tickframe.operators.series import OrderedSeries, running_count
+from tickframe.operators.fold import Recurrence, fold, fold_from
+from tickframe.operators.kernels import map_stretches, row_values
+from tickframe.operators.series import OrderedSeries, running_count, running_max
+from tickframe.session import materialize
 
 PERIOD_SECONDS = 10
 BAR = ("opened_at", "closed_at", *PRICES, "volume", "trades")
 
+_CLOCK_INPUTS = ("micros", "seq", "is_trade")
+
 
 def bar_parts(events: OrderedSeries, period: int = PERIOD_SECONDS) -> DataFrame:
     """What each event contributes to a bar, which is named by the ``open_seq`` of its first trade.
@@ -40,8 +50,9 @@ def bar_parts(events: OrderedSeries, period: int = PERIOD_SECONDS) -> DataFrame:
         return (micros + lifetime, seq), (seq, closed)
 
     timed = events.derive(micros="unix_micros(time)", is_trade="price IS NOT NULL")
-    labelled = fold(timed, step, ["micros", "seq", "is_trade"], "joins BIGINT, closes BIGINT").to_frame()
-    roles = project(labelled, "*", "stack(2, joins, true, closes, false) AS (open_seq, is_inside)")
+    clock = Recurrence(step, _CLOCK_INPUTS, "joins BIGINT, closes BIGINT")
+    labelled = fold_from(timed, clock, _open_bars(timed, lifetime)) if timed.is_split else fold(timed, clock)
+    roles = project(labelled.to_frame(), "*", "stack(2, joins, true, closes, false) AS (open_seq, is_inside)")
     return derive(
         roles.where("open_seq IS NOT NULL"),
         place=f"IF(is_inside, {events.position}, NULL)",
@@ -77,3 +88,51 @@ def numbered_bars(events: OrderedSeries, period: int = PERIOD_SECONDS) -> DataFr
     """The closed bars, numbered from 1 per key by ``bar_no``."""
     bars = events.regroup(closed_bars(events, period), events.keys, ["opened_at"])
     return bars.running(bar_no=running_count()).project(*events.keys, "bar_no", *BAR)
+
+
+def _open_bars(events: OrderedSeries, lifetime: int) -> DataFrame:
+    """The bar that is open at the start of each stretch of the cut series, as the ``state`` of the clock.
+
+    In a market that never pauses, the phase of its bars depends on its very first trade, so it cannot
+    be guessed from recent rows. Instead every stretch works out which bar it leaves open for each
+    deadline that it could inherit, and these short tables are then followed from stretch to stretch.
+    """
+
+    def tabulate(batches: Iterator[pa.RecordBatch]):
+        stretch = list(batches)
+        latest_deadline = stretch[0]["latest_deadline"][0].as_py()
+        closings, outcomes = _outcomes(stretch, lifetime, -math.inf if latest_deadline is None else latest_deadline)
+        yield stretch[0].slice(0, 1), {"closings": [closings], "outcomes": [outcomes]}
+
+    def follow(state, closings, outcomes):
+        closing = bisect_left(closings, state[0]) if state else 0
+        return outcomes[closing] if closing < len(closings) else state, (json.dumps(state),)
+
+    cut = events.only_cut().keep(*_CLOCK_INPUTS)
+    bounded = cut.running(latest_deadline=running_max(f"IF(is_trade, micros + {lifetime}, NULL)").before())
+    place = [*cut.block_keys, *cut.order]
+    tables = map_stretches(bounded, tabulate, place, "closings ARRAY<BIGINT>, outcomes ARRAY<ARRAY<BIGINT>>")
+    followed = fold(cut.of_blocks(tables), Recurrence(follow, ["closings", "outcomes"], "state STRING"))
+    return materialize(followed.project(*place, "state"))
+
+
+def _outcomes(stretch: list[pa.RecordBatch], lifetime: int, latest_deadline: float) -> tuple[list, list]:
+    """Rising times, and for each the bar left open at the end if the inherited one is due by then.
+
+    Only an event that is later than all before it can be the first to reach a deadline. Going backwards,
+    these are kept on a stack, each with the bar in which a fresh start at that event ends.
+    """
+    negated_times, outcomes, outcome = array("q"), [], None
+    for batch in reversed(stretch):
+        for micros, seq, is_trade in reversed(list(row_values(batch, _CLOCK_INPUTS))):
+            if is_trade:
+                closers = bisect_right(negated_times, -(micros + lifetime))
+                outcome = outcomes[closers - 1] if closers else (micros + lifetime, seq)
+            while outcomes and negated_times[-1] >= -micros:
+                del negated_times[-1], outcomes[-1]
+            negated_times.append(-micros)
+            outcomes.append(outcome)
+    times, outcomes = -np.asarray(negated_times)[::-1], outcomes[::-1]
+    last = min(bisect_left(times, latest_deadline), len(times) - 1)
+    kept = [place for place in range(last + 1) if place == last or outcomes[place] != outcomes[place + 1]]
+    return times[kept].tolist(), [outcomes[place] for place in kept]

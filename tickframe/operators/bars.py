@@ -21,9 +21,9 @@ def complete_rows(minute_bars: DataFrame) -> DataFrame:
     return project(priced, "seq", "symbol", "timestamp_millis(time) AS start", *PRICES, volume=or_zero("volume"))
 
 
-def latest_revisions(rows: DataFrame) -> DataFrame:
+def latest_revisions(rows: DataFrame, minute: Sequence[str] = ("symbol", "start")) -> DataFrame:
     """One bar per symbol and minute: the one that arrived last."""
-    return latest_per_key(rows, ["symbol", "start"], ["seq"]).drop("seq")
+    return latest_per_key(rows, minute, ["seq"]).drop("seq")
 
 
 def bar_series(minute_bars: DataFrame) -> OrderedSeries:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickframe.frames import aggregate, derive, project
+from tickframe.frames import aggregate, derive, project, union_all
 from tickframe.functions.book import BBO_IMBALANCE, MIDPRICE, SPREAD, book_depth, book_imbalance
 from tickframe.functions.numbers import known
 from tickframe.functions.times import floor_time
@@ -72,16 +72,19 @@ def trade_features(
     )
 
 
-def minute_features(events: DataFrame) -> DataFrame:
-    """Book and trade features side by side per market and minute.
+def minute_features(books: DataFrame, trades: DataFrame) -> DataFrame:
+    """Features of measured books and of trades side by side, per market and minute.
 
-    ``events`` holds the book measures after each feed message; trades also have ``price``, ``size``,
-    ``side`` and ``liquidation``. One aggregation serves both halves, so nothing is joined.
+    The two are stacked and aggregated together, so nothing is joined.
     """
+    events = union_all(
+        project(books, *MARKET, *BOOK_MEASURES, minute=floor_time("timestamp", 60), is_book="true"),
+        project(trades, *MARKET, "price", "size", "side", "liquidation", minute=floor_time("time", 60)),
+    )
     return aggregate(
-        derive(events, minute=floor_time("timestamp", 60)),
+        events,
         [*MARKET, "minute"],
-        count_events="count(*)",
+        count_events="count(is_book)",
         spread_mean="avg(spread)",
         midprice_mean="avg(midprice)",
         book_imbalance_mean="avg(book_imbalance)",

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickframe.frames import aggregate, derive, distinct, project
+from tickframe.frames import aggregate, derive, project
 from tickframe.functions.codes import signed
 from tickframe.functions.numbers import known
 from tickframe.functions.times import MICROS_PER_SECOND, ceil_time, floor_time, micros_between
-from tickframe.operators.series import OrderedSeries
+from tickframe.operators.series import OrderedSeries, drop_copies
 from tickframe.operators.timeseries import fill_gaps
 from tickframe.sources.tables import MARKET
 
@@ -58,23 +58,30 @@ def flow_on_grid(trades: DataFrame, seconds: int = 60, window: int = WINDOW) ->
     )
 
 
-def flow_hit_rate(trades: DataFrame, windows: Sequence[int] = STUDIED_WINDOWS) -> DataFrame:
-    """Per market, day and window size, how often the flow's sign foretold the side of the next trade."""
-    keys = [*MARKET, "day"]
-    series = _priced_trades(derive(trades, day="to_date(time)"), keys).history("earlier", _TRADE, max(windows))
-    flows = ", ".join(f"{size}, {_faded_sum('earlier', size, 'get(earlier, 0).time')}" for size in windows)
-    judged = series.where("get(earlier, 0) IS NOT NULL").project(
-        *keys, "side", "signed_notional", f"stack({len(windows)}, {flows}) AS (window_size, flow)"
-    )
-    outcomes = derive(
+def flow_matches(trades: DataFrame, windows: Sequence[int] = STUDIED_WINDOWS) -> DataFrame:
+    """Judge every trade but its day's first by the ``flow`` at the trade before, once per ``window_size``.
+
+    The ``outcome`` is ``matched`` if the flow's sign foretold the side, ``neutral`` if there was no flow,
+    and ``unmatched`` otherwise. Each day starts afresh.
+    """
+    keys, depth = [*MARKET, "day"], max(windows)
+    series = _priced_trades(derive(trades, day="to_date(time)"), keys).history("earlier", _TRADE, depth)
+    terms = {f"term_{place}": _faded("earlier", place, "get(earlier, 0).time") for place in range(depth)}
+    faded = series.where("size(earlier) > 0").derive(notional=signed("signed_notional", "side"), **terms)
+    flows = ", ".join(f"{size}, {' + '.join(reversed(list(terms)[:size]))}" for size in windows)
+    judged = faded.project("seq", *keys, "time", "side", "notional", f"explode(map({flows})) AS (window_size, flow)")
+    return derive(
         judged,
-        notional=signed("signed_notional", "side"),
         outcome=f"""CASE WHEN abs(flow) <= {_NEUTRAL_BAND} THEN 'neutral'
             WHEN side = IF(flow > 0, 'buy', 'sell') THEN 'matched' ELSE 'unmatched' END""",
     )
+
+
+def flow_hit_rate(matches: DataFrame) -> DataFrame:
+    """The number and notional of ``flow_matches`` with each outcome, per market, day and window size."""
     return aggregate(
-        outcomes,
-        [*keys, "window_size"],
+        matches,
+        [*MARKET, "day", "window_size"],
         **{name: f"count_if(outcome = '{name}')" for name in ("matched", "unmatched", "neutral")},
         **{f"{name}_notional": f"sum(IF(outcome = '{name}', notional, 0))" for name in ("matched", "unmatched")},
     )
@@ -82,18 +89,19 @@ def flow_hit_rate(trades: DataFrame, windows: Sequence[int] = STUDIED_WINDOWS) -
 
 def _priced_trades(trades: DataFrame, keys: Sequence[str]) -> OrderedSeries:
     priced = project(trades, *keys, "time", "seq", "side", signed_notional=known(signed("price * size", "side")))
-    return OrderedSeries.of(priced.where("signed_notional IS NOT NULL"), keys, ["time", "seq"], reduce=distinct)
+    return OrderedSeries.of(priced.where("signed_notional IS NOT NULL"), keys, ["time", "seq"], reduce=drop_copies)
 
 
 def _faded_sum(trades: str, count: int, now: str) -> str:
-    """The flow at ``now`` of the first ``count`` entries of an array of trades; ages are whole seconds.
+    """The flow at ``now`` of the first ``count`` entries of an array of trades.
 
     The terms are written out, since a lambda over the array would fall out of generated code.
     """
+    return f"({' + '.join(['0D', *(_faded(trades, place, now) for place in reversed(range(count)))])})"
 
-    def term(place: int) -> str:
-        trade = f"get({trades}, {place})"
-        age = f"{micros_between(f'{trade}.time', now)} DIV {MICROS_PER_SECOND}"
-        return f"ifnull({trade}.signed_notional * exp(-({age}) / {DECAY_SECONDS}), 0)"
 
-    return f"({' + '.join(['0D', *map(term, reversed(range(count)))])})"
+def _faded(trades: str, place: int, now: str) -> str:
+    """What one entry of an array of trades still counts for at ``now``; its age is in whole seconds."""
+    trade = f"get({trades}, {place})"
+    age = f"{micros_between(f'{trade}.time', now)} DIV {MICROS_PER_SECOND}"
+    return f"ifnull({trade}.signed_notional * exp(({age}) / -{DECAY_SECONDS}), 0)"

@@ -1,173 +1,181 @@
-"""Recurrences that no window function expresses, run in parallel over the blocks of a series.
-
-A fold threads a state through the rows of each series. When a series spans several blocks, the state
-in which each block starts is first guessed from the last rows of the block before. All blocks are then
-run at once, and those whose start differs from their predecessor's true end are run again, until none
-does. The result is therefore exactly that of a single pass. Averages, trailing stops and bar clocks
-forget their distant past, so the first guess nearly always holds; a state that never forgets is still
-folded correctly and in bounded memory, but one block after another.
+"""Recurrences that no window function expresses, run in parallel over the stretches of a series.
+
+A fold threads a state through the rows of each series. When a series is cut, the state in which each
+stretch starts is first guessed from the last rows of the stretch before. All stretches are then run at
+once, and those whose start differs from their predecessor's true end are run again, until none does.
+The result is therefore exactly that of a single pass. Averages and trailing stops forget their distant
+past, so the first guess nearly always holds; a state that never forgets is still folded correctly and
+in bounded memory, but one stretch after another.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickframe.frames import derive, project, union_all
-from tickframe.operators.series import BLOCK, OrderedSeries
+from tickframe.operators.blocks import BLOCK
+from tickframe.operators.kernels import map_stretches, row_values
+from tickframe.operators.series import OrderedSeries
 from tickframe.session import materialize
 
-# Takes the state, which is None at first, and a row's inputs; returns the next state and the outputs.
-Step = Callable[..., tuple[Any, tuple | None]]
-# Takes a block's rows in order and its seed rows, if any were given; returns the output columns.
-Kernel = Callable[[pa.Table, pa.Table | None], Sequence[pa.Array | pa.ChunkedArray]]
-
 _WARM_UP_ROWS = 5_000
 _PASSES_OVER_ALL_STALE_BLOCKS = 8
-_MOST_BLOCKS_IN_A_FILTER = 1_000
+
+# The states, as JSON, in which a stretch was entered and left.
+_ENDS = "_entry STRING, _exit STRING"
 _NO_STATE = json.dumps(None)
-_ENDS = ("_entry", "_exit")
-_END_FIELDS = [StructField(name, StringType()) for name in _ENDS]
 
 
-def fold(series: OrderedSeries, step: Step, inputs: Sequence[str], outputs: str) -> OrderedSeries:
-    """Run ``step`` along each series and add its results as the columns declared in ``outputs``.
+@dataclass(frozen=True)
+class Recurrence:
+    """A ``step`` from row to row, the columns that it reads, and the declaration of those that it adds.
 
-    The state must survive a trip through JSON. A result of None leaves all new columns null.
+    The step takes the state, which is None at first, and a row's inputs. It returns the next state,
+    which must survive a trip through JSON, and a tuple of outputs, or None to leave them all null.
     """
-    recurrence = _Recurrence(step, tuple(inputs), StructType.fromDDL(outputs))
-    if not series.is_split:
-        return replace(series, rows=recurrence.apply(series).drop(*_ENDS))
-    guessed = materialize(_with_reached(series, recurrence.guess_ends(series)))
-    rows = materialize(recurrence.apply(series, guessed))
-    checked = materialize(_with_reached(series, rows.where("_exit IS NOT NULL")))
-    if not checked.where("_is_stale").isEmpty():
-        rows = materialize(recurrence.apply(series, _settle(series, recurrence, checked)))
-    return replace(series, rows=rows.drop(*_ENDS))
-
-
-def transform_blocks(
-    series: OrderedSeries, kernel: Kernel, schema: StructType, seeds: DataFrame | None = None
-) -> OrderedSeries:
-    """Like ``map_blocks``, for a kernel that keeps the block, key and order columns."""
-    rows = map_blocks(series, kernel, schema, seeds)
-    # Each step over a split series reads its input twice, which must not run the kernel twice.
-    return replace(series, rows=materialize(rows) if series.is_split else rows)
-
 
-def map_blocks(
-    series: OrderedSeries, kernel: Kernel, schema: StructType, seeds: DataFrame | None = None
-) -> DataFrame:
-    """Hand each bounded stretch of a series to ``kernel``, with the ``seeds`` rows of that block."""
-    arrow_schema = to_arrow_schema(schema)
-    ascending = [(column, "ascending") for column in series.order]
+    step: Callable[..., tuple[Any, tuple | None]]
+    inputs: Sequence[str]
+    outputs: str
 
-    def run(block: pa.Table, seed: pa.Table | None) -> pa.Table:
-        return pa.table(list(kernel(block.sort_by(ascending), seed)), arrow_schema.names).cast(arrow_schema)
 
-    def grouped(rows: DataFrame):
-        return rows.repartition(series.tasks, *series.block_keys).groupBy(*series.block_keys)
-
-    if seeds is None:
-        return grouped(series.rows).applyInArrow(lambda block: run(block, None), schema)
-    return grouped(series.rows).cogroup(grouped(seeds)).applyInArrow(run, schema)
+def fold(series: OrderedSeries, *recurrences: Recurrence) -> OrderedSeries:
+    """Run the recurrences along each series in one pass; an output replaces a column of the same name."""
+    if not series.is_split:
+        return series.with_rows(_apply(series, recurrences))
+    cut = series.only_cut().keep(*(name for recurrence in recurrences for name in recurrence.inputs))
+    guessed = _linked(cut, _find_ends(cut, recurrences, warm_up_only=True))
+    first_pass = materialize(_apply(_entered(series, guessed), recurrences, with_ends=True))
+    rows = first_pass.where("_exit IS NULL").drop("_entry", "_exit")
+    checked = _linked(cut, first_pass.where("_exit IS NOT NULL"))
+    if checked.where("_is_stale").isEmpty():
+        return series.with_rows(rows)
+    settled, redone = _settle(cut.reusable(), recurrences, checked)
+    corrected = materialize(_apply(_entered(series.only_cut().where(redone), settled), recurrences))
+    return series.with_rows(union_all(rows.where(f"NOT {redone}"), corrected))
+
+
+def fold_from(series: OrderedSeries, recurrence: Recurrence, starts: DataFrame) -> OrderedSeries:
+    """Like ``fold`` over a split series, for a recurrence that has its own way to know the starting states.
+
+    ``starts`` has the block, key and order columns of each stretch's first row, and its ``state`` as JSON.
+    """
+    entered = _entered(series, derive(starts, _reached="concat('[', state, ']')"))
+    return series.with_rows(_apply(entered, [recurrence]))
 
 
-def row_values(table: pa.Table, columns: Sequence[str]) -> Iterator[tuple]:
-    """The table's rows as tuples of plain Python values."""
+class _Run:
+    """The states of some recurrences along one stretch."""
 
-    def values(column: pa.ChunkedArray) -> list:
-        is_plain = column.null_count == 0 and not pa.types.is_nested(column.type)
-        return column.to_numpy().tolist() if is_plain else column.to_pylist()
+    def __init__(self, recurrences: Sequence[Recurrence], first_batch: pa.RecordBatch):
+        self._recurrences = recurrences
+        self.entry = first_batch["_reached"][0].as_py() if "_reached" in first_batch.schema.names else None
+        self._states = json.loads(self.entry or _NO_STATE) or [None] * len(recurrences)
 
-    return zip(*(values(table[name]) for name in columns))
+    def advance(self, batch: pa.RecordBatch) -> list[list]:
+        """Take in some rows, and return each recurrence's outputs for them."""
+        outputs = []
+        for number, recurrence in enumerate(self._recurrences):
+            step, state, results = recurrence.step, self._states[number], []
+            for values in row_values(batch, recurrence.inputs):
+                state, result = step(state, *values)
+                results.append(result)
+            self._states[number] = state
+            outputs.append(results)
+        return outputs
 
+    def ends(self) -> dict[str, list[str]]:
+        return {"_entry": [self.entry or _NO_STATE], "_exit": [json.dumps(self._states, sort_keys=True)]}
 
-@dataclass(frozen=True)
-class _Recurrence:
-    """Runs a step over blocks. ``_entry`` and ``_exit`` are a block's first and last state as JSON."""
 
-    step: Step
-    inputs: tuple[str, ...]
-    outputs: StructType
+def _apply(series: OrderedSeries, recurrences: Sequence[Recurrence], with_ends: bool = False) -> DataFrame:
+    """All rows with their outputs; ``with_ends``, each entered stretch repeats its first row with its ends."""
+    declared = [recurrence.outputs for recurrence in recurrences]
+    kinds = [pa.struct(to_arrow_schema(StructType.fromDDL(outputs))) for outputs in declared]
+    names = [field.name for kind in kinds for field in kind]
 
-    def apply(self, series: OrderedSeries, starts: DataFrame | None = None) -> DataFrame:
-        """All rows with their outputs, each block run from the state it has ``_reached`` in ``starts``.
+    def kernel(batches: Iterator[pa.RecordBatch]):
+        first = next(batches)
+        run = _Run(recurrences, first)
+        for batch in itertools.chain([first], batches):
+            tables = (pa.array(results, kind) for results, kind in zip(run.advance(batch), kinds))
+            yield batch, dict(zip(names, (column for table in tables for column in table.flatten())))
+        if with_ends and run.entry:
+            yield first.slice(0, 1), run.ends()
 
-        The last row of a block also holds the block's ends.
-        """
-        result_type = pa.struct(to_arrow_schema(self.outputs))
+    kept = [name for name in series.rows.columns if name not in (*names, "_reached")]
+    return map_stretches(series, kernel, kept, ", ".join([*declared, _ENDS] if with_ends else declared))
 
-        def kernel(block: pa.Table, start: pa.Table | None) -> list[pa.Array]:
-            entry = start["_reached"][0].as_py() if start else _NO_STATE
-            results, exit_state = self._run(block, entry)
-            blank = pa.nulls(block.num_rows - 1, pa.string())
-            ends = (pa.chunked_array([blank, [end]]) for end in (entry, exit_state))
-            return [*block.columns, *pa.array(results, result_type).flatten(), *ends]
 
-        return map_blocks(series, kernel, StructType([*series.rows.schema, *self.outputs, *_END_FIELDS]), starts)
+def _find_ends(series: OrderedSeries, recurrences: Sequence[Recurrence], warm_up_only: bool = False) -> DataFrame:
+    """The first row of each stretch with its ends; ``warm_up_only`` runs just its last batches."""
 
-    def guess_ends(self, series: OrderedSeries) -> DataFrame:
-        """A row per block, with the state to which its last rows lead from nothing."""
-        return self._ends(series, None, lambda block, _: (block.slice(max(len(block) - _WARM_UP_ROWS, 0)), _NO_STATE))
+    def kernel(batches: Iterator[pa.RecordBatch]):
+        first = next(batches)
+        run, stretch = _Run(recurrences, first), itertools.chain([first], batches)
+        for batch in _last_batches(stretch) if warm_up_only else stretch:
+            run.advance(batch)
+        yield first.slice(0, 1), run.ends()
 
-    def find_ends(self, series: OrderedSeries, starts: DataFrame) -> DataFrame:
-        """A row per block of ``starts``, with the state to which it leads from the one it has ``_reached``."""
+    return map_stretches(series, kernel, _place(series), _ENDS)
 
-        def choose(block: pa.Table, start: pa.Table) -> tuple[pa.Table, str]:
-            return (block, start["_reached"][0].as_py()) if start else (block.slice(0, 0), _NO_STATE)
 
-        return self._ends(series, starts, choose)
+def _last_batches(batches: Iterator[pa.RecordBatch]) -> deque[pa.RecordBatch]:
+    tail, rows = deque(), 0
+    for batch in batches:
+        tail.append(batch)
+        rows += batch.num_rows
+        while rows - tail[0].num_rows >= _WARM_UP_ROWS:
+            rows -= tail.popleft().num_rows
+    return tail
 
-    def _ends(self, series: OrderedSeries, starts: DataFrame | None, choose: Callable) -> DataFrame:
-        block_keys = series.block_keys
 
-        def kernel(block: pa.Table, start: pa.Table | None) -> list[pa.Array]:
-            rows, entry = choose(block, start)
-            keys = rows.select(block_keys).slice(0, 1)
-            ends = (entry, self._run(rows, entry)[1])
-            return [*keys.columns, *(pa.array([end] * keys.num_rows, pa.string()) for end in ends)]
+def _place(series: OrderedSeries) -> list[str]:
+    return [*series.block_keys, *series.order]
 
-        schema = StructType([*series.project(*block_keys).schema, *_END_FIELDS])
-        return map_blocks(series.keep(*self.inputs), kernel, schema, starts)
 
-    def _run(self, block: pa.Table, entry: str) -> tuple[list, str]:
-        step, state, results = self.step, json.loads(entry), []
-        for values in row_values(block, self.inputs):
-            state, result = step(state, *values)
-            results.append(result)
-        return results, json.dumps(state, sort_keys=True)
+def _entered(series: OrderedSeries, starts: DataFrame) -> OrderedSeries:
+    """Put the state that each stretch has ``_reached`` on its first row."""
+    place = f"struct({', '.join(_place(series))})"
+    states = project(starts, "_reached", _first_row=place)
+    return series.transform(lambda rows: rows.join(states, F.expr(f"{place} = _first_row"), "left").drop("_first_row"))
 
 
-def _with_reached(series: OrderedSeries, ends: DataFrame) -> DataFrame:
-    """Per block, the state that the block before has ``_reached``, and whether it started from another."""
+def _linked(series: OrderedSeries, ends: DataFrame) -> DataFrame:
+    """Per stretch, the state that the one before has ``_reached``, and whether it started from another."""
     reached = f"lag(_exit, 1, '{_NO_STATE}') OVER ({series.across_blocks})"
-    return derive(project(ends, *series.block_keys, *_ENDS, _reached=reached), _is_stale="_entry != _reached")
+    linked = project(ends, *_place(series), "_entry", "_exit", _reached=reached)
+    return materialize(derive(linked, _is_stale="_entry != _reached"))
 
 
-def _settle(series: OrderedSeries, recurrence: _Recurrence, checked: DataFrame) -> DataFrame:
-    """Run stale blocks again until each starts where the one before it ends.
+def _settle(cut: OrderedSeries, recurrences: Sequence[Recurrence], checked: DataFrame) -> tuple[DataFrame, str]:
+    """Run stale blocks again until each stretch starts where the one before it ends.
 
-    If that does not happen soon, the state does not forget, and only the first of each stretch of stale
-    blocks is worth running.
+    Returns the true starts, and a condition for the blocks that were run again. If the states do not
+    settle soon, they do not forget, and only the first of each run of stale blocks is worth running.
     """
-    stored = replace(series, rows=materialize(series.keep(*recurrence.inputs).rows))
-    leads_stretch = f"_is_stale AND NOT lag(_is_stale, 1, false) OVER ({series.across_blocks})"
+    leads_run = f"_is_stale AND NOT lag(_is_stale, 1, false) OVER ({cut.across_blocks})"
+    redone: set[int] = set()
     for passes in itertools.count():
-        marked = derive(checked, _is_due="_is_stale" if passes < _PASSES_OVER_ALL_STALE_BLOCKS else leads_stretch)
-        due = marked.where("_is_due")
-        numbers = [str(row[0]) for row in due.select(BLOCK).take(_MOST_BLOCKS_IN_A_FILTER + 1)]
-        if not numbers:
-            return checked
-        are_few = len(numbers) <= _MOST_BLOCKS_IN_A_FILTER
-        blocks = stored.where(f"{BLOCK} IN ({', '.join(numbers)})") if are_few else stored
-        ends = union_all(marked.where("NOT _is_due"), recurrence.find_ends(blocks, due))
-        checked = materialize(_with_reached(series, ends))
+        marked = derive(checked, _is_due="_is_stale" if passes < _PASSES_OVER_ALL_STALE_BLOCKS else leads_run)
+        due = set(marked.where("_is_due").agg(F.collect_set(BLOCK)).first()[0])
+        if not due:
+            return checked, _in_blocks(redone)
+        redone |= due
+        ends = _find_ends(_entered(cut.where(_in_blocks(due)), checked), recurrences)
+        checked = _linked(cut, union_all(checked.where(f"NOT {_in_blocks(due)}"), ends))
+
+
+def _in_blocks(numbers: set[int]) -> str:
+    return f"({BLOCK} IN ({', '.join(map(str, sorted(numbers)))}))"

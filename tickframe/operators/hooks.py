@@ -10,15 +10,15 @@ from __future__ import annotations
 import copy
 import json
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickframe.frames import project
 from tickframe.operators.anchored_bars import PERIOD_SECONDS, closed_bars
-from tickframe.operators.fold import fold, map_blocks, row_values
+from tickframe.operators.fold import Recurrence, fold
+from tickframe.operators.kernels import map_stretches, row_values
 from tickframe.operators.ladders import replay_tops
 from tickframe.operators.series import OrderedSeries
 from tickframe.session import materialize
@@ -86,7 +86,7 @@ def market_events(messages: DataFrame, period: int = PERIOD_SECONDS) -> OrderedS
     bars = closed_bars(series.where("kind != 'snapshot'").keep("time", *trade), period)
     closings = project(bars, *MARKET, seq="close_seq", closed_bar="struct(open, high, low, close, volume, trades)")
     tops = replay_tops(series)
-    return replace(tops, rows=tops.rows.join(closings, [*MARKET, "seq"], "left"))
+    return tops.with_rows(tops.rows.join(closings, [*MARKET, "seq"], "left")).reusable()
 
 
 def run_strategy(events: OrderedSeries, strategy: Strategy) -> DataFrame:
@@ -113,25 +113,26 @@ def run_indicator(bars: OrderedSeries, indicator: Indicator) -> DataFrame:
 
 def run_analyzer(bars: OrderedSeries, analyzer: Analyzer) -> DataFrame:
     """One row per series and reported ``metric``."""
-    row, keys, block_keys = _row_type(bars), bars.keys, bars.block_keys
+    row = _row_type(bars)
 
-    def analyse(block: pa.Table, _: None) -> list[pa.Array]:
+    def analyse(batches: Iterator[pa.RecordBatch]):
         part = copy.deepcopy(analyzer)
-        for values in row_values(block, row._fields):
-            part.update(row(*values))
-        return [*block.select(block_keys).slice(0, 1).columns, pa.array([json.dumps(vars(part))])]
+        for batch in batches:
+            for values in row_values(batch, row._fields):
+                part.update(row(*values))
+        yield batch.slice(0, 1), {"state": [json.dumps(vars(part))]}
 
-    def conclude(parts: pa.Table, _: None) -> list[pa.Array]:
-        whole, *rest = (_with_state(analyzer, json.loads(state)) for state in parts["state"].to_pylist())
-        for later in rest:
-            whole.merge(later)
-        report_type = pa.list_(pa.struct({"metric": pa.string(), "value": pa.float64()}))
-        return [*parts.select(keys).slice(0, 1).columns, pa.array([_flatten([whole.result()])], report_type)]
+    def conclude(batches: Iterator[pa.RecordBatch]):
+        summaries = list(batches)
+        states = (json.loads(state) for batch in summaries for state in batch["state"].to_pylist())
+        whole = _with_state(analyzer, next(states))
+        for state in states:
+            whole.merge(_with_state(analyzer, state))
+        yield summaries[0].slice(0, 1), {"reports": [_flatten([whole.result()])]}
 
-    parts = map_blocks(bars, analyse, bars.project(*block_keys, state="string(NULL)").schema)
-    per_series = replace(bars, rows=parts, order=block_keys, spread_by=keys)
-    concluded = map_blocks(per_series, conclude, bars.project(*keys, reports=f"CAST(NULL AS {_REPORTS})").schema)
-    return project(concluded, *keys, "inline(reports)")
+    parts = map_stretches(bars, analyse, bars.block_keys, "state STRING")
+    concluded = map_stretches(bars.of_blocks(parts), conclude, bars.keys, f"reports {_REPORTS}")
+    return project(concluded, *bars.keys, "inline(reports)")
 
 
 def _run_per_row(series: OrderedSeries, logic: object, call: Callable[..., Iterable[Report]]) -> DataFrame:
@@ -141,7 +142,7 @@ def _run_per_row(series: OrderedSeries, logic: object, call: Callable[..., Itera
         running.__dict__ = copy.deepcopy(vars(logic)) if state is None else state
         return vars(running), (_flatten(call(running, row(*values))),)
 
-    return fold(series, step, row._fields, f"reports {_REPORTS}").project(*row._fields, "inline(reports)")
+    return fold(series, Recurrence(step, row._fields, f"reports {_REPORTS}")).project(*row._fields, "inline(reports)")
 
 
 def _row_type(series: OrderedSeries) -> type:

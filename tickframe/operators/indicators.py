@@ -1,8 +1,7 @@
-"""Technical indicators. Each takes an ordered series of bars and returns it with further columns.
+"""Technical indicators, as recurrences over bars. ``fold`` runs any number of them in one pass.
 
-The recurrences follow Wilder, "New Concepts in Technical Trading Systems" (1978), Ehlers, "MESA
-Adaptive Moving Averages" (2001), and Valcu, "Using the Heikin-Ashi Technique" (2004). No value depends
-on a later bar.
+They follow Wilder, "New Concepts in Technical Trading Systems" (1978), Ehlers, "MESA Adaptive Moving
+Averages" (2001), and Valcu, "Using the Heikin-Ashi Technique" (2004). No value depends on a later bar.
 """
 
 from __future__ import annotations
@@ -10,12 +9,14 @@ from __future__ import annotations
 import math
 
 from tickframe.operators.bars import PRICES
-from tickframe.operators.fold import fold
+from tickframe.operators.fold import Recurrence
 from tickframe.operators.series import OrderedSeries, running_last
 
 # Prices this close count as equal, so that float noise never decides a crossing.
 TOLERANCE = 1e-9
 
+SUPERTREND_COLUMNS = ("true_range", "atr", "basic_upper", "basic_lower", "final_upper", "final_lower", "super_trend")
+
 # Ehlers' Hilbert transform weights, the bounds of the cycle period, and the bars the filters take to fill.
 _HILBERT_OUTER, _HILBERT_INNER = 0.0962, 0.5769
 _SHORTEST_CYCLE, _LONGEST_CYCLE = 6.0, 50.0
@@ -25,16 +26,25 @@ _MESA_WARM_UP = 32
 _NOISE = 1e-12
 
 
-def crossover(series: OrderedSeries, line: str, other: str, name: str = "crossover") -> OrderedSeries:
-    """Add 1 where ``line`` crosses above ``other``, -1 where it crosses below, else 0; touching is no cross."""
-    difference = f"({line}) - ({other})"
-    sided = series.derive(_side=f"IF(abs({difference}) > {TOLERANCE}, int(sign({difference})), NULL)")
-    compared = sided.running(_side_before=running_last("_side").before())
-    return compared.derive(**{name: "IF(_side = -_side_before, _side, 0)"}).drop("_side", "_side_before")
+def side_of(line: str, other: str) -> str:
+    """1 where ``line`` is above ``other``, -1 where it is below, and null where they touch or one is null."""
+    return f"IF(abs({line} - {other}) > {TOLERANCE}, int(sign({line} - {other})), NULL)"
+
+
+def change_of_side(side: str, side_before: str) -> str:
+    """The ``side_of`` two lines if it is the opposite of the last one before, else 0."""
+    return f"IF({side} = -{side_before}, -{side_before}, 0)"
+
 
+def crossover(series: OrderedSeries, line: str, other: str) -> OrderedSeries:
+    """Add ``crossover``: 1 where ``line`` crosses above ``other``, -1 where below, else 0; touching is no cross."""
+    side = side_of(line, other)
+    compared = series.running(_side_before=running_last(side).before())
+    return compared.derive(crossover=change_of_side(side, "_side_before")).drop("_side_before")
 
-def heikin_ashi(series: OrderedSeries, passes: int = 3) -> OrderedSeries:
-    """Replace the four prices by their Heikin-Ashi smoothing, each pass working on the one before."""
+
+def heikin_ashi(passes: int = 3) -> Recurrence:
+    """Replaces the four prices by their Heikin-Ashi smoothing, each pass working on the one before."""
 
     def step(opens, opening, high, low, close):
         next_opens = []
@@ -45,18 +55,16 @@ def heikin_ashi(series: OrderedSeries, passes: int = 3) -> OrderedSeries:
             next_opens.append((opening + close) / 2)
         return next_opens, (opening, high, low, close)
 
-    smoothed = {name: f"smooth_{name}" for name in PRICES}
-    folded = fold(series, step, PRICES, ", ".join(f"{name} DOUBLE" for name in smoothed.values()))
-    return folded.derive(**smoothed).drop(*smoothed.values())
+    return Recurrence(step, PRICES, ", ".join(f"{name} DOUBLE" for name in PRICES))
 
 
-def ema(series: OrderedSeries, period: int | str = 21) -> OrderedSeries:
-    """Add ``ema``, the exponential average of the close; it starts as the mean of the first ``period``.
+def ema(period: int | str = 21) -> Recurrence:
+    """Adds ``ema``, the exponential average of the close; it starts as the mean of the first ``period``.
 
     ``period`` may name a key column, which runs a whole parameter study in one pass.
     """
 
-    def step(state, close, length):
+    def step(state, close, length=period):
         seen, value = state or (0, 0.0)
         if seen == length:
             value += 2 / (length + 1) * (close - value)
@@ -64,11 +72,11 @@ def ema(series: OrderedSeries, period: int | str = 21) -> OrderedSeries:
             seen, value = _towards_mean(seen, value + close, length)
         return (seen, value), (value if seen == length else None,)
 
-    return fold(series.derive(_period=str(period)), step, ["close", "_period"], "ema DOUBLE").drop("_period")
+    return Recurrence(step, ["close", period] if isinstance(period, str) else ["close"], "ema DOUBLE")
 
 
-def parabolic_sar(series: OrderedSeries, acceleration: float = 0.02, cap: float = 0.2) -> OrderedSeries:
-    """Add the stop-and-reverse line ``sar`` and its ``trend``, 1 for long and -1 for short.
+def parabolic_sar(acceleration: float = 0.02, cap: float = 0.2) -> Recurrence:
+    """Adds the stop-and-reverse line ``sar`` and its ``trend``, 1 for long and -1 for short.
 
     A short trend is a long one in negated prices, so the state is kept multiplied by the trend.
     """
@@ -96,27 +104,29 @@ def parabolic_sar(series: OrderedSeries, acceleration: float = 0.02, cap: float
         next_stop = min(stop + factor * (extreme - stop), recent_worst)
         return (high, low, (trend, next_stop, extreme, factor)), (trend * stop, trend)
 
-    return fold(series, step, ["high", "low"], "sar DOUBLE, trend INT")
+    return Recurrence(step, ["high", "low"], "sar DOUBLE, trend INT")
 
 
-def supertrend(series: OrderedSeries, period: int = 7, multiplier: float = 3.0) -> OrderedSeries:
-    """Add ``true_range``, Wilder's ``atr``, the basic and final bands, and the ``super_trend`` line.
+def supertrend(period: int = 7, multiplier: float = 3.0) -> Recurrence:
+    """Adds ``true_range``, Wilder's ``atr``, the basic and final bands, and the ``super_trend`` line.
 
     A final band only tightens until a close breaks it. The line starts on the upper band and changes
     bands when the close passes the one it is on.
     """
 
-    def step(state, middle, true_range, close_before, close):
-        if true_range is None:
-            return None, None
-        seen, atr, bands = state or (0, 0.0, None)
+    def step(state, high, low, close):
+        if state is None:
+            return (close, 0, 0.0, None), None
+        close_before, seen, atr, bands = state
+        true_range = max(high, close_before) - min(low, close_before)
         if seen == period:
             atr = (atr * (period - 1) + true_range) / period
         else:
             seen, atr = _towards_mean(seen, atr + true_range, period)
         if seen < period:
-            return (seen, atr, None), None
-        upper, lower, is_rising = middle + multiplier * atr, middle - multiplier * atr, False
+            return (close, seen, atr, None), (true_range, *[None] * (len(SUPERTREND_COLUMNS) - 1))
+        middle, is_rising = (high + low) / 2, False
+        upper, lower = basic = middle + multiplier * atr, middle - multiplier * atr
         if bands:
             upper_before, lower_before, line_before = bands
             if upper_before - upper <= TOLERANCE and close_before - upper_before <= TOLERANCE:
@@ -126,38 +136,30 @@ def supertrend(series: OrderedSeries, period: int = 7, multiplier: float = 3.0)
             was_rising = abs(line_before - lower_before) <= TOLERANCE
             is_rising = lower - close <= TOLERANCE if was_rising else close - upper > TOLERANCE
         bands = upper, lower, lower if is_rising else upper
-        return (seen, atr, bands), (atr, *bands)
+        return (close, seen, atr, bands), (true_range, atr, *basic, *bands)
 
-    ranged = series.running(_close_before=running_last("close").before()).derive(
-        _middle="(high + low) / 2",
-        true_range="IF(_close_before IS NULL, NULL, greatest(high, _close_before) - least(low, _close_before))",
-    )
-    outputs = "atr DOUBLE, final_upper DOUBLE, final_lower DOUBLE, super_trend DOUBLE"
-    banded = fold(ranged, step, ["_middle", "true_range", "_close_before", "close"], outputs)
-    basic = banded.derive(basic_upper=f"_middle + {multiplier}D * atr", basic_lower=f"_middle - {multiplier}D * atr")
-    return basic.drop("_middle", "_close_before")
+    return Recurrence(step, ["high", "low", "close"], ", ".join(f"{name} DOUBLE" for name in SUPERTREND_COLUMNS))
 
 
-def mesa_averages(series: OrderedSeries, fast_limit: float = 0.5, slow_limit: float = 0.05) -> OrderedSeries:
-    """Add the adaptive averages ``mama`` and ``fama`` of the bar midpoints, null for the first 32 bars.
+def mesa_averages(fast_limit: float = 0.5, slow_limit: float = 0.05) -> Recurrence:
+    """Adds the adaptive averages ``mama`` and ``fama`` of the bar midpoints, null for the first 32 bars.
 
     The smoothing factor falls from ``fast_limit`` towards ``slow_limit`` as the phase of the dominant
     cycle turns faster. The averages start at the first midpoint.
     """
 
-    def step(state, middle, smooth):
-        seen, mama, fama, phase_before, cycle = state or (0, middle, middle, 0.0, _cycle_at_rest(smooth))
-        cycle, phase = _track_cycle(cycle, smooth)
+    def step(state, high, low):
+        middle = (high + low) / 2
+        seen, earlier, mama, fama, phase_before, cycle = state or (0, [middle] * 3, middle, middle, 0.0, None)
+        smooth = (4 * middle + 3 * earlier[0] + 2 * earlier[1] + earlier[2]) / 10
+        cycle, phase = _track_cycle(cycle or _cycle_at_rest(smooth), smooth)
         alpha = max(fast_limit / max(phase_before - phase, 1.0), slow_limit)
         mama += alpha * (middle - mama)
         fama += alpha / 2 * (mama - fama)
-        state = min(seen + 1, _MESA_WARM_UP), mama, fama, phase, cycle
+        state = min(seen + 1, _MESA_WARM_UP), [middle, *earlier[:2]], mama, fama, phase, cycle
         return state, (mama, fama) if seen == _MESA_WARM_UP else None
 
-    middles = series.derive(_middle="(high + low) / 2").history("_earlier", "_middle", 3)
-    older = " + ".join(f"{3 - back} * ifnull(get(_earlier, {back}), _middle)" for back in range(3))
-    smoothed = middles.derive(_smooth=f"(4 * _middle + {older}) / 10").drop("_earlier")
-    return fold(smoothed, step, ["_middle", "_smooth"], "mama DOUBLE, fama DOUBLE").drop("_middle", "_smooth")
+    return Recurrence(step, ["high", "low"], "mama DOUBLE, fama DOUBLE")
 
 
 def _towards_mean(seen: int, total: float, length: int) -> tuple[int, float]:

@@ -68,9 +68,9 @@ def hedge_decisions(
     The cap applies to the signed notional, so shorts never reach it unless ``absolute`` is set.
     """
     polled = holdings.withColumnRenamed("polled_at", "requested_at")
-    informed = asof_join(requests, polled, ["subaccount"], "requested_at", "poll").join(markets, "symbol", "left")
+    informed = asof_join(requests, polled, ["subaccount"], "requested_at", "poll", left_id="request_id")
     judged = derive(
-        informed,
+        informed.join(markets, "symbol", "left"),
         position="get(filter(poll.held, entry -> entry.market = market), 0)",
         quantity=r"IF(size RLIKE r'^-?\d+(\.\d+)?\z' AND side IN ('buy', 'sell'), double(size), NULL)",
     )

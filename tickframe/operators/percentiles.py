@@ -7,27 +7,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tickframe.frames import aggregate
-from tickframe.operators.series import OrderedSeries, running_count
+from tickframe.operators.series import OrderedSeries, running_sum
 from tickframe.session import materialize
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """Per key: ``count``, ``average`` and the named, linearly interpolated percentiles of a non-null value.
 
-    Spark's ``percentile`` holds a group in one task, so it serves only while every group fits a block.
-    Beyond that the values are ranked block by block, and those around each wanted rank are picked out.
+    Equal values are counted first. Spark's ``percentile`` holds a group's counts in one task, so it serves
+    only while every group is short. Beyond that the counts are summed up block by block, and the values
+    around each wanted rank are picked out.
     """
-    values = OrderedSeries.of(materialize(rows.select(*keys, value)), keys, [value])
-    basics = {"count": "count(*)", "average": f"avg({value})"}
+    counts = materialize(aggregate(rows, [*keys, value], _times="count(*)"))
+    values = OrderedSeries.of(counts, keys, [value])
+    basics = {"count": "sum(_times)", "average": f"sum(double({value}) * _times) / sum(_times)"}
     if not values.is_split:
-        percentiles = {name: f"percentile({value}, {level}D)" for name, level in levels.items()}
-        return aggregate(values.rows, keys, **basics, **percentiles)
+        percentiles = {name: f"percentile({value}, {level}D, _times)" for name, level in levels.items()}
+        return aggregate(values.shuffled().rows, keys, **basics, **percentiles)
 
     def interpolated(level: float) -> str:
         rank = f"{level}D * (_size - 1)"
         below, above = (f"double(min(IF(_place > {edge}({rank}), {value}, NULL)))" for edge in ("floor", "ceil"))
         return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"
 
-    sizes = materialize(aggregate(values.rows, keys, _size="count(*)"))
-    ranked = values.running(_place=running_count()).rows.join(sizes, list(keys))
+    sizes = materialize(aggregate(counts, keys, _size="sum(_times)"))
+    ranked = values.running(_place=running_sum("_times")).rows.join(sizes, list(keys))
     return aggregate(ranked, keys, **basics, **{name: interpolated(level) for name, level in levels.items()})

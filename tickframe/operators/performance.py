@@ -54,16 +54,20 @@ def equity_curve(positions: OrderedSeries, account: Account = DEFAULT_ACCOUNT) -
 
 def trade_log(positions: OrderedSeries, account: Account = DEFAULT_ACCOUNT) -> DataFrame:
     """One row per closed trade, with both legs, its profit, and the account after the closing bar."""
-    opening = "IF(holding != 0, struct(start, open), NULL)"
-    trading = equity_curve(positions, account).where("traded != 0").running(entry=running_last(opening).before())
-    closed = trading.where("held_before != 0").derive(
+    trading = equity_curve(positions, account).where("traded != 0")
+    counted = trading.running(
+        entry=running_last("IF(holding != 0, struct(start, open), NULL)").before(),
+        trade_no=running_count("held_before != 0"),
+        bought=running_sum("traded * open"),
+    )
+    # The closed trades have earned whatever has flowed so far, bar the leg that this bar opens.
+    totalled = counted.where("held_before != 0").derive(
         opencomm=_commission("entry.open", account),
         closecomm=f"opencomm + {_commission('open', account)}",
         profitloss="held_before * (open - entry.open)",
         pnlcomm="profitloss - closecomm",
-    )
-    totalled = closed.running(
-        trade_no=running_count(), totalpnl=running_sum("profitloss"), totalpnlcomm=running_sum("pnlcomm")
+        totalpnl="holding * open - bought",
+        totalpnlcomm=f"holding * open + abs(holding) * {_commission('open', account)} - spent",
     )
     return totalled.project(
         *positions.keys,

@@ -1,13 +1,9 @@
 """Running totals and look-backs over ordered series of any length.
 
-A window partitioned by market puts the whole market into one task, and the busiest market can hold a
-third of all rows. ``OrderedSeries`` therefore counts the rows of each key first:
-
-* If every series fits one block, the measures are plain window functions behind a single shuffle.
-* Otherwise the rows are range-partitioned and cut into blocks of bounded size. Windows run inside the
-  blocks, and a table with one row per block carries in what the earlier blocks contribute.
-
-Both ways give the same rows. The setting ``spark.tickframe.blockRows`` is the size of a block.
+While every series fits one task, the measures are plain window functions behind a single shuffle.
+Longer series are cut into stretches, one per block (see ``blocks``). The windows then run inside the
+stretches, behind that same shuffle, and a table with one row per stretch carries in what the earlier
+ones contribute. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -16,18 +12,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickframe.frames import aggregate, derive, project, sort_key, top_per_key
+from tickframe.frames import aggregate, derive, project, sort_key, top_per_key, union_all
+from tickframe.operators.blocks import BLOCK, Layout, lay_out
 from tickframe.session import materialize
 
-BLOCK = "_block"
-BLOCK_ROWS_SETTING = "spark.tickframe.blockRows"
-DEFAULT_BLOCK_ROWS = 250_000
+# Takes rows and the columns that give their position; returns one row per position.
+Reducer = Callable[[DataFrame, list[str]], DataFrame]
 
-_ROWS_PER_TASK = 2_000_000
-_FEWEST_ROWS_PER_TASK = 20_000
-_TASKS_PER_CORE = 4
-_MOST_TASKS = 100_000
+_IS_OWN = "_is_own"
 _THROUGH_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -74,6 +68,11 @@ def previous(*columns: str) -> Running:
     return running_last(f"struct({', '.join(columns)})").before()
 
 
+def drop_copies(rows: DataFrame, position: list[str]) -> DataFrame:
+    """The reducer for tables in which a whole row may have been delivered again."""
+    return rows.dropDuplicates(position)
+
+
 @dataclass(frozen=True)
 class OrderedSeries:
     """Rows grouped by ``keys`` and ordered by ``order``, which is non-null and unique within a key."""
@@ -81,37 +80,31 @@ class OrderedSeries:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    spread_by: tuple[str, ...]
-    tasks: int
+    layout: Layout
+    is_shuffled: bool = False
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reduce: Reducer | None = None
     ) -> OrderedSeries:
-        """Measure the series in ``rows`` and cut them into blocks if any is too long for one task.
+        """Measure the series in ``rows``, and cut those that are too long for one task.
 
-        The count reads the key columns of ``rows`` once more, so materialize costly input first.
-        ``reduce`` collapses repeated or revised rows within a key; given here, it shares the shuffle.
+        Measuring reads the key and order columns once or twice more, so materialize costly input first.
+        ``reduce`` collapses repeated or revised rows. It shares the shuffle of the series, unless the
+        copies of one row are so many that they must be collapsed beforehand.
         """
-        spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        lengths = aggregate(rows, keys, _length="count(*)")
-        longest, total = lengths.selectExpr("ifnull(max(_length), 0)", "ifnull(sum(_length), 0)").first()
-        tasks = _task_count(total, spark.sparkContext.defaultParallelism)
-        if longest <= block_rows:
-            return cls(reduce(rows.repartition(tasks, *keys)), keys, order, keys, tasks)
-        ranged = reduce(rows).repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
-        # Storing the block numbers fixes them: a repeated task could otherwise draw other range bounds.
-        blocks = materialize(derive(ranged, **{BLOCK: f"monotonically_increasing_id() DIV {block_rows}"}))
-        return cls(blocks, keys, order, (BLOCK,), tasks)
+        numbered, layout = lay_out(rows, keys, order)
+        if reduce and layout.is_crowded:
+            return cls.of(materialize(reduce(rows, [*keys, *order])), keys, order)
+        series = cls(numbered, tuple(keys), tuple(order), layout)
+        if not reduce:
+            return series
+        shuffled = series.shuffled()
+        return replace(shuffled, rows=reduce(shuffled.rows, [*series.block_keys, *order]))
 
     @property
     def is_split(self) -> bool:
-        return self.spread_by == (BLOCK,)
+        return self.layout.is_cut is not None
 
     @property
     def block_keys(self) -> tuple[str, ...]:
@@ -123,6 +116,16 @@ class OrderedSeries:
         """An expression that rises along each series."""
         return sort_key(self.order)
 
+    @property
+    def in_block(self) -> str:
+        """The window over the rows of each stretch."""
+        return f"PARTITION BY {', '.join(self.block_keys)} ORDER BY {', '.join(self.order)}"
+
+    @property
+    def across_blocks(self) -> str:
+        """The window over a table that has one row per stretch."""
+        return f"PARTITION BY {', '.join(self.keys)} ORDER BY {BLOCK}"
+
     def to_frame(self) -> DataFrame:
         return self.rows.drop(BLOCK)
 
@@ -130,6 +133,10 @@ class OrderedSeries:
         """Leave the series, selecting the ``kept`` columns and then the named expressions."""
         return project(self.rows, *kept, **columns)
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedSeries:
+        """Apply a step that keeps the block, key and order columns."""
+        return replace(self, rows=step(self.rows))
+
     def derive(self, **columns: str) -> OrderedSeries:
         return replace(self, rows=derive(self.rows, **columns))
 
@@ -143,91 +150,96 @@ class OrderedSeries:
     def where(self, condition: str) -> OrderedSeries:
         return replace(self, rows=self.rows.where(condition))
 
+    def only_cut(self) -> OrderedSeries:
+        """Just the series that span blocks. Spark pushes the test below the shuffle."""
+        return self.where(self.layout.is_cut)
+
+    def shuffled(self) -> OrderedSeries:
+        """The series with each row on its task."""
+        return self if self.is_shuffled else replace(self, rows=self.layout.shuffle(self.rows), is_shuffled=True)
+
+    def with_rows(self, rows: DataFrame) -> OrderedSeries:
+        """The same series and blocks over ``rows``, which may lie on any task."""
+        return replace(self, rows=rows, is_shuffled=False)
+
+    def reusable(self) -> OrderedSeries:
+        """Store a split series, since each step over it reads its rows twice. Call this after costly steps."""
+        return self.with_rows(materialize(self.rows)) if self.is_split else self
+
+    def of_blocks(self, summaries: DataFrame) -> OrderedSeries:
+        """A table with one row per stretch as series of their own, which are never too long."""
+        layout = Layout(self.keys, summaries.sparkSession.sparkContext.defaultParallelism)
+        return OrderedSeries(summaries, self.keys, self.block_keys[:1], layout)
+
     def branch(self, key: str, values: Sequence[str | int]) -> OrderedSeries:
         """Repeat every series once per value, which becomes a further key such as a rule's name."""
-        choices = f"explode(array({', '.join(map(repr, values))})) AS {key}"
-        return replace(self, rows=self.rows.selectExpr("*", choices), keys=(*self.keys, key))
+        return replace(self, rows=self.rows.withColumn(key, F.explode(F.lit(list(values)))), keys=(*self.keys, key))
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedSeries:
         """Order ``rows``, which were made from this series without multiplying it, in another way.
 
-        What was short enough before is still short enough, so that case needs no second count.
+        What was short enough before is still short enough, so that case is not measured again.
         """
-        if set(self.spread_by) <= set(keys):
+        if not self.is_split and set(self.layout.keys) <= set(keys):
             return replace(self, rows=rows, keys=tuple(keys), order=tuple(order))
         return OrderedSeries.of(materialize(rows.drop(BLOCK)), keys, order)
 
+    def with_preamble(self, rows: DataFrame) -> OrderedSeries:
+        """Put ``rows``, which have the block keys, in any order at the head of their stretches."""
+        both = union_all(derive(self.rows, **{_IS_OWN: "true"}), derive(rows, **{_IS_OWN: "false"}))
+        return replace(self.with_rows(both), order=(_IS_OWN, *self.order))
+
+    def without_preamble(self) -> OrderedSeries:
+        """Undo ``with_preamble``, if it was applied."""
+        return replace(self.where(_IS_OWN).drop(_IS_OWN), order=self.order[1:]) if _IS_OWN in self.order else self
+
     def running(self, **measures: Running) -> OrderedSeries:
-        """Add one column per running aggregate."""
-        rows = self._windowed(
-            {
-                name: f"{measure.over_rows.format(value=measure.value)} OVER ({self._in_block} {measure.frame})"
+        """Add one column per running aggregate. Those given in one call share a pass over the rows."""
+        windowed = self.shuffled().derive(
+            **{
+                name: f"{measure.over_rows.format(value=measure.value)} OVER ({self.in_block} {measure.frame})"
                 for name, measure in measures.items()
             }
         )
         if not self.is_split:
-            return replace(self, rows=rows)
+            return windowed
         totals, carried, merged = {}, {}, {}
         for name, measure in measures.items():
-            kind = rows.schema[name].dataType.simpleString()
+            kind = windowed.rows.schema[name].dataType.simpleString()
             totals[name] = measure.over_block.format(value=measure.value, position=self.position)
-            carried[name] = f"{measure.over_rows.format(value=name)} OVER ({self.across_blocks} {_BEFORE_CURRENT})"
-            both = measure.merge.format(earlier=f"CAST(_carry.{name} AS {kind})", later=name)
-            merged[name] = f"CAST({both} AS {kind})"
-        return self._carry_in(rows, aggregate(self.rows, self.block_keys, **totals), carried, merged)
+            earlier = f"{measure.over_rows.format(value=name)} OVER ({self.across_blocks} {_BEFORE_CURRENT})"
+            carried[name] = f"CAST({earlier} AS {kind})"
+            merged[name] = f"CAST({measure.merge.format(earlier=f'_carry.{name}', later=name)} AS {kind})"
+        return windowed._carry_in(aggregate(self.only_cut().rows, self.block_keys, **totals), carried, merged)
 
     def history(self, name: str, value: str, depth: int) -> OrderedSeries:
         """Add an array of the non-null ``value`` on the ``depth`` rows before, nearest first.
 
         Read it with ``get``, which gives null where the series has no row that far back.
         """
-        lags = ", ".join(f"lag({value}, {back}) OVER ({self._in_block})" for back in range(1, depth + 1))
+        frame = f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
+        windowed = self.shuffled().derive(**{name: f"reverse(collect_list({value}) OVER ({self.in_block} {frame}))"})
         if not self.is_split:
-            return self.derive(**{name: f"array({lags})"})
-        rows = self._windowed({name: f"array({lags})", "_row": f"row_number() OVER ({self._in_block})"})
+            return windowed
         newest_first = [f"{column} DESC" for column in self.order]
         tails = aggregate(
-            top_per_key(self.rows, self.block_keys, newest_first, depth, rank="_back"),
+            top_per_key(self.only_cut().rows, self.block_keys, newest_first, depth, rank="_back"),
             self.block_keys,
             _tail=f"sort_array(collect_list(struct(_back, {value} AS value))).value",
         )
-        nearby = f"collect_list(_tail) OVER ({self.across_blocks} ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"
-        carried = f"slice(flatten(reverse({nearby})), 1, {depth})"
-        merged = ", ".join(f"ifnull({name}[{n}], get(_carry.{name}, {n + 1} - _row))" for n in range(depth))
-        return self._carry_in(rows, tails, {name: carried}, {name: f"array({merged})"}).drop("_row")
-
-    @property
-    def across_blocks(self) -> str:
-        """The window over a table that has one row per block of each series."""
-        return f"PARTITION BY {', '.join(self.keys)} ORDER BY {BLOCK}"
+        carried = f"slice(flatten(reverse(collect_list(_tail) OVER ({self.across_blocks} {frame}))), 1, {depth})"
+        extended = f"slice(concat({name}, _carry.{name}), 1, {depth})"
+        merged = f"IF(_carry IS NULL OR size({name}) = {depth}, {name}, {extended})"
+        return windowed._carry_in(tails, {name: carried}, {name: merged})
 
-    @property
-    def _in_block(self) -> str:
-        return f"PARTITION BY {', '.join(self.block_keys)} ORDER BY {', '.join(self.order)}"
-
-    def _windowed(self, columns: dict[str, str]) -> DataFrame:
-        rows = self.rows.repartition(self.tasks, BLOCK) if self.is_split else self.rows
-        return derive(rows, **columns)
-
-    def _carry_in(
-        self, rows: DataFrame, totals: DataFrame, carried: dict[str, str], merged: dict[str, str]
-    ) -> OrderedSeries:
-        """Join what earlier blocks contribute to ``rows`` as ``_carry``, and apply ``merged``.
+    def _carry_in(self, totals: DataFrame, carried: dict[str, str], merged: dict[str, str]) -> OrderedSeries:
+        """Join what earlier stretches contribute as ``_carry``, and apply ``merged``.
 
-        Only the series that runs into a block has anything to carry, so a block's carries fit a tiny
-        map. Joining on the block alone keeps the rows where the windows left them.
+        There is one carry per stretch, so ``MOST_BLOCKS`` bounds the broadcast. The join is on a struct,
+        which lets null keys match.
         """
-        key = f"struct({', '.join(self.keys)})"
+        stretch = f"struct({', '.join(self.block_keys)})"
         fields = ", ".join(f"{sql} AS {name}" for name, sql in carried.items())
-        continued = derive(
-            totals, _carry=f"struct({fields})", _continues=f"row_number() OVER ({self.across_blocks}) > 1"
-        ).where("_continues")
-        carries = aggregate(continued, [BLOCK], _carries=f"map_from_entries(collect_list(struct({key}, _carry)))")
-        joined = derive(rows.join(materialize(carries), BLOCK, "left"), _carry=f"try_element_at(_carries, {key})")
-        return replace(self, rows=derive(joined, **merged).drop("_carries", "_carry"))
-
-
-def _task_count(rows: int, cores: int) -> int:
-    """Series fall unevenly on hash partitions, so a core gets several tasks once there are rows enough."""
-    balanced = min(_TASKS_PER_CORE * cores, rows // _FEWEST_ROWS_PER_TASK)
-    return max(cores, balanced, min(rows // _ROWS_PER_TASK, _MOST_TASKS))
+        carries = materialize(project(totals, _stretch=stretch, _carry=f"struct({fields})"))
+        joined = self.rows.join(F.broadcast(carries), F.expr(f"{stretch} = _stretch"), "left")
+        return replace(self, rows=derive(joined, **merged).drop("_stretch", "_carry"))

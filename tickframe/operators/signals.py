@@ -7,7 +7,6 @@ over one scan of the bars.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,22 +14,24 @@ from tickframe.frames import project
 from tickframe.functions.codes import sign_label
 from tickframe.operators import indicators
 from tickframe.operators.bars import PRICES, align_timeframes, resample
-from tickframe.operators.fold import fold
+from tickframe.operators.fold import Recurrence, fold
 from tickframe.operators.series import OrderedSeries, previous, running_last
 from tickframe.session import materialize
 
 FAST_MINUTES, SLOW_MINUTES = 15, 60
 
 # The position that each candle rule takes on a signal.
-CANDLE_RULES = {"candle_both": "signal", "candle_long": "greatest(signal, 0)", "candle_short": "least(signal, 0)"}
+CANDLE_RULES = {"candle_both": "{}", "candle_long": "greatest({}, 0)", "candle_short": "least({}, 0)"}
 
 # For each reversal rule: its indicator, and the line that goes long by crossing above the other.
 REVERSAL_RULES = {
-    "sar": (indicators.parabolic_sar, "close", "sar"),
-    "supertrend": (partial(indicators.supertrend, period=1, multiplier=1), "close", "super_trend"),
-    "mama": (indicators.mesa_averages, "mama", "fama"),
+    "sar": (indicators.parabolic_sar(), "close", "sar"),
+    "supertrend": (indicators.supertrend(period=1, multiplier=1), "close", "super_trend"),
+    "mama": (indicators.mesa_averages(), "mama", "fama"),
 }
 
+_CANDLE_SIGNAL = "CASE WHEN close < open AND was_up THEN -1 WHEN close > open AND NOT was_up THEN 1 ELSE 0 END"
+
 
 def rule_positions(bars: OrderedSeries, rules: Sequence[str]) -> OrderedSeries:
     """Apply candle and reversal rules, adding the key ``rule`` and each bar's ``signal`` and ``position``.
@@ -41,20 +42,24 @@ def rule_positions(bars: OrderedSeries, rules: Sequence[str]) -> OrderedSeries:
     """
     if unknown := set(rules) - CANDLE_RULES.keys() - REVERSAL_RULES.keys():
         raise ValueError(f"unknown rules: {', '.join(sorted(unknown))}")
-    series, signals = bars.keep(*PRICES), {}
     reversals = {rule: REVERSAL_RULES[rule] for rule in rules if rule in REVERSAL_RULES}
-    for indicator, _, _ in reversals.values():
-        series = indicator(series)
-    for rule, (_, line, other) in reversals.items():
-        signals[rule] = f"{rule}_cross"
-        series = indicators.crossover(series, line, other, signals[rule])
-    if candles := [rule for rule in rules if rule in CANDLE_RULES]:
-        series = _with_candle_signal(series)
-        signals |= dict.fromkeys(candles, "candle_signal")
-    ruled = series.branch("rule", rules).derive(signal=_by_rule(signals))
-    wanted = _by_rule({rule: CANDLE_RULES.get(rule, "signal") for rule in rules})
-    held = ruled.running(position=running_last(f"IF(signal != 0, {wanted}, NULL)"))
-    return held.derive(position="ifnull(position, 0)")
+    series = bars.keep(*PRICES)
+    if reversals:
+        series = fold(series, *(indicator for indicator, _, _ in reversals.values()))
+    sides = {rule: indicators.side_of(line, other) for rule, (_, line, other) in reversals.items()}
+    crossings = {rule: indicators.change_of_side(side, f"{rule}_side") for rule, side in sides.items()}
+    # The rules stay side by side as columns for as long as they can, so that they share their windows.
+    signalled = series.running(
+        was_up=running_last("close > open").before(),
+        **{f"{rule}_side": running_last(side).before() for rule, side in sides.items()},
+    ).derive(**{f"{rule}_signal": crossings.get(rule, _CANDLE_SIGNAL) for rule in rules})
+    wanted = {rule: CANDLE_RULES.get(rule, "{}").format(f"{rule}_signal") for rule in rules}
+    held = signalled.running(
+        **{f"{rule}_position": running_last(f"IF({rule}_signal != 0, {wanted[rule]}, NULL)") for rule in rules}
+    )
+    return held.branch("rule", list(wanted)).derive(
+        signal=_of_own_rule(rules, "signal"), position=f"ifnull({_of_own_rule(rules, 'position')}, 0)"
+    )
 
 
 def signal_changes(positions: OrderedSeries) -> DataFrame:
@@ -68,7 +73,7 @@ def signal_changes(positions: OrderedSeries) -> DataFrame:
 def smoothed_bars(bars: OrderedSeries, widths: Sequence[int] = (FAST_MINUTES, SLOW_MINUTES)) -> OrderedSeries:
     """Gap-free bars of each width after three passes of Heikin-Ashi, as the strategies receive them."""
     resampled = materialize(resample(bars, widths).drop("volume"))
-    return indicators.heikin_ashi(OrderedSeries.of(resampled, ["symbol", "minutes"], ["start"]))
+    return fold(OrderedSeries.of(resampled, ["symbol", "minutes"], ["start"]), indicators.heikin_ashi())
 
 
 def two_timeframe_positions(bars: OrderedSeries, ema_periods: Sequence[int] = (21,)) -> OrderedSeries:
@@ -79,7 +84,7 @@ def two_timeframe_positions(bars: OrderedSeries, ema_periods: Sequence[int] = (2
     """
     smoothed = materialize(smoothed_bars(bars).to_frame())
     fast, slow = (smoothed.where(f"minutes = {width}") for width in (FAST_MINUTES, SLOW_MINUTES))
-    hourly = indicators.parabolic_sar(OrderedSeries.of(slow, ["symbol"], ["start"]))
+    hourly = fold(OrderedSeries.of(slow, ["symbol"], ["start"]), indicators.parabolic_sar())
     entries = _with_previous_cross(hourly, "close", "sar", "entry_signal").project("symbol", "start", "entry_signal")
     aligned = project(
         align_timeframes(fast, FAST_MINUTES, entries, SLOW_MINUTES),
@@ -90,8 +95,8 @@ def two_timeframe_positions(bars: OrderedSeries, ema_periods: Sequence[int] = (2
         entry_signal="ifnull(slow.entry_signal, 0)",
     )
     series = OrderedSeries.of(materialize(aligned), ["symbol"], ["start"]).branch("ema_period", ema_periods)
-    signalled = _with_previous_cross(indicators.ema(series, "ema_period"), "ema", "close", "exit_signal")
-    return fold(signalled, _enter_or_leave, ["entry_signal", "exit_signal"], "position INT")
+    signalled = _with_previous_cross(fold(series, indicators.ema("ema_period")), "ema", "close", "exit_signal")
+    return fold(signalled, Recurrence(_enter_or_leave, ["entry_signal", "exit_signal"], "position INT"))
 
 
 def _enter_or_leave(position: int | None, entry_signal: int, exit_signal: int) -> tuple[int, tuple[int]]:
@@ -107,12 +112,6 @@ def _with_previous_cross(series: OrderedSeries, line: str, other: str, name: str
     return crossed.derive(**{name: f"ifnull({name}, 0)"})
 
 
-def _with_candle_signal(bars: OrderedSeries) -> OrderedSeries:
-    coloured = bars.running(was_up=running_last("close > open").before())
-    signal = "CASE WHEN close < open AND was_up THEN -1 WHEN close > open AND NOT was_up THEN 1 ELSE 0 END"
-    return coloured.derive(candle_signal=signal)
-
-
-def _by_rule(expressions: dict[str, str]) -> str:
-    branches = " ".join(f"WHEN '{rule}' THEN {sql}" for rule, sql in expressions.items())
+def _of_own_rule(rules: Sequence[str], measure: str) -> str:
+    branches = " ".join(f"WHEN '{rule}' THEN {rule}_{measure}" for rule in rules)
     return f"CASE rule {branches} END"

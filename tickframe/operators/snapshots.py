@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickframe.frames import aggregate, derive, distinct, project
+from tickframe.frames import aggregate, derive, project
 from tickframe.functions.book import MIDPRICE, SIDES, book_depth, clamped_spread, side_volume
 from tickframe.functions.numbers import known, or_zero
 from tickframe.functions.times import floor_time
-from tickframe.operators.series import OrderedSeries, previous
+from tickframe.operators.series import OrderedSeries, drop_copies, previous
 from tickframe.sources.tables import MARKET
 
 TOP = ("bid_price", "bid_size", "ask_price", "ask_size")
@@ -42,13 +42,15 @@ def classify_updates(tops: OrderedSeries) -> OrderedSeries:
     """Add the clamped ``spread`` and the ``update_kind`` that says how a row differs from the one before.
 
     It is ``spread_update`` if the spread moved, else ``bbo_update`` if a best price or size did, else
-    ``l2_update``. The rows need the four ``TOP`` columns, with 0 for an empty side, as before the first.
+    ``l2_update``. The rows need the four ``TOP`` columns, with 0 for an empty side, and their previous
+    values as the struct ``before``. If that is null, the book was empty.
     """
-    compared = tops.derive(spread=clamped_spread("bid_price", "ask_price")).running(before=previous("spread", *TOP))
-    top_moved = " OR ".join(f"{name} != ifnull(before.{name}, 0)" for name in TOP)
-    return compared.derive(
-        update_kind=f"""CASE WHEN spread != ifnull(before.spread, 0) THEN 'spread_update'
-            WHEN {top_moved} THEN 'bbo_update' ELSE 'l2_update' END"""
+    was = {name: f"ifnull(before.{name}, 0)" for name in TOP}
+    top_moved = " OR ".join(f"{name} != {was[name]}" for name in TOP)
+    return tops.derive(
+        spread=clamped_spread("bid_price", "ask_price"),
+        update_kind=f"""CASE WHEN spread != {clamped_spread(was["bid_price"], was["ask_price"])} THEN 'spread_update'
+            WHEN {top_moved} THEN 'bbo_update' ELSE 'l2_update' END""",
     ).drop("before")
 
 
@@ -66,7 +68,8 @@ def top_of_book(wide: DataFrame) -> DataFrame:
         **{f"{side}_{measure}": or_zero(f"{side}{measure}0") for side in SIDES for measure in _MEASURES},
         **{f"{side}_volume": side_volume(side, depth) for side in SIDES},
     )
-    return classify_updates(OrderedSeries.of(tops, MARKET, ["seq"], reduce=distinct)).project(
+    series = OrderedSeries.of(tops, MARKET, ["seq"], reduce=drop_copies)
+    return classify_updates(series.running(before=previous(*TOP))).project(
         *tops.columns,
         "spread",
         midprice="IF(bid_price > 0 AND ask_price > 0, bid_price + spread / 2, NULL)",
@@ -81,7 +84,7 @@ def spread_activity(wide: DataFrame, minutes_ahead: int = 2) -> DataFrame:
     """
     spread = clamped_spread(or_zero("bidprice0"), or_zero("askprice0"))
     quotes = project(wide, *MARKET, "time", "seq", spread=spread, midprice=MIDPRICE)
-    series = OrderedSeries.of(quotes, MARKET, ["time", "seq"], reduce=distinct)
+    series = OrderedSeries.of(quotes, MARKET, ["time", "seq"], reduce=drop_copies)
     changes = series.running(before=previous("spread")).where("spread != ifnull(before.spread, 0)")
     minutes = aggregate(
         derive(changes.rows, minute=floor_time("time", 60)),

@@ -6,24 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickframe.frames import derive, distinct, project, union_all
-from tickframe.operators.series import OrderedSeries, previous, running_last
+from tickframe.frames import derive, project, union_all
+from tickframe.operators.series import OrderedSeries, drop_copies, previous, running_last
 
 _STEPS_PER_STRETCH = 10_000
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], on: str, name: str, tiebreak: str = "0"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], on: str, name: str, left_id: str, right_id: str = "NULL"
 ) -> DataFrame:
-    """Give each distinct left row the right row of its key with the greatest ``on`` at or before its own.
+    """Give each left row the right row of its key with the greatest ``on`` at or before its own.
 
     The match arrives whole as the struct column ``name``, so its nulls are never filled from an older
-    row; the struct is null where nothing precedes. Among right rows with equal ``on``, the greatest
-    ``tiebreak`` wins. The two sides are merged into one series, which avoids an inequality join.
+    row; the struct is null where nothing precedes. The ids, both of one type, tell apart the rows with
+    equal ``on``: copies count once, and the greatest ``right_id`` wins. The two sides are merged into
+    one series, which avoids an inequality join.
     """
-    probes = derive(left, _is_probe="true", _tiebreak="0L")
-    values = project(right, *keys, on, _is_probe="false", _tiebreak=tiebreak, _value="struct(*)")
-    merged = OrderedSeries.of(union_all(probes, values), keys, [on, "_is_probe", "_tiebreak"], reduce=distinct)
+    matched_columns = ", ".join(column for column in right.columns if column not in keys)
+    probes = derive(left, _is_probe="true", _id=left_id)
+    values = project(right, *keys, on, _is_probe="false", _id=right_id, _value=f"struct({matched_columns})")
+    merged = OrderedSeries.of(union_all(probes, values), keys, [on, "_is_probe", "_id"], reduce=drop_copies)
     matched = merged.running(**{name: running_last("_value")}).where("_is_probe")
     return matched.project(*left.columns, name)
 

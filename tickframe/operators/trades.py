@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickframe.frames import evaluate_once, project, top_per_key
+from tickframe.frames import derive, evaluate_once, project, top_per_key
 from tickframe.functions.codes import side_code
 from tickframe.functions.numbers import nearest_multiple, to_units
 from tickframe.functions.symbols import instrument_name
+from tickframe.functions.times import floor_time
 from tickframe.operators.instruments import current_listings
 from tickframe.operators.series import OrderedSeries, running_max
 from tickframe.operators.snapshots import best_quotes
@@ -19,22 +20,28 @@ from tickframe.sources.tables import MARKET
 TAPE_LENGTH = 40
 
 
-def flag_liquidations(events: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add ``liquidation``: whether any liquidation among ``messages``, earlier or later, names the trade."""
+def flagged_trades(messages: DataFrame) -> DataFrame:
+    """The trades among decoded feed messages; ``liquidation`` says whether one, earlier or later, names the trade."""
     trade = [*MARKET, "trade_id"]
     # Stored apart, the ids have a known size: few are broadcast, many get a join that can split skew.
     named = materialize(project(messages.where("kind = 'liquidation'"), *trade, liquidation="true").distinct())
-    return events.join(named, trade, "left").fillna(False, ["liquidation"])
+    return messages.where("kind = 'trade'").join(named, trade, "left").fillna(False, ["liquidation"])
 
 
 def with_prevailing_book(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the struct ``book``: the best quotes of the market's last snapshot at or before the trade."""
-    return asof_join(trades, best_quotes(snapshots), MARKET, "time", "book", tiebreak="seq")
+    return asof_join(trades, best_quotes(snapshots), MARKET, "time", "book", left_id="seq", right_id="seq")
 
 
 def most_recent(trades: DataFrame, count: int = TAPE_LENGTH) -> DataFrame:
-    """Each market's last distinct trades by time; ``recency`` is 1 for the newest."""
-    return top_per_key(trades.distinct(), MARKET, ["time DESC", "seq DESC"], count, rank="recency")
+    """Each market's last distinct trades by time; ``recency`` is 1 for the newest.
+
+    They lie within its last ``count`` active minutes, so only those are shuffled to be rid of copies.
+    """
+    timed = derive(trades, minute=floor_time("time", 60))
+    last_minutes = top_per_key(project(timed, *MARKET, "minute").distinct(), MARKET, ["minute DESC"], count)
+    recent = timed.join(materialize(last_minutes), [*MARKET, "minute"], "left_semi").drop("minute")
+    return top_per_key(recent.distinct(), MARKET, ["time DESC", "seq DESC"], count, rank="recency")
 
 
 def on_tick(trades: DataFrame, listings: DataFrame) -> DataFrame:

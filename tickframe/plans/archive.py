@@ -14,7 +14,7 @@ from tickframe.operators import features, instruments
 from tickframe.operators.ladders import replay_ladders
 from tickframe.operators.series import OrderedSeries
 from tickframe.operators.snapshots import to_wide
-from tickframe.operators.trades import flag_liquidations
+from tickframe.operators.trades import flagged_trades
 from tickframe.session import materialize, output_folder
 from tickframe.sources.feed import TIMED_KINDS, decode_feed, feed_entries
 from tickframe.sources.json_text import may_hold_string
@@ -49,9 +49,8 @@ def archive_trades(
     lines = _archived_lines(spark, data_dir, names)
     candidates = lines.where(" OR ".join(may_hold_string("line", kind) for kind in ("trade", "liquidation")))
     messages = materialize(decode_feed(candidates).drop("bids", "asks", "line"))
-    trades = flag_liquidations(messages.where("kind = 'trade'"), messages)
     columns = ("trade_id", "price", "size", "side", "liquidation")
-    return _store(trades, columns, f"{output_folder(spark, output)}/trades", days)
+    return _store(flagged_trades(messages), columns, f"{output_folder(spark, output)}/trades", days)
 
 
 def archive_books(
@@ -69,14 +68,14 @@ def archive_books(
     messages = materialize(decode_feed(_archived_lines(spark, data_dir, names)).drop("line"))
     books = _books_after(messages, depth).drop("kind")
     levels = [name for name in books.columns if name not in ("seq", "time", *MARKET)]
-    return _store(materialize(books), levels, f"{output_folder(spark, output)}/book", days)
+    return _store(books, levels, f"{output_folder(spark, output)}/book", days, in_place=True)
 
 
 def feed_to_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the archived markets' books and trades from the feed, and give their features per minute."""
     messages = materialize(decode_feed(_archived_lines(spark, data_dir, None)).drop("line"))
-    events = _books_after(messages, ARCHIVE_DEPTH, "trade_id", "price", "size", "side")
-    return features.minute_features(flag_liquidations(features.with_book_measures(events), messages))
+    books = features.with_book_measures(_books_after(messages, ARCHIVE_DEPTH))
+    return features.minute_features(books, flagged_trades(messages))
 
 
 def archive_daily_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +114,15 @@ def _archived_lines(spark: SparkSession, data_dir: str, names: Sequence[str] | N
     return lines.where(name.isNotNull() if names is None else name.isin(list(names)))
 
 
-def _books_after(messages: DataFrame, depth: int, *kept: str) -> DataFrame:
-    replayed = project(messages.where(TIMED_KINDS), "seq", "time", *MARKET, "kind", "bids", "asks", *kept)
+def _books_after(messages: DataFrame, depth: int) -> DataFrame:
+    replayed = project(messages.where(TIMED_KINDS), "seq", "time", *MARKET, "kind", "bids", "asks")
     return to_wide(replay_ladders(OrderedSeries.of(replayed, MARKET, ["seq"]), depth), depth)
 
 
-def _store(rows: DataFrame, measures: Sequence[str], path: str, days: Sequence[date] | None) -> DataFrame:
+def _store(
+    rows: DataFrame, measures: Sequence[str], path: str, days: Sequence[date] | None, in_place: bool = False
+) -> DataFrame:
     columns = ("seq", "time", *MARKET, "instrument", *measures)
     named = project(derive(rows, instrument=instrument_name("symbol")), *columns)
     wanted = named if days is None else named.where(F.to_date("time").isin(list(days)))
-    return project(archive_layer(path).write(wanted), *columns)
+    return project(archive_layer(path).write(wanted, in_place), *columns)

@@ -10,6 +10,7 @@ from tickframe.folders import Folder
 from tickframe.frames import project, union_all
 from tickframe.operators import indicators
 from tickframe.operators.bars import PRICES, align_timeframes, bar_series, on_minute_grid, resample
+from tickframe.operators.fold import fold
 from tickframe.operators.series import OrderedSeries
 from tickframe.operators.signals import FAST_MINUTES, SLOW_MINUTES, smoothed_bars
 from tickframe.session import materialize
@@ -54,25 +55,25 @@ def heikin_ashi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema_crossovers(spark: SparkSession, data_dir: str, period: int = 21) -> DataFrame:
     """Compute each symbol's exponential moving average, and mark the bars where it crosses the close."""
-    averaged = indicators.ema(_bars(spark, data_dir).keep("close"), period)
+    averaged = fold(_bars(spark, data_dir).keep("close"), indicators.ema(period))
     return indicators.crossover(averaged, "ema", "close").project(*_BAR, "close", "ema", "crossover")
 
 
 def parabolic_sar(spark: SparkSession, data_dir: str, acceleration: float = 0.02, cap: float = 0.2) -> DataFrame:
     """Compute each symbol's parabolic stop-and-reverse line and its trend."""
     ranges = _bars(spark, data_dir).keep("high", "low")
-    return indicators.parabolic_sar(ranges, acceleration, cap).project(*_BAR, "sar", "trend")
+    return fold(ranges, indicators.parabolic_sar(acceleration, cap)).project(*_BAR, "sar", "trend")
 
 
 def supertrend_bands(spark: SparkSession, data_dir: str, period: int = 7, multiplier: float = 3.0) -> DataFrame:
     """Compute each symbol's average true range, and the trailing bands a multiple of it from the price."""
-    banded = indicators.supertrend(_bars(spark, data_dir).keep("high", "low", "close"), period, multiplier)
+    banded = fold(_bars(spark, data_dir).keep("high", "low", "close"), indicators.supertrend(period, multiplier))
     return banded.project(*_BAR, "true_range", "atr", "basic_upper", "basic_lower", "final_upper", "final_lower")
 
 
 def supertrend(spark: SparkSession, data_dir: str, period: int = 1, multiplier: float = 1.0) -> DataFrame:
     """Compute each symbol's SuperTrend line: the upper band in a downtrend and the lower in an uptrend."""
-    banded = indicators.supertrend(_bars(spark, data_dir).keep("high", "low", "close"), period, multiplier)
+    banded = fold(_bars(spark, data_dir).keep("high", "low", "close"), indicators.supertrend(period, multiplier))
     return banded.project(*_BAR, "close", "super_trend")
 
 
@@ -80,7 +81,7 @@ def adaptive_averages(
     spark: SparkSession, data_dir: str, fast_limit: float = 0.5, slow_limit: float = 0.05
 ) -> DataFrame:
     """Compute the adaptive moving averages MAMA and FAMA of each symbol's bar midpoints."""
-    averaged = indicators.mesa_averages(_bars(spark, data_dir).keep("high", "low"), fast_limit, slow_limit)
+    averaged = fold(_bars(spark, data_dir).keep("high", "low"), indicators.mesa_averages(fast_limit, slow_limit))
     return averaged.project(*_BAR, "(high + low) / 2 AS midpoint", "mama", "fama")
 
 

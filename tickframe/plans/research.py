@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.frames import aggregate, derive, distinct, project, union_all
+from tickframe.frames import aggregate, derive, project, union_all
 from tickframe.functions.numbers import known
 from tickframe.functions.times import floor_time
 from tickframe.operators import flow, forecast, hooks, snapshots, trades
 from tickframe.operators.anchored_bars import PERIOD_SECONDS, numbered_bars
 from tickframe.operators.bars import bar_series
 from tickframe.operators.example_hooks import CloseStreak, DeepestFall, QueuePressure
-from tickframe.operators.series import OrderedSeries
+from tickframe.operators.series import OrderedSeries, drop_copies
 from tickframe.session import materialize
 from tickframe.sources import record_times
 from tickframe.sources.feed import decode_feed
@@ -51,9 +51,14 @@ def order_flow_grid(spark: SparkSession, data_dir: str, seconds: int = 60, windo
     return flow.flow_on_grid(_trades(spark, data_dir), seconds, window)
 
 
+def order_flow_matches(spark: SparkSession, data_dir: str, windows: Sequence[int] = flow.STUDIED_WINDOWS) -> DataFrame:
+    """Say for every trade and window size whether the flow just before it had foretold its side."""
+    return flow.flow_matches(_trades(spark, data_dir), windows)
+
+
 def order_flow_hit_rate(spark: SparkSession, data_dir: str, windows: Sequence[int] = flow.STUDIED_WINDOWS) -> DataFrame:
     """Count per market, day and window size how often the flow's sign foretold the next trade's side."""
-    return flow.flow_hit_rate(_trades(spark, data_dir), windows)
+    return flow.flow_hit_rate(order_flow_matches(spark, data_dir, windows))
 
 
 def spread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,7 @@ def anchored_bars(spark: SparkSession, data_dir: str, period: int = PERIOD_SECON
         project(priced, *MARKET, "time", "seq", "price", "size", is_quote="false"),
         project(_books(spark, data_dir), *MARKET, "time", "seq", is_quote="true"),
     )
-    return numbered_bars(OrderedSeries.of(events, MARKET, ["time", "is_quote", "seq"], reduce=distinct), period)
+    return numbered_bars(OrderedSeries.of(events, MARKET, ["time", "is_quote", "seq"], reduce=drop_copies), period)
 
 
 def custom_series_hooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,14 +37,20 @@ class Layer:
     def is_empty(self, spark: SparkSession) -> bool:
         return not any(name.startswith(f"{self.keys[0]}=") for name in Folder(spark, self.path).children())
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, in_place: bool = False) -> DataFrame:
         """Replace the day partitions that ``rows`` touch, leave the rest alone, and return the layer.
 
         A quiet day becomes one file and a busy one is spread over several tasks. Every file is in time order.
+        Rows that are already spread evenly by market can be written ``in_place``, without a shuffle.
         """
         spark, order = rows.sparkSession, [*self.partitions, self.time]
         dated = derive(rows, **date_parts(self.time))
-        spread = dated.repartitionByRange(*order) if self.files_in_order else dated.hint("rebalance", *self.partitions)
+        if in_place:
+            spread = dated
+        elif self.files_in_order:
+            spread = dated.repartitionByRange(*order)
+        else:
+            spread = dated.hint("rebalance", *self.partitions)
         writer = spread.sortWithinPartitions(*order).write.partitionBy(*self.partitions)
         # A replacing write commits its partitions one by one, which a new layer can do without.
         if Folder(spark, self.path).exists():

@@ -33,7 +33,9 @@ def live_book_job(lines: DataFrame, folder: str) -> StreamJob:
         changes = {kind: f"update_kind = '{kind}'" for kind in ("spread_update", "bbo_update")}
         shown = replayed.project("seq", *MARKET, "time", *TOP, "spread", **changes, is_match="kind = 'trade'")
         tops.commit(shown, batch_id)
-        resting.commit(_as_deltas(ladders.resting_levels(messages, MARKET, ["is_new", "seq"])), batch_id)
+        levels = ladders.resting_levels(messages, MARKET, ["is_new", "seq"])
+        # The part tells apart the levels that one message had set.
+        resting.commit(ladders.as_deltas(levels, "seq", *MARKET, "2 * item + int(side = 'ask') AS part"), batch_id)
 
     decoded = decode_feed(lines).where(TIMED_KINDS)
     return batch_job(
@@ -106,9 +108,3 @@ def tumbling_bars_job(minute_bars: DataFrame, folder: str, widths: Sequence[int]
         return project(stored, "symbol", "int(minutes) AS minutes", "start", *bars.PRICES, "volume", "bars")
 
     return batch_job(derive(bars.complete_rows(minute_bars), day="to_date(start)"), folder, process, result)
-
-
-def _as_deltas(levels: DataFrame) -> DataFrame:
-    """Resting levels as one message each; ``part`` tells apart those that the same message had set."""
-    sides = {f"{side}s": f"IF(side = '{side}', array(struct(price, size)), array())" for side in ("bid", "ask")}
-    return project(levels, "seq", *MARKET, kind="'delta'", **sides, part="2 * item + int(side = 'ask')")
