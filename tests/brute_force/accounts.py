@@ -14,6 +14,7 @@ from tests.brute_force.common import (
     grouped,
     half_even,
     instrument_name,
+    iso_time,
     json_number,
     json_object,
 )
@@ -217,3 +218,10 @@ def market_volume_ranking(tables):
     for rank, row in enumerate(sorted(kept, key=lambda row: (-row.volume_usd_24h, row.name)), 1):
         award, size = next(pair for pattern, pair in terms.items() if re.search(pattern, row.name))
         yield row.name, rank, award, row.volume_usd_24h, size
+
+
+def select_markets(tables):
+    for row in current_listings(tables).values():
+        if name := instrument_name(row.name):
+            coin, expiry = re.split("[-_]", row.name)[0], iso_time(row.expiry)
+            yield row.exchange, row.name, name, coin, row.type, row.enabled, expiry and expiry.date()

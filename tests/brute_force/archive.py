@@ -218,6 +218,16 @@ def order_flow_grid(tables):
             yield *market, now, len(recent), recent[-1].time if recent else None, flow(recent, now)
 
 
+def order_flow_matches(tables):
+    for key, rows in grouped(priced_trades(tables), lambda row: (row.exchange, row.symbol, row.time.date())).items():
+        for count, row in enumerate(rows[1:], 1):
+            for size in (1, 2, 5, 10):
+                value = flow(rows[max(count - size, 0) : count], rows[count - 1].time)
+                is_foretold = row.side == ("buy" if value > 0 else "sell")
+                outcome = "neutral" if abs(value) <= 1e-9 else "matched" if is_foretold else "unmatched"
+                yield row.seq, *key, row.time, row.side, row.price * row.size, size, value, outcome
+
+
 def order_flow_hit_rate(tables):
     for key, rows in grouped(priced_trades(tables), lambda row: (row.exchange, row.symbol, row.time.date())).items():
         for size in (1, 2, 5, 10) if len(rows) > 1 else ():
@@ -225,9 +235,8 @@ def order_flow_hit_rate(tables):
             for count, row in enumerate(rows[1:], 1):
                 value = flow(rows[max(count - size, 0) : count], rows[count - 1].time)
                 foretold = "buy" if value > 0 else "sell"
-                (
-                    neutral if abs(value) <= 1e-9 else hits if row.side == foretold else misses
-                ).append(row.price * row.size)
+                alike = neutral if abs(value) <= 1e-9 else hits if row.side == foretold else misses
+                alike.append(row.price * row.size)
             yield *key, size, len(hits), len(misses), len(neutral), sum(hits), sum(misses)
 
 

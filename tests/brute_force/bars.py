@@ -370,6 +370,17 @@ def strategy_performance(tables):
     return ranked_results(ruled(tables, CANDLE_RULES + LINE_RULES))
 
 
+def timeframe_performance(tables):
+    feeds = [(symbol, width, resampled(bars, width)) for symbol, bars in series(tables) for width in (5, 15, 60)]
+    runs = [
+        (symbol, (width, rule), bars, [position for _, position in follow(bars, rule)])
+        for symbol, width, bars in feeds
+        for rule in (*CANDLE_RULES, *LINE_RULES, "mama")
+        if bars
+    ]
+    return [(symbol, *label, *measures) for symbol, label, *measures in ranked_results(runs)]
+
+
 def ema_period_grid(tables):
     runs = ((symbol, n, list(two_timeframes(bars, n))) for symbol, bars in series(tables) for n in (19, 20, 21))
     return ranked_results((symbol, n, [r[0] for r in rows], [r[3] for r in rows]) for symbol, n, rows in runs if rows)

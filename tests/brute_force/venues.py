@@ -302,6 +302,15 @@ def venue_candles(tables):
         yield row.seq, 1, "gateio", first_markets.get(row.subaccount), start, period, *prices, base, None, quote
 
 
+def stream_daily_candles(tables):
+    latest = {}
+    for seq, _, venue, market, start, _, opening, high, low, close, volume, *_ in venue_candles(tables):
+        if venue == "ftx" and market is not None:
+            message = f"ftx:md:{market}:daily", [opening, close, high, low, volume or 0]
+            latest[market, start] = market, start, opening, high, low, close, volume, seq, *message
+    return latest.values()
+
+
 def stream_latest_ranges(tables):
     latest = {}
     for row, period, prices, sizes in ranges(tables):

@@ -17,7 +17,8 @@ _MODULES = (accounts, archive, bars, combined, feed, fix, order_logs, ticks, ven
 
 # Published payloads may use any notation, so they are read back before they are compared.
 _PAYLOAD_READERS = {
-    "stream_ticker_channels": lambda text: [float(number) for number in text.split(",")],
+    "stream_ticker_channels": lambda text: json.loads(f"[{text}]"),
+    "stream_daily_candles": lambda text: json.loads(f"[{text}]"),
     "stream_fill_envelopes": json.loads,
 }
 
@@ -36,6 +37,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(query: str, folder: str) -> pa.Table:
     """Runs a query in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for file in Path(folder).glob("*.parquet"):
             database.read_parquet(str(file)).create_view(file.stem)
         return pa.table(database.sql(query))
@@ -63,7 +65,7 @@ def assert_matches_brute_force(name: str, result: DataFrame | pa.Table, tables)
     result, expected = fetched(result), list(brute_force_version(name)(tables))
     assert expected, "the input gives this job nothing to do"
     if read := _PAYLOAD_READERS.get(name):
-        assert {row[0]: read(row[-1]) for row in rows_of(result)} == {row[0]: row[-1] for row in expected}
+        assert {row[:2]: read(row[-1]) for row in rows_of(result)} == {row[:2]: row[-1] for row in expected}
         result, expected = result.drop_columns("payload"), [row[:-1] for row in expected]
     assert_same_rows(result, expected)
 

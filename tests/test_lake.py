@@ -107,6 +107,15 @@ def test_the_archiver_replaces_only_the_days_it_is_asked_for_and_feeds_the_lake(
     assert rows_of(features.selectExpr("sum(trade_count)")) == [(3 * len(everything),)]
 
 
+def test_an_archive_lookup_opens_only_the_days_and_instruments_asked_for(spark, sample, tmp_path):
+    day, archived = date(2020, 3, 1), archive.archive_trades(spark, sample.folder, str(tmp_path))
+    expected = rows_of(archived.where(f"instrument = 'ETHH20' AND to_date(time) = '{day}'"))
+    assert expected
+    spoil(data_files(tmp_path, "**/instrument=BTCUSDP/**") | data_files(tmp_path, "**/day=2"))
+    found = archive.lookup_archive(spark, f"{tmp_path}/trades", "ftx", day, day, ["ETHH20"])
+    assert_same_rows(found.select(archived.columns), expected)
+
+
 def test_vendor_files_are_read_by_their_header(spark, tmp_path):
     (tmp_path / "csv" / "ftx").mkdir(parents=True)
     (tmp_path / "csv" / "ftx" / "day.csv").write_text(

@@ -25,7 +25,7 @@ def test_each_poll_of_positions_is_one_sorted_envelope(spark, awkward, tmp_path)
 def test_each_instrument_is_sent_its_monthly_shares(spark, awkward, tmp_path):
     desk.maker_stats(spark, awkward.folder, str(tmp_path))
     named = ((row, instrument_name(row[1])) for row in accounts.maker_stats(awkward))
-    expected = [(row[0], f"stream:ftx:maker_stats:{name}", f"{row[7]},{row[6]}") for row, name in named if name]
+    expected = [(row[0], f"stream:ftx:mmstats:{name}", f"{row[7]},{row[6]}") for row, name in named if name]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/instrument_messages"), expected)
 
 

@@ -71,8 +71,8 @@ def condense_activity(activity: DataFrame) -> DataFrame:
     return aggregate(activity, keys, seq="max(seq)", is_open="max_by(is_open, seq)", closed_at="max(closed_at)")
 
 
-def silence_alerts(activity: DataFrame, checks: Checks, markets: DataFrame) -> DataFrame:
-    """Per check, the ``markets`` with no open order and no close within the last interval.
+def silence_alerts(activity: DataFrame, checks: Checks, markets: DataFrame, grace: int | None = None) -> DataFrame:
+    """Per check, the ``markets`` with no open order and no close within ``grace`` seconds, by default one interval.
 
     ``activity`` is condensed, so every window here spans at most the checks of one day.
     """
@@ -99,7 +99,7 @@ def silence_alerts(activity: DataFrame, checks: Checks, markets: DataFrame) -> D
         "last_close_at",
         seconds_late=f"{micros_between('last_close_at', 'check_time')} / {MICROS_PER_SECOND}",
     )
-    return idle.where(f"seconds_late IS NULL OR seconds_late >= {checks.seconds}")
+    return idle.where(f"seconds_late IS NULL OR seconds_late >= {checks.seconds if grace is None else grace}")
 
 
 def quoting_readings(fractions: DataFrame) -> DataFrame:

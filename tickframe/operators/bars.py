@@ -31,14 +31,15 @@ def bar_series(minute_bars: DataFrame) -> OrderedSeries:
     return OrderedSeries.of(complete_rows(minute_bars), ["symbol"], ["start"], reduce=latest_revisions)
 
 
-def on_minute_grid(bars: OrderedSeries) -> DataFrame:
+def on_minute_grid(bars: OrderedSeries, repeat_volume: bool = False) -> DataFrame:
     """Every minute from the first bar through the last, with its return as ``pct_change``.
 
     A missing minute is ``filled`` with the prices before it but no volume, so total volume is unchanged.
+    With ``repeat_volume`` it repeats the whole bar instead, as a plain forward fill does.
     """
     return derive(
         fill_gaps(bars, 60, [*PRICES, "volume"]),
-        volume="IF(filled, 0, volume)",
+        volume="volume" if repeat_volume else "IF(filled, 0, volume)",
         pct_change="try_divide(close, before.close) - 1",
         is_first="before IS NULL",
     ).drop("before")
@@ -62,9 +63,9 @@ def roll_up(bars: DataFrame, widths: Sequence[int], /, **measures: str) -> DataF
     return aggregate(windows, ["symbol", "minutes", "start"], **merged_bar("part_start"), **measures)
 
 
-def resample(bars: OrderedSeries, widths: Sequence[int]) -> DataFrame:
+def resample(bars: OrderedSeries, widths: Sequence[int], repeat_volume: bool = False) -> DataFrame:
     """Gap-free bars of each width. A symbol's first bar is dropped, as it seldom covers its whole span."""
-    rolled = roll_up(on_minute_grid(bars), widths, is_first="bool_or(is_first)")
+    rolled = roll_up(on_minute_grid(bars, repeat_volume), widths, is_first="bool_or(is_first)")
     return rolled.where("NOT is_first").drop("is_first")
 
 

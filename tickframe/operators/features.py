@@ -43,11 +43,12 @@ def book_features(measured: DataFrame, widths: Sequence[int] = BUCKET_SECONDS) -
 
 
 def trade_features(
-    trades: DataFrame, keys: Sequence[str] = MARKET, widths: Sequence[int] = BUCKET_SECONDS
+    trades: DataFrame, keys: Sequence[str] = MARKET, widths: Sequence[int] = BUCKET_SECONDS, legacy: bool = False
 ) -> DataFrame:
     """Price, size, side and liquidation statistics per key and non-empty bucket.
 
-    ``side_mean`` is the share of trades that were not buys.
+    ``side_mean`` is the share of trades that were not buys. ``legacy`` matches older layers, in which
+    the liquidation mean and deviation are those of the side, and ``liquidation_count`` counts all trades.
     """
     measures = project(
         trades,
@@ -56,7 +57,7 @@ def trade_features(
         price=known("price"),
         size=known("size"),
         side="IF(side = 'buy', 0, 1)",
-        liquidation="IF(liquidation, 1, 0)",
+        liquidation="IF(side = 'buy', 0, 1)" if legacy else "IF(liquidation, 1, 0)",
     )
     return aggregate(
         _bucketed(measures, widths),
@@ -65,7 +66,7 @@ def trade_features(
         **_mean_and_deviation("price", "size"),
         size_sum="sum(size)",
         **_mean_and_deviation("liquidation"),
-        liquidation_count="sum(liquidation)",
+        liquidation_count="count(*)" if legacy else "sum(liquidation)",
         side_mean="avg(side)",
         buy_side_count="sum(1 - side)",
         ask_side_count="sum(side)",

@@ -150,8 +150,9 @@ def mesa_averages(fast_limit: float = 0.5, slow_limit: float = 0.05) -> Recurren
 
     def step(state, high, low):
         middle = (high + low) / 2
-        seen, earlier, mama, fama, phase_before, cycle = state or (0, [middle] * 3, middle, middle, 0.0, None)
-        smooth = (4 * middle + 3 * earlier[0] + 2 * earlier[1] + earlier[2]) / 10
+        seen, earlier, mama, fama, phase_before, cycle = state or (0, [], middle, middle, 0.0, None)
+        lags = earlier + [middle] * (3 - len(earlier))
+        smooth = (4 * middle + 3 * lags[0] + 2 * lags[1] + lags[2]) / 10
         cycle, phase = _track_cycle(cycle or _cycle_at_rest(smooth), smooth)
         alpha = max(fast_limit / max(phase_before - phase, 1.0), slow_limit)
         mama += alpha * (middle - mama)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickframe.frames import aggregate, derive, latest_per_key, project, union_all
 from tickframe.functions.numbers import exact, known
@@ -63,16 +64,51 @@ def market_list(listings: DataFrame) -> DataFrame:
     return project(futures, "name AS market", f"{instrument_name('name')} AS instrument", "type", "enabled", "expiry")
 
 
-def listing_calendar(markets: DataFrame, listings: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """For every day of the period, the markets of a ``market_list`` that were listed and not yet expired.
+def select_markets(
+    listings: DataFrame,
+    types: Sequence[str] | None = None,
+    coins: Sequence[str] | None = None,
+    names: Sequence[str] | None = None,
+    active_on: date | None = None,
+    expiring_on: date | None = None,
+) -> DataFrame:
+    """The currently listed markets that have an instrument name and meet every condition that is given.
+
+    A market is active on a day if it is still enabled or had not expired before that day.
+    """
+    markets = project(
+        current_listings(listings),
+        "exchange",
+        "name AS market",
+        instrument=instrument_name("name"),
+        coin="split(name, '[-_]')[0]",
+        type="type",
+        enabled="enabled",
+        expiry_date=f"to_date({iso_time('expiry')})",
+    ).where("instrument IS NOT NULL")
+    for column, wanted in (("type", types), ("coin", coins), ("instrument", names)):
+        if wanted is not None:
+            markets = markets.where(F.col(column).isin(list(wanted)))
+    if active_on:
+        markets = markets.where(F.col("enabled") | (F.col("expiry_date") >= active_on))
+    return markets.where(F.col("expiry_date") == expiring_on) if expiring_on else markets
+
+
+def listing_times(listings: DataFrame) -> DataFrame:
+    """When each futures ``market`` was first listed."""
+    futures = current_listings(listings).where("exchange = 'ftx'")
+    return project(futures, market="name", listed_at=iso_time("trim(listed_at)"))
+
+
+def listing_calendar(markets: DataFrame, listed: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """For every day of the period, the markets of a ``market_list`` that were ``listed`` and not yet expired.
 
     A bound that is missing or unreadable is open. A day's names are bounded by the venue's catalogue.
     """
     first, last = f"DATE'{first_day}'", f"DATE'{last_day}'"
-    listed = project(current_listings(listings).where("exchange = 'ftx'"), "listed_at", market="name")
     spans = derive(
-        markets.join(listed, "market", "left"),
-        since=f"greatest(to_date({iso_time('trim(listed_at)')}), {first})",
+        markets.join(aggregate(listed, ["market"], listed_at="min(listed_at)"), "market", "left"),
+        since=f"greatest(to_date(listed_at), {first})",
         until=f"least(to_date({iso_time('expiry')}), {last})",
     )
     whole_period = project(markets.sparkSession.range(1, numPartitions=1), since=first, until=last)

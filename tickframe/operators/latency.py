@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickframe.frames import aggregate, derive, project
-from tickframe.functions.times import micros_between
+from tickframe.functions.times import MICROS_PER_SECOND, micros_between
 from tickframe.operators.percentiles import exact_percentiles
 from tickframe.operators.series import OrderedSeries, running_count
 from tickframe.session import materialize
@@ -31,8 +31,11 @@ _ORDER = ["source_file", "orderid"]
 _PAIR = ["from_state", "to_state"]
 
 
-def transition_latencies(log: DataFrame) -> DataFrame:
-    """Per order and transition, the signed microseconds between the last lines of its two actions."""
+def transition_latencies(log: DataFrame, legacy: bool = False) -> DataFrame:
+    """Per order and transition, the signed microseconds between the last lines of its two actions.
+
+    ``legacy`` matches older latency tables, which kept only the fraction of a second.
+    """
     actions = sorted({action for pair in TRANSITIONS for action in pair})
     last_times = aggregate(
         log.where(f"orderid != {_NO_ORDER}"),
@@ -41,11 +44,12 @@ def transition_latencies(log: DataFrame) -> DataFrame:
     )
     pairs = ", ".join(f"'{start}', '{end}', {start}_ts, {end}_ts" for start, end in TRANSITIONS)
     spans = f"stack({len(TRANSITIONS)}, {pairs}) AS (from_state, to_state, from_ts, to_ts)"
-    timed = derive(project(last_times, *_ORDER, spans), latency_us=micros_between("from_ts", "to_ts"))
-    return timed.where("latency_us IS NOT NULL")
+    duration = micros_between("from_ts", "to_ts")
+    latency = f"pmod({duration}, {MICROS_PER_SECOND})" if legacy else duration
+    return derive(project(last_times, *_ORDER, spans), latency_us=latency).where("latency_us IS NOT NULL")
 
 
-def latency_summary(log: DataFrame) -> DataFrame:
+def latency_summary(log: DataFrame, legacy: bool = False) -> DataFrame:
     """Per file with orders and per transition: count, mean and exact percentiles in whole microseconds.
 
     A transition that never happened has zeros. Date and symbol are those of the file's first row.
@@ -61,7 +65,7 @@ def latency_summary(log: DataFrame) -> DataFrame:
     )
     pairs = ", ".join(f"'{start}', '{end}'" for start, end in TRANSITIONS)
     expected = project(files.where("has_orders"), "*", f"stack({len(TRANSITIONS)}, {pairs}) AS (from_state, to_state)")
-    measured = exact_percentiles(transition_latencies(stored), keys, "latency_us", PERCENTILES)
+    measured = exact_percentiles(transition_latencies(stored, legacy), keys, "latency_us", PERCENTILES)
     return project(
         expected.join(measured, keys, "left"),
         "source_file",

@@ -19,6 +19,7 @@ from tickframe.operators.series import OrderedSeries, previous, running_last
 from tickframe.session import materialize
 
 FAST_MINUTES, SLOW_MINUTES = 15, 60
+STRATEGY_MINUTES = (5, FAST_MINUTES, SLOW_MINUTES)
 
 # The position that each candle rule takes on a signal.
 CANDLE_RULES = {"candle_both": "{}", "candle_long": "greatest({}, 0)", "candle_short": "least({}, 0)"}

@@ -18,14 +18,13 @@ from tickframe.operators.trades import flagged_trades
 from tickframe.session import materialize, output_folder
 from tickframe.sources.feed import TIMED_KINDS, decode_feed, feed_entries
 from tickframe.sources.json_text import may_hold_string
-from tickframe.sources.lake import archive_layer
-from tickframe.sources.reports import CSV_OPTIONS, write_csv, write_table
+from tickframe.sources.lake import PARTITION_DATE, archive_layer, read_raw
+from tickframe.sources.market_files import read_listing_times, read_market_list
+from tickframe.sources.reports import write_csv, write_table
 from tickframe.sources.tables import MARKET, read_for_parsing, read_table
 
 ARCHIVE_DEPTH = 20
 
-_MARKET_LIST = "market STRING, instrument STRING, type STRING, enabled BOOLEAN, expiry STRING"
-
 
 def feed_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the raw feed into a row per book entry, trade or liquidation, and quarantine invalid lines."""
@@ -71,6 +70,21 @@ def archive_books(
     return _store(books, levels, f"{output_folder(spark, output)}/book", days, in_place=True)
 
 
+def lookup_archive(
+    spark: SparkSession,
+    archive: str,
+    exchange: str,
+    first_day: date,
+    last_day: date,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read some days of archived books or trades, by instrument name; only their folders are opened."""
+    stored = read_raw(spark, archive)
+    days = stored.where((F.col("exchange") == exchange) & F.expr(PARTITION_DATE).between(first_day, last_day))
+    name = F.expr("instrument" if "instrument" in stored.columns else instrument_name("symbol"))
+    return days if names is None else days.where(name.isin(list(names)))
+
+
 def feed_to_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the archived markets' books and trades from the feed, and give their features per minute."""
     messages = materialize(decode_feed(_archived_lines(spark, data_dir, None)).drop("line"))
@@ -78,6 +92,20 @@ def feed_to_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.minute_features(books, flagged_trades(messages))
 
 
+def select_markets(
+    spark: SparkSession,
+    data_dir: str,
+    types: Sequence[str] | None = None,
+    coins: Sequence[str] | None = None,
+    names: Sequence[str] | None = None,
+    active_on: date | None = None,
+    expiring_on: date | None = None,
+) -> DataFrame:
+    """List the desk's instruments by type, base coin, name, a day on which they were active, or expiry."""
+    listings = read_table(spark, data_dir, "market_listings")
+    return instruments.select_markets(listings, types, coins, names, active_on, expiring_on)
+
+
 def archive_daily_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose from each day's market lists the markets to archive for the day before."""
     listings = read_table(spark, data_dir, "market_listings")
@@ -91,18 +119,20 @@ def archive_backfill_calendar(
     first_day: date = date(2019, 8, 8),
     last_day: date = date(2020, 4, 2),
     markets_csv: str | None = None,
+    listing_times: str | None = None,
 ) -> DataFrame:
     """Plan a backfill: for every day of the period, the instruments that were listed and not yet expired.
 
     The list of markets is saved as CSV, and may be edited and passed to a later run as ``markets_csv``.
+    A file of ``listing_times`` likewise replaces those that the venue reports.
     """
     folder = output_folder(spark, output)
     listings = read_table(spark, data_dir, "market_listings")
     if markets_csv is None:
         markets_csv = f"{folder}/markets"
         write_csv(instruments.market_list(listings), markets_csv)
-    markets = spark.read.options(**CSV_OPTIONS).csv(markets_csv, _MARKET_LIST)
-    calendar = instruments.listing_calendar(markets, listings, first_day, last_day)
+    listed = read_listing_times(spark, listing_times) if listing_times else instruments.listing_times(listings)
+    calendar = instruments.listing_calendar(read_market_list(spark, markets_csv), listed, first_day, last_day)
     write_csv(calendar.orderBy("day"), f"{folder}/calendar")
     return calendar
 

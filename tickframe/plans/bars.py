@@ -12,7 +12,7 @@ from tickframe.operators import indicators
 from tickframe.operators.bars import PRICES, align_timeframes, bar_series, on_minute_grid, resample
 from tickframe.operators.fold import fold
 from tickframe.operators.series import OrderedSeries
-from tickframe.operators.signals import FAST_MINUTES, SLOW_MINUTES, smoothed_bars
+from tickframe.operators.signals import FAST_MINUTES, SLOW_MINUTES, STRATEGY_MINUTES, smoothed_bars
 from tickframe.session import materialize
 from tickframe.sources.tables import read_table
 from tickframe.sources.vendor_csv import BAR_LAYOUTS, read_bar_csv
@@ -28,14 +28,17 @@ def load_bar_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
     return union_all(*(read_bar_csv(spark, f"{csv_folder}/{layout}", layout) for layout in layouts))
 
 
-def bar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_gap_fill(spark: SparkSession, data_dir: str, repeat_volume: bool = False) -> DataFrame:
     """Put each symbol's bars on a complete one-minute grid, with each minute's return."""
-    return project(on_minute_grid(_bars(spark, data_dir)), *_BAR, *PRICES, "volume", "filled", "pct_change")
+    grid = on_minute_grid(_bars(spark, data_dir), repeat_volume)
+    return project(grid, *_BAR, *PRICES, "volume", "filled", "pct_change")
 
 
-def bar_resample(spark: SparkSession, data_dir: str, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
+def bar_resample(
+    spark: SparkSession, data_dir: str, widths: Sequence[int] = STRATEGY_MINUTES, repeat_volume: bool = False
+) -> DataFrame:
     """Fill the gaps in the one-minute bars, and resample them to the widths that the strategies use."""
-    return resample(_bars(spark, data_dir), widths)
+    return resample(_bars(spark, data_dir), widths, repeat_volume)
 
 
 def timeframe_alignment(

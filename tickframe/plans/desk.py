@@ -17,6 +17,15 @@ from tickframe.sources.reports import comma_joined, poll_envelopes, write_csv, w
 from tickframe.sources.tables import read_for_parsing, read_table
 from tickframe.streaming.channels import spot_fill_messages
 
+# The channels on which the dashboards expect each report, and the traders their instrument's quoting shares.
+_DASHBOARD_CHANNELS = {
+    "wallets": "public:ftx:wallets",
+    "positions": "public:ftx:positions",
+    "maker_stats": "public:ftx:mmstats",
+    "account": "public:ftx:accountinfo",
+}
+_TRADER_CHANNEL = "stream:ftx:mmstats:"
+
 
 def wallet_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show and publish every subaccount's non-empty wallets at each poll, rounded for display."""
@@ -68,7 +77,7 @@ def maker_stats(spark: SparkSession, data_dir: str, output: str | None = None) -
     per_instrument = project(
         stats,
         "polled_at",
-        channel=f"concat('stream:ftx:maker_stats:', {instrument_name('market')})",
+        channel=f"concat('{_TRADER_CHANNEL}', {instrument_name('market')})",
         payload=comma_joined(["month_bbo_pct", "month_deep_pct"]),
     )
     write_table(per_instrument.where("channel IS NOT NULL"), f"{folder}/instrument_messages")
@@ -137,5 +146,5 @@ def _distinct_fills(spark: SparkSession, data_dir: str, condition: str = "true")
 def _published(rows: DataFrame, topic: str, sorted_by: Sequence[str], folder: str) -> DataFrame:
     """Store the rows and, in ``messages``, one envelope per poll; returns the stored rows."""
     stored = write_table(rows, f"{folder}/{topic}")
-    write_table(poll_envelopes(stored, f"stream:ftx:{topic}", sorted_by), f"{folder}/messages")
+    write_table(poll_envelopes(stored, _DASHBOARD_CHANNELS[topic], sorted_by), f"{folder}/messages")
     return stored

@@ -41,10 +41,13 @@ def load_book_features(
 
 
 def load_trade_features(
-    spark: SparkSession, load_type: str, raw: str, lake: str, symbols: Sequence[str] | None = None
+    spark: SparkSession, load_type: str, raw: str, lake: str, symbols: Sequence[str] | None = None, legacy: bool = False
 ) -> DataFrame:
-    """Load raw trade folders into 10, 30 and 60 second trade features."""
-    return refresh_trade_features(read_raw(spark, raw, SCHEMAS["market_trades"]), lake, load_type, symbols)
+    """Load raw trade folders into 10, 30 and 60 second trade features.
+
+    ``legacy`` continues an older layer, whose liquidation columns describe sales.
+    """
+    return refresh_trade_features(read_raw(spark, raw, SCHEMAS["market_trades"]), lake, load_type, symbols, legacy)
 
 
 def load_vendor_books(spark: SparkSession, csv_folder: str, lake: str) -> DataFrame:
@@ -111,12 +114,12 @@ def refresh_book_features(
 
 
 def refresh_trade_features(
-    raw: DataFrame, lake: str, load_type: str, symbols: Sequence[str] | None = None
+    raw: DataFrame, lake: str, load_type: str, symbols: Sequence[str] | None = None, legacy: bool = False
 ) -> DataFrame:
     """Write what is due of day-partitioned raw trades to the trade feature layer, and return that layer."""
     target = feature_layer(lake, "trades")
     due = rows_due(_under_lake_names(derive(raw, market="symbol")), target, load_type, symbols)
-    bucketed = features.trade_features(due, keys=["exchange", "market", "symbol"])
+    bucketed = features.trade_features(due, keys=["exchange", "market", "symbol"], legacy=legacy)
     return target.write(bucketed.withColumn("load_type", F.lit(load_type)))
 
 
@@ -133,7 +136,7 @@ def rows_due(source: DataFrame, target: Layer, load_type: str, symbols: Sequence
         return due
     key = "concat_ws(chr(0), exchange, symbol)"
     # One row per symbol folder, which is fewer than the file listing that Spark already holds.
-    ends = aggregate(derive(target.read(source.sparkSession), key=key), ["key"], last=f"max({PARTITION_DATE})")
+    ends = aggregate(derive(target.files(source.sparkSession), key=key), ["key"], last=f"max({PARTITION_DATE})")
     stored, least_end = ends.selectExpr("collect_list(key)", "min(last)").first()
     is_recent = F.expr(f"{PARTITION_DATE} >= DATE'{least_end - timedelta(days=1)}'")
     return due.where(is_recent | ~F.expr(key).isin(stored))

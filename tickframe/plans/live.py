@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.operators.orders import HEDGE_CAP
 from tickframe.session import output_folder
 from tickframe.sources.tables import read_for_parsing, read_table, stream_table
 from tickframe.streaming import channels, desk_tables, market_data, monitors
@@ -91,6 +92,11 @@ def stream_candle_triples(spark: SparkSession, data_dir: str, output: str | None
     return market_data.merged_candles_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
+def stream_daily_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each futures market's history of daily candles, replacing a day whenever it is sent again."""
+    return market_data.daily_candles_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
+
+
 def stream_tumbling_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roll one-minute bars up into clock-aligned 5 and 15-minute bars, taking in late and revised minutes."""
     minute_bars = stream_table(spark, data_dir, "minute_bars")
@@ -107,23 +113,40 @@ def stream_anchored_bars(spark: SparkSession, data_dir: str, output: str | None
     return market_data.anchored_bars_job(_feed(spark, data_dir), output_folder(spark, output)).drain()
 
 
-def stream_hedge_decisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate each hedge request, check the position cap, and decide which order, if any, is called for."""
+def stream_hedge_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cap: float = HEDGE_CAP,
+    absolute: bool = False,
+    watermark: str | None = None,
+) -> DataFrame:
+    """Validate each hedge request, check the position cap, and decide which order, if any, is called for.
+
+    With ``absolute`` the cap also holds for short positions. A ``watermark`` limits how long ids are remembered.
+    """
     listings, polls = (partial(read_table, spark, data_dir, name) for name in ("market_listings", "account_polls"))
     requests = stream_table(spark, data_dir, "hedge_requests")
-    return monitors.hedge_job(requests, listings, polls, output_folder(spark, output)).drain()
+    return monitors.hedge_job(requests, listings, polls, output_folder(spark, output), cap, absolute, watermark).drain()
 
 
-def stream_order_silence_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every 40 minutes, name the assigned markets in which the desk has no open order and no recent close."""
-    subaccounts = read_table(spark, data_dir, "subaccounts")
-    return monitors.order_silence_job(_messages(spark, data_dir), subaccounts, output_folder(spark, output)).drain()
+def stream_order_silence_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, grace: int | None = None
+) -> DataFrame:
+    """Every 40 minutes, name the assigned markets in which the desk has no open order and no recent close.
+
+    A close is recent for ``grace`` seconds, by default those 40 minutes.
+    """
+    messages, subaccounts = _messages(spark, data_dir), read_table(spark, data_dir, "subaccounts")
+    return monitors.order_silence_job(messages, subaccounts, output_folder(spark, output), grace=grace).drain()
 
 
-def stream_maker_trend_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every 10 minutes, name the markets whose last three changed quoting readings of the day all rose."""
+def stream_maker_trend_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, rising: bool = True
+) -> DataFrame:
+    """Every 10 minutes, name the markets whose last three changed quoting readings of the day all rose, or fell."""
     polls, subaccounts = stream_table(spark, data_dir, "account_polls"), read_table(spark, data_dir, "subaccounts")
-    return monitors.quoting_trend_job(polls, subaccounts, output_folder(spark, output)).drain()
+    return monitors.quoting_trend_job(polls, subaccounts, output_folder(spark, output), rising=rising).drain()
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,10 +53,15 @@ def order_log_rejects(spark: SparkSession, data_dir: str, output: str | None = N
     return rejects
 
 
-def order_latency_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Summarise four order state transitions per log file, as a CSV report and in the table ``latencies``."""
+def order_latency_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, legacy: bool = False
+) -> DataFrame:
+    """Summarise four order state transitions per log file, as a CSV report and in the table ``latencies``.
+
+    ``legacy`` continues an older table, whose latencies lack their whole seconds.
+    """
     folder = output_folder(spark, output)
-    summary = materialize(latency.latency_summary(_clean(spark, data_dir)))
+    summary = materialize(latency.latency_summary(_clean(spark, data_dir), legacy))
     append_new_files(summary, f"{folder}/latencies")
     write_csv(summary, f"{folder}/summary")
     return summary

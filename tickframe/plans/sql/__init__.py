@@ -1,6 +1,8 @@
 """DuckDB SQL that states what the relational jobs return. The tests compare each job with it.
 
-A file holds one query over the input tables. Its ``-- uses:`` line names the files that it builds on.
+A file holds one query over the input tables, for a session in UTC. Its ``-- uses:`` line names the files
+that it builds on. NaN is tested for as text: Parquet statistics leave it out, and DuckDB concludes from
+them that ``isnan`` is false.
 """
 
 import re

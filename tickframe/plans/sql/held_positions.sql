@@ -3,4 +3,4 @@ SELECT * FROM (
     SELECT make_timestamp(epoch_us(polled_at)) AS polled_at, subaccount, unnest(positions, recursive := true)
     FROM account_polls
 )
-WHERE future IS NOT NULL AND IF(isnan(net_size), NULL, net_size) <> 0
+WHERE future IS NOT NULL AND nullif(net_size::VARCHAR, 'nan')::DOUBLE <> 0

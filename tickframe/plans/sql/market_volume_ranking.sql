@@ -12,5 +12,5 @@ SELECT
     volume_usd_24h AS volume,
     CASE award WHEN 2500 THEN 20000 WHEN 1500 THEN 7500 ELSE 4000 END AS size
 FROM current_listings
-WHERE exchange = 'ftx' AND source = 'live' AND NOT isnan(volume_usd_24h)
+WHERE exchange = 'ftx' AND source = 'live' AND volume_usd_24h::VARCHAR <> 'nan'
     AND NOT regexp_matches(name, '/USD|/BTC|MOVE|1227')

@@ -1,8 +1,8 @@
 -- Each archived snapshot's best levels and side volumes, with NaN as null.
 SELECT
     seq, make_timestamp(epoch_us(time)) AS time, exchange, symbol,
-    IF(isnan(bidprice0), NULL, bidprice0) AS bid, IF(isnan(bidsize0), NULL, bidsize0) AS bid_size,
-    IF(isnan(askprice0), NULL, askprice0) AS ask, IF(isnan(asksize0), NULL, asksize0) AS ask_size,
+    nullif(bidprice0::VARCHAR, 'nan')::DOUBLE AS bid, nullif(bidsize0::VARCHAR, 'nan')::DOUBLE AS bid_size,
+    nullif(askprice0::VARCHAR, 'nan')::DOUBLE AS ask, nullif(asksize0::VARCHAR, 'nan')::DOUBLE AS ask_size,
     ifnull(list_sum(list_filter(bid_sizes, lambda size: NOT isnan(size))), 0) AS bid_volume,
     ifnull(list_sum(list_filter(ask_sizes, lambda size: NOT isnan(size))), 0) AS ask_volume
 FROM (

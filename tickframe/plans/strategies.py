@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import performance, signals
-from tickframe.operators.bars import bar_series
+from tickframe.operators.bars import bar_series, resample
 from tickframe.operators.series import OrderedSeries
 from tickframe.session import materialize, output_folder
 from tickframe.sources.reports import write_csv
@@ -74,6 +74,19 @@ def strategy_performance(
     return _reported(_positions(spark, data_dir, rules), output_folder(spark, output))
 
 
+def timeframe_performance(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rules: Sequence[str] = (*COMPARED_RULES, "mama"),
+    widths: Sequence[int] = signals.STRATEGY_MINUTES,
+) -> DataFrame:
+    """Find the bar width that suits each rule: run all rules on all widths, and report the results as CSV."""
+    resampled = materialize(resample(_bars(spark, data_dir), widths))
+    feeds = OrderedSeries.of(resampled, ["symbol", "minutes"], ["start"])
+    return _reported(signals.rule_positions(feeds, rules), output_folder(spark, output))
+
+
 def ema_period_grid(
     spark: SparkSession, data_dir: str, output: str | None = None, periods: Sequence[int] = (19, 20, 21)
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from tickframe.session import configure
 DAY_PARTS = ("year", "month", "day")
 PARTITION_DATE = "make_date(year, month, day)"
 
+_LISTED_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -38,7 +40,12 @@ class Layer:
         return not any(name.startswith(f"{self.keys[0]}=") for name in Folder(spark, self.path).children())
 
     def write(self, rows: DataFrame, in_place: bool = False) -> DataFrame:
-        """Replace the day partitions that ``rows`` touch, leave the rest alone, and return the layer.
+        """Like ``replace_days``, and return the whole layer as stored."""
+        self.replace_days(rows, in_place)
+        return self.read(rows.sparkSession, rows.schema)
+
+    def replace_days(self, rows: DataFrame, in_place: bool = False) -> None:
+        """Replace the day partitions that ``rows`` touch, and leave the rest alone.
 
         A quiet day becomes one file and a busy one is spread over several tasks. Every file is in time order.
         Rows that are already spread evenly by market can be written ``in_place``, without a shuffle.
@@ -56,19 +63,24 @@ class Layer:
         if Folder(spark, self.path).exists():
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        return self.read(spark, dated.schema)
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The stored rows with their partition columns; filters on those skip whole folders.
-
-        The partition columns are declared, so that a symbol made of digits stays text.
-        """
+        """The stored rows with their partition columns; filters on those skip whole folders."""
         configure(spark)
         if schema is None:
             schema = spark.read.parquet(self._any_partition(spark)).schema
+        return spark.read.schema(self._with_partitions(schema)).parquet(self.path)
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The partition columns of every stored file, none of which is opened."""
+        reader = spark.read.format("binaryFile").schema(self._with_partitions(StructType.fromDDL(_LISTED_FILE)))
+        return reader.load(self.path).select(*self.partitions)
+
+    def _with_partitions(self, schema: StructType) -> StructType:
+        """The partition columns are declared, so that a symbol made of digits stays text."""
         fields = [field for field in schema if field.name not in self.partitions]
         fields += [StructField(name, IntegerType() if name in DAY_PARTS else StringType()) for name in self.partitions]
-        return spark.read.schema(StructType(fields)).parquet(self.path)
+        return StructType(fields)
 
     def _any_partition(self, spark: SparkSession) -> str:
         """A recent day's folder, whose files show the schema without a listing of the whole layer."""

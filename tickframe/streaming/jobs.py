@@ -67,14 +67,24 @@ def batch_job(
     return StreamJob(_checkpointed(rows, folder).outputMode(output_mode).foreachBatch(run), result)
 
 
-def merge_job(rows: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame]) -> StreamJob:
+def as_it_comes(batch: DataFrame) -> DataFrame:
+    """The ``prepare`` step of a stateless stream whose batches are read just once."""
+    return batch
+
+
+def merge_job(
+    rows: DataFrame,
+    folder: str,
+    merge: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = as_it_comes,
+) -> StreamJob:
     """Keep the table ``current`` in the folder; ``merge`` reduces its rows and a batch's to the next version."""
     table = CurrentTable(rows.sparkSession, f"{folder}/current")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         table.commit(merge(table.followed_by(batch, batch_id).drop("is_new")), batch_id)
 
-    return batch_job(rows, folder, process, table.read)
+    return batch_job(rows, folder, process, table.read, prepare=prepare)
 
 
 def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickframe.frames import derive, first_per_key, project, top_per_key, union_all
+from tickframe.frames import derive, first_per_key, latest_per_key, project, top_per_key, union_all
 from tickframe.operators import anchored_bars, bars, ladders
 from tickframe.operators.series import OrderedSeries, running_count, running_max
 from tickframe.operators.snapshots import TOP
 from tickframe.session import materialize
-from tickframe.sources import bitmex
+from tickframe.sources import bitmex, ftx
 from tickframe.sources.feed import TIMED_KINDS, decode_feed
 from tickframe.sources.lake import Layer
+from tickframe.sources.reports import comma_joined
 from tickframe.sources.tables import MARKET
-from tickframe.streaming.jobs import StreamJob, batch_job
+from tickframe.streaming.jobs import StreamJob, as_it_comes, batch_job, merge_job
 from tickframe.streaming.outputs import AppendLog, CurrentTable
 
 
@@ -85,6 +87,21 @@ def merged_candles_job(messages: DataFrame, folder: str, size: int = 3) -> Strea
     return batch_job(first_deliveries, folder, process, candles.read, output_mode="update")
 
 
+def daily_candles_job(messages: DataFrame, folder: str) -> StreamJob:
+    """Keep every futures market's daily candles, each as last sent, with the text in which traders read it."""
+    candles = project(
+        ftx.candles(messages).where("symbol IS NOT NULL"),
+        "symbol AS market",
+        "start",
+        *bars.PRICES,
+        *("volume", "seq", "item"),
+        channel="concat('ftx:md:', symbol, ':daily')",
+        payload=comma_joined(["open", "close", "high", "low", "ifnull(volume, 0)"]),
+    )
+    job = merge_job(candles, folder, lambda rows: latest_per_key(rows, ["market", "start"], ["seq", "item"]))
+    return job.showing(lambda table: table.drop("item"))
+
+
 def tumbling_bars_job(minute_bars: DataFrame, folder: str, widths: Sequence[int] = (5, 15)) -> StreamJob:
     """Keep clock-aligned ``bars`` of each width, stored by width and day.
 
@@ -98,13 +115,12 @@ def tumbling_bars_job(minute_bars: DataFrame, folder: str, widths: Sequence[int]
         return bars.roll_up(bars.latest_revisions(rows), widths, bars="int(count(*))")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        minutes.commit(batch, batch_id)
-        first_day, last_day = batch.selectExpr("min(day)", "max(day)").first()
-        logged = minutes.read().where(f"day BETWEEN '{first_day}' AND '{last_day}'" if first_day else "false")
-        rolled_up.write(roll_up(logged.join(batch.select("day").distinct(), "day", "left_semi")))
+        (days,) = minutes.commit(batch, batch_id).agg(F.collect_set("day")).first()
+        rolled_up.replace_days(roll_up(minutes.read().where(F.col("day").isin(days))))
 
     def result() -> DataFrame:
         stored = rolled_up.read(spark, roll_up(minutes.read()).schema)
         return project(stored, "symbol", "int(minutes) AS minutes", "start", *bars.PRICES, "volume", "bars")
 
-    return batch_job(derive(bars.complete_rows(minute_bars), day="to_date(start)"), folder, process, result)
+    dated = derive(bars.complete_rows(minute_bars), day="to_date(start)")
+    return batch_job(dated, folder, process, result, prepare=as_it_comes)

@@ -35,34 +35,47 @@ def hedge_job(
     load_polls: Callable[[], DataFrame],
     folder: str,
     cap: float = orders.HEDGE_CAP,
+    absolute: bool = False,
+    watermark: str | None = None,
 ) -> StreamJob:
     """Append to ``decisions`` what each request calls for, once per request id. No order is ever sent.
 
-    Listings and polls are loaded anew for each batch, so decisions follow the latest positions.
+    Listings and polls are loaded anew for each batch, so decisions follow the latest positions. Ids are
+    remembered for good unless a ``watermark`` such as ``"1 day"`` is given; staler requests are then ignored.
     """
     decisions = AppendLog(requests.sparkSession, f"{folder}/decisions")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         markets, holdings = orders.hedge_markets(load_listings()), accounts.holdings(load_polls())
-        decisions.commit(orders.hedge_decisions(batch, markets, holdings, cap), batch_id)
+        decisions.commit(orders.hedge_decisions(batch, markets, holdings, cap, absolute), batch_id)
 
-    return batch_job(requests.dropDuplicates(["request_id"]), folder, process, decisions.read)
+    if watermark:
+        fresh = requests.withWatermark("requested_at", watermark).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        fresh = requests.dropDuplicates(["request_id"])
+    return batch_job(fresh, folder, process, decisions.read)
 
 
 def order_silence_job(
-    messages: DataFrame, subaccounts: DataFrame, folder: str, seconds: int = alerts.SILENCE_SECONDS, lateness: int = 0
+    messages: DataFrame,
+    subaccounts: DataFrame,
+    folder: str,
+    seconds: int = alerts.SILENCE_SECONDS,
+    lateness: int = 0,
+    grace: int | None = None,
 ) -> StreamJob:
     """At every check, append to ``alerts`` the assigned markets in which the desk has gone quiet.
 
     Every message moves the clock, so a market is reported even if it never sends anything.
     """
+    updates = project(ftx.order_updates(messages), "received_at", "seq", "subaccount", "symbol", "order_id", "status")
     return _alert_job(
-        messages,
+        union_all(updates, messages.select("received_at")),
         folder,
         _Clock(messages.sparkSession, f"{folder}/clock", "received_at", seconds, lateness),
-        observe=lambda batch: alerts.order_activity(ftx.order_updates(batch), seconds),
+        observe=lambda batch: alerts.order_activity(batch.where("order_id IS NOT NULL"), seconds),
         condense=alerts.condense_activity,
-        evaluate=partial(alerts.silence_alerts, markets=alerts.watched_markets(subaccounts)),
+        evaluate=partial(alerts.silence_alerts, markets=alerts.watched_markets(subaccounts), grace=grace),
     )
 
 
