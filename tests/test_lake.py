@@ -98,9 +98,11 @@ def test_a_lookup_opens_only_its_partitions_and_tolerates_empty_days(spark, awkw
 
 def test_the_archiver_replaces_only_the_days_it_is_asked_for_and_feeds_the_lake(spark, sample, tmp_path):
     everything = rows_of(archive.archive_trades(spark, sample.folder, str(tmp_path)))
-    before = data_files(tmp_path)
+    before, set_aside = data_files(tmp_path), rows_of(spark.read.parquet(f"{tmp_path}/undecodable"))
     rerun = archive.archive_trades(spark, sample.folder, str(tmp_path), [date(2020, 3, 1)], ["BTCUSDP"])
     assert_same_rows(rerun, everything)
+    assert set_aside
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/undecodable"), set_aside)
     replaced = {file.parent.relative_to(tmp_path).as_posix() for file in before - data_files(tmp_path)}
     assert replaced == {"trades/exchange=ftx/instrument=BTCUSDP/year=2020/month=3/day=1"}
     features = lake.load_trade_features(spark, INITIAL_LOAD, f"{tmp_path}/trades", f"{tmp_path}/lake")

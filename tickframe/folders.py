@@ -36,9 +36,12 @@ class Folder:
     def delete(self) -> None:
         self._files.delete(self._path, True)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(str(self._path))
-        self._files.mkdirs(self._path)
+        self.create()
         self._files.deleteOnExit(self._path)

@@ -6,8 +6,8 @@ trade exceed the period closes the bar, and a closing trade opens the next.
 
 from __future__ import annotations
 
+import itertools
 import json
-import math
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
@@ -20,7 +20,7 @@ from tickframe.frames import aggregate, derive, project
 from tickframe.functions.times import MICROS_PER_SECOND
 from tickframe.operators.bars import PRICES, merged_bar
 from tickframe.operators.fold import Recurrence, fold, fold_from
-from tickframe.operators.kernels import map_stretches, row_values
+from tickframe.operators.kernels import map_stretches
 from tickframe.operators.series import OrderedSeries, running_count, running_max
 from tickframe.session import materialize
 
@@ -99,10 +99,10 @@ def _open_bars(events: OrderedSeries, lifetime: int) -> DataFrame:
     """
 
     def tabulate(batches: Iterator[pa.RecordBatch]):
-        stretch = list(batches)
-        latest_deadline = stretch[0]["latest_deadline"][0].as_py()
-        closings, outcomes = _outcomes(stretch, lifetime, -math.inf if latest_deadline is None else latest_deadline)
-        yield stretch[0].slice(0, 1), {"closings": [closings], "outcomes": [outcomes]}
+        first = next(batches)
+        stretch = [np.column_stack(batch.select(_CLOCK_INPUTS).columns) for batch in itertools.chain([first], batches)]
+        closings, outcomes = _outcomes(stretch, lifetime, first["latest_deadline"][0].as_py())
+        yield first.slice(0, 1), {"closings": [closings], "outcomes": [outcomes]}
 
     def follow(state, closings, outcomes):
         closing = bisect_left(closings, state[0]) if state else 0
@@ -116,15 +116,15 @@ def _open_bars(events: OrderedSeries, lifetime: int) -> DataFrame:
     return materialize(followed.project(*place, "state"))
 
 
-def _outcomes(stretch: list[pa.RecordBatch], lifetime: int, latest_deadline: float) -> tuple[list, list]:
+def _outcomes(stretch: list[np.ndarray], lifetime: int, latest_deadline: int | None) -> tuple[list, list]:
     """Rising times, and for each the bar left open at the end if the inherited one is due by then.
 
     Only an event that is later than all before it can be the first to reach a deadline. Going backwards,
     these are kept on a stack, each with the bar in which a fresh start at that event ends.
     """
     negated_times, outcomes, outcome = array("q"), [], None
-    for batch in reversed(stretch):
-        for micros, seq, is_trade in reversed(list(row_values(batch, _CLOCK_INPUTS))):
+    for events in reversed(stretch):
+        for micros, seq, is_trade in events[::-1].tolist():
             if is_trade:
                 closers = bisect_right(negated_times, -(micros + lifetime))
                 outcome = outcomes[closers - 1] if closers else (micros + lifetime, seq)
@@ -133,6 +133,6 @@ def _outcomes(stretch: list[pa.RecordBatch], lifetime: int, latest_deadline: flo
             negated_times.append(-micros)
             outcomes.append(outcome)
     times, outcomes = -np.asarray(negated_times)[::-1], outcomes[::-1]
-    last = min(bisect_left(times, latest_deadline), len(times) - 1)
+    last = 0 if latest_deadline is None else min(bisect_left(times, latest_deadline), len(times) - 1)
     kept = [place for place in range(last + 1) if place == last or outcomes[place] != outcomes[place + 1]]
     return times[kept].tolist(), [outcomes[place] for place in kept]

@@ -20,7 +20,7 @@ from tickframe.frames import aggregate, derive, evaluate_once, project
 
 BLOCK = "_block"
 
-# Series with more rows than this are cut. Unless it is set, it follows from the input and the cluster.
+# Series with more rows than this are cut. By default it is a core's share of all rows, within limits.
 BLOCK_ROWS_SETTING = "spark.tickframe.blockRows"
 
 # Blocks grow rather than outnumber this, which bounds every table that has a row per block.
@@ -57,7 +57,7 @@ def lay_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
     """Count the rows and, if some series could be too long, sample them; cut rows gain their block number."""
     spark, keys = rows.sparkSession, tuple(keys)
     total, cores = rows.count(), spark.sparkContext.defaultParallelism
-    fair_share = min(max(total // (_TASKS_PER_CORE * cores), _FEWEST_BLOCK_ROWS), _USUAL_TASK_ROWS)
+    fair_share = min(max(total // cores, _FEWEST_BLOCK_ROWS), _USUAL_TASK_ROWS)
     # A block can hold the end of one series and the start of the next, so series are cut into half blocks.
     stretch = max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(fair_share))) // 2, total // MOST_BLOCKS + 1)
     series = f"xxhash64({', '.join(keys)})"
@@ -69,7 +69,8 @@ def lay_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
     bounds = json.loads(cuts.bounds)
     is_cut = f"{series} IN ({', '.join(f'{number}L' for number in cuts.series)})"
     hashed_blocks = _task_count(total - cuts.drawn * stretch, cores)
-    block = f"IF({is_cut}, {hashed_blocks} + _bucket, int(pmod({series}, {hashed_blocks})))"
+    # The blocks of the cut series are the largest, so they come first.
+    block = f"IF({is_cut}, _bucket, {len(bounds) + 1} + int(pmod({series}, {hashed_blocks})))"
     numbered = evaluate_once(_with_bucket(placed, bounds), BLOCK, block).drop("_place", "_bucket")
     tasks = min(hashed_blocks + len(bounds) + 1, max(cores, total // _FEWEST_TASK_ROWS))
     return numbered, Layout(keys, tasks, is_cut, is_crowded=len(bounds) < cuts.drawn)

@@ -85,12 +85,12 @@ def market_events(messages: DataFrame, period: int = PERIOD_SECONDS) -> OrderedS
     series = OrderedSeries.of(stored, MARKET, ["seq"])
     bars = closed_bars(series.where("kind != 'snapshot'").keep("time", *trade), period)
     closings = project(bars, *MARKET, seq="close_seq", closed_bar="struct(open, high, low, close, volume, trades)")
-    tops = replay_tops(series)
-    return tops.with_rows(tops.rows.join(closings, [*MARKET, "seq"], "left")).reusable()
+    annotated = series.with_rows(series.rows.join(materialize(closings), [*MARKET, "seq"], "left"))
+    return replay_tops(annotated).reusable()
 
 
 def run_strategy(events: OrderedSeries, strategy: Strategy) -> DataFrame:
-    """One row per one of the ``market_events`` and reported ``metric``."""
+    """Run a strategy over ``market_events``; the result has a row per event and reported ``metric``."""
 
     def dispatch(strategy: Strategy, event) -> Iterable[Report]:
         if event.kind == "snapshot":

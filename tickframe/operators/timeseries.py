@@ -57,8 +57,9 @@ def explode_range(rows: DataFrame, name: str, first: str, last: str, spread: boo
     are shuffled first, for ranges so long that one task should not unfold them alone.
     """
     bounded = derive(rows, _first=first, _last=last).where("_first <= _last")
-    stretches = derive(bounded, _start=f"explode(sequence(_first, _last, {_STEPS_PER_STRETCH}))")
+    # Constant bounds are evaluated ahead of the filter, so even an empty range must be a legal sequence.
+    stretches = derive(bounded, _start=f"explode(sequence(_first, greatest(_first, _last), {_STEPS_PER_STRETCH}))")
     if spread:
-        stretches = stretches.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start")
+        stretches = stretches.repartition(rows.sparkSession.sparkContext.defaultParallelism, *stretches.columns)
     steps = f"explode(sequence(_start, least(_start + {_STEPS_PER_STRETCH - 1}, _last)))"
     return derive(stretches, **{name: steps}).drop("_first", "_last", "_start")

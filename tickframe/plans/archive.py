@@ -16,11 +16,11 @@ from tickframe.operators.series import OrderedSeries
 from tickframe.operators.snapshots import to_wide
 from tickframe.operators.trades import flagged_trades
 from tickframe.session import materialize, output_folder
-from tickframe.sources.feed import TIMED_KINDS, decode_feed, feed_entries
-from tickframe.sources.json_text import may_hold_string
+from tickframe.sources.feed import TIMED_KINDS, decode_feed, feed_entries, invalid_lines
+from tickframe.sources.json_text import is_closed, may_hold_string
 from tickframe.sources.lake import PARTITION_DATE, archive_layer, read_raw
 from tickframe.sources.market_files import read_listing_times, read_market_list
-from tickframe.sources.reports import write_csv, write_table
+from tickframe.sources.reports import append_new, write_csv, write_table
 from tickframe.sources.tables import MARKET, read_for_parsing, read_table
 
 ARCHIVE_DEPTH = 20
@@ -30,7 +30,7 @@ def feed_decode(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Decode the raw feed into a row per book entry, trade or liquidation, and quarantine invalid lines."""
     folder = output_folder(spark, output)
     messages = write_table(decode_feed(read_for_parsing(spark, data_dir, "feed_messages")), f"{folder}/messages")
-    write_table(project(messages.where("kind = 'invalid'"), "seq", *MARKET, "line"), f"{folder}/quarantine")
+    write_table(invalid_lines(messages), f"{folder}/quarantine")
     return feed_entries(messages)
 
 
@@ -44,12 +44,15 @@ def archive_trades(
     """Store the feed's trades by instrument and day, flagging those that were liquidations.
 
     ``days`` and the instrument ``names`` narrow the run. A rerun replaces just the days that it writes.
+    Lines that could have been trades but cannot be read are kept in ``undecodable``.
     """
-    lines = _archived_lines(spark, data_dir, names)
-    candidates = lines.where(" OR ".join(may_hold_string("line", kind) for kind in ("trade", "liquidation")))
-    messages = materialize(decode_feed(candidates).drop("bids", "asks", "line"))
+    folder = output_folder(spark, output)
+    # Most lines are whole book messages, and those need no parsing here.
+    tests = [may_hold_string("line", "trade"), may_hold_string("line", "liquidation"), f"NOT {is_closed('line')}"]
+    candidates = _archived_lines(spark, data_dir, names).where(" OR ".join(tests))
+    messages = _set_undecodable_aside(materialize(decode_feed(candidates).drop("bids", "asks")), folder)
     columns = ("trade_id", "price", "size", "side", "liquidation")
-    return _store(flagged_trades(messages), columns, f"{output_folder(spark, output)}/trades", days)
+    return _store(flagged_trades(messages), columns, f"{folder}/trades", days)
 
 
 def archive_books(
@@ -64,10 +67,11 @@ def archive_books(
 
     ``days`` and the instrument ``names`` narrow what is stored; books are always replayed from the start.
     """
-    messages = materialize(decode_feed(_archived_lines(spark, data_dir, names)).drop("line"))
+    folder = output_folder(spark, output)
+    messages = _set_undecodable_aside(materialize(decode_feed(_archived_lines(spark, data_dir, names))), folder)
     books = _books_after(messages, depth).drop("kind")
     levels = [name for name in books.columns if name not in ("seq", "time", *MARKET)]
-    return _store(books, levels, f"{output_folder(spark, output)}/book", days, in_place=True)
+    return _store(books, levels, f"{folder}/book", days, in_place=True)
 
 
 def lookup_archive(
@@ -144,6 +148,11 @@ def _archived_lines(spark: SparkSession, data_dir: str, names: Sequence[str] | N
     return lines.where(name.isNotNull() if names is None else name.isin(list(names)))
 
 
+def _set_undecodable_aside(messages: DataFrame, folder: str) -> DataFrame:
+    append_new(invalid_lines(messages), f"{folder}/undecodable", "seq")
+    return messages.drop("line")
+
+
 def _books_after(messages: DataFrame, depth: int) -> DataFrame:
     replayed = project(messages.where(TIMED_KINDS), "seq", "time", *MARKET, "kind", "bids", "asks")
     return to_wide(replay_ladders(OrderedSeries.of(replayed, MARKET, ["seq"]), depth), depth)

@@ -8,7 +8,7 @@ from tickframe.frames import aggregate, project
 from tickframe.operators import latency
 from tickframe.session import materialize, output_folder
 from tickframe.sources import order_logs
-from tickframe.sources.reports import CSV_OPTIONS, append_new_files, write_csv, write_table
+from tickframe.sources.reports import CSV_OPTIONS, append_new, write_csv, write_table
 from tickframe.sources.tables import read_for_parsing
 from tickframe.sources.text_files import read_lines
 from tickframe.streaming.monitors import order_latency_job
@@ -34,7 +34,7 @@ def upload_log_folder(spark: SparkSession, log_folder: str, output: str | None =
     parsed = order_logs.parse_strictly(read_lines(spark, log_folder, order_logs.FILE_PATTERN))
     verdicts = materialize(order_logs.file_verdicts(parsed))
     accepted = parsed.where("line_no > 1").join(verdicts.where("status = 'loaded'"), "source_file", "left_semi")
-    table = append_new_files(accepted.drop("is_bad"), f"{folder}/order_log")
+    table = append_new(accepted.drop("is_bad"), f"{folder}/order_log", "source_file")
     verdicts.where("status = 'failed'").write.options(**CSV_OPTIONS).csv(f"{folder}/errors", mode="append")
     report = verdicts.join(aggregate(table, ["source_file"], rows="count(*)"), "source_file", "left")
     counts = ("data_lines", "bad_lines", "first_bad_line")
@@ -54,16 +54,17 @@ def order_log_rejects(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def order_latency_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, legacy: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None, legacy: bool = False
 ) -> DataFrame:
-    """Summarise four order state transitions per log file, as a CSV report and in the table ``latencies``.
+    """Summarise four order state transitions per log file, as a CSV report and in a latency table.
 
+    Files that the ``table``, by default ``latencies`` in the output, already holds are not added again.
     ``legacy`` continues an older table, whose latencies lack their whole seconds.
     """
     folder = output_folder(spark, output)
     summary = materialize(latency.latency_summary(_clean(spark, data_dir), legacy))
-    append_new_files(summary, f"{folder}/latencies")
     write_csv(summary, f"{folder}/summary")
+    append_new(summary, table or f"{folder}/latencies", "source_file")
     return summary
 
 

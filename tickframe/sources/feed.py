@@ -55,6 +55,11 @@ def decode_feed(lines: DataFrame) -> DataFrame:
     )
 
 
+def invalid_lines(messages: DataFrame) -> DataFrame:
+    """The lines that could not be decoded, as they arrived."""
+    return project(messages.where("kind = 'invalid'"), "seq", "exchange", "symbol", "line")
+
+
 def feed_entries(messages: DataFrame) -> DataFrame:
     """Flatten messages: book entries are numbered from 1, bids first, and anything else is item 0."""
     entries = messages.selectExpr(

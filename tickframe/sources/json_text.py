@@ -15,9 +15,13 @@ def parse_object(rows: DataFrame, column: str, schema: str) -> DataFrame:
     cut-off text, whose leading fields must not be trusted, so only such rows are checked a second time.
     """
     parsed = evaluate_once(rows, "doc", f"from_json({column}, '{schema}, _unparsed STRING', {_OPTIONS})")
-    is_closed = rf"(endswith({column}, '}}') OR {column} RLIKE r'\}}\s*\z')"
     is_object = f"startswith(schema_of_variant(try_parse_json({column})), 'OBJECT')"
-    return derive(parsed, doc=f"IF({is_closed} AND (doc._unparsed IS NULL OR {is_object}), doc, NULL)")
+    return derive(parsed, doc=f"IF({is_closed(column)} AND (doc._unparsed IS NULL OR {is_object}), doc, NULL)")
+
+
+def is_closed(column: str) -> str:
+    """A cheap test that passes every whole JSON object, and fails null and most cut-off texts."""
+    return rf"ifnull(endswith({column}, '}}') OR {column} RLIKE r'\}}\s*\z', false)"
 
 
 def may_hold_string(column: str, word: str) -> str:

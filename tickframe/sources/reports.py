@@ -25,18 +25,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append_new_files(rows: DataFrame, path: str) -> DataFrame:
-    """Append the rows of each ``source_file`` that the table lacks, and return the whole table.
+def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key``, such as a source file, the table lacks, and return the whole table.
 
-    The table is created if absent, and loading a file a second time adds nothing.
+    The table is created if absent, and a second run over the same rows adds nothing.
     """
-    spark = rows.sparkSession
-    fresh = rows
-    if Folder(spark, path).exists():
-        loaded = spark.read.schema(rows.schema).parquet(path).select("source_file").distinct()
-        fresh = rows.join(loaded, "source_file", "left_anti")
+    reader, fresh = rows.sparkSession.read.schema(rows.schema), rows
+    if Folder(rows.sparkSession, path).exists():
+        fresh = rows.join(reader.parquet(path).select(key).distinct(), key, "left_anti")
     fresh.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reader.parquet(path)
 
 
 def envelope(data: str, time: str) -> str:
