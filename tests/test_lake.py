@@ -32,7 +32,7 @@ def data_files(folder, pattern="**"):
 
 
 def spoil(files):
-    """Makes any job that opens one of the files fail."""
+    """Overwrites the files with made-up bytes, so that any job that opens one of them fails."""
     assert files
     for file in files:
         file.write_bytes(b"not a Parquet file")
@@ -51,7 +51,7 @@ def test_a_delta_load_opens_and_rewrites_only_recent_days_and_new_symbols(spark,
     raw_layer(raw).write(snapshots(spark, {"BTC-PERP": [7, 8, 9, 10], "ETH-PERP": [8, 12]}))
     lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder)
     lake.load_book_features(spark, INITIAL_LOAD, folder)
-    raw_layer(raw).write(snapshots(spark, {"BTC-PERP": [11], "XRP-0327": [2]}))
+    raw_layer(raw).write(snapshots(spark, {"BTC-PERP": [11], "XRP-0327": [2, 10]}))
     spoil(data_files(raw, "**/day=[78]") | data_files(folder, "intermediate/**/day=[78]"))
     old_features = data_files(folder, "feature/**/day=[78]")
 
@@ -59,13 +59,22 @@ def test_a_delta_load_opens_and_rewrites_only_recent_days_and_new_symbols(spark,
         lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder)
         features = lake.load_book_features(spark, DELTA_LOAD, folder)
         loaded = features.where("bucket_size = '60_second_bucketing'").groupBy("symbol", "day", "load_type").count()
-        days = {"BTCUSDP": [7, 8, 9, 10, 11], "ETHUSDP": [8, 12], "XRPH20": [2]}
+        days = {"BTCUSDP": [7, 8, 9, 10, 11], "ETHUSDP": [8, 12], "XRPH20": [2, 10]}
         assert_same_rows(
             loaded, [(s, d, INITIAL_LOAD if d in (7, 8) else DELTA_LOAD, 2) for s in days for d in days[s]]
         )
     assert data_files(folder, "feature/**/day=[78]") == old_features
 
 
+def test_a_delta_load_starts_the_day_before_its_most_lagging_symbol_ends(spark, tmp_path):
+    raw, folder = f"{tmp_path}/raw", f"{tmp_path}/lake"
+    raw_layer(raw).write(snapshots(spark, {"BTC-PERP": [3, 4, 9, 10], "ETH-PERP": [5]}))
+    lake.load_book_intermediate(spark, INITIAL_LOAD, raw, folder)
+    for symbols, days in ((["XRP-PERP"], []), (["BTC-PERP"], [9, 10]), (None, [4, 5, 9, 10])):
+        layer = lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder, symbols)
+        assert_same_rows(layer.where(f"load_type = '{DELTA_LOAD}'").select("day"), [(day,) for day in days] * 2)
+
+
 def test_a_symbol_list_rewrites_all_markets_of_a_shared_partition_and_opens_no_other(spark, tmp_path):
     raw_layer(f"{tmp_path}/raw").write(snapshots(spark, {"ETH-0327": [1], "ETH-0330": [1], "BTC-PERP": [1]}))
     spoil(data_files(tmp_path, "raw/*/symbol=BTC-PERP/**"))

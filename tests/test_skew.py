@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tickframe.operators.anchored_bars import closed_bars
 from tickframe.operators.fold import Recurrence, fold
 from tickframe.operators.ladders import replay_ladders, replay_tops
-from tickframe.operators.series import OrderedSeries, drop_copies, running_count, running_max, running_sum
+from tickframe.operators.series import OrderedSeries, running_count, running_max, running_sum
 from tickframe.operators.snapshots import LEVEL_LISTS, TOP
 from tickframe.operators.timeseries import asof_join
 
@@ -29,7 +29,7 @@ def largest_task(rows):
 
 
 def test_a_hot_key_is_spread_behind_a_single_shuffle(skewed):
-    series = OrderedSeries.of(skewed, ["key"], ["time", "id"], reduce=drop_copies)
+    series = OrderedSeries.of(skewed, ["key"], ["time", "id"], has_copies=True)
     counted = series.running(number=running_count()).running(highest=running_max("number"))
     plan = physical_plan(counted.rows)
     assert plan.count(") Exchange") == 1
@@ -43,7 +43,7 @@ def test_many_short_series_are_not_cut(skewed):
 
 
 def test_a_mass_of_copies_is_collapsed_before_it_is_shuffled(skewed):
-    series = OrderedSeries.of(skewed.drop("id"), ["key"], ["time"], reduce=drop_copies)
+    series = OrderedSeries.of(skewed.drop("id"), ["key"], ["time"], has_copies=True)
     assert not series.is_split
     assert rows_of(series.running(total=running_sum("1")).where("key < 0").project("total")) == [(1,)]
 
@@ -91,8 +91,8 @@ def test_a_deep_book_with_hardly_any_snapshot_is_replayed_in_blocks(spark, setti
     messages, ladders, tops = [], [], []
     for seq in range(1500):
         sides = {
-            side: [(float(base + dice.randrange(200)), float(dice.randrange(2) * seq)) for _ in range(dice.randrange(4))]
-            for side, base in (("bid", 9_900), ("ask", 10_090))
+            side: [(base + dice.randrange(200), float(dice.randrange(2) * seq)) for _ in range(dice.randrange(4))]
+            for side, base in (("bid", 9_900.0), ("ask", 10_090.0))
         }
         book.apply(seq == 900, [(side, *entry) for side, entries in sides.items() for entry in entries])
         messages.append(("deep", seq, "snapshot" if seq == 900 else "delta", *sides.values()))

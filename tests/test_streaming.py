@@ -60,6 +60,13 @@ def test_resumes_after_stops_and_a_replayed_batch(spark, awkward, tmp_path, name
     assert_matches_brute_force(name, result, awkward)
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if name.endswith("_alerts")])
+def test_alerts_cope_with_a_first_batch_that_makes_no_check_final(spark, awkward, tmp_path, name):
+    for folder in deliveries(awkward, tmp_path / "input", shares=(0, 1.0)):
+        result = getattr(live, name)(spark, folder, str(tmp_path / "output"))
+    assert_matches_brute_force(name, result, awkward)
+
+
 def test_hedge_requests_delivered_again_later_are_decided_once(spark, awkward, tmp_path):
     for name in ("market_listings", "account_polls"):
         shutil.copy(f"{awkward.folder}/{name}.parquet", tmp_path)

@@ -35,6 +35,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job."""
     parser = argparse.ArgumentParser(prog="tickframe", description="Market-data and trading analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(find_jobs().items()):
@@ -49,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)

@@ -110,10 +110,9 @@ def _open_bars(events: OrderedSeries, lifetime: int) -> DataFrame:
 
     cut = events.only_cut().keep(*_CLOCK_INPUTS)
     bounded = cut.running(latest_deadline=running_max(f"IF(is_trade, micros + {lifetime}, NULL)").before())
-    place = [*cut.block_keys, *cut.order]
-    tables = map_stretches(bounded, tabulate, place, "closings ARRAY<BIGINT>, outcomes ARRAY<ARRAY<BIGINT>>")
+    tables = map_stretches(bounded, tabulate, cut.row_keys, "closings ARRAY<BIGINT>, outcomes ARRAY<ARRAY<BIGINT>>")
     followed = fold(cut.of_blocks(tables), Recurrence(follow, ["closings", "outcomes"], "state STRING"))
-    return materialize(followed.project(*place, "state"))
+    return materialize(followed.project(*cut.row_keys, "state"))
 
 
 def _outcomes(stretch: list[np.ndarray], lifetime: int, latest_deadline: int | None) -> tuple[list, list]:

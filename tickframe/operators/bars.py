@@ -21,14 +21,14 @@ def complete_rows(minute_bars: DataFrame) -> DataFrame:
     return project(priced, "seq", "symbol", "timestamp_millis(time) AS start", *PRICES, volume=or_zero("volume"))
 
 
-def latest_revisions(rows: DataFrame, minute: Sequence[str] = ("symbol", "start")) -> DataFrame:
+def latest_revisions(rows: DataFrame) -> DataFrame:
     """One bar per symbol and minute: the one that arrived last."""
-    return latest_per_key(rows, minute, ["seq"]).drop("seq")
+    return latest_per_key(rows, ["symbol", "start"], ["seq"]).drop("seq")
 
 
 def bar_series(minute_bars: DataFrame) -> OrderedSeries:
     """Each symbol's one-minute bars in time order, gaps left open."""
-    return OrderedSeries.of(complete_rows(minute_bars), ["symbol"], ["start"], reduce=latest_revisions)
+    return OrderedSeries.of(complete_rows(minute_bars), ["symbol"], ["start"], revised_by="seq").drop("seq")
 
 
 def on_minute_grid(bars: OrderedSeries, repeat_volume: bool = False) -> DataFrame:

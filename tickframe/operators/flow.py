@@ -10,7 +10,7 @@ from tickframe.frames import aggregate, derive, project
 from tickframe.functions.codes import signed
 from tickframe.functions.numbers import known
 from tickframe.functions.times import MICROS_PER_SECOND, ceil_time, floor_time, micros_between
-from tickframe.operators.series import OrderedSeries, drop_copies
+from tickframe.operators.series import OrderedSeries
 from tickframe.operators.timeseries import fill_gaps
 from tickframe.sources.tables import MARKET
 
@@ -59,7 +59,7 @@ def flow_on_grid(trades: DataFrame, seconds: int = 60, window: int = WINDOW) ->
 
 
 def flow_matches(trades: DataFrame, windows: Sequence[int] = STUDIED_WINDOWS) -> DataFrame:
-    """Judge every trade but its day's first by the ``flow`` at the trade before, once per ``window_size``.
+    """Compare every trade but its day's first with the ``flow`` at the trade before, once per ``window_size``.
 
     The ``outcome`` is ``matched`` if the flow's sign foretold the side, ``neutral`` if there was no flow,
     and ``unmatched`` otherwise. Each day starts afresh.
@@ -89,7 +89,7 @@ def flow_hit_rate(matches: DataFrame) -> DataFrame:
 
 def _priced_trades(trades: DataFrame, keys: Sequence[str]) -> OrderedSeries:
     priced = project(trades, *keys, "time", "seq", "side", signed_notional=known(signed("price * size", "side")))
-    return OrderedSeries.of(priced.where("signed_notional IS NOT NULL"), keys, ["time", "seq"], reduce=drop_copies)
+    return OrderedSeries.of(priced.where("signed_notional IS NOT NULL"), keys, ["time", "seq"], has_copies=True)
 
 
 def _faded_sum(trades: str, count: int, now: str) -> str:

@@ -128,7 +128,7 @@ def _find_ends(series: OrderedSeries, recurrences: Sequence[Recurrence], warm_up
             run.advance(batch)
         yield first.slice(0, 1), run.ends()
 
-    return map_stretches(series, kernel, _place(series), _ENDS)
+    return map_stretches(series, kernel, series.row_keys, _ENDS)
 
 
 def _last_batches(batches: Iterator[pa.RecordBatch]) -> deque[pa.RecordBatch]:
@@ -141,13 +141,9 @@ def _last_batches(batches: Iterator[pa.RecordBatch]) -> deque[pa.RecordBatch]:
     return tail
 
 
-def _place(series: OrderedSeries) -> list[str]:
-    return [*series.block_keys, *series.order]
-
-
 def _entered(series: OrderedSeries, starts: DataFrame) -> OrderedSeries:
     """Put the state that each stretch has ``_reached`` on its first row."""
-    place = f"struct({', '.join(_place(series))})"
+    place = f"struct({', '.join(series.row_keys)})"
     states = project(starts, "_reached", _first_row=place)
     return series.transform(lambda rows: rows.join(states, F.expr(f"{place} = _first_row"), "left").drop("_first_row"))
 
@@ -155,7 +151,7 @@ def _entered(series: OrderedSeries, starts: DataFrame) -> OrderedSeries:
 def _linked(series: OrderedSeries, ends: DataFrame) -> DataFrame:
     """Per stretch, the state that the one before has ``_reached``, and whether it started from another."""
     reached = f"lag(_exit, 1, '{_NO_STATE}') OVER ({series.across_blocks})"
-    linked = project(ends, *_place(series), "_entry", "_exit", _reached=reached)
+    linked = project(ends, *series.row_keys, "_entry", "_exit", _reached=reached)
     return materialize(derive(linked, _is_stale="_entry != _reached"))
 
 

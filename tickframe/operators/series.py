@@ -14,13 +14,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.frames import aggregate, derive, project, sort_key, top_per_key, union_all
+from tickframe.frames import aggregate, derive, latest_per_key, project, sort_key, union_all
 from tickframe.operators.blocks import BLOCK, Layout, lay_out
 from tickframe.session import materialize
 
-# Takes rows and the columns that give their position; returns one row per position.
-Reducer = Callable[[DataFrame, list[str]], DataFrame]
-
 _IS_OWN = "_is_own"
 _THROUGH_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -28,12 +25,16 @@ _BEFORE_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate from the start of a series to the current row, and how to assemble it from blocks."""
+    """An aggregate from the start of a series to the current row, and how to assemble it from stretches.
+
+    The templates aggregate ``value`` over a window and over a whole stretch, and merge two partial results.
+    """
 
     value: str
     over_rows: str
     over_block: str
     merge: str
+    counts_copies: bool = False
     frame: str = _THROUGH_CURRENT
 
     def before(self) -> Running:
@@ -44,7 +45,7 @@ class Running:
 def running_sum(value: str) -> Running:
     """The sum of the non-null values so far."""
     merge = "coalesce({earlier} + {later}, {earlier}, {later})"
-    return Running(value, "sum({value})", "sum({value})", merge)
+    return Running(value, "sum({value})", "sum({value})", merge, counts_copies=True)
 
 
 def running_count(condition: str = "true") -> Running:
@@ -68,39 +69,44 @@ def previous(*columns: str) -> Running:
     return running_last(f"struct({', '.join(columns)})").before()
 
 
-def drop_copies(rows: DataFrame, position: list[str]) -> DataFrame:
-    """The reducer for tables in which a whole row may have been delivered again."""
-    return rows.dropDuplicates(position)
-
-
 @dataclass(frozen=True)
 class OrderedSeries:
-    """Rows grouped by ``keys`` and ordered by ``order``, which is non-null and unique within a key."""
+    """Rows grouped by ``keys`` and ordered by ``order``, which tells apart the rows of a key.
+
+    While ``has_copies`` is set, ``rows`` may still hold a row several times. The first shuffle drops them.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     layout: Layout
+    has_copies: bool = False
     is_shuffled: bool = False
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reduce: Reducer | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        has_copies: bool = False,
+        revised_by: str | None = None,
     ) -> OrderedSeries:
         """Measure the series in ``rows``, and cut those that are too long for one task.
 
         Measuring reads the key and order columns once or twice more, so materialize costly input first.
-        ``reduce`` collapses repeated or revised rows. It shares the shuffle of the series, unless the
-        copies of one row are so many that they must be collapsed beforehand.
+        Rows may share a position if the table ``has_copies``, or if the one with the greatest ``revised_by``
+        replaces the others. Removing them shares the shuffle of the series, unless they would crowd a block.
         """
         numbered, layout = lay_out(rows, keys, order)
-        if reduce and layout.is_crowded:
-            return cls.of(materialize(reduce(rows, [*keys, *order])), keys, order)
-        series = cls(numbered, tuple(keys), tuple(order), layout)
-        if not reduce:
+        if layout.is_crowded and (has_copies or revised_by):
+            position = [*keys, *order]
+            unique = latest_per_key(rows, position, [revised_by]) if revised_by else rows.dropDuplicates(position)
+            return cls.of(materialize(unique), keys, order)
+        series = cls(numbered, tuple(keys), tuple(order), layout, has_copies)
+        if not revised_by:
             return series
-        shuffled = series.shuffled()
-        return replace(shuffled, rows=reduce(shuffled.rows, [*series.block_keys, *order]))
+        return series.shuffled().transform(lambda placed: latest_per_key(placed, series.row_keys, [revised_by]))
 
     @property
     def is_split(self) -> bool:
@@ -111,6 +117,11 @@ class OrderedSeries:
         """The columns that identify a bounded stretch of one series."""
         return (BLOCK, *self.keys) if self.is_split else self.keys
 
+    @property
+    def row_keys(self) -> list[str]:
+        """The columns that identify a row and place it."""
+        return [*self.block_keys, *self.order]
+
     @property
     def position(self) -> str:
         """An expression that rises along each series."""
@@ -127,11 +138,12 @@ class OrderedSeries:
         return f"PARTITION BY {', '.join(self.keys)} ORDER BY {BLOCK}"
 
     def to_frame(self) -> DataFrame:
-        return self.rows.drop(BLOCK)
+        """Leave the series with all its columns."""
+        return self._without_copies().rows.drop(BLOCK)
 
     def project(self, *kept: str, **columns: str) -> DataFrame:
         """Leave the series, selecting the ``kept`` columns and then the named expressions."""
-        return project(self.rows, *kept, **columns)
+        return project(self._without_copies().rows, *kept, **columns)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedSeries:
         """Apply a step that keeps the block, key and order columns."""
@@ -142,7 +154,7 @@ class OrderedSeries:
 
     def keep(self, *columns: str) -> OrderedSeries:
         """Drop all but these columns and the ones that place a row, as before passing rows to Python."""
-        return replace(self, rows=project(self.rows, *dict.fromkeys([*self.block_keys, *self.order, *columns])))
+        return replace(self, rows=project(self.rows, *dict.fromkeys([*self.row_keys, *columns])))
 
     def drop(self, *columns: str) -> OrderedSeries:
         return replace(self, rows=self.rows.drop(*columns))
@@ -155,16 +167,20 @@ class OrderedSeries:
         return self.where(self.layout.is_cut)
 
     def shuffled(self) -> OrderedSeries:
-        """The series with each row on its task."""
-        return self if self.is_shuffled else replace(self, rows=self.layout.shuffle(self.rows), is_shuffled=True)
+        """The series with each row, once, on its task."""
+        if self.is_shuffled:
+            return self
+        placed = self.layout.shuffle(self.rows)
+        unique = placed.dropDuplicates(self.row_keys) if self.has_copies else placed
+        return replace(self, rows=unique, has_copies=False, is_shuffled=True)
 
     def with_rows(self, rows: DataFrame) -> OrderedSeries:
-        """The same series and blocks over ``rows``, which may lie on any task."""
-        return replace(self, rows=rows, is_shuffled=False)
+        """The same series and blocks over ``rows``, which have no copies and may lie on any task."""
+        return replace(self, rows=rows, has_copies=False, is_shuffled=False)
 
     def reusable(self) -> OrderedSeries:
         """Store a split series, since each step over it reads its rows twice. Call this after costly steps."""
-        return self.with_rows(materialize(self.rows)) if self.is_split else self
+        return self.with_rows(materialize(self._without_copies().rows)) if self.is_split else self
 
     def of_blocks(self, summaries: DataFrame) -> OrderedSeries:
         """A table with one row per stretch as series of their own, which are never too long."""
@@ -181,12 +197,12 @@ class OrderedSeries:
         What was short enough before is still short enough, so that case is not measured again.
         """
         if not self.is_split and set(self.layout.keys) <= set(keys):
-            return replace(self, rows=rows, keys=tuple(keys), order=tuple(order))
+            return replace(self, rows=rows, keys=tuple(keys), order=tuple(order), has_copies=False)
         return OrderedSeries.of(materialize(rows.drop(BLOCK)), keys, order)
 
     def with_preamble(self, rows: DataFrame) -> OrderedSeries:
         """Put ``rows``, which have the block keys, in any order at the head of their stretches."""
-        both = union_all(derive(self.rows, **{_IS_OWN: "true"}), derive(rows, **{_IS_OWN: "false"}))
+        both = union_all(derive(self._without_copies().rows, **{_IS_OWN: "true"}), derive(rows, **{_IS_OWN: "false"}))
         return replace(self.with_rows(both), order=(_IS_OWN, *self.order))
 
     def without_preamble(self) -> OrderedSeries:
@@ -210,7 +226,9 @@ class OrderedSeries:
             earlier = f"{measure.over_rows.format(value=name)} OVER ({self.across_blocks} {_BEFORE_CURRENT})"
             carried[name] = f"CAST({earlier} AS {kind})"
             merged[name] = f"CAST({measure.merge.format(earlier=f'_carry.{name}', later=name)} AS {kind})"
-        return windowed._carry_in(aggregate(self.only_cut().rows, self.block_keys, **totals), carried, merged)
+        # Totals are pre-aggregated wherever the rows lie, unless copies would falsify them.
+        summed = self._without_copies() if any(measure.counts_copies for measure in measures.values()) else self
+        return windowed._carry_in(aggregate(summed.only_cut().rows, self.block_keys, **totals), carried, merged)
 
     def history(self, name: str, value: str, depth: int) -> OrderedSeries:
         """Add an array of the non-null ``value`` on the ``depth`` rows before, nearest first.
@@ -221,17 +239,21 @@ class OrderedSeries:
         windowed = self.shuffled().derive(**{name: f"reverse(collect_list({value}) OVER ({self.in_block} {frame}))"})
         if not self.is_split:
             return windowed
-        newest_first = [f"{column} DESC" for column in self.order]
+        newest_first = ", ".join(f"{column} DESC" for column in self.order)
+        from_the_end = f"dense_rank() OVER (PARTITION BY {', '.join(self.block_keys)} ORDER BY {newest_first})"
         tails = aggregate(
-            top_per_key(self.only_cut().rows, self.block_keys, newest_first, depth, rank="_back"),
+            derive(self.only_cut().rows, _back=from_the_end).where(f"_back <= {depth}"),
             self.block_keys,
-            _tail=f"sort_array(collect_list(struct(_back, {value} AS value))).value",
+            _tail=f"sort_array(collect_set(struct(_back, {value} AS value))).value",
         )
         carried = f"slice(flatten(reverse(collect_list(_tail) OVER ({self.across_blocks} {frame}))), 1, {depth})"
         extended = f"slice(concat({name}, _carry.{name}), 1, {depth})"
         merged = f"IF(_carry IS NULL OR size({name}) = {depth}, {name}, {extended})"
         return windowed._carry_in(tails, {name: carried}, {name: merged})
 
+    def _without_copies(self) -> OrderedSeries:
+        return self.shuffled() if self.has_copies else self
+
     def _carry_in(self, totals: DataFrame, carried: dict[str, str], merged: dict[str, str]) -> OrderedSeries:
         """Join what earlier stretches contribute as ``_carry``, and apply ``merged``.
 

@@ -8,7 +8,7 @@ from tickframe.frames import aggregate, derive, project
 from tickframe.functions.book import MIDPRICE, SIDES, book_depth, clamped_spread, side_volume
 from tickframe.functions.numbers import known, or_zero
 from tickframe.functions.times import floor_time
-from tickframe.operators.series import OrderedSeries, drop_copies, previous
+from tickframe.operators.series import OrderedSeries, previous
 from tickframe.sources.tables import MARKET
 
 TOP = ("bid_price", "bid_size", "ask_price", "ask_size")
@@ -68,7 +68,7 @@ def top_of_book(wide: DataFrame) -> DataFrame:
         **{f"{side}_{measure}": or_zero(f"{side}{measure}0") for side in SIDES for measure in _MEASURES},
         **{f"{side}_volume": side_volume(side, depth) for side in SIDES},
     )
-    series = OrderedSeries.of(tops, MARKET, ["seq"], reduce=drop_copies)
+    series = OrderedSeries.of(tops, MARKET, ["seq"], has_copies=True)
     return classify_updates(series.running(before=previous(*TOP))).project(
         *tops.columns,
         "spread",
@@ -84,7 +84,7 @@ def spread_activity(wide: DataFrame, minutes_ahead: int = 2) -> DataFrame:
     """
     spread = clamped_spread(or_zero("bidprice0"), or_zero("askprice0"))
     quotes = project(wide, *MARKET, "time", "seq", spread=spread, midprice=MIDPRICE)
-    series = OrderedSeries.of(quotes, MARKET, ["time", "seq"], reduce=drop_copies)
+    series = OrderedSeries.of(quotes, MARKET, ["time", "seq"], has_copies=True)
     changes = series.running(before=previous("spread")).where("spread != ifnull(before.spread, 0)")
     minutes = aggregate(
         derive(changes.rows, minute=floor_time("time", 60)),

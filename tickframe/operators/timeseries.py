@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickframe.frames import derive, project, union_all
-from tickframe.operators.series import OrderedSeries, drop_copies, previous, running_last
+from tickframe.operators.series import OrderedSeries, previous, running_last
 
 _STEPS_PER_STRETCH = 10_000
 
@@ -25,7 +25,7 @@ def asof_join(
     matched_columns = ", ".join(column for column in right.columns if column not in keys)
     probes = derive(left, _is_probe="true", _id=left_id)
     values = project(right, *keys, on, _is_probe="false", _id=right_id, _value=f"struct({matched_columns})")
-    merged = OrderedSeries.of(union_all(probes, values), keys, [on, "_is_probe", "_id"], reduce=drop_copies)
+    merged = OrderedSeries.of(union_all(probes, values), keys, [on, "_is_probe", "_id"], has_copies=True)
     matched = merged.running(**{name: running_last("_value")}).where("_is_probe")
     return matched.project(*left.columns, name)
 

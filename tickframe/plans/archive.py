@@ -18,7 +18,7 @@ from tickframe.operators.trades import flagged_trades
 from tickframe.session import materialize, output_folder
 from tickframe.sources.feed import TIMED_KINDS, decode_feed, feed_entries, invalid_lines
 from tickframe.sources.json_text import is_closed, may_hold_string
-from tickframe.sources.lake import PARTITION_DATE, archive_layer, read_raw
+from tickframe.sources.lake import DAY_PARTS, PARTITION_DATE, archive_layer, read_raw
 from tickframe.sources.market_files import read_listing_times, read_market_list
 from tickframe.sources.reports import append_new, write_csv, write_table
 from tickframe.sources.tables import MARKET, read_for_parsing, read_table
@@ -82,8 +82,9 @@ def lookup_archive(
     last_day: date,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read some days of archived books or trades, by instrument name; only their folders are opened."""
-    stored = read_raw(spark, archive)
+    """Read some days of archived books or trades, by instrument name; other folders are skipped."""
+    first_partition = dict(zip(DAY_PARTS, first_day.timetuple()), exchange=exchange, instrument=names and names[0])
+    stored = read_raw(spark, archive, like=first_partition)
     days = stored.where((F.col("exchange") == exchange) & F.expr(PARTITION_DATE).between(first_day, last_day))
     name = F.expr("instrument" if "instrument" in stored.columns else instrument_name("symbol"))
     return days if names is None else days.where(name.isin(list(names)))

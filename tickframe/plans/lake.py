@@ -126,18 +126,21 @@ def refresh_trade_features(
 def rows_due(source: DataFrame, target: Layer, load_type: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """The rows of ``source``, already under lake names, that a load into ``target`` must process.
 
-    A delta load starts one day before the last stored day of the symbol that lags most. Every condition
-    is a constant test of partition columns, so the files of other days and symbols are never opened.
+    A delta load starts one day before the last stored day of the symbol that lags most, so leave expired
+    markets out of ``symbols``. Every condition is a constant test of partition columns, so the rows of other
+    days and symbols are never read.
     """
     if load_type not in (INITIAL_LOAD, DELTA_LOAD):
         raise ValueError(f"unknown load type {load_type!r}; expected {INITIAL_LOAD} or {DELTA_LOAD}")
     due = _of_symbols(source, symbols).where(f"{PARTITION_DATE} >= DATE'{FIRST_DAY}'")
     if load_type == INITIAL_LOAD or target.is_empty(source.sparkSession):
         return due
-    key = "concat_ws(chr(0), exchange, symbol)"
+    files, key = _of_symbols(target.files(source.sparkSession), symbols), "concat_ws(chr(0), exchange, symbol)"
     # One row per symbol folder, which is fewer than the file listing that Spark already holds.
-    ends = aggregate(derive(target.files(source.sparkSession), key=key), ["key"], last=f"max({PARTITION_DATE})")
+    ends = aggregate(derive(files, key=key), ["key"], last=f"max({PARTITION_DATE})")
     stored, least_end = ends.selectExpr("collect_list(key)", "min(last)").first()
+    if not stored:
+        return due
     is_recent = F.expr(f"{PARTITION_DATE} >= DATE'{least_end - timedelta(days=1)}'")
     return due.where(is_recent | ~F.expr(key).isin(stored))
 

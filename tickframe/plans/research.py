@@ -13,7 +13,7 @@ from tickframe.operators import flow, forecast, hooks, snapshots, trades
 from tickframe.operators.anchored_bars import PERIOD_SECONDS, numbered_bars
 from tickframe.operators.bars import bar_series
 from tickframe.operators.example_hooks import CloseStreak, DeepestFall, QueuePressure
-from tickframe.operators.series import OrderedSeries, drop_copies
+from tickframe.operators.series import OrderedSeries
 from tickframe.session import materialize
 from tickframe.sources import record_times
 from tickframe.sources.feed import decode_feed
@@ -73,7 +73,7 @@ def anchored_bars(spark: SparkSession, data_dir: str, period: int = PERIOD_SECON
         project(priced, *MARKET, "time", "seq", "price", "size", is_quote="false"),
         project(_books(spark, data_dir), *MARKET, "time", "seq", is_quote="true"),
     )
-    return numbered_bars(OrderedSeries.of(events, MARKET, ["time", "is_quote", "seq"], reduce=drop_copies), period)
+    return numbered_bars(OrderedSeries.of(events, MARKET, ["time", "is_quote", "seq"], has_copies=True), period)
 
 
 def custom_series_hooks(spark: SparkSession, data_dir: str) -> DataFrame:

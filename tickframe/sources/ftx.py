@@ -37,7 +37,7 @@ _IS_ORDER = "order_id IS NOT NULL AND symbol IS NOT NULL AND status IS NOT NULL"
 
 
 def route(messages: DataFrame) -> DataFrame:
-    """Judge every message: ``outcome`` is ``routed``, or the reason why no handler takes it."""
+    """Classify every message: ``outcome`` is ``routed``, or the reason why no handler takes it."""
     envelope = "type STRING, channel STRING, market STRING, data VARIANT"
     return project(
         parse_object(messages.where(f"venue = '{VENUE}'"), "payload", envelope),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from tickframe.session import configure
 DAY_PARTS = ("year", "month", "day")
 PARTITION_DATE = "make_date(year, month, day)"
 
+# Values of some partition columns.
+Partition = Mapping[str, object]
+
 _LISTED_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -64,11 +67,14 @@ class Layer:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The stored rows with their partition columns; filters on those skip whole folders."""
+    def read(self, spark: SparkSession, schema: StructType | None = None, like: Partition | None = None) -> DataFrame:
+        """The stored rows with their partition columns; filters on those skip whole folders.
+
+        Without a ``schema``, it is taken from the partition named by ``like``, or else from a recent one.
+        """
         configure(spark)
         if schema is None:
-            schema = spark.read.parquet(self._any_partition(spark)).schema
+            schema = spark.read.parquet(self._any_partition(spark, like or {})).schema
         return spark.read.schema(self._with_partitions(schema)).parquet(self.path)
 
     def files(self, spark: SparkSession) -> DataFrame:
@@ -82,14 +88,15 @@ class Layer:
         fields += [StructField(name, IntegerType() if name in DAY_PARTS else StringType()) for name in self.partitions]
         return StructType(fields)
 
-    def _any_partition(self, spark: SparkSession) -> str:
-        """A recent day's folder, whose files show the schema without a listing of the whole layer."""
+    def _any_partition(self, spark: SparkSession, like: Partition) -> str:
+        """One day's folder, whose files show the schema without a listing of the whole layer."""
         path = self.path
         for column in self.partitions:
             names = [name for name in Folder(spark, path).children() if name.startswith(f"{column}=")]
             if not names:
                 raise FileNotFoundError(f"nothing is stored under {path}")
-            path = f"{path}/{max(names, key=lambda name: (len(name), name))}"
+            liked = f"{column}={like.get(column)}"
+            path = f"{path}/{liked if liked in names else max(names, key=lambda name: (len(name), name))}"
         return path
 
 
@@ -113,7 +120,7 @@ def feature_layer(lake: str, kind: str) -> Layer:
     return Layer(f"{lake}/feature/{kind}", ("exchange", "symbol", "bucket_size"), files_in_order=True)
 
 
-def read_raw(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, schema: str | None = None, like: Partition | None = None) -> DataFrame:
     """Archived books or trades, with ``year``, ``month`` and ``day`` columns that prune the scan.
 
     The folders are exchange, symbol or instrument, year, month and day, the last two unpadded. They may
@@ -125,7 +132,7 @@ def read_raw(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     if exchanges:
         markets = Folder(spark, f"{path}/{exchanges[0]}").children()
         by_instrument = any(name.startswith("instrument=") for name in markets)
-        return (archive_layer if by_instrument else raw_layer)(path).read(spark, declared)
+        return (archive_layer if by_instrument else raw_layer)(path).read(spark, declared, like)
     reader = spark.read.schema(declared) if declared else spark.read
     folders = "split(_metadata.file_path, '/')"
     return derive(
