@@ -4,6 +4,8 @@ import math
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
@@ -90,6 +92,22 @@ def test_raw_folders_may_be_named_by_bare_values(spark, tmp_path):
     assert_same_rows(layer.select("day", "load_type"), [(1, INITIAL_LOAD), (10, DELTA_LOAD)] * 2)
 
 
+def test_raw_files_may_have_zoneless_times_and_unsigned_ids(spark, tmp_path):
+    market = {"time": [datetime(2020, 3, 1, 23, 59, 59)], "exchange": ["ftx"], "symbol": ["BTC-PERP"]}
+    book = {"BidPrice0": [100.0], "BidSize0": [3.0], "AskPrice0": [101.0], "AskSize0": [1.0]}
+    trade = {"trade_id": pa.array([2**40], pa.uint64()), "price": [100.0], "size": [2.0], "side": ["buy"]}
+    for kind, columns in (("book", book), ("trades", trade)):
+        day = tmp_path / kind / "ftx/BTCUSDP/2020/3/1"
+        day.mkdir(parents=True)
+        pq.write_table(pa.table(market | columns), day / "day.parquet")
+    folder, minute = f"{tmp_path}/lake", datetime(2020, 3, 1, 23, 59, tzinfo=timezone.utc)
+    lake.load_book_intermediate(spark, INITIAL_LOAD, f"{tmp_path}/book", folder)
+    lake.load_book_features(spark, INITIAL_LOAD, folder)
+    lake.load_trade_features(spark, INITIAL_LOAD, f"{tmp_path}/trades", folder)
+    found = lake.lookup_features(spark, folder, "ftx", minute.date(), minute.date())
+    assert_same_rows(found, [("BTCUSDP", minute, 1, 1, 100.5, 1, 0, 2)])
+
+
 def test_other_load_types_are_refused(spark, tmp_path):
     raw_layer(f"{tmp_path}/raw").write(snapshots(spark, {"BTC-PERP": [1]}))
     with pytest.raises(ValueError, match="unknown load type"):

@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from tests.brute_force.common import EPOCH, Ladder
 from tests.comparing import assert_same_rows, physical_plan, rows_of
@@ -65,6 +66,18 @@ def test_several_recurrences_share_a_pass_whatever_the_batch_size(spark, setting
         assert_same_rows(folded, rows_of(expected))
 
 
+def test_tasks_that_die_halfway_are_repeated_without_a_trace(spark, settings, blocks_of):
+    def change(last, value):
+        if value % 150 == 70 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+        return value, (value - (last or 0),)
+
+    with settings(TINY_ARROW_BATCHES), blocks_of(100):
+        series = OrderedSeries.of(spark.range(400).selectExpr("0 AS key", "id"), ["key"], ["id"])
+        summed = fold(series, Recurrence(change, ["id"], "change BIGINT")).running(total=running_sum("change"))
+        assert_same_rows(summed.project("id", "total"), [(number, number) for number in range(400)])
+
+
 @pytest.mark.parametrize(("jitter", "block_rows"), [(0, 20), (0, 400), (30_000, 20), (30_000, 400)])
 def test_bars_of_a_market_that_never_pauses(spark, settings, blocks_of, jitter, block_rows):
     dice = random.Random(jitter)

@@ -12,6 +12,7 @@ from tickframe.folders import Folder
 from tickframe.frames import derive
 from tickframe.functions.times import date_parts
 from tickframe.session import configure
+from tickframe.sources.tables import in_utc
 
 DAY_PARTS = ("year", "month", "day")
 PARTITION_DATE = "make_date(year, month, day)"
@@ -132,10 +133,11 @@ def read_raw(spark: SparkSession, path: str, schema: str | None = None, like: Pa
     if exchanges:
         markets = Folder(spark, f"{path}/{exchanges[0]}").children()
         by_instrument = any(name.startswith("instrument=") for name in markets)
-        return (archive_layer if by_instrument else raw_layer)(path).read(spark, declared, like)
+        return in_utc((archive_layer if by_instrument else raw_layer)(path).read(spark, declared, like))
     reader = spark.read.schema(declared) if declared else spark.read
     folders = "split(_metadata.file_path, '/')"
-    return derive(
+    dated = derive(
         reader.parquet(path, recursiveFileLookup=True),
         **{name: f"try_cast(element_at({folders}, {place}) AS INT)" for place, name in enumerate(DAY_PARTS, -4)},
     )
+    return in_utc(dated)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.folders import Folder
+from tickframe.frames import derive
 from tickframe.session import configure
 
 MARKET = ("exchange", "symbol")
@@ -50,8 +51,13 @@ _BYTES_THAT_OCCUPY_A_CORE = 64 << 20
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     configure(spark)
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(path) if name in SCHEMAS else in_utc(spark.read.parquet(path))
+
+
+def in_utc(rows: DataFrame) -> DataFrame:
+    """Take a ``time`` that was stored without a zone, as pandas and Arrow do by default, to be UTC."""
+    return derive(rows, time="timestamp(time)")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str, streaming: bool = False) -> DataFrame:
