@@ -66,6 +66,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         hint = typing.get_args(hint)[0]
     if typing.get_origin(hint) is Sequence:
         (hint,), settings["nargs"] = typing.get_args(hint), "+"
+    if typing.get_origin(hint) is typing.Literal:
+        hint, settings["choices"] = str, typing.get_args(hint)
     settings |= {"action": argparse.BooleanOptionalAction} if hint is bool else {"type": _READERS.get(hint, hint)}
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **settings)

@@ -24,10 +24,11 @@ BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.tickframe.blockRows"
 
 # Blocks grow rather than outnumber this, which bounds every table that has a row per block.
-MOST_BLOCKS = 100_000
+_MOST_BLOCKS = 100_000
 
 _FEWEST_BLOCK_ROWS = 100_000
 _FEWEST_TASK_ROWS, _USUAL_TASK_ROWS = 20_000, 2_000_000
+_ROWS_THAT_OCCUPY_A_CORE = 1_000
 _TASKS_PER_CORE = 4
 _SAMPLES_PER_STRETCH = 50
 _EXACT_TIMES = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -59,7 +60,7 @@ def lay_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
     total, cores = rows.count(), spark.sparkContext.defaultParallelism
     fair_share = min(max(total // cores, _FEWEST_BLOCK_ROWS), _USUAL_TASK_ROWS)
     # A block can hold the end of one series and the start of the next, so series are cut into half blocks.
-    stretch = max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(fair_share))) // 2, total // MOST_BLOCKS + 1)
+    stretch = max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(fair_share))) // 2, total // _MOST_BLOCKS + 1)
     series = f"xxhash64({', '.join(keys)})"
     placed = derive(rows, _place=f"struct({series} AS series, {', '.join(order)})")
     cuts = _sample_cuts(project(placed, place="_place"), stretch).first() if total > 2 * stretch else None
@@ -109,6 +110,6 @@ def _with_bucket(rows: DataFrame, bounds: list[dict]) -> DataFrame:
 
 
 def _task_count(rows: int, cores: int) -> int:
-    """Series fall unevenly on hash partitions, so a core gets several tasks once there are rows enough."""
+    """A small batch needs few cores. Given rows enough, each gets several tasks, as series hash unevenly."""
     balanced = min(_TASKS_PER_CORE * cores, rows // _FEWEST_TASK_ROWS)
-    return max(cores, balanced, min(rows // _USUAL_TASK_ROWS, MOST_BLOCKS))
+    return max(min(cores, 2 + rows // _ROWS_THAT_OCCUPY_A_CORE), balanced, min(rows // _USUAL_TASK_ROWS, _MOST_BLOCKS))

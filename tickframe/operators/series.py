@@ -110,6 +110,7 @@ class OrderedSeries:
 
     @property
     def is_split(self) -> bool:
+        """Whether any series is cut, in which case the rows have a block number."""
         return self.layout.is_cut is not None
 
     @property
@@ -184,7 +185,7 @@ class OrderedSeries:
 
     def of_blocks(self, summaries: DataFrame) -> OrderedSeries:
         """A table with one row per stretch as series of their own, which are never too long."""
-        layout = Layout(self.keys, summaries.sparkSession.sparkContext.defaultParallelism)
+        layout = Layout(self.keys, min(self.layout.tasks, summaries.sparkSession.sparkContext.defaultParallelism))
         return OrderedSeries(summaries, self.keys, self.block_keys[:1], layout)
 
     def branch(self, key: str, values: Sequence[str | int]) -> OrderedSeries:
@@ -257,11 +258,11 @@ class OrderedSeries:
     def _carry_in(self, totals: DataFrame, carried: dict[str, str], merged: dict[str, str]) -> OrderedSeries:
         """Join what earlier stretches contribute as ``_carry``, and apply ``merged``.
 
-        There is one carry per stretch, so ``MOST_BLOCKS`` bounds the broadcast. The join is on a struct,
-        which lets null keys match.
+        Once stored, the carries have a known size, so Spark broadcasts them unless there are too many.
+        The join is on a struct, which lets null keys match.
         """
         stretch = f"struct({', '.join(self.block_keys)})"
         fields = ", ".join(f"{sql} AS {name}" for name, sql in carried.items())
         carries = materialize(project(totals, _stretch=stretch, _carry=f"struct({fields})"))
-        joined = self.rows.join(F.broadcast(carries), F.expr(f"{stretch} = _stretch"), "left")
+        joined = self.rows.join(carries, F.expr(f"{stretch} = _stretch"), "left")
         return replace(self, rows=derive(joined, **merged).drop("_stretch", "_carry"))

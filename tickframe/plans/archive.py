@@ -27,7 +27,11 @@ ARCHIVE_DEPTH = 20
 
 
 def feed_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode the raw feed into a row per book entry, trade or liquidation, and quarantine invalid lines."""
+    """Make the raw feed queryable, with a typed row for each book entry and each other line.
+
+    No line is lost: its ``kind`` says what it was. The decoded ``messages`` are stored, and the lines that
+    cannot be read are copied to ``quarantine`` for someone to look at.
+    """
     folder = output_folder(spark, output)
     messages = write_table(decode_feed(read_for_parsing(spark, data_dir, "feed_messages")), f"{folder}/messages")
     write_table(invalid_lines(messages), f"{folder}/quarantine")
@@ -41,10 +45,11 @@ def archive_trades(
     days: Sequence[date] | None = None,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store the feed's trades by instrument and day, flagging those that were liquidations.
+    """Extract the trades from the feed into the archive, a folder per instrument and day.
 
-    ``days`` and the instrument ``names`` narrow the run. A rerun replaces just the days that it writes.
-    Lines that could have been trades but cannot be read are kept in ``undecodable``.
+    A trade is a ``liquidation`` if a liquidation message of its market names it at any time. ``days`` and the
+    instrument ``names`` narrow the run, and a rerun replaces just the days that it writes. Lines that could
+    have been trades but cannot be read are kept in ``undecodable``.
     """
     folder = output_folder(spark, output)
     # Most lines are whole book messages, and those need no parsing here.
@@ -91,7 +96,11 @@ def lookup_archive(
 
 
 def feed_to_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the archived markets' books and trades from the feed, and give their features per minute."""
+    """Go straight from the raw feed to a row of book and trade features per market and minute.
+
+    This gives researchers what the archiver and the lake would, without waiting for either. Book measures are
+    averaged over the book as it stood after every message.
+    """
     messages = materialize(decode_feed(_archived_lines(spark, data_dir, None)).drop("line"))
     books = features.with_book_measures(_books_after(messages, ARCHIVE_DEPTH))
     return features.minute_features(books, flagged_trades(messages))
@@ -112,7 +121,11 @@ def select_markets(
 
 
 def archive_daily_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose from each day's market lists the markets to archive for the day before."""
+    """Work out the archiver's to-do list: a row per day and market.
+
+    Each morning's market lists decide what is archived for the previous day. A market that the desk has no name
+    for stays on the list with the action ``skip``, so that the omission can be seen.
+    """
     listings = read_table(spark, data_dir, "market_listings")
     return instruments.archive_plan(listings, read_table(spark, data_dir, "subaccounts"))
 
@@ -126,10 +139,10 @@ def archive_backfill_calendar(
     markets_csv: str | None = None,
     listing_times: str | None = None,
 ) -> DataFrame:
-    """Plan a backfill: for every day of the period, the instruments that were listed and not yet expired.
+    """List for each day of a past period the futures that traded on it, so that a backfill asks for no others.
 
-    The list of markets is saved as CSV, and may be edited and passed to a later run as ``markets_csv``.
-    A file of ``listing_times`` likewise replaces those that the venue reports.
+    The list of markets is saved as CSV, and may be edited and passed to a later run as ``markets_csv``. A file
+    of ``listing_times`` likewise replaces those that the venue reports.
     """
     folder = output_folder(spark, output)
     listings = read_table(spark, data_dir, "market_listings")

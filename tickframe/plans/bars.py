@@ -29,7 +29,11 @@ def load_bar_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
 
 
 def bar_gap_fill(spark: SparkSession, data_dir: str, repeat_volume: bool = False) -> DataFrame:
-    """Put each symbol's bars on a complete one-minute grid, with each minute's return."""
+    """Give every minute between a symbol's first and last bar a row, and a return.
+
+    Vendors send nothing for a minute without trades, which would distort anything that counts in bars. Such a
+    minute is marked ``filled`` and repeats the prices before it.
+    """
     grid = on_minute_grid(_bars(spark, data_dir), repeat_volume)
     return project(grid, *_BAR, *PRICES, "volume", "filled", "pct_change")
 
@@ -37,14 +41,20 @@ def bar_gap_fill(spark: SparkSession, data_dir: str, repeat_volume: bool = False
 def bar_resample(
     spark: SparkSession, data_dir: str, widths: Sequence[int] = STRATEGY_MINUTES, repeat_volume: bool = False
 ) -> DataFrame:
-    """Fill the gaps in the one-minute bars, and resample them to the widths that the strategies use."""
+    """Build the wider, gap-free bars on which strategies are tested; ``minutes`` tells the widths apart.
+
+    A symbol's first bar of each width is left out, since history seldom starts on its boundary.
+    """
     return resample(_bars(spark, data_dir), widths, repeat_volume)
 
 
 def timeframe_alignment(
     spark: SparkSession, data_dir: str, fast_minutes: int = FAST_MINUTES, slow_minutes: int = SLOW_MINUTES
 ) -> DataFrame:
-    """Give each fast bar the latest finished slow bar, without looking ahead."""
+    """Show beside each fast bar the slow bar that was already complete when it closed.
+
+    Bars are stamped with their start, so a join on that stamp would let a strategy see the future.
+    """
     resampled = materialize(bar_resample(spark, data_dir, sorted({fast_minutes, slow_minutes})))
     fast, slow = (resampled.where(f"minutes = {width}") for width in (fast_minutes, slow_minutes))
     aligned = align_timeframes(fast, fast_minutes, slow, slow_minutes)
@@ -52,30 +62,47 @@ def timeframe_alignment(
 
 
 def heikin_ashi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth the 15-minute and hourly bars with three passes of Heikin-Ashi."""
+    """Average the noise out of the 15 and 60 minute bars by applying Heikin-Ashi three times.
+
+    These are the bars that the two-timeframe strategy trades on.
+    """
     return smoothed_bars(_bars(spark, data_dir)).project("symbol", "minutes", "start", *PRICES)
 
 
 def ema_crossovers(spark: SparkSession, data_dir: str, period: int = 21) -> DataFrame:
-    """Compute each symbol's exponential moving average, and mark the bars where it crosses the close."""
+    """Follow each symbol's close with an exponential moving average.
+
+    A row per bar. ``crossover`` is 1 where the average rises through the close and -1 where it falls through
+    it, which strategies take as a sign that a trend is over.
+    """
     averaged = fold(_bars(spark, data_dir).keep("close"), indicators.ema(period))
     return indicators.crossover(averaged, "ema", "close").project(*_BAR, "close", "ema", "crossover")
 
 
 def parabolic_sar(spark: SparkSession, data_dir: str, acceleration: float = 0.02, cap: float = 0.2) -> DataFrame:
-    """Compute each symbol's parabolic stop-and-reverse line and its trend."""
+    """Trail each symbol's price with Wilder's accelerating stop.
+
+    A row per bar, with the stop as ``sar`` and the side that it protects as ``trend``.
+    """
     ranges = _bars(spark, data_dir).keep("high", "low")
     return fold(ranges, indicators.parabolic_sar(acceleration, cap)).project(*_BAR, "sar", "trend")
 
 
 def supertrend_bands(spark: SparkSession, data_dir: str, period: int = 7, multiplier: float = 3.0) -> DataFrame:
-    """Compute each symbol's average true range, and the trailing bands a multiple of it from the price."""
+    """Measure each symbol's volatility as its average true range, and trail its price with bands scaled by it.
+
+    A row per bar. The ``basic`` bands follow every move, while the ``final`` ones only tighten until a close
+    breaks them.
+    """
     banded = fold(_bars(spark, data_dir).keep("high", "low", "close"), indicators.supertrend(period, multiplier))
     return banded.project(*_BAR, "true_range", "atr", "basic_upper", "basic_lower", "final_upper", "final_lower")
 
 
 def supertrend(spark: SparkSession, data_dir: str, period: int = 1, multiplier: float = 1.0) -> DataFrame:
-    """Compute each symbol's SuperTrend line: the upper band in a downtrend and the lower in an uptrend."""
+    """Reduce the trailing bands to one line, which lies under a rising price and over a falling one.
+
+    A row per bar. The default is the tight setting that the ``supertrend`` rule trades.
+    """
     banded = fold(_bars(spark, data_dir).keep("high", "low", "close"), indicators.supertrend(period, multiplier))
     return banded.project(*_BAR, "close", "super_trend")
 
@@ -83,7 +110,10 @@ def supertrend(spark: SparkSession, data_dir: str, period: int = 1, multiplier:
 def adaptive_averages(
     spark: SparkSession, data_dir: str, fast_limit: float = 0.5, slow_limit: float = 0.05
 ) -> DataFrame:
-    """Compute the adaptive moving averages MAMA and FAMA of each symbol's bar midpoints."""
+    """Follow each symbol's bar midpoints with Ehlers' two averages, whose speed adapts to the market's cycle.
+
+    A row per bar. ``mama`` leads and ``fama`` follows it; both are null while the filters warm up.
+    """
     averaged = fold(_bars(spark, data_dir).keep("high", "low"), indicators.mesa_averages(fast_limit, slow_limit))
     return averaged.project(*_BAR, "(high + low) / 2 AS midpoint", "mama", "fama")
 

@@ -28,13 +28,19 @@ _TRADER_CHANNEL = "stream:ftx:mmstats:"
 
 
 def wallet_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Show and publish every subaccount's non-empty wallets at each poll, rounded for display."""
+    """Report what each subaccount held of every coin at each poll, to the cent.
+
+    Empty wallets are left out. The dashboards get one envelope per poll, stored in ``messages``.
+    """
     wallets = accounts.wallet_view(_polls(spark, data_dir))
     return _published(wallets, "wallets", ["subaccount", "coin"], output_folder(spark, output))
 
 
 def position_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Show and publish every subaccount's open positions at each poll, rounded and named by instrument."""
+    """Report each subaccount's futures positions at each poll, with their prices and profits.
+
+    Flat markets are left out. The dashboards get one envelope per poll, stored in ``messages``.
+    """
     held = accounts.position_view(_polls(spark, data_dir))
     return _published(held, "positions", ["symbol", "subaccount"], output_folder(spark, output))
 
@@ -48,7 +54,10 @@ def position_search(
     page: int = 2,
     page_size: int = 5,
 ) -> DataFrame:
-    """Search all columns of the position history for a text in any case, sort, and return one page."""
+    """Answer a dashboard's search box: one sorted page of the positions that mention a text in any case.
+
+    Each row carries its place among all matches and their total, from which the pager is drawn.
+    """
     history = accounts.position_view(_polls(spark, data_dir))
     ties = ["polled_at", "symbol", "subaccount"]
     found = accounts.search_page(history, text, sort_by, descending, ties, page, page_size)
@@ -57,20 +66,28 @@ def position_search(
 
 
 def closed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every moment at which a held position was gone from the subaccount's next poll."""
+    """Date the end of every position, which the venue shows only by no longer listing it.
+
+    A row per close, with the poll that last saw the position and the one that missed it. A failed poll closes
+    nothing.
+    """
     return accounts.closed_positions(_polls(spark, data_dir))
 
 
 def account_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Show and publish value, exposure, collateral and profit at each poll, per subaccount and in total."""
+    """Report what each subaccount, and the desk as a whole, was worth and had earned at each poll.
+
+    The desk's row is marked ``is_total``. The dashboards get one envelope per poll, stored in ``messages``.
+    """
     summary = accounts.account_summary(_polls(spark, data_dir))
     return _published(summary, "account", ["is_total", "subaccount"], output_folder(spark, output))
 
 
 def maker_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Show and publish how much of each market's quoting obligation is met today and this month.
+    """Report how the desk is doing on the venue's quoting checks, on which its awards depend.
 
-    Each instrument's trader is also sent the month's two shares on a channel of its own.
+    A row per poll and market, with the share and number of checks passed today and this month. The dashboards
+    get one envelope per poll, and each instrument's trader the month's two shares on a channel of its own.
     """
     folder = output_folder(spark, output)
     stats = _published(quoting.maker_stats(_passed_fractions(spark, data_dir)), "maker_stats", ["market"], folder)
@@ -85,12 +102,19 @@ def maker_stats(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def maker_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out how many quoting checks each market must pass per remaining day to reach the month's goals."""
+    """Tell the traders how many more checks a day each market needs to earn this month's award.
+
+    A row per poll and market. The ``ui`` targets just reach the goal, and the ``day`` targets leave a margin.
+    """
     return quoting.maker_targets(_passed_fractions(spark, data_dir))
 
 
 def market_volume_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rank the markets worth quoting by 24-hour volume, and report each one's award and quote size as CSV."""
+    """Help choose which markets to quote: the eligible ones, busiest first.
+
+    Each comes with the award for quoting it and the size that this takes. The same list is written to
+    ``ranking`` as CSV.
+    """
     ranking = instruments.volume_ranking(read_table(spark, data_dir, "market_listings"))
     report = project(ranking.orderBy("rank"), Book="book", Award="award", Volume="volume", Size="size")
     write_csv(report, f"{output_folder(spark, output)}/ranking")
@@ -98,32 +122,48 @@ def market_volume_ranking(spark: SparkSession, data_dir: str, output: str | None
 
 
 def client_id_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the highest client order id per instrument and trading day, so that a restarted trader reuses none."""
+    """Follow each instrument's client order ids through the trading day.
+
+    A row per order update, with the greatest id so far. The venue rejects an id that was used before, so a
+    trader that restarts must begin above it.
+    """
     return orders.client_id_high_water(ftx.order_updates(_messages(spark, data_dir)))
 
 
 def running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the desk's net position and break-even price in each market after every fill."""
+    """Add up the desk's fills, over all subaccounts, into a position and the price at which it breaks even.
+
+    A row per fill, in exact decimals so that a flat position is exactly 0. A resent fill counts once.
+    """
     fills = OrderedSeries.of(_distinct_fills(spark, data_dir), ["market"], ["seq"])
     amounts = {name: f"double({name})" for name in ("signed_size", "position", "notional", "avg_price")}
     return positions.with_position(fills).project("seq", "id AS fill_id", "market", **amounts)
 
 
 def fill_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every closed round trip of each subaccount and market, with its gross and net profit."""
+    """Attribute the desk's profit to round trips, each running from a flat position back to flat.
+
+    A row per finished trip of a subaccount in a market, before and after fees.
+    """
     fills = _distinct_fills(spark, data_dir, "size > 0").where("signed_size != 0")
     return positions.round_trips(OrderedSeries.of(fills, ["subaccount", "market"], ["seq"]))
 
 
 def spot_fills(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Derive and publish the desk's fills at the spot venue, and set that venue's error messages aside."""
+    """Recover the desk's spot fills, which that venue reports only as changes to an order.
+
+    Each is stored with its envelope in ``messages``. The venue's error replies are kept in ``errors``.
+    """
     folder, messages = output_folder(spark, output), _messages(spark, data_dir)
     write_table(gateio.errors(messages), f"{folder}/errors")
     return write_table(spot_fill_messages(messages), f"{folder}/messages").drop("channel", "payload")
 
 
 def venue_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the three venues' candle formats into one bar table."""
+    """Collect the candles of all venues in one layout, so that they can be compared.
+
+    A row per candle received, stamped with its start and its length in ``seconds``.
+    """
     return all_candles(read_table(spark, data_dir, "venue_messages"), read_table(spark, data_dir, "subaccounts"))
 
 

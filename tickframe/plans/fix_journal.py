@@ -18,7 +18,11 @@ from tickframe.sources.tables import read_for_parsing
 
 
 def fix_message_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode the journal into the table ``messages``, and set the cut-off ``tails`` aside."""
+    """Split the journal's socket reads and writes into whole messages, stored as ``messages``.
+
+    The header is typed, and all fields are kept in order because tags repeat. Text after a record's last whole
+    message goes to ``tails``.
+    """
     folder, log = output_folder(spark, output), _log(spark, data_dir)
     tails = fix.split_records(log).where("tail IS NOT NULL")
     write_table(project(tails, "seq", "session_id", "direction", "tail"), f"{folder}/tails")
@@ -26,23 +30,36 @@ def fix_message_table(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def fix_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per session and direction the messages with a wrong version, body length or checksum."""
+    """Find the connections that garble messages.
+
+    A row per session and direction counts the messages whose version, length or checksum is wrong, and the
+    records that end in mid-message.
+    """
     return audits.integrity_report(fix.split_records(_log(spark, data_dir)))
 
 
 def fix_group_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the repeating groups of all messages, nested ones included, into a row per entry."""
+    """Unpack the lists inside messages: market-data entries, parties, their sub-ids, and fees.
+
+    A row per entry. A nested entry points to the one that encloses it by ``parent_entry_no``.
+    """
     return fix.group_entries(_messages(spark, data_dir))
 
 
 def fix_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn market-data snapshots and refreshes into typed rows of bids, offers and trades."""
+    """Extract the prices that the venue sent over FIX.
+
+    A row per bid, offer, trade or index value in an inbound snapshot or refresh.
+    """
     entries = project(fix.market_data(_messages(spark, data_dir)), "*", "posexplode(entries) AS (place, entry)")
     return project(entries, *fix.ARRIVAL, "place + 1 AS entry_no", "session_id", "kind", "symbol", "entry.*")
 
 
 def fix_book_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the book that each session's strategy saw, and classify every market-data message."""
+    """Reconstruct what a strategy knew of the market, to explain its decisions afterwards.
+
+    A row per market-data message, with the top of its session's book and the ``event`` that the message raised.
+    """
     updates = materialize(fix.book_updates(fix.market_data(_messages(spark, data_dir))))
     tops = replay_tops(OrderedSeries.of(updates, ["session_id", "symbol"], fix.ARRIVAL))
     event = "IF(kind = 'snapshot', kind, update_kind) AS event"
@@ -50,12 +67,19 @@ def fix_book_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fix_order_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every order's state through its execution reports."""
+    """Trace each order from its submission to its end.
+
+    A row per submission and execution report, with the order's ``state`` after it and the reason for any
+    rejection.
+    """
     return audits.order_states(_messages(spark, data_dir))
 
 
 def fix_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the sessions for sequence gaps, duplicates, resets and missed heartbeats."""
+    """Find where a session lost, repeated or renumbered messages, or where the venue fell silent.
+
+    A row per message and ``finding``; ``amount`` says how large the fault was.
+    """
     return audits.sequence_audit(_messages(spark, data_dir))
 
 
@@ -72,12 +96,18 @@ def fix_journal_query(
 
 
 def fix_journal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the outbound messages that each of the venue's resend requests asked for."""
+    """Show what the desk owed the venue each time it asked for messages again.
+
+    A row per resend request and outbound message in its range, in the order in which they are to be sent.
+    """
     return audits.resend_answers(_messages(spark, data_dir))
 
 
 def fix_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table that a restarted client needs: who talks to whom, and the numbers to carry on from."""
+    """Recover from the journal the sequence numbers with which each session must log on again.
+
+    A row per session and pair of parties, as seen from the desk.
+    """
     return audits.session_table(_messages(spark, data_dir))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,26 +23,32 @@ from tickframe.sources.lake import DAY_PARTS, PARTITION_DATE, Layer, feature_lay
 from tickframe.sources.tables import SCHEMAS, read_table
 from tickframe.sources.vendor_csv import read_book_csv
 
-INITIAL_LOAD, DELTA_LOAD = "initial-load", "delta-load"
+LoadType = Literal["initial-load", "delta-load"]
+INITIAL_LOAD, DELTA_LOAD = get_args(LoadType)
 FIRST_DAY = date(2019, 1, 1)
 
 
 def load_book_intermediate(
-    spark: SparkSession, load_type: str, raw: str, lake: str, symbols: Sequence[str] | None = None
+    spark: SparkSession, load_type: LoadType, raw: str, lake: str, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Load raw book folders into the intermediate layer, adding spread, mid price and imbalances."""
     return refresh_book_intermediate(read_raw(spark, raw), lake, load_type, symbols)
 
 
 def load_book_features(
-    spark: SparkSession, load_type: str, lake: str, symbols: Sequence[str] | None = None
+    spark: SparkSession, load_type: LoadType, lake: str, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Load the intermediate layer into 10, 30 and 60 second book features."""
     return refresh_book_features(intermediate_layer(lake).read(spark), lake, load_type, symbols)
 
 
 def load_trade_features(
-    spark: SparkSession, load_type: str, raw: str, lake: str, symbols: Sequence[str] | None = None, legacy: bool = False
+    spark: SparkSession,
+    load_type: LoadType,
+    raw: str,
+    lake: str,
+    symbols: Sequence[str] | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """Load raw trade folders into 10, 30 and 60 second trade features.
 
@@ -96,7 +103,7 @@ def lake_feature_lookup(
 
 
 def refresh_book_intermediate(
-    raw: DataFrame, lake: str, load_type: str, symbols: Sequence[str] | None = None
+    raw: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Write what is due of day-partitioned raw snapshots to the intermediate layer, and return the layer."""
     target = intermediate_layer(lake)
@@ -105,7 +112,7 @@ def refresh_book_intermediate(
 
 
 def refresh_book_features(
-    intermediate: DataFrame, lake: str, load_type: str, symbols: Sequence[str] | None = None
+    intermediate: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Write what is due of the intermediate layer to the book feature layer, and return that layer."""
     target = feature_layer(lake, "book")
@@ -114,7 +121,7 @@ def refresh_book_features(
 
 
 def refresh_trade_features(
-    raw: DataFrame, lake: str, load_type: str, symbols: Sequence[str] | None = None, legacy: bool = False
+    raw: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None, legacy: bool = False
 ) -> DataFrame:
     """Write what is due of day-partitioned raw trades to the trade feature layer, and return that layer."""
     target = feature_layer(lake, "trades")
@@ -123,7 +130,7 @@ def refresh_trade_features(
     return target.write(bucketed.withColumn("load_type", F.lit(load_type)))
 
 
-def rows_due(source: DataFrame, target: Layer, load_type: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def rows_due(source: DataFrame, target: Layer, load_type: LoadType, symbols: Sequence[str] | None = None) -> DataFrame:
     """The rows of ``source``, already under lake names, that a load into ``target`` must process.
 
     A delta load starts one day before the last stored day of the symbol that lags most, so leave expired

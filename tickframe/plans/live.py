@@ -18,34 +18,55 @@ from tickframe.streaming.jobs import append_job
 
 
 def stream_message_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the futures venue's messages by channel, and quarantine those that cannot be handled."""
+    """Sort the futures venue's traffic into a folder per channel, so that each consumer reads only its own.
+
+    Every message gets an ``outcome``. Those that no handler could take are filed under ``quarantine``.
+    """
     job = channels.routing_job(_messages(spark, data_dir), output_folder(spark, output))
     return job.drain().drop("payload", "route")
 
 
 def stream_ticker_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Type the tickers, and publish each on its market's channel."""
+    """Pass best bids and asks on to the traders, on a channel per market.
+
+    The payload is plain comma-joined numbers, which are quicker to read than JSON. Incomplete quotes are left
+    out.
+    """
     return append_job(channels.ticker_messages(_messages(spark, data_dir)), output_folder(spark, output)).drain()
 
 
 def stream_order_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Normalise the desk's order updates, and publish them for alerts and dashboards."""
+    """Pass every change to one of the desk's orders on, under the desk's own field and instrument names.
+
+    The stored ``messages`` also hold the channel and envelope that alerts and dashboards subscribe to.
+    """
     job = append_job(channels.order_messages(_messages(spark, data_dir)), output_folder(spark, output))
     return job.drain().drop("channel", "payload")
 
 
 def stream_fill_envelopes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Type the desk's fills, and publish each as a dated JSON envelope."""
+    """Pass the desk's futures fills on as they come, resent ones included.
+
+    Each row has the typed fill and, as ``payload``, the envelope that subscribers receive.
+    """
     return append_job(channels.fill_messages(_messages(spark, data_dir)), output_folder(spark, output)).drain()
 
 
 def stream_trade_tape(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge live trades and replayed history into one ordered tape per instrument, without repeats."""
+    """Give the traders one strictly advancing tape of public trades per venue and instrument.
+
+    Venues repeat recent history after every reconnect, so a trade is appended only if it is newer than all
+    before it. The table ``newest`` holds what a new subscriber is sent first.
+    """
     return channels.trade_tape_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the table of the desk's open orders current from order updates and full order lists."""
+    """Know at all times which orders the desk has in the market.
+
+    A row per open order. Single updates can be lost, so a subaccount's full list, whenever one comes, overrules
+    them.
+    """
     return desk_tables.open_orders_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
@@ -55,40 +76,64 @@ def stream_client_ids(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stream_fill_positions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each market's net position and break-even price current as fills arrive."""
+    """Know the desk's futures positions from its fills, without waiting for the next poll.
+
+    A row per market that was ever traded, over all subaccounts, with the price at which it breaks even.
+    """
     return desk_tables.fill_positions_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
 def stream_position_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the traders' position table in step with each poll, upserting held positions and deleting the rest."""
+    """Maintain the table in which traders look up their positions as the venue last reported them.
+
+    A row per subaccount and market held. A position that a successful poll no longer lists is removed.
+    """
     polls = stream_table(spark, data_dir, "account_polls")
     return desk_tables.polled_positions_job(polls, output_folder(spark, output)).drain()
 
 
 def stream_instrument_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert each day's market list into the table of names, ticks, lots, fees and quote sizes."""
+    """Maintain the table from which traders learn how to price and size an order in each future.
+
+    A row per market that was ever live, as last listed. Markets for which the desk has no name are reported in
+    ``unnamed``.
+    """
     listings = stream_table(spark, data_dir, "market_listings")
     return desk_tables.instrument_master_job(listings, output_folder(spark, output)).drain()
 
 
 def stream_spot_balances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each spot subaccount's coin balances current from pushed updates and answers to queries."""
+    """Know how much of each coin every spot subaccount has available and frozen.
+
+    A row per subaccount and coin, from the latest message that mentioned it.
+    """
     return desk_tables.spot_balances_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
 def stream_spot_positions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish a spot subaccount's position and average fill price whenever its coin balance changes."""
+    """Infer spot positions, which that venue does not report, from how far each coin balance has moved.
+
+    A row per pushed balance, with the mean price of the fills since the position last changed sides. The latest
+    of each subaccount is kept in ``current``.
+    """
     subaccounts = read_table(spark, data_dir, "subaccounts")
     return desk_tables.spot_positions_job(_messages(spark, data_dir), subaccounts, output_folder(spark, output)).drain()
 
 
 def stream_latest_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the latest 4-hour and 24-hour price range of each spot subaccount's market."""
+    """Maintain the recent highs and lows by which spot traders place their quotes.
+
+    A row per subaccount for the last 4 hours, and one for the last 24.
+    """
     return desk_tables.latest_ranges_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
 def stream_candle_triples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pass on five-minute candles, and merge every three into a 15-minute candle."""
+    """Make 15-minute candles for a venue that offers only five-minute ones.
+
+    A row for every three new candles of a symbol, in order of arrival. The five-minute ones are passed on in
+    ``bins``.
+    """
     return market_data.merged_candles_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
@@ -98,18 +143,27 @@ def stream_daily_candles(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_tumbling_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Roll one-minute bars up into clock-aligned 5 and 15-minute bars, taking in late and revised minutes."""
+    """Maintain 5 and 15 minute bars on the clock from a stream of one-minute bars.
+
+    A minute that comes late or is revised corrects its bars, however old they are.
+    """
     minute_bars = stream_table(spark, data_dir, "minute_bars")
     return market_data.tumbling_bars_job(minute_bars, output_folder(spark, output)).drain()
 
 
 def stream_live_book(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every market's book live from its feed, and say after each message what changed at the top."""
+    """Tell strategies after every feed message what the top of the book is, and whether it moved.
+
+    The full ladders are kept between batches, since removing the best level uncovers a deeper one.
+    """
     return market_data.live_book_job(_feed(spark, data_dir), output_folder(spark, output)).drain()
 
 
 def stream_anchored_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build trade-anchored ten-second bars from the feed, rolling them over on trades or quotes."""
+    """Give strategies short bars that begin with a trade, so that none is empty.
+
+    A bar is appended once a trade or a quote shows that its ten seconds are over.
+    """
     return market_data.anchored_bars_job(_feed(spark, data_dir), output_folder(spark, output)).drain()
 
 
@@ -121,9 +175,10 @@ def stream_hedge_decisions(
     absolute: bool = False,
     watermark: str | None = None,
 ) -> DataFrame:
-    """Validate each hedge request, check the position cap, and decide which order, if any, is called for.
+    """Answer each of the traders' hedge requests once, with the order to send or the reason for none.
 
-    With ``absolute`` the cap also holds for short positions. A ``watermark`` limits how long ids are remembered.
+    Nothing is hedged while the position in that market is worth more than the ``cap``, which holds for shorts
+    too if ``absolute``. A ``watermark`` limits how long request ids are remembered.
     """
     listings, polls = (partial(read_table, spark, data_dir, name) for name in ("market_listings", "account_polls"))
     requests = stream_table(spark, data_dir, "hedge_requests")
@@ -133,9 +188,10 @@ def stream_hedge_decisions(
 def stream_order_silence_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, grace: int | None = None
 ) -> DataFrame:
-    """Every 40 minutes, name the assigned markets in which the desk has no open order and no recent close.
+    """Raise the alarm when a trader seems to have died: its market has no order and has not just closed one.
 
-    A close is recent for ``grace`` seconds, by default those 40 minutes.
+    A row per market and 40-minute check that finds it so. A close counts as recent for ``grace`` seconds, by
+    default one such interval.
     """
     messages, subaccounts = _messages(spark, data_dir), read_table(spark, data_dir, "subaccounts")
     return monitors.order_silence_job(messages, subaccounts, output_folder(spark, output), grace=grace).drain()
@@ -144,7 +200,11 @@ def stream_order_silence_alerts(
 def stream_maker_trend_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, rising: bool = True
 ) -> DataFrame:
-    """Every 10 minutes, name the markets whose last three changed quoting readings of the day all rose, or fell."""
+    """Point out the markets whose share of passed quoting checks keeps moving one way.
+
+    A row per market and 10-minute check at which its last three different readings of the day were ``rising``,
+    or else falling.
+    """
     polls, subaccounts = stream_table(spark, data_dir, "account_polls"), read_table(spark, data_dir, "subaccounts")
     return monitors.quoting_trend_job(polls, subaccounts, output_folder(spark, output), rising=rising).drain()
 

@@ -47,7 +47,11 @@ def watch_log_folder(spark: SparkSession, log_folder: str, output: str | None =
 
 
 def order_log_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List, and report as CSV, every order-log line that cannot be loaded, with its place and the reason."""
+    """Explain what cleaning leaves out of the order logs.
+
+    A row per unusable line, with its file, line number and ``reason``. The same rows are written to ``rejects``
+    as CSV.
+    """
     rejects = materialize(order_logs.rejected_lines(_repaired(spark, data_dir)))
     write_csv(rejects, f"{output_folder(spark, output)}/rejects")
     return rejects
@@ -56,10 +60,11 @@ def order_log_rejects(spark: SparkSession, data_dir: str, output: str | None = N
 def order_latency_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None, legacy: bool = False
 ) -> DataFrame:
-    """Summarise four order state transitions per log file, as a CSV report and in a latency table.
+    """Show how quickly the venue answered in each past trader run.
 
-    Files that the ``table``, by default ``latencies`` in the output, already holds are not added again.
-    ``legacy`` continues an older table, whose latencies lack their whole seconds.
+    Four rows per log file, one for each change of order state, with exact percentiles in microseconds. They are
+    written as CSV and added to the ``table``, by default ``latencies`` in the output, unless it holds that file
+    already. ``legacy`` continues an older table, whose latencies lack their whole seconds.
     """
     folder = output_folder(spark, output)
     summary = materialize(latency.latency_summary(_clean(spark, data_dir), legacy))
@@ -69,22 +74,35 @@ def order_latency_backfill(
 
 
 def order_transition_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for every single order how long each of four state transitions took."""
+    """Time each order's confirmation, cancellation and fill, to trace a slow percentile to its orders.
+
+    A row per order and change of state. A latency is negative if the logged times run backwards.
+    """
     return latency.transition_latencies(_clean(spark, data_dir))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.0001) -> DataFrame:
-    """Estimate the whole desk's latency percentiles per day and transition, within a stated rank error."""
+    """Follow the whole desk's latency from day to day.
+
+    A row per day and change of state. Count and mean are exact, and the percentiles come from sketches whose
+    rank is off by at most ``rank_error``.
+    """
     return latency.daily_latency_sketch(order_transition_latencies(spark, data_dir), rank_error)
 
 
 def filled_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the full chronology of every order that got a fill."""
+    """Pull out all that was logged about the orders that traded, to see how each fill came about.
+
+    A row per line, numbered by ``step`` within its order.
+    """
     return latency.filled_order_history(_clean(spark, data_dir))
 
 
 def cancel_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per trader run the attempts to cancel orders that were filled anyway."""
+    """Measure how often quotes were hit while the trader was already trying to pull them.
+
+    A row per log file. Many attempts per fill mean that the trader is too slow for its market.
+    """
     return latency.cancel_attempts(_clean(spark, data_dir))
 
 

@@ -21,7 +21,10 @@ from tickframe.sources.tables import MARKET, read_for_parsing, read_table
 
 
 def trades_with_mid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every distinct trade the best prices and the mid of the book that stood when it happened."""
+    """Put each trade beside the quotes that prevailed at its time, to assess its price.
+
+    A row per distinct trade. The book columns are null until the market's first snapshot.
+    """
     columns = ("seq", *MARKET, "time", "price", "side")
     matched = trades.with_prevailing_book(project(_trades(spark, data_dir), *columns), _books(spark, data_dir))
     book = ("book.seq AS book_seq", "book.time AS book_time", "book.bid_price", "book.ask_price", "book.midprice")
@@ -29,25 +32,38 @@ def trades_with_mid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_trades(spark: SparkSession, data_dir: str, count: int = trades.TAPE_LENGTH) -> DataFrame:
-    """List the most recent trades of every market, as used to seed a trade tape."""
+    """Fetch each market's last few trades, with which a new tape starts.
+
+    ``recency`` is 1 for the newest. A trade that arrived late is placed by its own time.
+    """
     columns = ("seq", "time", "trade_id", "price", "size", "side")
     recent = trades.most_recent(project(_trades(spark, data_dir), *MARKET, *columns), count)
     return project(recent, *MARKET, "recency", *columns)
 
 
 def trade_prices_on_tick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise trades to fixed-point prices on their market's tick, with numeric side codes."""
+    """Express trade prices as whole hundred-millionths, and find those that are off their market's tick.
+
+    A row per distinct trade, with the nearest valid price and the side as a number.
+    """
     return trades.on_tick(_trades(spark, data_dir), read_table(spark, data_dir, "market_listings"))
 
 
 def order_flow(spark: SparkSession, data_dir: str, window: int = flow.WINDOW) -> DataFrame:
-    """Compute at every trade the signed, time-decayed notional of the last trades, beside the mid price."""
+    """Measure buying against selling pressure at every trade.
+
+    Over the last ``window`` trades, ``flow`` adds the value of buys and subtracts that of sales, each fading
+    with its age. The mid price is given alongside, to see whether it follows.
+    """
     signal = materialize(flow.flow_at_trades(_trades(spark, data_dir), window))
     return project(trades.with_prevailing_book(signal, _books(spark, data_dir)), *signal.columns, "book.midprice")
 
 
 def order_flow_grid(spark: SparkSession, data_dir: str, seconds: int = 60, window: int = flow.WINDOW) -> DataFrame:
-    """Sample the order-flow signal on a regular clock, decayed to each grid time."""
+    """Read the order flow at regular times instead of at trades, so that markets can be lined up.
+
+    A row per market and grid time. In quiet stretches the flow keeps fading.
+    """
     return flow.flow_on_grid(_trades(spark, data_dir), seconds, window)
 
 
@@ -57,17 +73,27 @@ def order_flow_matches(spark: SparkSession, data_dir: str, windows: Sequence[int
 
 
 def order_flow_hit_rate(spark: SparkSession, data_dir: str, windows: Sequence[int] = flow.STUDIED_WINDOWS) -> DataFrame:
-    """Count per market, day and window size how often the flow's sign foretold the next trade's side."""
+    """Test whether order flow predicts anything, and over how many trades it is best taken.
+
+    A row per market, day and window size counts the trades whose side the flow had foretold, and the others.
+    """
     return flow.flow_hit_rate(order_flow_matches(spark, data_dir, windows))
 
 
 def spread_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the number of spread changes in each minute with the mid price two active minutes later."""
+    """Prepare a test of whether a restless spread comes before a move in price.
+
+    A row per minute in which a market's spread changed, with the number of changes and the mid price two such
+    minutes on.
+    """
     return snapshots.spread_activity(_books(spark, data_dir))
 
 
 def anchored_bars(spark: SparkSession, data_dir: str, period: int = PERIOD_SECONDS) -> DataFrame:
-    """Build bars that start at a trade rather than on the clock; a trade or a snapshot closes them."""
+    """Cut the archived trades into short bars that each begin with a trade, as live strategies see them.
+
+    A row per closed bar. A snapshot can close a bar just as a trade can.
+    """
     priced = _trades(spark, data_dir).where("price IS NOT NULL AND size IS NOT NULL")
     events = union_all(
         project(priced, *MARKET, "time", "seq", "price", "size", is_quote="false"),
@@ -93,28 +119,45 @@ def custom_series_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def midprice_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the forecast's training table: ten-second mean mids, their change, and the mean mid a minute on."""
+    """Prepare the examples from which the mid-price forecast learns.
+
+    A row per market and ten seconds, with the mean mid, its last change, and as ``target`` the mean mid a
+    minute on.
+    """
     return forecast.midprice_dataset(_books(spark, data_dir))
 
 
 def midprice_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    """Draw up histograms of the forecast's features for every market."""
+    """Show how each input of the forecast is distributed, to spot outliers before fitting.
+
+    A row per market, feature and bin, empty bins included.
+    """
     return forecast.histograms(midprice_dataset(spark, data_dir), bins=bins)
 
 
 def midprice_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each market's mid-price forecast on a pseudo-random half of its rows, and score every row."""
+    """Forecast each market's mid price a minute ahead by least squares.
+
+    A row per example, with its prediction and error. A scattered but repeatable half, marked ``is_train``, is
+    fitted on.
+    """
     predictions = forecast.predict(forecast.split_in_half(midprice_dataset(spark, data_dir), shuffled=True))
     return project(predictions, *MARKET, "timestamp", "target", "is_train", "predicted", "error", "pct_error")
 
 
 def midprice_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each market's forecast on its earlier half, and compare it on the rest with predicting no change."""
+    """Check whether the forecast is worth having: fit on each market's past, and test on what came after.
+
+    A row per market. ``baseline_mae`` is the error of assuming that the price stays put.
+    """
     return forecast.score(forecast.predict(forecast.split_in_half(midprice_dataset(spark, data_dir), shuffled=False)))
 
 
 def source_activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every source's records per UTC minute; those with an unreadable time go under a null minute."""
+    """Line all sources up on one clock, so that an outage of one stands out against the others.
+
+    A row per source and UTC minute. Records whose time cannot be read are counted under a null minute.
+    """
     records = (
         project(times_of(read_table(spark, data_dir, table)), source=f"'{source}'", minute=floor_time("time", 60))
         for source, (table, times_of) in record_times.SOURCES.items()

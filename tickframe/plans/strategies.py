@@ -21,48 +21,73 @@ _RULE_BAR = ("symbol", "rule", "start")
 
 
 def reversal_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go long after the close crosses above the stop-and-reverse or SuperTrend line, and short after below."""
+    """Trade with the trend: hold the side to which the close last crossed a trailing line.
+
+    A row per bar for the rule ``sar``, and one for ``supertrend``. After its first cross a rule is never flat.
+    """
     return _positions(spark, data_dir, LINE_RULES).project(*_RULE_BAR, "signal AS crossover", "position")
 
 
 def adaptive_average_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go long after MAMA crosses above FAMA, and short after it crosses below."""
+    """Trade with the trend of the adaptive averages: hold the side to which ``mama`` last crossed ``fama``.
+
+    A row per bar, flat until the first cross.
+    """
     held = _positions(spark, data_dir, ["mama"])
     return held.project("symbol", "start", "mama", "fama", "signal AS crossover", "position")
 
 
 def candle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow changes of candle colour, trading both ways, long only and short only."""
+    """Trade each turn from rising to falling bars or back, the simplest rule to compare others with.
+
+    A row per bar and rule: one trades both ways, one is never short and one never long.
+    """
     return _positions(spark, data_dir, CANDLE_RULES).project(*_RULE_BAR, "signal", "position")
 
 
 def signal_changes(spark: SparkSession, data_dir: str, rules: Sequence[str] = COMPARED_RULES) -> DataFrame:
-    """Reduce each rule's positions to the moments at which they change, labelled buy, sell or flat."""
+    """Keep only the bars on which a rule changes its mind, which is all that a trader needs to be told.
+
+    Each is labelled ``buy``, ``sell`` or ``flat``, beside the label that it replaces.
+    """
     return signals.signal_changes(_positions(spark, data_dir, rules))
 
 
 def two_timeframe_positions(spark: SparkSession, data_dir: str, ema_period: int = 21) -> DataFrame:
-    """Enter on an hourly stop-and-reverse cross and leave on a 15-minute moving-average cross, on smoothed bars."""
+    """Run the desk's main strategy, which picks its direction on hourly bars and its exit on 15-minute ones.
+
+    A row per 15-minute bar, with both signals and the resulting position. Only finished bars are looked at.
+    """
     held = signals.two_timeframe_positions(_bars(spark, data_dir), [ema_period])
     return held.project("symbol", "start", "entry_signal", "exit_signal", "position")
 
 
 def position_fills(spark: SparkSession, data_dir: str, rules: Sequence[str] = CANDLE_RULES) -> DataFrame:
-    """Turn each rule's positions into fills at the next bar's open, with commission."""
+    """Work out the orders that following each rule would have taken.
+
+    A row per leg of one unit. A signal is known only at a bar's close, so it is filled at the next open.
+    """
     return performance.fills(_positions(spark, data_dir, rules))
 
 
 def round_trip_log(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Sequence[str] = CANDLE_RULES
 ) -> DataFrame:
-    """Log both legs, the profit and the running totals of every closed trade, as CSV in a folder per rule."""
+    """Show trade by trade where each rule made and lost its money.
+
+    A row per closed trade, with both legs and the account afterwards. The log is also written to ``trades`` as
+    CSV, in a folder per rule.
+    """
     log = materialize(performance.trade_log(_positions(spark, data_dir, rules)))
     write_csv(log, f"{output_folder(spark, output)}/trades", folder_per=["rule"])
     return log
 
 
 def equity_curve(spark: SparkSession, data_dir: str, rules: Sequence[str] = CANDLE_RULES) -> DataFrame:
-    """Follow each rule's cash, marked account value and drawdown after every bar."""
+    """Show how much an account that followed each rule would have swung.
+
+    A row per bar and rule, with the account's value at the close and its drawdown in percent.
+    """
     curve = performance.equity_curve(_positions(spark, data_dir, rules))
     return curve.project(*_RULE_BAR, "holding", "cash", "value", "drawdown", "max_drawdown")
 
@@ -70,7 +95,11 @@ def equity_curve(spark: SparkSession, data_dir: str, rules: Sequence[str] = CAND
 def strategy_performance(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Sequence[str] = COMPARED_RULES
 ) -> DataFrame:
-    """Compare the trading rules on every symbol, and report the results as CSV, best first."""
+    """Find the rule that would have earned most on each symbol, after commission.
+
+    A row per symbol and rule, ranked within the symbol. The table is also written to ``results`` as CSV, best
+    first.
+    """
     return _reported(_positions(spark, data_dir, rules), output_folder(spark, output))
 
 
@@ -90,7 +119,11 @@ def timeframe_performance(
 def ema_period_grid(
     spark: SparkSession, data_dir: str, output: str | None = None, periods: Sequence[int] = (19, 20, 21)
 ) -> DataFrame:
-    """Run the two-timeframe strategy with each moving-average period, and report the results as CSV, best first."""
+    """Test how much the two-timeframe strategy depends on the period of its exit average.
+
+    A row per symbol and period, ranked within the symbol. The table is also written to ``results`` as CSV, best
+    first.
+    """
     return _reported(signals.two_timeframe_positions(_bars(spark, data_dir), periods), output_folder(spark, output))
 
 
