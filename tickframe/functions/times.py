@@ -20,9 +20,9 @@ def dashed_time(text: str) -> str:
 
 def compact_time(text: str, separator: str = "T") -> str:
     """A log time such as ``20200228T09:30:00.5``; the fraction is required."""
-    date = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    pattern = rf"^\d{{8}}{separator}{_CLOCK}{_FRACTION}\z"
-    return _read_if(text, pattern, f"concat({date}, ' ', substr({text}, 10))")
+    # The text may be costly to compute, so it is read once. Any other shape leaves bare dashes, which are no time.
+    parts = rf"(?s)^(?:(\d{{4}})(\d\d)(\d\d){separator}({_CLOCK}{_FRACTION})|.*)\z"
+    return f"try_cast(regexp_replace({text}, r'{parts}', '$1-$2-$3 $4') AS TIMESTAMP)"
 
 
 def log_time(text: str) -> str:

@@ -16,8 +16,7 @@ from tickframe.operators.series import OrderedSeries
 from tickframe.operators.snapshots import to_wide
 from tickframe.operators.trades import flagged_trades
 from tickframe.session import materialize, output_folder
-from tickframe.sources.feed import TIMED_KINDS, decode_feed, feed_entries, invalid_lines
-from tickframe.sources.json_text import is_closed, may_hold_string
+from tickframe.sources.feed import TIMED_KINDS, decode_feed, feed_entries, invalid_lines, may_be_trades
 from tickframe.sources.lake import DAY_PARTS, PARTITION_DATE, archive_layer, read_raw
 from tickframe.sources.market_files import read_listing_times, read_market_list
 from tickframe.sources.reports import append_new, write_csv, write_table
@@ -52,9 +51,7 @@ def archive_trades(
     have been trades but cannot be read are kept in ``undecodable``.
     """
     folder = output_folder(spark, output)
-    # Most lines are whole book messages, and those need no parsing here.
-    tests = [may_hold_string("line", "trade"), may_hold_string("line", "liquidation"), f"NOT {is_closed('line')}"]
-    candidates = _archived_lines(spark, data_dir, names).where(" OR ".join(tests))
+    candidates = may_be_trades(_archived_lines(spark, data_dir, names))
     messages = _set_undecodable_aside(materialize(decode_feed(candidates).drop("bids", "asks")), folder)
     columns = ("trade_id", "price", "size", "side", "liquidation")
     return _store(flagged_trades(messages), columns, f"{folder}/trades", days)

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from tickframe.frames import derive, evaluate_once, project
 from tickframe.functions.codes import side_name
 from tickframe.functions.times import iso_time
-from tickframe.sources.json_text import parse_object
+from tickframe.sources.json_text import is_closed, may_hold_string, parse_object
 
 BOOK_KINDS = "kind IN ('snapshot', 'delta')"
 TIMED_KINDS = "kind IN ('snapshot', 'delta', 'trade')"
 
+_BOOK_TYPES = ("book_change", "book_snapshot")
 _LINE = """type STRING, name STRING, isSnapshot BOOLEAN, timestamp STRING, localTimestamp STRING,
     bids ARRAY<STRUCT<price DOUBLE, amount DOUBLE>>, asks ARRAY<STRUCT<price DOUBLE, amount DOUBLE>>,
     id BIGINT, price DOUBLE, amount DOUBLE, side STRING"""
@@ -18,6 +19,17 @@ _LINE = """type STRING, name STRING, isSnapshot BOOLEAN, timestamp STRING, local
 _LOCALLY_TIMED_EXCHANGE = "gateio"
 
 
+def may_be_books(lines: DataFrame) -> DataFrame:
+    """Skip, without parsing them, lines that cannot be snapshots or deltas."""
+    return lines.where(" OR ".join(may_hold_string("line", name) for name in _BOOK_TYPES))
+
+
+def may_be_trades(lines: DataFrame) -> DataFrame:
+    """Skip, without parsing them, lines that are whole and cannot be trades or liquidations."""
+    mentions = " OR ".join(may_hold_string("line", name) for name in ("trade", "liquidation"))
+    return lines.where(f"{mentions} OR NOT {is_closed('line')}")
+
+
 def decode_feed(lines: DataFrame) -> DataFrame:
     """One typed message per feed line.
 
@@ -26,10 +38,11 @@ def decode_feed(lines: DataFrame) -> DataFrame:
     ``asks`` as arrays of price and size. Prices are rounded to eight decimals, so that float noise
     never makes two levels of one.
     """
-    is_book = "doc.type IN ('book_change', 'book_snapshot')"
+    is_book = f"doc.type IN {_BOOK_TYPES}"
     stamp = f"IF({is_book} AND exchange = '{_LOCALLY_TIMED_EXCHANGE}', doc.localTimestamp, doc.timestamp)"
     parsed = derive(parse_object(lines, "line", _LINE), time=iso_time(stamp), side=side_name("doc.side"))
-    has_levels = "forall(concat(doc.bids, doc.asks), level -> level.price + level.amount IS NOT NULL)"
+    numbers = (f"doc.{side}.{measure}" for side in ("bids", "asks") for measure in ("price", "amount"))
+    has_levels = " AND ".join(map(_is_complete, numbers))
     is_snapshot = "IF(doc.type = 'book_change', doc.isSnapshot, NOT doc.name <=> 'quote')"
     is_whole_trade = "time IS NOT NULL AND side IS NOT NULL AND doc.price + doc.amount IS NOT NULL"
     kind = f"""CASE
@@ -80,6 +93,14 @@ def feed_entries(messages: DataFrame) -> DataFrame:
     )
 
 
+def _is_complete(numbers: str) -> str:
+    """Whether an array is there and holds no null.
+
+    A fruitless search gives null just if there is one and, unlike ``forall``, stays in generated code.
+    """
+    return f"array_contains({numbers}, double('NaN')) IS NOT NULL"
+
+
 def _levels(entries: str) -> str:
     level = "named_struct('price', round(level.price, 8), 'size', level.amount)"
     return f"IF({BOOK_KINDS}, transform({entries}, level -> {level}), array())"

@@ -52,7 +52,8 @@ def record_messages(records: DataFrame) -> DataFrame:
     listed = records.selectExpr("*", "posexplode_outer(texts) AS (place, text)")
     numbered = project(listed, "seq", "place + 1 AS msg_no", "session_id", "direction", "text", "tail")
     # In the body every field follows a separator and has an equals sign.
-    body = rf"regexp_replace(concat('{SOH}', text), r'(\x01[^=\x01]*+)(?=\x01)', '$1=')"
+    led, bare_field = f"concat('{SOH}', text)", r"r'\x01[^=\x01]*+(?=\x01)'"
+    body = f"IF({led} RLIKE {bare_field}, regexp_replace({led}, {bare_field}, '$0='), {led})"
     return evaluate_once(numbered, "body", body)
 
 
