@@ -10,8 +10,8 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tickframe.plans import archive, lake
-from tickframe.plans.lake import DELTA_LOAD, INITIAL_LOAD
-from tickframe.sources.lake import raw_layer
+from tickframe.sources.lake import Layer, raw_layer
+from tickframe.sources.loads import DELTA_LOAD, INITIAL_LOAD
 
 BOOK = """seq BIGINT, time TIMESTAMP, exchange STRING, symbol STRING,
     BidPrice0 DOUBLE, BidSize0 DOUBLE, BidPrice1 DOUBLE, BidSize1 DOUBLE,
@@ -77,6 +77,24 @@ def test_a_delta_load_starts_the_day_before_its_most_lagging_symbol_ends(spark,
         assert_same_rows(layer.where(f"load_type = '{DELTA_LOAD}'").select("day"), [(day,) for day in days] * 2)
 
 
+def test_a_delta_load_makes_up_for_one_that_died_while_committing(spark, tmp_path, monkeypatch):
+    raw, folder, replace_days = f"{tmp_path}/raw", f"{tmp_path}/lake", Layer.replace_days
+    raw_layer(raw).write(snapshots(spark, {"BTC-PERP": [1, 5]}))
+    lake.load_book_intermediate(spark, INITIAL_LOAD, raw, folder)
+    raw_layer(raw).write(snapshots(spark, {"BTC-PERP": [6, 10], "ETH-PERP": [2, 10]}))
+
+    def commit_only_the_last_day(layer, rows, in_place):
+        replace_days(layer, rows.where("day = 10"), in_place)
+        raise OSError("a made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Layer, "replace_days", commit_only_the_last_day)
+        lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder)
+    layer = lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder)
+    expected = [(1, INITIAL_LOAD), *((day, DELTA_LOAD) for day in (5, 6, 10, 2, 10))]
+    assert_same_rows(layer.select("day", "load_type"), expected * 2)
+
+
 def test_a_symbol_list_rewrites_all_markets_of_a_shared_partition_and_opens_no_other(spark, tmp_path):
     raw_layer(f"{tmp_path}/raw").write(snapshots(spark, {"ETH-0327": [1], "ETH-0330": [1], "BTC-PERP": [1]}))
     spoil(data_files(tmp_path, "raw/*/symbol=BTC-PERP/**"))

@@ -1,11 +1,14 @@
-"""Folder operations on whichever Hadoop file system a path names."""
+"""File and folder operations on whichever Hadoop file system a path names."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
-class Folder:
+class Location:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,9 +32,20 @@ class Folder:
         """The path from the file system's root, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
-    def rename_to(self, target: Folder) -> None:
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not rename {self._path} to {target._path}")
+    def rename_to(self, target: Location) -> None:
+        self._rename(self._path, target._path)
+
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        self._rename(draft, self._path)
 
     def delete(self) -> None:
         self._files.delete(self._path, True)
@@ -45,3 +59,7 @@ class Folder:
             raise FileExistsError(str(self._path))
         self.create()
         self._files.deleteOnExit(self._path)
+
+    def _rename(self, source, target) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"could not rename {source} to {target}")

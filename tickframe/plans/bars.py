@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.folders import Folder
 from tickframe.frames import project, union_all
+from tickframe.locations import Location
 from tickframe.operators import indicators
 from tickframe.operators.bars import PRICES, align_timeframes, bar_series, on_minute_grid, resample
 from tickframe.operators.fold import fold
@@ -22,7 +22,7 @@ _BAR = ("symbol", "start")
 
 def load_bar_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
     """Load one-minute bars from CSV files, kept in a folder per layout and symbol, into one typed table."""
-    layouts = [name for name in BAR_LAYOUTS if name in Folder(spark, csv_folder).children()]
+    layouts = [name for name in BAR_LAYOUTS if name in Location(spark, csv_folder).children()]
     if not layouts:
         raise FileNotFoundError(f"{csv_folder} has no folder named {' or '.join(BAR_LAYOUTS)}")
     return union_all(*(read_bar_csv(spark, f"{csv_folder}/{layout}", layout) for layout in layouts))

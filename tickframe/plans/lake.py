@@ -3,30 +3,29 @@
 An ``initial-load`` takes everything since 2019. A ``delta-load`` takes the recent days of the symbols
 that its target already holds, and other symbols in full. Both replace whole day partitions, so either
 can be repeated or restarted, and both record themselves in the column ``load_type``.
+
+Recent means since the day before the most lagging symbol ends, so leave expired markets out of ``symbols``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
-from typing import Literal, get_args
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.frames import aggregate, derive, project
+from tickframe.frames import derive, project
 from tickframe.functions.symbols import lake_name
 from tickframe.functions.times import date_parts
 from tickframe.operators import features
 from tickframe.session import output_folder
-from tickframe.sources.lake import DAY_PARTS, PARTITION_DATE, Layer, feature_layer, intermediate_layer, read_raw
+from tickframe.sources.lake import DAY_PARTS, PARTITION_DATE, feature_layer, intermediate_layer, read_raw
+from tickframe.sources.loads import INITIAL_LOAD, LoadType, load, of_symbols
 from tickframe.sources.tables import SCHEMAS, read_table
 from tickframe.sources.vendor_csv import read_book_csv
 
-LoadType = Literal["initial-load", "delta-load"]
-INITIAL_LOAD, DELTA_LOAD = get_args(LoadType)
-FIRST_DAY = date(2019, 1, 1)
-
 
 def load_book_intermediate(
     spark: SparkSession, load_type: LoadType, raw: str, lake: str, symbols: Sequence[str] | None = None
@@ -106,50 +105,23 @@ def refresh_book_intermediate(
     raw: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Write what is due of day-partitioned raw snapshots to the intermediate layer, and return the layer."""
-    target = intermediate_layer(lake)
-    due = rows_due(_under_lake_names(raw), target, load_type, symbols)
-    return target.write(features.with_book_measures(due).withColumn("load_type", F.lit(load_type)))
+    return load(_under_lake_names(raw), features.with_book_measures, intermediate_layer(lake), load_type, symbols)
 
 
 def refresh_book_features(
     intermediate: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Write what is due of the intermediate layer to the book feature layer, and return that layer."""
-    target = feature_layer(lake, "book")
-    due = rows_due(intermediate, target, load_type, symbols)
-    return target.write(features.book_features(due).withColumn("load_type", F.lit(load_type)))
+    return load(intermediate, features.book_features, feature_layer(lake, "book"), load_type, symbols)
 
 
 def refresh_trade_features(
     raw: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None, legacy: bool = False
 ) -> DataFrame:
     """Write what is due of day-partitioned raw trades to the trade feature layer, and return that layer."""
-    target = feature_layer(lake, "trades")
-    due = rows_due(_under_lake_names(derive(raw, market="symbol")), target, load_type, symbols)
-    bucketed = features.trade_features(due, keys=["exchange", "market", "symbol"], legacy=legacy)
-    return target.write(bucketed.withColumn("load_type", F.lit(load_type)))
-
-
-def rows_due(source: DataFrame, target: Layer, load_type: LoadType, symbols: Sequence[str] | None = None) -> DataFrame:
-    """The rows of ``source``, already under lake names, that a load into ``target`` must process.
-
-    A delta load starts one day before the last stored day of the symbol that lags most, so leave expired
-    markets out of ``symbols``. Every condition is a constant test of partition columns, so the rows of other
-    days and symbols are never read.
-    """
-    if load_type not in (INITIAL_LOAD, DELTA_LOAD):
-        raise ValueError(f"unknown load type {load_type!r}; expected {INITIAL_LOAD} or {DELTA_LOAD}")
-    due = _of_symbols(source, symbols).where(f"{PARTITION_DATE} >= DATE'{FIRST_DAY}'")
-    if load_type == INITIAL_LOAD or target.is_empty(source.sparkSession):
-        return due
-    files, key = _of_symbols(target.files(source.sparkSession), symbols), "concat_ws(chr(0), exchange, symbol)"
-    # One row per symbol folder, which is fewer than the file listing that Spark already holds.
-    ends = aggregate(derive(files, key=key), ["key"], last=f"max({PARTITION_DATE})")
-    stored, least_end = ends.selectExpr("collect_list(key)", "min(last)").first()
-    if not stored:
-        return due
-    is_recent = F.expr(f"{PARTITION_DATE} >= DATE'{least_end - timedelta(days=1)}'")
-    return due.where(is_recent | ~F.expr(key).isin(stored))
+    trades = _under_lake_names(derive(raw, market="symbol"))
+    per_market = partial(features.trade_features, keys=["exchange", "market", "symbol"], legacy=legacy)
+    return load(trades, per_market, feature_layer(lake, "trades"), load_type, symbols)
 
 
 def feature_columns(layer: DataFrame) -> DataFrame:
@@ -172,15 +144,7 @@ def _side_by_side(
         & (F.col("bucket_size") == features.bucket_label(seconds))
         & F.expr(PARTITION_DATE).between(first_day, last_day)
     )
-    return features.features_side_by_side(*(_of_symbols(layer, symbols).where(wanted) for layer in (book, trades)))
-
-
-def _of_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
-    """Select by lake name, so that markets which share a partition are always rewritten together."""
-    if symbols is None:
-        return rows
-    named = rows.withColumn("_wanted", F.lit(list(symbols)).cast("array<string>"))
-    return named.where(f"exists(_wanted, wanted -> symbol = {lake_name('wanted')})").drop("_wanted")
+    return features.features_side_by_side(*(of_symbols(layer, symbols).where(wanted) for layer in (book, trades)))
 
 
 def _under_lake_names(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.folders import Folder
+from tickframe.locations import Location
 
 # Applied to every session that does not set them itself.
 _TUNING = {
@@ -31,7 +31,7 @@ _TUNING = {
 }
 
 _application_folders: dict[tuple[str, str], str] = {}
-_scoped_tables: ContextVar[list[Folder] | None] = ContextVar("scoped_tables", default=None)
+_scoped_tables: ContextVar[list[Location] | None] = ContextVar("scoped_tables", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,7 +56,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     application = (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
         folder = f"{shared.rstrip('/')}/tickframe-{uuid.uuid4().hex}"
-        Folder(spark, folder).create_temporary()
+        Location(spark, folder).create_temporary()
         _application_folders[application] = folder
     return f"{_application_folders[application]}/{name}-{uuid.uuid4().hex[:12]}"
 
@@ -75,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     if (tables := _scoped_tables.get()) is not None:
-        tables.append(Folder(spark, path))
+        tables.append(Location(spark, path))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -83,7 +83,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove on exit the tables that ``materialize`` wrote inside, for applications that run on and on."""
-    tables: list[Folder] = []
+    tables: list[Location] = []
     outer = _scoped_tables.set(tables)
     try:
         yield

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tickframe.folders import Folder
 from tickframe.frames import derive
 from tickframe.functions.times import date_parts
+from tickframe.locations import Location
 from tickframe.session import configure
 from tickframe.sources.tables import in_utc
 
@@ -41,7 +41,7 @@ class Layer:
         return [*self.keys, *DAY_PARTS]
 
     def is_empty(self, spark: SparkSession) -> bool:
-        return not any(name.startswith(f"{self.keys[0]}=") for name in Folder(spark, self.path).children())
+        return not any(name.startswith(f"{self.keys[0]}=") for name in Location(spark, self.path).children())
 
     def write(self, rows: DataFrame, in_place: bool = False) -> DataFrame:
         """Like ``replace_days``, and return the whole layer as stored."""
@@ -64,7 +64,7 @@ class Layer:
             spread = dated.hint("rebalance", *self.partitions)
         writer = spread.sortWithinPartitions(*order).write.partitionBy(*self.partitions)
         # A replacing write commits its partitions one by one, which a new layer can do without.
-        if Folder(spark, self.path).exists():
+        if Location(spark, self.path).exists():
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
@@ -93,7 +93,7 @@ class Layer:
         """One day's folder, whose files show the schema without a listing of the whole layer."""
         path = self.path
         for column in self.partitions:
-            names = [name for name in Folder(spark, path).children() if name.startswith(f"{column}=")]
+            names = [name for name in Location(spark, path).children() if name.startswith(f"{column}=")]
             if not names:
                 raise FileNotFoundError(f"nothing is stored under {path}")
             liked = f"{column}={like.get(column)}"
@@ -129,9 +129,9 @@ def read_raw(spark: SparkSession, path: str, schema: str | None = None, like: Pa
     """
     configure(spark)
     declared = StructType.fromDDL(schema) if schema else None
-    exchanges = [name for name in Folder(spark, path).children() if name.startswith("exchange=")]
+    exchanges = [name for name in Location(spark, path).children() if name.startswith("exchange=")]
     if exchanges:
-        markets = Folder(spark, f"{path}/{exchanges[0]}").children()
+        markets = Location(spark, f"{path}/{exchanges[0]}").children()
         by_instrument = any(name.startswith("instrument=") for name in markets)
         return in_utc((archive_layer if by_instrument else raw_layer)(path).read(spark, declared, like))
     reader = spark.read.schema(declared) if declared else spark.read

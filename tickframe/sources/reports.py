@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickframe.folders import Folder
 from tickframe.frames import aggregate, project
 from tickframe.functions.times import envelope_date
+from tickframe.locations import Location
 
 # Standard CSV: quotes are doubled, and spaces around a value belong to it.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,7 +31,7 @@ def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
     The table is created if absent, and a second run over the same rows adds nothing.
     """
     reader, fresh = rows.sparkSession.read.schema(rows.schema), rows
-    if Folder(rows.sparkSession, path).exists():
+    if Location(rows.sparkSession, path).exists():
         fresh = rows.join(reader.parquet(path).select(key).distinct(), key, "left_anti")
     fresh.write.mode("append").parquet(path)
     return reader.parquet(path)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.folders import Folder
 from tickframe.frames import derive
+from tickframe.locations import Location
 from tickframe.session import configure
 
 MARKET = ("exchange", "symbol")
@@ -67,7 +67,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str, streaming: b
     """
     rows = (stream_table if streaming else read_table)(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, f"{data_dir}/{name}.parquet").size() >= cores * _BYTES_THAT_OCCUPY_A_CORE:
+    if Location(spark, f"{data_dir}/{name}.parquet").size() >= cores * _BYTES_THAT_OCCUPY_A_CORE:
         return rows
     return rows.repartition(cores, "seq" if "seq" in rows.columns else "line_no")
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from tickframe.folders import Folder
 from tickframe.frames import aggregate, derive, project
 from tickframe.functions.text import unescape_path
+from tickframe.locations import Location
 from tickframe.session import configure, materialize
 
 
@@ -32,7 +32,7 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     """
     split = ["uri", "split_start"]
     lines = materialize(derive(scanned, row_id="monotonically_increasing_id()"))
-    root = Folder(scanned.sparkSession, folder).absolute_path().rstrip("/")
+    root = Location(scanned.sparkSession, folder).absolute_path().rstrip("/")
     path = unescape_path("regexp_replace(uri, '^[^:/]+:(//[^/]*)?', '')")
     offsets = project(
         aggregate(lines, split, lines="count(*)", last_id="max(row_id)"),

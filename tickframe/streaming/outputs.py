@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickframe.folders import Folder
 from tickframe.frames import derive, union_all
+from tickframe.locations import Location
 
 _PREFIX = "batch_id="
 _VERSIONS_KEPT = 5
@@ -24,15 +24,15 @@ class _BatchFolders:
         self._spark = spark
         self._path = path
         self._schema: StructType | None = None
-        self._written: list[Folder] = []
+        self._written: list[Location] = []
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch unless that was done before, and return them as stored."""
-        target = Folder(self._spark, self._batch_path(batch_id))
+        target = Location(self._spark, self._batch_path(batch_id))
         if not target.exists():
             draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
             rows.write.parquet(draft)
-            Folder(self._spark, draft).rename_to(target)
+            Location(self._spark, draft).rename_to(target)
             self._written.append(target)
         self._schema = rows.schema
         return self._load(self._batch_path(batch_id))
@@ -41,7 +41,7 @@ class _BatchFolders:
         return f"{self._path}/{_PREFIX}{batch_id}"
 
     def _batch_ids(self) -> list[int]:
-        names = Folder(self._spark, self._path).children()
+        names = Location(self._spark, self._path).children()
         return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
 
     def _latest_batch_id(self) -> int:
