@@ -15,7 +15,7 @@ from tickframe.operators.series import OrderedSeries, running_count, running_max
 from tickframe.operators.snapshots import LEVEL_LISTS, TOP
 from tickframe.operators.timeseries import asof_join
 
-ROWS = 600_000
+ROWS = 1_200_000
 TINY_ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
 
 

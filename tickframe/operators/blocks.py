@@ -26,7 +26,7 @@ BLOCK_ROWS_SETTING = "spark.tickframe.blockRows"
 # Blocks grow rather than outnumber this, which bounds every table that has a row per block.
 _MOST_BLOCKS = 100_000
 
-_FEWEST_BLOCK_ROWS = 100_000
+_NEVER_CUT_ROWS = 250_000
 _FEWEST_TASK_ROWS, _USUAL_TASK_ROWS = 20_000, 2_000_000
 _ROWS_THAT_OCCUPY_A_CORE = 1_000
 _TASKS_PER_CORE = 4
@@ -58,27 +58,36 @@ def lay_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
     """Count the rows and, if some series could be too long, sample them; cut rows gain their block number."""
     spark, keys = rows.sparkSession, tuple(keys)
     total, cores = rows.count(), spark.sparkContext.defaultParallelism
-    fair_share = min(max(total // cores, _FEWEST_BLOCK_ROWS), _USUAL_TASK_ROWS)
-    # A block can hold the end of one series and the start of the next, so series are cut into half blocks.
-    stretch = max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(fair_share))) // 2, total // _MOST_BLOCKS + 1)
+    fair_share = min(max(total // cores, _NEVER_CUT_ROWS), _USUAL_TASK_ROWS)
+    longest = int(spark.conf.get(BLOCK_ROWS_SETTING, str(fair_share)))
+    stretch = _stretch_rows(total, cores, longest)
     series = f"xxhash64({', '.join(keys)})"
-    placed = derive(rows, _place=f"struct({series} AS series, {', '.join(order)})")
-    cuts = _sample_cuts(project(placed, place="_place"), stretch).first() if total > 2 * stretch else None
+    place = f"struct({series} AS series, {', '.join(order)})"
+    cuts = _sample_cuts(project(rows, place=place), longest, stretch).first() if total > longest else None
     if not (cuts and cuts.series):
         return rows, Layout(keys, _task_count(total, cores))
 
     bounds = json.loads(cuts.bounds)
     is_cut = f"{series} IN ({', '.join(f'{number}L' for number in cuts.series)})"
     hashed_blocks = _task_count(total - cuts.drawn * stretch, cores)
-    # The blocks of the cut series are the largest, so they come first.
+    placed = derive(rows, _place=f"IF({is_cut}, {place}, NULL)")
     block = f"IF({is_cut}, _bucket, {len(bounds) + 1} + int(pmod({series}, {hashed_blocks})))"
     numbered = evaluate_once(_with_bucket(placed, bounds), BLOCK, block).drop("_place", "_bucket")
     tasks = min(hashed_blocks + len(bounds) + 1, max(cores, total // _FEWEST_TASK_ROWS))
     return numbered, Layout(keys, tasks, is_cut, is_crowded=len(bounds) < cuts.drawn)
 
 
-def _sample_cuts(places: DataFrame, stretch: int) -> DataFrame:
-    """One row: the ``series`` that are over two stretches long, and their sorted ``bounds`` as JSON."""
+def _stretch_rows(total: int, cores: int, longest: int) -> int:
+    """Half a block, since one block can hold the end of a series and the start of the next.
+
+    Some passes read only the cut series, so blocks are kept small enough for those alone to occupy all cores.
+    """
+    block_rows = min(longest, max(total // (_TASKS_PER_CORE * cores), 2 * _FEWEST_TASK_ROWS))
+    return max(block_rows // 2, total // _MOST_BLOCKS + 1)
+
+
+def _sample_cuts(places: DataFrame, longest: int, stretch: int) -> DataFrame:
+    """One row: the ``series`` of more than ``longest`` rows, and their sorted ``bounds`` as JSON."""
     every = min(_SAMPLES_PER_STRETCH, stretch)
     along = "PARTITION BY place.series ORDER BY place"
     ranked = derive(
@@ -87,7 +96,7 @@ def _sample_cuts(places: DataFrame, stretch: int) -> DataFrame:
         length=f"count(*) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
     )
     return aggregate(
-        ranked.where(f"length > {2 * every} AND earlier > 0 AND earlier % {every} = 0"),
+        ranked.where(f"length > {longest * every // stretch} AND earlier > 0 AND earlier % {every} = 0"),
         [],
         series="collect_set(place.series)",
         bounds=f"to_json(sort_array(collect_set(place)), {_EXACT_TIMES})",
@@ -100,11 +109,11 @@ def _with_bucket(rows: DataFrame, bounds: list[dict]) -> DataFrame:
 
     Bisection finds it bit by bit. A projection per bit, unlike a loop in a lambda, stays in generated code.
     """
-    kind = ArrayType(rows.schema["_place"].dataType)
-    rows = rows.withColumn("_bucket", F.lit(0))
+    kind = rows.schema["_place"].dataType.toNullable()
+    rows = rows.withColumns({"_place": F.col("_place").cast(kind), "_bucket": F.lit(0)})
     for bit in reversed(range(len(bounds).bit_length())):
-        midpoints = F.from_json(F.lit(json.dumps(bounds[2**bit - 1 :: 2 ** (bit + 1)])), kind)
-        is_past = F.when(F.get(midpoints, "_bucket") <= F.col("_place"), 1).otherwise(0)
+        midpoints = F.from_json(F.lit(json.dumps(bounds[2**bit - 1 :: 2 ** (bit + 1)])), ArrayType(kind))
+        is_past = F.when(F.col("_place") >= F.get(midpoints, "_bucket"), 1).otherwise(0)
         rows = rows.withColumn("_bucket", 2 * F.col("_bucket") + is_past)
     return rows
 

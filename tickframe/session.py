@@ -17,7 +17,7 @@ _TUNING = {
     # The JVM does not compile longer methods, which makes stages over 80-column books three times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Beyond this many rows a window moves its group to a spillable buffer, which is costly to set up.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
     # Split the hot keys of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Few bytes can mean many day folders to write, so small shuffles stay spread over the cores.
