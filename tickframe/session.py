@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,27 +73,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Later steps read only the
     columns they need, and the optimizer knows the table's true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    if (tables := _scoped_tables.get()) is not None:
-        tables.append(Location(spark, path))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scoped_tables.get())
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove on exit the tables that ``materialize`` wrote inside, for applications that run on and on."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on exit the tables that ``materialize`` wrote inside.
+
+    Yields a function like ``materialize`` for the result, which belongs to the enclosing scope.
+    """
     tables: list[Location] = []
+    keep = partial(_store, scope=_scoped_tables.get())
     outer = _scoped_tables.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(outer)
         for table in tables:
             table.delete()
 
 
+def _store(rows: DataFrame, scope: list[Location] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    if scope is not None:
+        scope.append(Location(spark, path))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
