@@ -76,8 +76,9 @@ class Page(HTMLParser):
         self._open: Counter[str] = Counter()
         self._blocks: list[list[tuple[_Element, str]]] = [[]]
         self._landmarks: dict[str, _Element] = {}
-        self.feed(html or "")
-        self.close()
+        # The standard parser fails on unknown marked sections. It is not closed, which would turn an unfinished
+        # comment or tag into text; the added tag makes it hand over the last real text instead.
+        self.feed((html or "").replace("<![", "<! [") + "<br>")
         self._paths = self._content_paths()
 
     def scores(self) -> dict[str, float]:
