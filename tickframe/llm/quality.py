@@ -21,7 +21,7 @@ from tickframe.frames import aggregate, derive, project
 from tickframe.llm.batches import flat_bytes, slice_bounds, sum_over_partitions
 from tickframe.llm.joins import prefiltered
 from tickframe.llm.labels import stored_labels
-from tickframe.llm.shingles import shingle_set, word_hashes
+from tickframe.llm.shingles import shingle_set, sorted_distinct, word_hashes
 from tickframe.llm.vectors import as_lists, as_matrix
 from tickframe.session import materialize, scratch_scope
 
@@ -29,6 +29,9 @@ from tickframe.session import materialize, scratch_scope
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+=@^~", "|/\\<>[]{}", "\n")
 _STATISTICS = len(_BYTE_KINDS) + 6
 
+# Words count as repeated within passages of this length.
+_PASSAGE_WORDS = 200
+
 # Ridge scores are pooled in bins of this width before the isotonic fit; they lie near the range 0 to 1.
 _BIN_WIDTH = 1 / 256
 
@@ -126,17 +129,19 @@ def isotonic_fit(bins: list[tuple[float, int, int]]) -> tuple[np.ndarray, np.nda
 
 
 def _statistics_of(text: np.ndarray, words: np.ndarray, kinds: np.ndarray) -> list[float]:
-    counts = np.unique(words, return_counts=True)[1]
+    """All of these level off as a text grows, so that a book is judged like a long article."""
+    words_by_passage = words + np.arange(len(words), dtype=np.uint64) // _PASSAGE_WORDS
     lines = [line for line in text.tobytes().split(b"\n") if line]
     shares = [
-        1 - len(counts) / len(words),
-        (counts.max() - 1) / len(words),
+        1 / len(words),
+        1 - len(sorted_distinct(words_by_passage)) / len(words),
+        (np.unique(words, return_counts=True)[1].max() - 1) / len(words),
         1 - len(shingle_set(words, 3)) / max(1, len(words) - 2),
         1 - len(set(lines)) / len(lines),
         *(kinds @ np.bincount(text, minlength=256) / len(text)),
     ]
     # Roots spread out the small shares, among which most texts lie.
-    return [np.log1p(len(words)), np.log(len(text) / len(words)), *np.sqrt(shares)]
+    return [np.log(len(text) / len(words)), *np.sqrt(shares)]
 
 
 def _draw_features(examples: DataFrame, frequencies: int, bandwidth: float, seed: int) -> FourierFeatures:
