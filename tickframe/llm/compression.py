@@ -7,6 +7,7 @@ documents apart, and a window is one word with the spaces around it.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import string
@@ -32,11 +33,14 @@ _SHORTEST_MATCH_BYTES = 6
 _PADDING = b"\x01" * 32
 
 _TOXIC_DICTIONARY_BYTES = 16 << 10
-_ORDINARY_DICTIONARY_BYTES = 32 << 10
+_ORDINARY_DICTIONARY_BYTES = 4 << 10
 
-_STEM_CHARACTERS = 4
-_MOST_USES_PER_DOCUMENT = 3
+_STEM_LENGTHS = range(3, 9)
+_MOST_USES_PER_DOCUMENT = 8
+
+# How many times as often a stem must be used in toxic text by rate, and a window with that stem by count.
 _LEAST_ENRICHMENT = 20
+_LEAST_EXCESS = 5
 
 # Among this many frequent ordinary windows, so many that look toxic are added to the ordinary dictionary.
 _FREQUENT_WINDOWS = 30_000
@@ -74,13 +78,17 @@ def windows_of(text: str | None) -> list[str]:
 
 def train_pair(toxic: Sequence[Windows], ordinary: Sequence[Windows]) -> DictionaryPair:
     """Train the dictionaries on the windows of sampled toxic and ordinary documents."""
+    in_ordinary = Counter(itertools.chain.from_iterable(ordinary))
+    in_excerpts = Counter(itertools.chain.from_iterable(_telling_excerpts(toxic, ordinary)))
+    telling = [window for window, uses in in_excerpts.items() if uses > _LEAST_EXCESS * in_ordinary[window]]
+    # The filler puts toxic matches as far back as ordinary ones, so that neither is cheaper by its distance alone.
+    filler = b"\x02" * (_ORDINARY_DICTIONARY_BYTES // 2) if telling else b""
     first = DictionaryPair(
-        _train(_telling_excerpts(toxic, ordinary), _TOXIC_DICTIONARY_BYTES),
-        _train(ordinary, _ORDINARY_DICTIONARY_BYTES),
+        _train([sorted(telling)], _TOXIC_DICTIONARY_BYTES) + filler, _train(ordinary, _ORDINARY_DICTIONARY_BYTES)
     )
     gain = first.gain()
-    frequent = Counter(window for document in ordinary for window in document).most_common(_FREQUENT_WINDOWS)
-    lookalikes = [window for window, _ in frequent if gain(window) > 1][:_MOST_LOOKALIKES]
+    frequent = (window for window, _ in in_ordinary.most_common(_FREQUENT_WINDOWS))
+    lookalikes = list(itertools.islice((window for window in frequent if gain(window) > 0), _MOST_LOOKALIKES))
     # Matches near the end of a dictionary are the cheapest, so the most frequent windows go there.
     return DictionaryPair(first.toxic, first.ordinary + _encoded(reversed(lookalikes)))
 
@@ -103,8 +111,9 @@ def _telling_excerpts(toxic: Sequence[Windows], ordinary: Sequence[Windows]) ->
     return [[window for window in document if not telling.isdisjoint(_units(window))] for document in toxic]
 
 
-def _units(window: str) -> tuple[str, str]:
-    return window, window[:_STEM_CHARACTERS] + "-"
+def _units(window: str) -> tuple[str, ...]:
+    """A window and its stems."""
+    return window, *(window[:length] + "-" for length in _STEM_LENGTHS if length < len(window))
 
 
 def _uses(documents: Sequence[Windows]) -> Counter[str]:
@@ -135,12 +144,12 @@ def _encoded(windows: Iterable[str]) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
+        strategy=zstandard.STRATEGY_BTLAZY2,
         min_match=_SHORTEST_MATCH_BYTES,
-        window_log=17,
-        hash_log=17,
-        chain_log=16,
-        search_log=5,
+        window_log=18,
+        hash_log=18,
+        chain_log=18,
+        search_log=8,
     )
     dictionary = zstandard.ZstdCompressionDict(content + bytes(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
