@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES_SETTING = "spark.tickframe.llm.broadcastBytes"
 
-_DEFAULT_BROADCAST_BYTES = 24 << 20
+_DEFAULT_BROADCAST_BYTES = 48 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -23,11 +24,14 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _is_small(table: DataFrame) -> bool:
     bound = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_bytes_of(name, kind) for name, kind in table.dtypes)])
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *(_bytes_of(each.name, each.dataType) for each in table.schema)])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < bound
 
 
-def _bytes_of(name: str, kind: str) -> str:
-    if kind in ("string", "binary"):
-        return f"coalesce(octet_length({name}), 0)"
-    return f"coalesce(octet_length(to_json({name})), 0) * 2" if "<" in kind else "8"
+def _bytes_of(value: str, kind: DataType) -> str:
+    """An expression for about the room that a value takes in a row."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 24L, (total, element) -> total + {_bytes_of('element', kind.elementType)}), 8)"
+    return f"8 + nvl(octet_length({value}), 0)" if isinstance(kind, (StringType, BinaryType)) else "8"
