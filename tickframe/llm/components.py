@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickframe.frames import aggregate, project
+from tickframe.frames import aggregate, derive, project
 from tickframe.session import materialize, scratch_scope
 
-LINK_SUMMARY = "class_id BIGINT, first_id BIGINT, links BIGINT, reaches BIGINT"
+LINK_SUMMARY = "class_id BIGINT, links BIGINT, reaches BIGINT"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,32 +38,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 def summarize_links(members: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """Reduce the links found in one task, given as row numbers of ``members``, to a row per linked class.
 
-    A class is a group of exact copies: ``class_id``, its smallest row id ``first_id``, and ``copies``.
-    ``links`` counts the rows it is linked with here, and ``reaches`` is the smallest id it is connected to here.
+    A class is a group of exact ``copies`` with a ``class_id``. ``links`` counts the rows that it is linked with
+    here, and ``reaches`` is the smallest class that it is connected to here.
     """
     class_ids, rows, numbers = np.unique(members["class_id"].to_numpy(), return_index=True, return_inverse=True)
-    first_ids, copies = members["first_id"].to_numpy()[rows], members["copies"].to_numpy()[rows]
-    left, right = numbers[left], numbers[right]
+    copies, left, right = members["copies"].to_numpy()[rows], numbers[left], numbers[right]
     links = np.zeros(len(rows), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
-    roots = _local_roots(len(rows), left, right)
-    smallest = first_ids.copy()
-    np.minimum.at(smallest, roots, first_ids)
-    summary = pa.table({"class_id": class_ids, "first_id": first_ids, "links": links, "reaches": smallest[roots]})
-    return summary.filter(pa.array(links > 0))
+    reaches = class_ids[_local_roots(len(rows), left, right)]
+    return pa.table({"class_id": class_ids, "links": links, "reaches": reaches}).filter(pa.array(links > 0))
 
 
 def linked_classes(classes: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Each class's ``digest`` with the ``n_links`` and ``component_id`` of its rows, from all tasks' summaries."""
+    """From all tasks' summaries, each class's ``digest`` with the ``n_links`` of its rows and their ``component_id``.
+
+    That is the smallest ``first_id`` of all classes that it is connected to.
+    """
     summaries = materialize(summaries)
-    components = connected_components(summaries.select("first_id", "reaches")).toDF("first_id", "component")
+    roots = connected_components(summaries.select("class_id", "reaches")).toDF("class_id", "root")
     counted = classes.join(aggregate(summaries, ["class_id"], links="sum(links)"), "class_id", "left")
+    rooted = derive(counted.join(roots, "class_id", "left"), root="coalesce(root, class_id)")
+    firsts = materialize(aggregate(rooted.where("links > 0"), ["root"], smallest="min(first_id)"))
     return project(
-        counted.join(components, "first_id", "left"),
+        rooted.join(firsts, "root", "left"),
         "digest",
         n_links="copies - 1 + coalesce(links, 0)",
-        component_id="coalesce(component, first_id)",
+        component_id="coalesce(smallest, first_id)",
     )
 
 

@@ -65,8 +65,8 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95, block_rows
     reachable by links) and ``kept`` (it is that id).
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors
-    of different lengths link. Repeated rows are copies of each other, and usable rows that share an id share a
-    component. A row without an id links with nothing, has no component and is kept. Other columns are ignored,
+    of different lengths link. Repeated rows are copies of each other, and different vectors under one id are judged
+    apart. A row without an id links with nothing, has no component and is kept. Other columns are ignored,
     and an empty table gives an empty one. ``block_rows`` is the side of a tile and does not change the result.
     """
     digest = f"if({USABLE}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL)"

@@ -34,6 +34,8 @@ from tickframe.session import materialize, scratch_scope
 # Shingles are counted in this many hashed counters. Their order affects only the speed, never the result.
 _COUNTERS = 1 << 22
 
+_TILE_SHINGLES = 1 << 19
+
 # A set counts as at least this many shingles when a tile is filled, which bounds the sets in a tile.
 _LEAST_WEIGHT = 512
 _WEIGHT = f"greatest(size, {_LEAST_WEIGHT})"
@@ -49,7 +51,7 @@ def jaccard_join(
     words: int = 5,
     threshold: float = 0.8,
     boundary: int | None = None,
-    tile_shingles: int = 1 << 19,
+    tile_shingles: int = _TILE_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -58,12 +60,42 @@ def jaccard_join(
 
     Words end at ASCII white space and A-Z are lower-cased. A text with too few words is one shingle; a null or
     blank text has none and links with nothing. Texts of any length count in full. Repeated rows are copies of
-    each other, and rows with shingles that share an id share a component. A row without an id links with nothing
+    each other, and different texts under one id are judged apart. A row without an id links with nothing
     and has no component. Other columns are ignored, and an empty table gives an empty one.
 
     ``boundary`` fixes the size from which sets are heavy, instead of choosing it by cost, and ``tile_shingles``
     is the load on each side of a tile. Neither changes the result.
     """
+    return _linked_rows(documents, words, threshold, boundary, tile_shingles).drop("text_hash")
+
+
+def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Of each group that ``jaccard_join`` finds, one row with the smallest id. Rows without an id stay."""
+    rows = _linked_rows(documents, words, threshold, None, _TILE_SHINGLES).where("n_links > 0")
+    fates = aggregate(rows, ["doc_id", "text_hash"], stays="min(component_id) = doc_id", repeats="count(*)")
+    fates = materialize(project(fates.where("NOT stays OR repeats > 1"), "stays", identity="struct(doc_id, text_hash)"))
+    identity = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)"
+    marked = project(documents, row="struct(*)", identity=identity).join(broadcast_if_small(fates), "identity", "left")
+    return marked.where("stays IS NULL").union(marked.where("stays").dropDuplicates(["identity"])).select("row.*")
+
+
+def cheapest_boundary(sets: DataFrame) -> int:
+    """The size that minimises the ``light_cost`` of all smaller sets plus the ``heavy_cost`` of the others."""
+    bands = aggregate(
+        derive(sets, band="floor(4 * log2(size))"),
+        ["band"],
+        largest="max(size)",
+        saving="sum(heavy_cost - light_cost)",
+    )
+    best, best_saving, saving = 0, 0.0, 0.0
+    for band in sorted(bands.collect()):
+        saving += band.saving
+        if saving > best_saving:
+            best, best_saving = band.largest + 1, saving
+    return best
+
+
+def _linked_rows(documents: DataFrame, words: int, threshold: float, boundary: int | None, tile_shingles: int) -> DataFrame:
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive and threshold in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -81,6 +113,7 @@ def jaccard_join(
             project(
                 linked,
                 "doc_id",
+                "text_hash",
                 n_shingles="size",
                 component_id="coalesce(component_id, doc_id)",
                 n_links="coalesce(n_links, 0)",
@@ -88,29 +121,6 @@ def jaccard_join(
         )
 
 
-def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Of each group that ``jaccard_join`` finds, the rows with the smallest id. Rows without an id stay."""
-    groups = jaccard_join(documents, words, threshold)
-    surplus = groups.where("doc_id != component_id").select("doc_id")
-    return documents.join(broadcast_if_small(surplus), "doc_id", "left_anti").select(documents["*"])
-
-
-def cheapest_boundary(sets: DataFrame) -> int:
-    """The size that minimises the ``light_cost`` of all smaller sets plus the ``heavy_cost`` of the others."""
-    bands = aggregate(
-        derive(sets, band="floor(4 * log2(size))"),
-        ["band"],
-        largest="max(size)",
-        saving="sum(heavy_cost - light_cost)",
-    )
-    best, best_saving, saving = 0, 0.0, 0.0
-    for band in sorted(bands.collect()):
-        saving += band.saving
-        if saving > best_saving:
-            best, best_saving = band.largest + 1, saving
-    return best
-
-
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
     return [shingle_set(hashes, words) for hashes in word_hashes(batch["text"])]
 
@@ -236,6 +246,9 @@ def _verified(members: DataFrame, words: int, ratio: Fraction) -> DataFrame:
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """The intersection sizes of all left with all right sets, as products of their incidence matrices."""
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    if not overlaps.size:
+        return overlaps
     shared = np.intersect1d(*(sorted_distinct(np.concatenate(side)) for side in (left, right)), assume_unique=True)
 
     def incidence(sets: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
@@ -246,7 +259,6 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
             row[places[columns[places] == inside]] = 1
         return matrix
 
-    overlaps = np.zeros((len(left), len(right)), np.int64)
     for start in range(0, len(shared), _SHINGLES_PER_PRODUCT):
         columns = shared[start : start + _SHINGLES_PER_PRODUCT]
         overlaps += (incidence(left, columns) @ incidence(right, columns).T).astype(np.int64)
