@@ -7,8 +7,6 @@ them to the places that the plan has for that length.
 
 from __future__ import annotations
 
-import json
-import string
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -16,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tickframe.frames import aggregate, derive, project
 from tickframe.llm.batches import binaries, slices
+from tickframe.llm.byte_bpe import cached_tokenizer
 from tickframe.llm.columns import unpack
 from tickframe.llm.packing_plan import Run, plan_sequences
-from tickframe.llm.word_cache import WordCache, broadcast_tokenizer
+from tickframe.llm.word_cache import broadcast_tokenizer
 from tickframe.session import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -30,9 +28,6 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The pieces of one length are numbered in so many shards at most.
 _MOST_SHARDS = 1 << 16
 
-# The last bytes of the white-space characters beyond ASCII, in UTF-8.
-_WHITE_SPACE_ENDS = [*range(0x80, 0x8F), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str = DEFAULT_TOKENIZER, capacity: int = 1024, end_id: int = 2
@@ -44,11 +39,9 @@ def token_pieces(
     Every row counts, also a repeated one or one with a null id; other columns are ignored.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
-    may_cut = _word_cuts(json.loads(definition.value))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_buffer(definition.value)
-        cache = WordCache(lambda words: (tokenizer.encode(word, add_special_tokens=False).ids for word in words), may_cut)
+        cache = cached_tokenizer(definition.value)
         for batch in slices(batches):
             ids, bounds = cache.encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
@@ -105,24 +98,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _word_cuts(definition: dict) -> np.ndarray:
-    """The byte pairs between which plain byte-level BPE always starts a new word; none for other tokenizers."""
-    may_cut = np.zeros((256, 256), bool)
-    splitter = definition.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    if not is_plain or any(definition.get(step) for step in ("normalizer", "truncation", "padding")):
-        return may_cut
-    word_ends = [byte for byte in (*range(0x21, 0x7F), *range(0x80, 0xC0)) if byte not in _WHITE_SPACE_ENDS]
-    may_cut[np.ix_(word_ends, list(b" \n"))] = True
-    may_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for token in definition.get("added_tokens", []):
-        if token["lstrip"] or token["rstrip"] or token["single_word"]:
-            return np.zeros_like(may_cut)
-        content = list(token["content"].encode())
-        may_cut[content[:-1], content[1:]] = False
-    return may_cut
-
-
 def _places(runs: list[Run]) -> pa.Table:
     """Where the pieces of each length numbered from ``first`` to before ``end`` go, ``times`` to a sequence.
 
