@@ -1,5 +1,7 @@
 """Missing values, numbers held as text, and exact decimal arithmetic."""
 
+from functools import reduce
+
 # Venues quote at most eight decimals. The type leaves room for Spark to widen sums without losing any.
 EXACT = "DECIMAL(26, 8)"
 UNITS_PER_ONE = 100_000_000
@@ -47,9 +49,25 @@ def exact_or_zero(value: str) -> str:
     return f"coalesce({exact(value)}, 0)"
 
 
+def exact_or_fail(value: str) -> str:
+    """Like ``exact``, for money that must not go missing: a value too large to hold fails the job."""
+    return _or_overflow(exact(value), value)
+
+
 def exact_notional(price: str, size: str) -> str:
-    """Price times size with all sixteen decimals; the two precisions fill Spark's 38 digits."""
-    return f"(try_cast({price} AS DECIMAL(17, 8)) * try_cast({size} AS DECIMAL(20, 8)))"
+    """Price times size with all sixteen decimals. It is null only if a factor is; a true overflow fails the job.
+
+    Spark rounds a product whose type would need over 38 digits, so large factors are multiplied in parts.
+    """
+
+    def parts(value: str) -> tuple[str, str]:
+        whole = f"CAST({exact(value)} AS DECIMAL(18, 0))"
+        return whole, f"CAST({exact(value)} - {whole} AS DECIMAL(8, 8))"
+
+    usual = f"try_cast({price} AS DECIMAL(17, 8)) * try_cast({size} AS DECIMAL(20, 8))"
+    products = (f"try_cast({one} * {other} AS DECIMAL(37, 16))" for one in parts(price) for other in parts(size))
+    in_parts = reduce(lambda total, product: f"try_cast({total} + {product} AS DECIMAL(37, 16))", products)
+    return _or_overflow(f"coalesce({usual}, {in_parts})", f"double({price}) * double({size})")
 
 
 def half_even(value: str, places: int) -> str:
@@ -68,3 +86,8 @@ def nearest_multiple(units: str, step: str) -> str:
     below = f"({units} - {rest})"
     goes_up = f"2 * {rest} > {step} OR (2 * {rest} = {step} AND pmod({below} DIV {step}, 2) = 1)"
     return f"({below} + IF({goes_up}, {step}, 0))"
+
+
+def _or_overflow(result: str, rough: str) -> str:
+    message = f"concat('too large for exact arithmetic: ', {rough})"
+    return f"coalesce({result}, IF({known(f'double({rough})')} IS NULL, NULL, raise_error({message})))"
