@@ -38,7 +38,8 @@ _IS_ORDER = "order_id IS NOT NULL AND symbol IS NOT NULL AND status IS NOT NULL"
 
 def route(messages: DataFrame) -> DataFrame:
     """Classify every message: ``outcome`` is ``routed``, or the reason why no handler takes it."""
-    envelope = "type STRING, channel STRING, market STRING, data VARIANT"
+    envelope = "type STRING, channel STRING, market STRING, data STRING"
+    listed = "IF(startswith(doc.data, '['), from_json(payload, 'data ARRAY<STRING>').data, NULL)"
     return project(
         parse_object(messages.where(f"venue = '{VENUE}'"), "payload", envelope),
         "seq",
@@ -46,12 +47,12 @@ def route(messages: DataFrame) -> DataFrame:
         outcome=f"""CASE
             WHEN doc IS NULL THEN 'malformed'
             WHEN doc.type IN ('subscribed', 'error') THEN doc.type
-            WHEN doc.data IS NULL OR is_variant_null(doc.data) THEN 'no_data'
+            WHEN doc.data IS NULL THEN 'no_data'
             WHEN doc.channel IN {CHANNELS} THEN 'routed'
             ELSE 'unknown_channel' END""",
         channel="doc.channel",
         market="doc.market",
-        records="IF(outcome = 'routed', ifnull(array_size(try_cast(doc.data AS ARRAY<VARIANT>)), 1), 0)",
+        records=f"IF(outcome = 'routed', ifnull(array_size({listed}), 1), 0)",
     )
 
 

@@ -11,14 +11,22 @@ _OPTIONS = """map('columnNameOfCorruptRecord', '_unparsed',
 def parse_object(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Add the struct ``doc``: the column's JSON object under ``schema``, or null if it holds none.
 
-    A field of the wrong type is null and leaves the others intact. Spark reports that case like a
-    cut-off text, whose leading fields must not be trusted, so only such rows are checked a second time.
+    Of a repeated key the last value counts. A field of the wrong type is null and leaves the others intact. Spark
+    reports that case like a cut-off text, whose leading fields must not be trusted, so only such rows are checked a
+    second time.
     """
     parsed = evaluate_once(rows, "doc", f"from_json({column}, '{schema}, _unparsed STRING', {_OPTIONS})")
-    is_object = f"startswith(schema_of_variant(try_parse_json({column})), 'OBJECT')"
+    # No field can have the wrong type under a schema of strings alone.
+    is_object = f"from_json({column}, '_any STRING, _unparsed STRING', {_OPTIONS})._unparsed IS NULL"
     return derive(parsed, doc=f"IF({is_closed(column)} AND (doc._unparsed IS NULL OR {is_object}), doc, NULL)")
 
 
+def parse_part(text: str, kind: str) -> str:
+    """An object or array that was first read as raw text, under its own type; null if it has the other shape."""
+    opening = "[" if kind.startswith("ARRAY") else "{"
+    return f"IF(startswith({text}, '{opening}'), from_json({text}, '{kind}', map('allowSingleQuotes', 'false')), NULL)"
+
+
 def is_closed(column: str) -> str:
     """A cheap test that passes every whole JSON object, and fails null and most cut-off texts."""
     return rf"ifnull(endswith({column}, '}}') OR {column} RLIKE r'\}}\s*\z', false)"
