@@ -134,14 +134,16 @@ def session_table(messages: DataFrame) -> DataFrame:
 
 
 def journal_range(
-    messages: DataFrame, sessions: Sequence[int] | None, direction: int | None, first: int, last: int | None
+    messages: DataFrame, sessions: Sequence[int] | None, direction: int | None, first: int | None, last: int | None
 ) -> DataFrame:
     """The messages of some sessions and one direction whose numbers lie in a range; None means any."""
-    found = with_header(messages).where(F.col("msg_seq_num") >= first)
+    found = with_header(messages)
     if sessions is not None:
         found = found.where(F.col("session_id").isin(list(sessions)))
     if direction is not None:
         found = found.where(F.col("direction") == direction)
+    if first is not None:
+        found = found.where(F.col("msg_seq_num") >= first)
     if last is not None:
         found = found.where(F.col("msg_seq_num") <= last)
     return project(found, *_STREAM, "msg_seq_num", *ARRIVAL, "msg_type", "sending_time", "text")

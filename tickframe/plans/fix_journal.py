@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from tickframe.operators.series import OrderedSeries
 from tickframe.operators.snapshots import TOP
 from tickframe.session import materialize, output_folder
 from tickframe.sources import fix
+from tickframe.sources.fix_groups import ALL_GROUPS, EVERYDAY_GROUPS, read_groups, with_trees
 from tickframe.sources.reports import write_table
 from tickframe.sources.tables import read_for_parsing
 
@@ -38,12 +40,25 @@ def fix_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.integrity_report(fix.split_records(_log(spark, data_dir)))
 
 
-def fix_group_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def fix_group_entries(spark: SparkSession, data_dir: str, dictionary: str | None = None) -> DataFrame:
     """Unpack the lists inside messages: market-data entries, parties, their sub-ids, and fees.
 
-    A row per entry. A nested entry points to the one that encloses it by ``parent_entry_no``.
+    A row per entry. A nested entry points to the one that encloses it by ``parent_entry_no``. For other groups
+    name a ``dictionary``, a JSON file that maps each count tag to its member tags.
     """
-    return fix.group_entries(_messages(spark, data_dir))
+    groups = read_groups(spark, dictionary) if dictionary else EVERYDAY_GROUPS
+    return fix.group_entries(_messages(spark, data_dir), groups)
+
+
+def fix_message_trees(spark: SparkSession, data_dir: str, dictionary: str | None = None) -> DataFrame:
+    """Decode every message into one nested record, for back-office systems that need allocations and legs in place.
+
+    A row per message with its own ``fields`` by tag, and its ``groups`` by count tag, each a list of entries that
+    have fields and groups in turn. All groups that the desk knows are read, unless a ``dictionary`` is named.
+    """
+    groups = read_groups(spark, dictionary) if dictionary else ALL_GROUPS
+    trees = with_trees(fix.with_header(_messages(spark, data_dir)), groups)
+    return project(trees, *fix.ARRIVAL, "session_id", "direction", "msg_type", "fields", "groups")
 
 
 def fix_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +103,17 @@ def fix_journal_query(
     data_dir: str,
     sessions: Sequence[int] | None = None,
     direction: int | None = None,
-    first: int = 0,
+    first: int | None = None,
     last: int | None = None,
+    order: Literal["sequence", "arrival"] = "sequence",
 ) -> DataFrame:
-    """Look up journal messages by session, direction (0 in, 1 out) and range of sequence numbers."""
-    return audits.journal_range(_messages(spark, data_dir), sessions, direction, first, last)
+    """Look up journal messages by session, direction (0 in, 1 out) and range of sequence numbers.
+
+    Without a range, messages that have no number are found too. They come in the ``order`` of their numbers
+    within each session and direction, or in that of their arrival.
+    """
+    keys = {"sequence": ("session_id", "direction", "msg_seq_num", *fix.ARRIVAL), "arrival": fix.ARRIVAL}[order]
+    return audits.journal_range(_messages(spark, data_dir), sessions, direction, first, last).orderBy(*keys)
 
 
 def fix_journal_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,29 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 
 from tickframe.frames import derive, evaluate_once, project
 from tickframe.functions.codes import translate
 from tickframe.functions.numbers import read_integer, read_number
 from tickframe.functions.times import fix_time
+from tickframe.sources.fix_groups import EVERYDAY_GROUPS, SOH, Groups
 
 INBOUND, OUTBOUND = 0, 1
 ARRIVAL = ("seq", "msg_no")
-SOH = "\x01"
-
-Groups = Mapping[int, Sequence[int]]
-
-# FIX 4.4 repeating groups by count tag: market-data entries, parties, party sub-ids and fees.
-# A member that is itself a count tag is a nested group.
-GROUPS: Groups = {
-    268: (15, 18, 37, 59, 110, 126, 269, 270, 271, 272, 273, 274, 276, 277, 278, 279, 285, 432, 1057),
-    453: (447, 448, 452, 802),
-    802: (523, 803),
-    136: (137, 138, 139, 891),
-}
 
 # FIX 4.4 values of MsgType (35), MDEntryType (269), MDUpdateAction (279) and the aggressor tag (1057).
 _MARKET_DATA_KINDS = {"W": "snapshot", "X": "refresh"}
@@ -96,7 +83,7 @@ def message_table(messages: DataFrame) -> DataFrame:
     )
 
 
-def group_entries(messages: DataFrame, groups: Groups = GROUPS) -> DataFrame:
+def group_entries(messages: DataFrame, groups: Groups = EVERYDAY_GROUPS) -> DataFrame:
     """One row per entry of every repeating group, with the number of the entry that encloses it.
 
     Venues send wrong counts, so the fields alone delimit the entries: a group runs until a field that
@@ -133,7 +120,7 @@ def market_data(messages: DataFrame) -> DataFrame:
         'size', {read_number(tag(271, "entry"))},
         'time', {fix_time(tag(272, "entry"))},
         'aggressor', IF({entry_type} = 'trade', {translate(tag(1057, "entry"), _AGGRESSORS)}, NULL))"""
-    bodies = f"transform({_entries('body', 268, GROUPS)}, fields -> concat('{SOH}', fields))"
+    bodies = f"transform({_entries('body', 268, EVERYDAY_GROUPS)}, fields -> concat('{SOH}', fields))"
     listed = evaluate_once(inbound.where("kind IS NOT NULL"), "entries", f"transform({bodies}, entry -> {typed})")
     return project(listed.where("size(entries) > 0"), *ARRIVAL, "session_id", "kind", "entries", symbol=tag(55))
 
