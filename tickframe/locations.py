@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
@@ -12,6 +13,7 @@ class Location:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +26,15 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The entries below the folder that match a Hadoop pattern, as relative paths."""
+        hadoop, root = self._jvm.org.apache.hadoop, self._files.makeQualified(self._path).toString()
+        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+        found = hadoop.fs.FileUtil.stat2Paths(self._files.globStatus(hadoop.fs.Path(f"{literal_root}/{pattern}")))
+        # One text for all paths, "{first,second}", saves a call into the JVM for each.
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+        return f",{listed[1:-1]}".split(f",{root}/")[1:]
+
     def size(self) -> int:
         """Bytes held by all files below the path."""
         return self._files.getContentSummary(self._path).getLength()

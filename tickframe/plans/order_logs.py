@@ -1,22 +1,29 @@
-"""The traders' order logs: loading them into the warehouse, and what they say about latency."""
+"""The traders' order logs: loading them into the warehouse, and what they say about latency.
+
+Spark cannot read a file whose name, or whose folder's name, starts with ``_`` or ``.``. The jobs that take a log
+folder warn of such logs and list them in the table ``not_loaded``; rename them and run the job again.
+"""
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.frames import aggregate, project
 from tickframe.operators import latency
 from tickframe.session import materialize, output_folder
 from tickframe.sources import order_logs
-from tickframe.sources.reports import CSV_OPTIONS, append_new, write_csv, write_table
+from tickframe.sources.reports import append_new, write_csv, write_run_report, write_table
 from tickframe.sources.tables import read_for_parsing
-from tickframe.sources.text_files import read_lines
+from tickframe.sources.text_files import hidden_files, read_lines
 from tickframe.streaming.monitors import order_latency_job
 
 
 def clean_log_folder(spark: SparkSession, log_folder: str, output: str | None = None) -> DataFrame:
     """Repair all order logs in a folder tree into the typed table ``clean``; other lines go to ``errors``."""
     folder = output_folder(spark, output)
+    _report_hidden_logs(spark, log_folder, folder)
     repaired = order_logs.repair(read_lines(spark, log_folder, order_logs.FILE_PATTERN))
     clean = write_table(order_logs.clean_rows(repaired), f"{folder}/clean")
     write_csv(order_logs.rejected_lines(repaired), f"{folder}/errors")
@@ -28,14 +35,15 @@ def clean_log_folder(spark: SparkSession, log_folder: str, output: str | None =
 def upload_log_folder(spark: SparkSession, log_folder: str, output: str | None = None) -> DataFrame:
     """Append each well-formed order log to the table ``order_log``, whole or not at all, and report on every file.
 
-    A file that the table already holds is not added again. Failed files are appended to ``errors``.
+    A file that the table already holds is not added again. Failed files are appended to ``errors``, once each.
     """
     folder = output_folder(spark, output)
+    _report_hidden_logs(spark, log_folder, folder)
     parsed = order_logs.parse_strictly(read_lines(spark, log_folder, order_logs.FILE_PATTERN))
     verdicts = materialize(order_logs.file_verdicts(parsed))
     accepted = parsed.where("line_no > 1").join(verdicts.where("status = 'loaded'"), "source_file", "left_semi")
     table = append_new(accepted.drop("is_bad"), f"{folder}/order_log", "source_file")
-    verdicts.where("status = 'failed'").write.options(**CSV_OPTIONS).csv(f"{folder}/errors", mode="append")
+    append_new(verdicts.where("status = 'failed'"), f"{folder}/errors", "source_file", as_csv=True)
     report = verdicts.join(aggregate(table, ["source_file"], rows="count(*)"), "source_file", "left")
     counts = ("data_lines", "bad_lines", "first_bad_line")
     return project(report, "source_file", "status", *counts, rows_loaded="ifnull(rows, 0)")
@@ -43,7 +51,9 @@ def upload_log_folder(spark: SparkSession, log_folder: str, output: str | None =
 
 def watch_log_folder(spark: SparkSession, log_folder: str, output: str | None = None) -> DataFrame:
     """Add the latency summaries of the order logs that have arrived since the last run to the latency table."""
-    return order_latency_job(spark, log_folder, output_folder(spark, output)).drain()
+    folder = output_folder(spark, output)
+    _report_hidden_logs(spark, log_folder, folder)
+    return order_latency_job(spark, log_folder, folder).drain()
 
 
 def order_log_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,12 +73,12 @@ def order_latency_backfill(
     """Show how quickly the venue answered in each past trader run.
 
     Four rows per log file, one for each change of order state, with exact percentiles in microseconds. They are
-    written as CSV and added to the ``table``, by default ``latencies`` in the output, unless it holds that file
-    already. ``legacy`` continues an older table, whose latencies lack their whole seconds.
+    written as CSV, in a folder per run, and added to the ``table``, by default ``latencies`` in the output, unless
+    it holds that file already. ``legacy`` continues an older table, whose latencies lack their whole seconds.
     """
     folder = output_folder(spark, output)
     summary = materialize(latency.latency_summary(_clean(spark, data_dir), legacy))
-    write_csv(summary, f"{folder}/summary")
+    write_run_report(summary, f"{folder}/summary")
     append_new(summary, table or f"{folder}/latencies", "source_file")
     return summary
 
@@ -106,6 +116,12 @@ def cancel_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.cancel_attempts(_clean(spark, data_dir))
 
 
+def _report_hidden_logs(spark: SparkSession, log_folder: str, folder: str) -> None:
+    if hidden := hidden_files(spark, log_folder, order_logs.FILE_PATTERN):
+        append_new(spark.createDataFrame(zip(hidden), "source_file STRING"), f"{folder}/not_loaded", "source_file")
+        warnings.warn(f"{len(hidden)} hidden order logs were not loaded; see {folder}/not_loaded", stacklevel=3)
+
+
 def _repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_logs.repair(read_for_parsing(spark, data_dir, "order_log_lines"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,22 +20,29 @@ def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> Non
     rows.write.options(**CSV_OPTIONS).partitionBy(*folder_per).csv(path)
 
 
+def write_run_report(rows: DataFrame, folder: str) -> None:
+    """Write the CSV report of a job that may run again, into the next of the folders ``run=1``, ``run=2`` and so on."""
+    earlier_runs = len(Location(rows.sparkSession, folder).glob("run=*"))
+    write_csv(rows, f"{folder}/run={earlier_runs + 1}")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
+def append_new(rows: DataFrame, path: str, key: str, as_csv: bool = False) -> DataFrame:
     """Append the rows whose ``key``, such as a source file, the table lacks, and return the whole table.
 
     The table is created if absent, and a second run over the same rows adds nothing.
     """
-    reader, fresh = rows.sparkSession.read.schema(rows.schema), rows
+    storage = {"format": "csv", **CSV_OPTIONS} if as_csv else {"format": "parquet"}
+    read, fresh = partial(rows.sparkSession.read.load, path, schema=rows.schema, **storage), rows
     if Location(rows.sparkSession, path).exists():
-        fresh = rows.join(reader.parquet(path).select(key).distinct(), key, "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return reader.parquet(path)
+        fresh = rows.join(read().select(key).distinct(), key, "left_anti").select(rows.columns)
+    fresh.write.save(path, mode="append", **storage)
+    return read()
 
 
 def envelope(data: str, time: str) -> str:

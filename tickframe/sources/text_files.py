@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -13,7 +15,10 @@ from tickframe.session import configure, materialize
 
 
 def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """The lines of all matching files in a folder tree: ``source_file``, ``line_no`` from 1, ``line``."""
+    """The lines of all matching files in a folder tree: ``source_file``, ``line_no`` from 1, ``line``.
+
+    The ``hidden_files`` are not read.
+    """
     configure(spark)
     return number_lines(_scan(spark.read, folder, name_pattern), folder)
 
@@ -24,6 +29,15 @@ def stream_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> D
     return _scan(spark.readStream, folder, name_pattern)
 
 
+def hidden_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> list[str]:
+    """The matching files that Spark's readers skip, since their name or a folder's starts with ``_`` or ``.``."""
+    root, hidden, levels = Location(spark, folder), [], ""
+    while root.glob(f"{levels}*"):
+        hidden += [path for path in root.glob(levels + name_pattern) if re.search("(^|/)[_.]", path)]
+        levels += "*/"
+    return hidden
+
+
 def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     """Give freshly scanned lines their path within ``folder`` and their true line numbers.
 
