@@ -4,8 +4,9 @@ A fold threads a state through the rows of each series. When a series is cut, th
 stretch starts is first guessed from the last rows of the stretch before. All stretches are then run at
 once, and those whose start differs from their predecessor's true end are run again, until none does.
 The result is therefore exactly that of a single pass. Averages and trailing stops forget their distant
-past, so the first guess nearly always holds; a state that never forgets is still folded correctly and
-in bounded memory, but one stretch after another.
+past, so the first guess nearly always holds. On flat prices they forget nothing, but soon stand still or
+go round in a cycle, so their state is passed across any number of flat stretches at once. A state that does
+neither is still folded correctly and in bounded memory, but one stretch after another.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from __future__ import annotations
 import itertools
 import json
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,9 +34,11 @@ from tickframe.session import materialize
 
 _WARM_UP_ROWS = 5_000
 _PASSES_OVER_ALL_STALE_BLOCKS = 8
+_STEPS_TO_FIND_A_CYCLE = 40_000
 
-# The states, as JSON, in which a stretch was entered and left.
-_ENDS = "_entry STRING, _exit STRING"
+# As JSON: the states in which a stretch was entered and left and, if it is flat, its length and its inputs.
+_END_COLUMNS = ("_entry", "_exit", "_flat")
+_ENDS = ", ".join(f"{name} STRING" for name in _END_COLUMNS)
 _NO_STATE = json.dumps(None)
 
 
@@ -55,10 +60,10 @@ def fold(series: OrderedSeries, *recurrences: Recurrence) -> OrderedSeries:
     if not series.is_split:
         return series.with_rows(_apply(series, recurrences))
     cut = series.only_cut().keep(*(name for recurrence in recurrences for name in recurrence.inputs))
-    guessed = _linked(cut, _find_ends(cut, recurrences, warm_up_only=True))
+    guessed = _linked(cut, recurrences, _find_ends(cut, recurrences, warm_up_only=True))
     first_pass = materialize(_apply(_entered(series, guessed), recurrences, with_ends=True))
-    rows = first_pass.where("_exit IS NULL").drop("_entry", "_exit")
-    checked = _linked(cut, first_pass.where("_exit IS NOT NULL"))
+    rows = first_pass.where("_exit IS NULL").drop(*_END_COLUMNS)
+    checked = _linked(cut, recurrences, first_pass.where("_exit IS NOT NULL"))
     if checked.where("_is_stale").isEmpty():
         return series.with_rows(rows)
     settled, redone = _settle(cut.reusable(), recurrences, checked)
@@ -82,6 +87,19 @@ class _Run:
         self._recurrences = recurrences
         self.entry = first_batch["_reached"][0].as_py() if "_reached" in first_batch.schema.names else None
         self._states = json.loads(self.entry or _NO_STATE) or [None] * len(recurrences)
+        self._length = 0
+        self._constants = {name: first_batch[name][0] for recurrence in recurrences for name in recurrence.inputs}
+        self._is_flat = all(isinstance(value.as_py(), (int, float)) for value in self._constants.values())
+
+    def watch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass the whole stretch on, noting whether its inputs ever change."""
+        for batch in batches:
+            self._length += batch.num_rows
+            self._is_flat = self._is_flat and all(
+                pc.all(pc.equal(batch[name], value), skip_nulls=False).as_py()
+                for name, value in self._constants.items()
+            )
+            yield batch
 
     def advance(self, batch: pa.RecordBatch) -> list[list]:
         """Take in some rows, and return each recurrence's outputs for them."""
@@ -95,8 +113,10 @@ class _Run:
             outputs.append(results)
         return outputs
 
-    def ends(self) -> dict[str, list[str]]:
-        return {"_entry": [self.entry or _NO_STATE], "_exit": [json.dumps(self._states, sort_keys=True)]}
+    def ends(self) -> dict[str, list[str | None]]:
+        inputs = {name: value.as_py() for name, value in self._constants.items()}
+        flat = json.dumps([self._length, inputs]) if self._is_flat else None
+        return {"_entry": [self.entry], "_exit": [_as_json(self._states)], "_flat": [flat]}
 
 
 def _apply(series: OrderedSeries, recurrences: Sequence[Recurrence], with_ends: bool = False) -> DataFrame:
@@ -108,7 +128,7 @@ def _apply(series: OrderedSeries, recurrences: Sequence[Recurrence], with_ends:
     def kernel(batches: Iterator[pa.RecordBatch]):
         first = next(batches)
         run = _Run(recurrences, first)
-        for batch in itertools.chain([first], batches):
+        for batch in run.watch(itertools.chain([first], batches)):
             tables = (pa.array(results, kind) for results, kind in zip(run.advance(batch), kinds))
             yield batch, dict(zip(names, (column for table in tables for column in table.flatten())))
         if with_ends and run.entry:
@@ -123,7 +143,8 @@ def _find_ends(series: OrderedSeries, recurrences: Sequence[Recurrence], warm_up
 
     def kernel(batches: Iterator[pa.RecordBatch]):
         first = next(batches)
-        run, stretch = _Run(recurrences, first), itertools.chain([first], batches)
+        run = _Run(recurrences, first)
+        stretch = run.watch(itertools.chain([first], batches))
         for batch in _last_batches(stretch) if warm_up_only else stretch:
             run.advance(batch)
         yield first.slice(0, 1), run.ends()
@@ -148,13 +169,46 @@ def _entered(series: OrderedSeries, starts: DataFrame) -> OrderedSeries:
     return series.transform(lambda rows: rows.join(states, F.expr(f"{place} = _first_row"), "left").drop("_first_row"))
 
 
-def _linked(series: OrderedSeries, ends: DataFrame) -> DataFrame:
-    """Per stretch, the state that the one before has ``_reached``, and whether it started from another."""
-    reached = f"lag(_exit, 1, '{_NO_STATE}') OVER ({series.across_blocks})"
-    linked = project(ends, *series.row_keys, "_entry", "_exit", _reached=reached)
+def _linked(series: OrderedSeries, recurrences: Sequence[Recurrence], ends: DataFrame) -> DataFrame:
+    """Per stretch, the state that those before it seem to have ``_reached``, and whether it started from another."""
+
+    def link(stretches: pa.Table) -> pa.Table:
+        ordered = stretches.sort_by(BLOCK)
+        earlier = ordered.select(_END_COLUMNS).to_pylist()[:-1]
+        reached = itertools.accumulate(earlier, partial(_likely_exit, recurrences), initial=_NO_STATE)
+        return ordered.append_column("_reached", [list(reached)])
+
+    stretches = project(ends, *series.row_keys, *_END_COLUMNS)
+    linked = stretches.groupBy(*series.keys).applyInArrow(link, stretches.schema.toNullable().add("_reached", "string"))
     return materialize(derive(linked, _is_stale="_entry != _reached"))
 
 
+def _likely_exit(recurrences: Sequence[Recurrence], entry: str, stretch: dict) -> str:
+    """Where a stretch ends if it starts from ``entry``. One that left another state unchanged probably leaves this."""
+    if entry == stretch["_entry"]:
+        return stretch["_exit"]
+    if stretch["_flat"] and (passed := _across_flat(recurrences, entry, *json.loads(stretch["_flat"]))):
+        return passed
+    return entry if stretch["_entry"] == stretch["_exit"] else stretch["_exit"]
+
+
+def _across_flat(recurrences: Sequence[Recurrence], entry: str, length: int, inputs: dict) -> str | None:
+    """The states after ``length`` equal rows, skipping whole cycles; None if they do not repeat soon."""
+    steps_to = {}
+    while entry not in steps_to:
+        if len(steps_to) in (length, _STEPS_TO_FIND_A_CYCLE):
+            return entry if len(steps_to) == length else None
+        steps_to[entry] = len(steps_to)
+        states = zip(recurrences, json.loads(entry) or itertools.repeat(None))
+        entry = _as_json([each.step(state, *map(inputs.get, each.inputs))[0] for each, state in states])
+    cycle = list(steps_to)[steps_to[entry] :]
+    return cycle[(length - steps_to[entry]) % len(cycle)]
+
+
+def _as_json(states: list) -> str:
+    return json.dumps(states, sort_keys=True)
+
+
 def _settle(cut: OrderedSeries, recurrences: Sequence[Recurrence], checked: DataFrame) -> tuple[DataFrame, str]:
     """Run stale blocks again until each stretch starts where the one before it ends.
 
@@ -170,7 +224,7 @@ def _settle(cut: OrderedSeries, recurrences: Sequence[Recurrence], checked: Data
             return checked, _in_blocks(redone)
         redone |= due
         ends = _find_ends(_entered(cut.where(_in_blocks(due)), checked), recurrences)
-        checked = _linked(cut, union_all(checked.where(f"NOT {_in_blocks(due)}"), ends))
+        checked = _linked(cut, recurrences, union_all(checked.where(f"NOT {_in_blocks(due)}"), ends))
 
 
 def _in_blocks(numbers: set[int]) -> str:

@@ -7,6 +7,7 @@ Averages" (2001), and Valcu, "Using the Heikin-Ashi Technique" (2004). No value
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from tickframe.operators.bars import PRICES
 from tickframe.operators.fold import Recurrence
@@ -43,6 +44,14 @@ def crossover(series: OrderedSeries, line: str, other: str) -> OrderedSeries:
     return compared.derive(crossover=change_of_side(side, "_side_before")).drop("_side_before")
 
 
+def previous_cross(state: Sequence[int] | None, line: float | None, other: float | None) -> tuple[tuple, int]:
+    """A step for use inside recurrences, which gives the ``crossover`` of the bar before."""
+    side_before, cross_before = state or (0, 0)
+    gap = 0 if line is None or other is None else line - other
+    side = (gap > TOLERANCE) - (gap < -TOLERANCE)
+    return (side or side_before, side if side == -side_before else 0), cross_before
+
+
 def heikin_ashi(passes: int = 3) -> Recurrence:
     """Replaces the four prices by their Heikin-Ashi smoothing, each pass working on the one before."""
 

@@ -43,9 +43,13 @@ def fills(positions: OrderedSeries, account: Account = DEFAULT_ACCOUNT) -> DataF
 
 
 def equity_curve(positions: OrderedSeries, account: Account = DEFAULT_ACCOUNT) -> OrderedSeries:
-    """Add ``holding``, ``cash``, the ``value`` at each close, and ``drawdown`` and ``max_drawdown`` in percent."""
+    """Add ``holding``, ``cash``, the ``value`` at each close, and ``drawdown`` and ``max_drawdown`` in percent.
+
+    A cut series is stored first, so that the passes for these totals read a few columns and repeat no rule.
+    """
     outlay = f"traded * open + abs(traded) * {_commission('open', account)}"
-    paid = _with_trades(positions).running(spent=running_sum(outlay))
+    narrow = positions.keep("open", "close", "position").reusable()
+    paid = _with_trades(narrow).reusable().running(spent=running_sum(outlay))
     valued = paid.derive(cash=f"{account.cash} - spent", value="cash + holding * close")
     peaked = valued.running(peak=running_max(f"greatest(value, {account.cash})"))
     drawn = peaked.derive(drawdown="try_divide(100 * (peak - value), peak)")

@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickframe.frames import project
 from tickframe.functions.codes import sign_label
 from tickframe.operators import indicators
 from tickframe.operators.bars import PRICES, align_timeframes, resample
 from tickframe.operators.fold import Recurrence, fold
+from tickframe.operators.indicators import previous_cross
 from tickframe.operators.series import OrderedSeries, previous, running_last
 from tickframe.session import materialize
 
@@ -31,6 +33,9 @@ REVERSAL_RULES = {
     "mama": (indicators.mesa_averages(), "mama", "fama"),
 }
 
+# The indicators of the two-timeframe strategy.
+_SMOOTHING, _ENTRY_LINE, _EXIT_LINE = indicators.heikin_ashi(), indicators.parabolic_sar(), indicators.ema("ema_period")
+
 _CANDLE_SIGNAL = "CASE WHEN close < open AND was_up THEN -1 WHEN close > open AND NOT was_up THEN 1 ELSE 0 END"
 
 
@@ -73,8 +78,7 @@ def signal_changes(positions: OrderedSeries) -> DataFrame:
 
 def smoothed_bars(bars: OrderedSeries, widths: Sequence[int] = (FAST_MINUTES, SLOW_MINUTES)) -> OrderedSeries:
     """Gap-free bars of each width after three passes of Heikin-Ashi, as the strategies receive them."""
-    resampled = materialize(resample(bars, widths).drop("volume"))
-    return fold(OrderedSeries.of(resampled, ["symbol", "minutes"], ["start"]), indicators.heikin_ashi())
+    return fold(_resampled(bars, widths), _SMOOTHING)
 
 
 def two_timeframe_positions(bars: OrderedSeries, ema_periods: Sequence[int] = (21,)) -> OrderedSeries:
@@ -83,34 +87,40 @@ def two_timeframe_positions(bars: OrderedSeries, ema_periods: Sequence[int] = (2
     When flat, it follows the cross of close and stop-and-reverse line on the hourly bar before the
     current one. It leaves when the moving average crossed the close against it on the previous bar.
     """
-    smoothed = materialize(smoothed_bars(bars).to_frame())
+    hourly_entries = Recurrence(_smooth_and_signal, ["minutes", *PRICES], f"{_SMOOTHING.outputs}, entry_signal INT")
+    smoothed = materialize(fold(_resampled(bars, (FAST_MINUTES, SLOW_MINUTES)), hourly_entries).to_frame())
     fast, slow = (smoothed.where(f"minutes = {width}") for width in (FAST_MINUTES, SLOW_MINUTES))
-    hourly = fold(OrderedSeries.of(slow, ["symbol"], ["start"]), indicators.parabolic_sar())
-    entries = _with_previous_cross(hourly, "close", "sar", "entry_signal").project("symbol", "start", "entry_signal")
-    aligned = project(
-        align_timeframes(fast, FAST_MINUTES, entries, SLOW_MINUTES),
-        "symbol",
-        "start",
-        "open",
-        "close",
-        entry_signal="ifnull(slow.entry_signal, 0)",
-    )
-    series = OrderedSeries.of(materialize(aligned), ["symbol"], ["start"]).branch("ema_period", ema_periods)
-    signalled = _with_previous_cross(fold(series, indicators.ema("ema_period")), "ema", "close", "exit_signal")
-    return fold(signalled, Recurrence(_enter_or_leave, ["entry_signal", "exit_signal"], "position INT"))
+    aligned = align_timeframes(fast, FAST_MINUTES, slow.select("symbol", "start", "entry_signal"), SLOW_MINUTES)
+    signalled = project(aligned, "symbol", "start", "open", "close", entry_signal="ifnull(slow.entry_signal, 0)")
+    # The period is a key before the series are dealt out, so a grid on a single symbol still uses all cores.
+    grid = materialize(signalled).withColumn("ema_period", F.explode(F.lit(list(ema_periods))))
+    trading = Recurrence(_enter_or_leave, ["close", "ema_period", "entry_signal"], "exit_signal INT, position INT")
+    return fold(OrderedSeries.of(grid, ["symbol", "ema_period"], ["start"]), trading)
+
+
+def _resampled(bars: OrderedSeries, widths: Sequence[int]) -> OrderedSeries:
+    return OrderedSeries.of(materialize(resample(bars, widths).drop("volume")), ["symbol", "minutes"], ["start"])
 
 
-def _enter_or_leave(position: int | None, entry_signal: int, exit_signal: int) -> tuple[int, tuple[int]]:
+def _smooth_and_signal(state: Sequence | None, minutes: int, *prices: float) -> tuple[tuple, tuple]:
+    smoothing, trailing, crossing = state or (None, None, None)
+    smoothing, (opening, high, low, close) = _SMOOTHING.step(smoothing, *prices)
+    entry_signal = None
+    if minutes == SLOW_MINUTES:
+        trailing, stop = _ENTRY_LINE.step(trailing, high, low)
+        crossing, entry_signal = previous_cross(crossing, close, stop and stop[0])
+    return (smoothing, trailing, crossing), (opening, high, low, close, entry_signal)
+
+
+def _enter_or_leave(state: Sequence | None, close: float, ema_period: int, entry_signal: int) -> tuple[tuple, tuple]:
+    averaging, crossing, position = state or (None, None, 0)
+    averaging, (average,) = _EXIT_LINE.step(averaging, close, ema_period)
+    crossing, exit_signal = previous_cross(crossing, average, close)
     if not position:
         position = entry_signal
     elif exit_signal == position:
         position = 0
-    return position, (position,)
-
-
-def _with_previous_cross(series: OrderedSeries, line: str, other: str, name: str) -> OrderedSeries:
-    crossed = indicators.crossover(series, line, other).running(**{name: running_last("crossover").before()})
-    return crossed.derive(**{name: f"ifnull({name}, 0)"})
+    return (averaging, crossing, position), (exit_signal, position)
 
 
 def _of_own_rule(rules: Sequence[str], measure: str) -> str:

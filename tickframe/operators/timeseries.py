@@ -34,12 +34,17 @@ def fill_gaps(series: OrderedSeries, seconds: int, values: Sequence[str]) -> Dat
     """Put a series whose times are multiples of ``seconds`` on a complete grid.
 
     A missing slot repeats the ``values`` of the latest row and has ``filled`` set. The struct ``before``
-    holds the values of the slot before, and is null in the first.
+    holds the values of the slot before, and is null in the first. Long gaps are unfolded by all cores.
     """
     (time,) = series.order
     slot = f"unix_seconds({time}) DIV {seconds}"
     first_slot = f"ifnull(unix_seconds(before.{time}) DIV {seconds} + 1, {slot})"
-    slots = explode_range(series.running(before=previous(time, *values)).to_frame(), "_slot", first_slot, slot)
+    rows = series.running(before=previous(time, *values)).to_frame()
+    is_long = f"{slot} - {first_slot} >= {_STEPS_PER_STRETCH}"
+    slots = union_all(
+        explode_range(rows.where(f"NOT ({is_long})"), "_slot", first_slot, slot),
+        explode_range(rows.where(is_long), "_slot", first_slot, slot, spread=True),
+    )
     return project(
         derive(slots, filled=f"_slot < {slot}"),
         *series.keys,
