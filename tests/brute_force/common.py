@@ -141,31 +141,32 @@ def clock(first, last, seconds):
         first += timedelta(seconds=seconds)
 
 
-def lake_name(symbol):
+def lake_name(symbol, current_year=2020):
     if match := re.fullmatch(r"([^-]+)-PERP", symbol):
         return match[1] + "USDP"
     match = re.fullmatch(r"([^-]+)-(?:\d\d(\d\d))?(\d\d)\d\d", symbol)
     if match and 1 <= int(match[3]) <= 12:
-        return match[1] + MONTHS[int(match[3]) - 1] + (match[2] or "20")
+        return match[1] + MONTHS[int(match[3]) - 1] + (match[2] or str(current_year)[2:])
     return symbol
 
 
-def instrument_name(symbol):
+def instrument_name(symbol, current_year=2020):
+    suffixes = _SUFFIXES[current_year]
     base, separator, rest = re.fullmatch(r"([A-Z0-9]*)(.?)(.*)", symbol or "", re.DOTALL).groups()
     if base and separator == "_" and re.fullmatch("[A-Z0-9]+", rest):
         return base + rest
-    return base + _SUFFIXES[rest] if base and separator == "-" and rest in _SUFFIXES else None
+    return base + suffixes[rest] if base and separator == "-" and rest in suffixes else None
 
 
-def _expiry_suffixes():
+def _expiry_suffixes(current_year):
     for year in (2019, 2020, 2021):
         for month in range(1, 13):
             for weekday in (calendar.MONDAY, calendar.FRIDAY):
                 day = date(year, month, max(week[weekday] for week in calendar.monthcalendar(year, month)))
-                yield day.strftime("%m%d" if year == 2020 else "%Y%m%d"), MONTHS[month - 1] + day.strftime("%y")
+                yield day.strftime("%m%d" if year == current_year else "%Y%m%d"), MONTHS[month - 1] + day.strftime("%y")
 
 
-_SUFFIXES = {"PERP": "USDP", **dict(_expiry_suffixes())}
+_SUFFIXES = {year: {"PERP": "USDP", **dict(_expiry_suffixes(year))} for year in (2019, 2020, 2021)}
 
 
 def current_listings(tables):

@@ -3,7 +3,7 @@
 # The futures month codes, January to December.
 MONTH_LETTERS = "FGHJKMNQUVXZ"
 
-# Venues leave the year out of the symbols that expire in the current one.
+# Venues leave the year out of the symbols that expire in the current one. Jobs take it as ``year``.
 CURRENT_YEAR = 2020
 
 
@@ -18,25 +18,37 @@ def lake_name(symbol: str, year: int = CURRENT_YEAR) -> str:
         ELSE {symbol} END"""
 
 
+def calendar_years(year: int) -> range:
+    """The three years whose expiries the desk knows during ``year``: 2019 to 2021, and beyond them those around it."""
+    middle = CURRENT_YEAR if abs(year - CURRENT_YEAR) <= 1 else year
+    return range(middle - 1, middle + 2)
+
+
 def instrument_name(symbol: str, year: int = CURRENT_YEAR) -> str:
     """The name under which the desk trades a market, or null if it does not trade that kind.
 
     Perpetuals are named as in the lake and spot pairs lose their underscore. A future has a name only
-    if it expires on the last Friday or last Monday of a month, in ``year`` or a year next to it.
+    if it expires on the last Friday or last Monday of a month, in ``year`` or another year of the calendar.
     """
+    other_years = "|".join(str(other) for other in calendar_years(year) if other != year)
     expiry = f"to_date(try_to_timestamp({_expiry_digits(symbol, year)}, 'yyyyMMdd'))"
     is_standard = f"weekday({expiry}) IN (0, 4) AND month(date_add({expiry}, 7)) != month({expiry})"
     return rf"""CASE
         WHEN {symbol} RLIKE r'^[A-Z0-9]+-PERP\z' THEN {_perpetual_name(symbol)}
         WHEN {symbol} RLIKE r'^[A-Z0-9]+_[A-Z0-9]+\z' THEN replace({symbol}, '_', '')
-        WHEN {symbol} RLIKE r'^[A-Z0-9]+-({year - 1}|{year + 1})?\d{{4}}\z'
+        WHEN {symbol} RLIKE r'^[A-Z0-9]+-({other_years})?\d{{4}}\z'
             THEN IF({is_standard}, {_future_name(symbol, year)}, NULL)
         END"""
 
 
-def instrument_label(symbol: str) -> str:
+def instrument_label(symbol: str, year: int = CURRENT_YEAR) -> str:
     """The instrument name for display: empty text where a market has none."""
-    return f"coalesce({instrument_name(symbol)}, '')"
+    return f"coalesce({instrument_name(symbol, year)}, '')"
+
+
+def venue_symbol(name: str, year: int = CURRENT_YEAR) -> str:
+    """A market's symbol as the venue spells it during ``year``: ``BTC-20210326`` is ``BTC-0326`` in 2021."""
+    return rf"regexp_replace({name}, r'^([A-Z0-9]+-){year}(\d{{4}})\z', '$1$2')"
 
 
 def _perpetual_name(symbol: str) -> str:

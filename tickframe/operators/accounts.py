@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.frames import derive, project
 from tickframe.functions.numbers import EXACT, exact, exact_or_zero, half_even, known
-from tickframe.functions.symbols import instrument_label
+from tickframe.functions.symbols import CURRENT_YEAR, instrument_label
 from tickframe.operators.series import OrderedSeries, previous
 from tickframe.sources.json_text import parse_object
 
@@ -38,14 +38,14 @@ def wallet_view(polls: DataFrame) -> DataFrame:
     )
 
 
-def position_view(polls: DataFrame) -> DataFrame:
+def position_view(polls: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """Every held position at each poll: prices to five decimals, and profits to the cent."""
     return project(
         project(polls, "polled_at", "subaccount", f"inline({_HELD})"),
         "polled_at",
         "subaccount",
         "future AS symbol",
-        f"{instrument_label('future')} AS instrument",
+        f"{instrument_label('future', year)} AS instrument",
         "side",
         "net_size",
         "open_size",

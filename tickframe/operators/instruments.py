@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickframe.frames import aggregate, derive, latest_per_key, project, union_all
 from tickframe.functions.numbers import exact, known
-from tickframe.functions.symbols import instrument_label, instrument_name
+from tickframe.functions.symbols import CURRENT_YEAR, instrument_label, instrument_name, lake_name, venue_symbol
 from tickframe.functions.times import iso_time
 
 IS_FUTURE = "exchange = 'ftx' AND type IN ('perpetual', 'future')"
@@ -38,7 +38,13 @@ def current_listings(listings: DataFrame) -> DataFrame:
     return latest_per_key(listings, ["exchange", "name"], ["fetched_at"])
 
 
-def archive_plan(listings: DataFrame, subaccounts: DataFrame) -> DataFrame:
+def names_in_year(markets: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
+    """Add what each ``market`` is called during a year: by the venue, by the desk (else empty) and in the lake."""
+    spelled = derive(markets, current_year=str(year), symbol=venue_symbol("market", year))
+    return derive(spelled, instrument=instrument_label("symbol", year), lake_name=lake_name("symbol", year))
+
+
+def archive_plan(listings: DataFrame, subaccounts: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """The markets that each day's lists put up for archiving the day before; unnamed ones are skipped.
 
     Futures count while live, and once more on the day they expire. Spot markets count if the desk
@@ -55,13 +61,14 @@ def archive_plan(listings: DataFrame, subaccounts: DataFrame) -> DataFrame:
     future = f"(({IS_LIVE_FUTURE}) OR ({just_expired})) AND (enabled OR expiry_date >= archive_date)"
     spot = f"exchange = 'gateio' AND (is_traded OR name = '{_BENCHMARK_SPOT_MARKET}')"
     chosen = project(judged.where(f"({future}) OR ({spot})"), "archive_date", "exchange", market="name").distinct()
-    return derive(chosen, instrument=instrument_name("market"), action="IF(instrument IS NULL, 'skip', 'archive')")
+    named = derive(chosen, instrument=instrument_name("market", year))
+    return derive(named, action="IF(instrument IS NULL, 'skip', 'archive')")
 
 
-def market_list(listings: DataFrame) -> DataFrame:
+def market_list(listings: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """All perpetuals and futures, live and expired, as last listed."""
-    futures = current_listings(listings).where(IS_FUTURE)
-    return project(futures, "name AS market", f"{instrument_name('name')} AS instrument", "type", "enabled", "expiry")
+    futures = derive(current_listings(listings).where(IS_FUTURE), instrument=instrument_name("name", year))
+    return project(futures, "name AS market", "instrument", "type", "enabled", "expiry")
 
 
 def select_markets(
@@ -71,6 +78,7 @@ def select_markets(
     names: Sequence[str] | None = None,
     active_on: date | None = None,
     expiring_on: date | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """The currently listed markets that have an instrument name and meet every condition that is given.
 
@@ -80,7 +88,7 @@ def select_markets(
         current_listings(listings),
         "exchange",
         "name AS market",
-        instrument=instrument_name("name"),
+        instrument=instrument_name("name", year),
         coin="split(name, '[-_]')[0]",
         type="type",
         enabled="enabled",
@@ -117,12 +125,12 @@ def listing_calendar(markets: DataFrame, listed: DataFrame, first_day: date, las
     return aggregate(days, ["day"], market_count="count(market)", instruments=names)
 
 
-def instrument_master(listings: DataFrame) -> DataFrame:
+def instrument_master(listings: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """What traders need to know of each listed live future: name, tick, lot, fees and size to quote."""
     return project(
         listings.where(IS_LIVE_FUTURE),
         "name AS market",
-        f"{instrument_label('name')} AS instrument",
+        f"{instrument_label('name', year)} AS instrument",
         "type",
         "enabled",
         maker_fee=f"ifnull({known('maker_fee')}, {_UNKNOWN_FEE})",

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from tickframe.frames import aggregate, derive, latest_per_key, project, union_all
 from tickframe.functions.codes import signed
 from tickframe.functions.numbers import exact_notional
-from tickframe.functions.symbols import instrument_name
+from tickframe.functions.symbols import CURRENT_YEAR, instrument_name
 from tickframe.functions.times import plus_seconds
 from tickframe.operators.instruments import IS_LIVE_FUTURE, current_listings
-from tickframe.operators.series import OrderedSeries, running_max
+from tickframe.operators.series import OrderedSeries, running_last, running_max, running_sum
 from tickframe.operators.timeseries import asof_join
 from tickframe.session import materialize
 
@@ -37,29 +37,62 @@ def open_orders(events: DataFrame) -> DataFrame:
     return project(standing.where("list_seq IS NULL OR seq >= list_seq"), *events.columns)
 
 
-def client_ids(updates: DataFrame) -> DataFrame:
+def with_open_counts(events: DataFrame, desk: str) -> DataFrame:
+    """Add to the ``order_events`` the number of ``open_orders`` after each, over all that share the column ``desk``.
+
+    A full list starts a new era of its subaccount. Within an era an event changes the count by what it changes for
+    its order, and the next list takes the whole era's count away again.
+    """
+    order = ["seq", "item"]
+    eras = OrderedSeries.of(events, ["subaccount"], order).running(
+        era=running_max("IF(is_list, seq, NULL)"), era_before=running_max("IF(is_list, seq, NULL)").before()
+    )
+    compared = eras.regroup(eras.rows, ["subaccount", "era", "order_id"], order).derive(
+        is_open="int(order_id IS NOT NULL AND NOT is_gone)"
+    )
+    changed = compared.running(was_open=running_last("is_open").before()).derive(change="is_open - ifnull(was_open, 0)")
+    ended = "IF(era <=> era_before, NULL, struct(subaccount, era_before AS era))"
+    changes = materialize(derive(changed.to_frame(), ended=ended))
+    totals = aggregate(derive(changes, ended="struct(subaccount, era)"), ["ended"], dropped="sum(change)")
+    net = materialize(
+        union_all(changes.where("ended IS NULL"), changes.where("ended IS NOT NULL").join(totals, "ended", "left"))
+    )
+    counted = OrderedSeries.of(net, [desk], order).running(open_orders=running_sum("change - ifnull(dropped, 0)"))
+    return counted.project(*events.columns, "open_orders")
+
+
+def client_ids(updates: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """The numeric ``client_id`` of each order update, with the instrument and trading day that it counts for."""
     return project(
         updates,
         "seq",
-        instrument=instrument_name("symbol"),
+        instrument=instrument_name("symbol", year),
         trading_day=f"to_date({plus_seconds('received_at', -_RESET_SECONDS_AFTER_MIDNIGHT)})",
         client_id=r"IF(client_id RLIKE r'^\d{1,18}\z', bigint(client_id), NULL)",
     ).where("instrument IS NOT NULL")
 
 
-def client_id_high_water(updates: DataFrame) -> DataFrame:
+def client_id_high_water(updates: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """``client_ids`` with ``high_water``, the greatest one used so far for that instrument and day."""
-    series = OrderedSeries.of(materialize(client_ids(updates)), ["instrument", "trading_day"], ["seq"])
+    series = OrderedSeries.of(materialize(client_ids(updates, year)), ["instrument", "trading_day"], ["seq"])
     return series.running(high_water=running_max("ifnull(client_id, 0)")).to_frame()
 
 
-def hedge_markets(listings: DataFrame) -> DataFrame:
+def hedge_markets(listings: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """The live future on which each instrument, as ``symbol``, is hedged."""
-    named = project(current_listings(listings).where(IS_LIVE_FUTURE), "name", symbol=instrument_name("name"))
+    named = project(current_listings(listings).where(IS_LIVE_FUTURE), "name", symbol=instrument_name("name", year))
     return aggregate(named, ["symbol"], market="min(name)")
 
 
+def polls_bearing_on(requests: DataFrame, polls: DataFrame) -> DataFrame:
+    """The successful position polls within the requests' time span, and each subaccount's last one before it."""
+    span = requests.selectExpr("unix_micros(min(requested_at))", "unix_micros(max(requested_at))").first()
+    first, last = (f"timestamp_micros({micros or 0})" for micros in span)
+    answered = project(polls.where("positions IS NOT NULL"), "subaccount", "polled_at", "positions")
+    earlier = latest_per_key(answered.where(f"polled_at < {first}"), ["subaccount"], ["polled_at"])
+    return union_all(earlier, answered.where(f"polled_at BETWEEN {first} AND {last}"))
+
+
 def hedge_decisions(
     requests: DataFrame, markets: DataFrame, holdings: DataFrame, cap: float = HEDGE_CAP, absolute: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickframe.frames import derive, evaluate_once, project, top_per_key
 from tickframe.functions.codes import side_code
 from tickframe.functions.numbers import nearest_multiple, to_units
-from tickframe.functions.symbols import instrument_name
+from tickframe.functions.symbols import CURRENT_YEAR, instrument_name
 from tickframe.functions.times import floor_time
 from tickframe.operators.instruments import current_listings
 from tickframe.operators.series import OrderedSeries, running_max
@@ -60,9 +60,9 @@ def on_tick(trades: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def tape_entries(trades: DataFrame) -> DataFrame:
+def tape_entries(trades: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """Decoded venue trades as entries of their instrument's channel; unnamed markets have no tape."""
-    channel = f"concat('stream:', venue, ':trades:', {instrument_name('market')})"
+    channel = f"concat('stream:', venue, ':trades:', {instrument_name('market', year)})"
     return project(
         evaluate_once(trades, "channel", channel).where("channel IS NOT NULL"),
         "channel",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.frames import project
-from tickframe.functions.symbols import instrument_name
+from tickframe.functions.symbols import CURRENT_YEAR, instrument_name
 from tickframe.operators import accounts, instruments, orders, positions, quoting
 from tickframe.operators.series import OrderedSeries
 from tickframe.session import materialize, output_folder
@@ -36,12 +36,12 @@ def wallet_view(spark: SparkSession, data_dir: str, output: str | None = None) -
     return _published(wallets, "wallets", ["subaccount", "coin"], output_folder(spark, output))
 
 
-def position_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def position_view(spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR) -> DataFrame:
     """Report each subaccount's futures positions at each poll, with their prices and profits.
 
     Flat markets are left out. The dashboards get one envelope per poll, stored in ``messages``.
     """
-    held = accounts.position_view(_polls(spark, data_dir))
+    held = accounts.position_view(_polls(spark, data_dir), year)
     return _published(held, "positions", ["symbol", "subaccount"], output_folder(spark, output))
 
 
@@ -83,7 +83,7 @@ def account_summary(spark: SparkSession, data_dir: str, output: str | None = Non
     return _published(summary, "account", ["is_total", "subaccount"], output_folder(spark, output))
 
 
-def maker_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def maker_stats(spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR) -> DataFrame:
     """Report how the desk is doing on the venue's quoting checks, on which its awards depend.
 
     A row per poll and market, with the share and number of checks passed today and this month. The dashboards
@@ -94,7 +94,7 @@ def maker_stats(spark: SparkSession, data_dir: str, output: str | None = None) -
     per_instrument = project(
         stats,
         "polled_at",
-        channel=f"concat('{_TRADER_CHANNEL}', {instrument_name('market')})",
+        channel=f"concat('{_TRADER_CHANNEL}', {instrument_name('market', year)})",
         payload=comma_joined(["month_bbo_pct", "month_deep_pct"]),
     )
     write_table(per_instrument.where("channel IS NOT NULL"), f"{folder}/instrument_messages")
@@ -121,13 +121,13 @@ def market_volume_ranking(spark: SparkSession, data_dir: str, output: str | None
     return ranking
 
 
-def client_id_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_id_high_water(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Follow each instrument's client order ids through the trading day.
 
     A row per order update, with the greatest id so far. The venue rejects an id that was used before, so a
     trader that restarts must begin above it.
     """
-    return orders.client_id_high_water(ftx.order_updates(_messages(spark, data_dir)))
+    return orders.client_id_high_water(ftx.order_updates(_messages(spark, data_dir)), year)
 
 
 def running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
