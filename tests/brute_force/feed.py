@@ -1,5 +1,6 @@
 """Jobs that read the market feed or the market lists."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
 from types import SimpleNamespace
 
@@ -14,6 +15,7 @@ from tests.brute_force.common import (
     json_integer,
     json_number,
     json_object,
+    lake_name,
     mean,
     ratio,
     update_kind,
@@ -207,3 +209,21 @@ def archive_backfill_calendar(tables):
             name for name, since, until in spans if not (since and since.date() > day or until and until.date() < day)
         ]
         yield day, len(names), ",".join(sorted(filter(None, names)))
+
+
+def archive_nightly_run(tables):
+    books, trades = (
+        grouped(rows(tables), lambda row: (row[1].date(), *row[2:4])) for rows in (archive_books, archive_trades)
+    )
+    for *key, instrument, action in archive_daily_plan(tables):
+        own_books, own_trades = books.get(tuple(key), []), trades.get(tuple(key), [])
+        status = "skipped" if action == "skip" else "archived" if own_books else "empty"
+        levels = sum(price is not None for row in own_books for price in row[5::2])
+        yield *key, instrument, status, len(own_books), levels, len(own_trades), sum(row[-1] for row in own_trades)
+
+
+def instrument_names_by_year(tables):
+    for exchange, market in current_listings(tables):
+        for year in (2019, 2020, 2021):
+            symbol = market.replace(f"-{year}", "-") if re.fullmatch(rf"[A-Z0-9]+-{year}\d{{4}}", market) else market
+            yield exchange, market, year, symbol, instrument_name(symbol, year) or "", lake_name(symbol, year)

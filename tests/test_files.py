@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, csv_records, rows_of
 from tickframe.plans import bars, books, order_logs
 from tickframe.sources.text_files import read_lines
+from tickframe.sources.vendor_csv import read_bar_csv
 
 HEADER = "2020-03-01 10:00:00.0,orderid,price,size,fillqty,action,state,side,leavesqty,sym,a,b,c,d,e"
 
@@ -100,3 +101,29 @@ def test_bar_layouts_differ_in_time_and_in_what_an_empty_cell_means(spark, tmp_p
     ) == [("epoch_ms", *bar, None), ("positional", *bar, 0)]
     with pytest.raises(FileNotFoundError):
         bars.load_bar_csv(spark, f"{tmp_path}/epoch_ms")
+
+
+@pytest.mark.parametrize(
+    "job", [order_logs.clean_log_folder, order_logs.upload_log_folder, order_logs.watch_log_folder]
+)
+def test_logs_that_spark_cannot_see_are_reported(spark, tmp_path, job):
+    hidden = [".c/om.log", "_old/deep/om.log", "b/_x_om.csv"]
+    folder = write(
+        tmp_path / "logs", dict.fromkeys([*hidden, "a/om.log", "_notes.txt"], [HEADER, log_line("01.0", "new")])
+    )
+    with pytest.warns(UserWarning, match="3 hidden order logs"):
+        result = job(spark, folder, f"{tmp_path}/out")
+    assert set(rows_of(result.select("source_file"))) == {("a/om.log",)}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/not_loaded"), zip(hidden))
+
+
+def test_a_failed_upload_is_reported_once_however_often_it_is_tried(spark, tmp_path):
+    folder = write(tmp_path / "logs", {"a/om.log": [HEADER, log_line("01.0", "new"), "cut,off"]})
+    for _ in range(2):
+        order_logs.upload_log_folder(spark, folder, f"{tmp_path}/out")
+    assert [record["source_file"] for record in csv_records(tmp_path / "out" / "errors")] == ["a/om.log"]
+
+
+def test_bars_of_an_empty_symbol_keep_it(spark, tmp_path):
+    folder = write(tmp_path, {"symbol=__HIVE_DEFAULT_PARTITION__/bars.csv": ["header", "0,1,2,3,1,5"]})
+    assert rows_of(read_bar_csv(spark, folder, "epoch_ms").select("symbol")) == [("",)]

@@ -10,8 +10,8 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tickframe.plans import archive, lake
-from tickframe.sources.lake import Layer, raw_layer
-from tickframe.sources.loads import DELTA_LOAD, INITIAL_LOAD
+from tickframe.sources.lake import Layer, archive_layer, feature_layer, intermediate_layer, raw_layer, read_raw
+from tickframe.sources.loads import DELTA_LOAD, INITIAL_LOAD, due_folders
 
 BOOK = """seq BIGINT, time TIMESTAMP, exchange STRING, symbol STRING,
     BidPrice0 DOUBLE, BidSize0 DOUBLE, BidPrice1 DOUBLE, BidSize1 DOUBLE,
@@ -59,7 +59,9 @@ def test_a_delta_load_opens_and_rewrites_only_recent_days_and_new_symbols(spark,
 
     for _ in range(2):
         lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder)
-        features = lake.load_book_features(spark, DELTA_LOAD, folder)
+        written = lake.load_book_features(spark, DELTA_LOAD, folder)
+        assert {Path(file).parent.name for file in written.inputFiles()}.isdisjoint(["day=7", "day=8"])
+        features = feature_layer(folder, "book").read(spark)
         loaded = features.where("bucket_size = '60_second_bucketing'").groupBy("symbol", "day", "load_type").count()
         days = {"BTCUSDP": [7, 8, 9, 10, 11], "ETHUSDP": [8, 12], "XRPH20": [2, 10]}
         assert_same_rows(
@@ -83,14 +85,15 @@ def test_a_delta_load_makes_up_for_one_that_died_while_committing(spark, tmp_pat
     lake.load_book_intermediate(spark, INITIAL_LOAD, raw, folder)
     raw_layer(raw).write(snapshots(spark, {"BTC-PERP": [6, 10], "ETH-PERP": [2, 10]}))
 
-    def commit_only_the_last_day(layer, rows, in_place):
+    def commit_only_the_last_day(layer, rows, in_place=False):
         replace_days(layer, rows.where("day = 10"), in_place)
         raise OSError("a made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
         patch.setattr(Layer, "replace_days", commit_only_the_last_day)
         lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder)
-    layer = lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder)
+    lake.load_book_intermediate(spark, DELTA_LOAD, raw, folder)
+    layer = intermediate_layer(folder).read(spark)
     expected = [(1, INITIAL_LOAD), *((day, DELTA_LOAD) for day in (5, 6, 10, 2, 10))]
     assert_same_rows(layer.select("day", "load_type"), expected * 2)
 
@@ -106,7 +109,8 @@ def test_raw_folders_may_be_named_by_bare_values(spark, tmp_path):
     for day in (1, 10):
         snapshots(spark, {"BTC-PERP": [day]}).coalesce(1).write.parquet(f"{tmp_path}/raw/ftx/BTC-PERP/2020/3/{day}")
     lake.load_book_intermediate(spark, INITIAL_LOAD, f"{tmp_path}/raw", f"{tmp_path}/lake")
-    layer = lake.load_book_intermediate(spark, DELTA_LOAD, f"{tmp_path}/raw", f"{tmp_path}/lake")
+    lake.load_book_intermediate(spark, DELTA_LOAD, f"{tmp_path}/raw", f"{tmp_path}/lake")
+    layer = intermediate_layer(f"{tmp_path}/lake").read(spark)
     assert_same_rows(layer.select("day", "load_type"), [(1, INITIAL_LOAD), (10, DELTA_LOAD)] * 2)
 
 
@@ -145,7 +149,8 @@ def test_the_archiver_replaces_only_the_days_it_is_asked_for_and_feeds_the_lake(
     everything = rows_of(archive.archive_trades(spark, sample.folder, str(tmp_path)))
     before, set_aside = data_files(tmp_path), rows_of(spark.read.parquet(f"{tmp_path}/undecodable"))
     rerun = archive.archive_trades(spark, sample.folder, str(tmp_path), [date(2020, 3, 1)], ["BTCUSDP"])
-    assert_same_rows(rerun, everything)
+    assert_same_rows(rerun, [row for row in everything if (row[1].date(), row[4]) == (date(2020, 3, 1), "BTCUSDP")])
+    assert_same_rows(archive_layer(f"{tmp_path}/trades").read(spark).select(rerun.columns), everything)
     assert set_aside
     assert_same_rows(spark.read.parquet(f"{tmp_path}/undecodable"), set_aside)
     replaced = {file.parent.relative_to(tmp_path).as_posix() for file in before - data_files(tmp_path)}
@@ -174,3 +179,19 @@ def test_vendor_files_are_read_by_their_header(spark, tmp_path):
     features = lake.load_vendor_books(spark, f"{tmp_path}/csv", f"{tmp_path}/lake")
     shown = features.select("exchange", "symbol", "count_events", "spread_mean", "spread_std", "book_imbalance_mean")
     assert_same_rows(shown, [("ftx", "BTC-PERP", 3, 2, math.sqrt(2), 0.75)] * 3)
+
+
+def test_a_delta_load_lists_only_the_raw_days_that_are_due(spark, tmp_path):
+    raw, folder = f"{tmp_path}/raw", f"{tmp_path}/lake"
+    raw_layer(raw).write(snapshots(spark, {"BTC-PERP": range(1, 9), "BTC/USD": range(1, 9), "BTC_USDT": range(1, 9)}))
+    lake.load_book_intermediate(spark, INITIAL_LOAD, raw, folder)
+    for symbols, count in ((None, 3), (["BTC_USDT", "BTC/USD"], 2)):
+        due = due_folders(spark, intermediate_layer(folder), DELTA_LOAD, symbols)
+        listed = sorted(Path(file).parent.name for file in read_raw(spark, raw, only=due).inputFiles())
+        assert listed == ["day=7"] * count + ["day=8"] * count
+
+
+def test_a_load_names_futures_by_the_year_that_it_is_given(spark, tmp_path):
+    raw_layer(f"{tmp_path}/raw").write(snapshots(spark, {"BTC-0326": [1]}))
+    layer = lake.load_book_intermediate(spark, INITIAL_LOAD, f"{tmp_path}/raw", f"{tmp_path}/lake", ["BTC-0326"], 2021)
+    assert rows_of(layer.select("symbol")) == [("BTCH21",)] * 2

@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.frames import derive, project
-from tickframe.functions.symbols import instrument_name
+from tickframe.frames import aggregate, derive, project, union_all
+from tickframe.functions.book import SIDES
+from tickframe.functions.numbers import known
+from tickframe.functions.symbols import CURRENT_YEAR, instrument_name
 from tickframe.operators import features, instruments
-from tickframe.operators.ladders import replay_ladders
+from tickframe.operators.daily_replay import book_messages, messages_for_days
+from tickframe.operators.ladders import replay_depth_sums, replay_ladders
 from tickframe.operators.series import OrderedSeries
 from tickframe.operators.snapshots import to_wide
 from tickframe.operators.trades import flagged_trades
-from tickframe.session import materialize, output_folder
-from tickframe.sources.feed import TIMED_KINDS, decode_feed, feed_entries, invalid_lines, may_be_trades
-from tickframe.sources.lake import DAY_PARTS, PARTITION_DATE, archive_layer, read_raw
+from tickframe.session import materialize, output_folder, scratch_scope
+from tickframe.sources.feed import decode_feed, feed_entries, invalid_lines, may_be_trades, may_bear_on
+from tickframe.sources.lake import archive_layer, read_raw
 from tickframe.sources.market_files import read_listing_times, read_market_list
-from tickframe.sources.reports import append_new, write_csv, write_table
+from tickframe.sources.reports import append_new, write_csv, write_run_report, write_table
 from tickframe.sources.tables import MARKET, read_for_parsing, read_table
+from tickframe.streaming.outputs import CurrentTable
 
 ARCHIVE_DEPTH = 20
 
+_STORED_COUNTS = {
+    "book_rows": "count(levels)",
+    "stored_levels": "sum(levels)",
+    "trade_rows": "count(liquidation)",
+    "liquidations": "count_if(liquidation)",
+}
+
 
 def feed_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Make the raw feed queryable, with a typed row for each book entry and each other line.
@@ -43,18 +55,16 @@ def archive_trades(
     output: str | None = None,
     days: Sequence[date] | None = None,
     names: Sequence[str] | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Extract the trades from the feed into the archive, a folder per instrument and day.
 
     A trade is a ``liquidation`` if a liquidation message of its market names it at any time. ``days`` and the
-    instrument ``names`` narrow the run, and a rerun replaces just the days that it writes. Lines that could
-    have been trades but cannot be read are kept in ``undecodable``.
+    instrument ``names`` narrow the run, which replaces and returns just the days that it covers. Lines that could
+    have been its trades but cannot be read are kept in ``undecodable``.
     """
-    folder = output_folder(spark, output)
-    candidates = may_be_trades(_archived_lines(spark, data_dir, names))
-    messages = _set_undecodable_aside(materialize(decode_feed(candidates).drop("bids", "asks")), folder)
-    columns = ("trade_id", "price", "size", "side", "liquidation")
-    return _store(flagged_trades(messages), columns, f"{folder}/trades", days)
+    run = _ArchiveRun(output_folder(spark, output), days, names, year)
+    return run.store_trades(run.decode(may_be_trades(_archived_lines(spark, data_dir, names, year))))
 
 
 def archive_books(
@@ -64,16 +74,60 @@ def archive_books(
     days: Sequence[date] | None = None,
     names: Sequence[str] | None = None,
     depth: int = ARCHIVE_DEPTH,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Store by instrument and day the best levels of the book after every snapshot, delta and trade.
 
-    ``days`` and the instrument ``names`` narrow what is stored; books are always replayed from the start.
+    ``days`` and the instrument ``names`` narrow the run. It then replays only those days, starting from the
+    ``ladders`` that an earlier day left in the output.
+    """
+    run = _ArchiveRun(output_folder(spark, output), days, names, year)
+    lines = _archived_lines(spark, data_dir, names, year)
+    return run.store_books(lines, run.decode(lines), depth)
+
+
+def archive_day(
+    spark: SparkSession,
+    data_dir: str,
+    day: date,
+    output: str | None = None,
+    names: Sequence[str] | None = None,
+    year: int = CURRENT_YEAR,
+) -> DataFrame:
+    """Do one night's work: archive the books and trades of a day for the markets that its plan chooses.
+
+    A row per planned market, or per market of the instruments in ``names``, says whether it was ``archived``,
+    ``empty`` or ``skipped``, with counts read back from the archive. The same rows go to ``reports`` as CSV. Other
+    days' files are left alone, and a rerun replaces its own.
     """
+    run = _ArchiveRun(output_folder(spark, output), [day], names, year)
+    planned = archive_daily_plan(spark, data_dir, year).where(F.col("archive_date") == day)
+    with scratch_scope() as keep:
+        plan = materialize(derive(_of_instruments(planned, names), symbol="market"))
+        lines = _archived_lines(spark, data_dir, names, year).join(plan, list(MARKET), "left_semi")
+        messages = run.decode(lines)
+        prices = (f"{side}price{level}" for side in SIDES for level in range(ARCHIVE_DEPTH))
+        levels = " + ".join(f"int({known(price)} IS NOT NULL)" for price in prices)
+        stored = union_all(
+            project(run.store_books(lines, messages, ARCHIVE_DEPTH), *MARKET, levels=levels),
+            project(run.store_trades(messages), *MARKET, "liquidation"),
+        )
+        counts = aggregate(stored, MARKET, **_STORED_COUNTS)
+        status = "IF(action = 'skip', 'skipped', IF(book_rows = 0, 'empty', 'archived')) AS status"
+        counted = plan.join(counts, list(MARKET), "left").fillna(0, list(_STORED_COUNTS))
+        report = keep(project(counted, "archive_date", "exchange", "market", "instrument", status, *_STORED_COUNTS))
+    write_run_report(report, f"{run.folder}/reports/{day}")
+    return report
+
+
+def archive_nightly_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
+    """Catch up on the archive: run ``archive_day`` for every day of the plan, oldest first, and return all reports."""
     folder = output_folder(spark, output)
-    messages = _set_undecodable_aside(materialize(decode_feed(_archived_lines(spark, data_dir, names))), folder)
-    books = _books_after(messages, depth).drop("kind")
-    levels = [name for name in books.columns if name not in ("seq", "time", *MARKET)]
-    return _store(books, levels, f"{folder}/book", days, in_place=True)
+    (days,) = archive_daily_plan(spark, data_dir, year).selectExpr("sort_array(collect_set(archive_date))").first()
+    # Without a plan, a run for any day gives the empty report.
+    return union_all(*(archive_day(spark, data_dir, day, folder, year=year) for day in days or [date(year, 1, 1)]))
 
 
 def lookup_archive(
@@ -83,24 +137,41 @@ def lookup_archive(
     first_day: date,
     last_day: date,
     names: Sequence[str] | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
-    """Read some days of archived books or trades, by instrument name; other folders are skipped."""
-    first_partition = dict(zip(DAY_PARTS, first_day.timetuple()), exchange=exchange, instrument=names and names[0])
-    stored = read_raw(spark, archive, like=first_partition)
-    days = stored.where((F.col("exchange") == exchange) & F.expr(PARTITION_DATE).between(first_day, last_day))
-    name = F.expr("instrument" if "instrument" in stored.columns else instrument_name("symbol"))
-    return days if names is None else days.where(name.isin(list(names)))
+    """Read some days of archived books or trades, by instrument name; the files of other days are not listed."""
 
+    def choose(keys: DataFrame) -> DataFrame:
+        named = derive(keys, instrument=f"coalesce({instrument_name('symbol', year)}, symbol)")
+        return _between(_of_instruments(named.where(F.col("exchange") == exchange), names), first_day, last_day)
 
-def feed_to_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, archive, only=choose)
+
+
+def feed_to_minute_features(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Go straight from the raw feed to a row of book and trade features per market and minute.
 
     This gives researchers what the archiver and the lake would, without waiting for either. Book measures are
     averaged over the book as it stood after every message.
     """
-    messages = materialize(decode_feed(_archived_lines(spark, data_dir, None)).drop("line"))
-    books = features.with_book_measures(_books_after(messages, ARCHIVE_DEPTH))
-    return features.minute_features(books, flagged_trades(messages))
+    messages = materialize(decode_feed(_archived_lines(spark, data_dir, None, year)).drop("line"))
+    books = replay_depth_sums(OrderedSeries.of(book_messages(messages).drop("part"), MARKET, ["seq"]), ARCHIVE_DEPTH)
+    return features.minute_features(features.with_book_measures(books), flagged_trades(messages))
+
+
+def instrument_names_by_year(
+    spark: SparkSession, data_dir: str, output: str | None = None, years: Sequence[int] = (2019, 2020, 2021)
+) -> DataFrame:
+    """Show how every listed market is named in each of the ``years``, to check the mapping before a year turns.
+
+    A row per market and ``current_year``, with the venue's symbol, the desk's instrument name and the lake's name.
+    The markets for which the desk has no name are also written to ``unnamed`` as CSV, in a folder per year.
+    """
+    markets = project(read_table(spark, data_dir, "market_listings"), "exchange", market="name").distinct()
+    named = union_all(*(instruments.names_in_year(markets, year) for year in years))
+    unnamed = named.where("instrument = ''").drop("instrument")
+    write_csv(unnamed, f"{output_folder(spark, output)}/unnamed", folder_per=["current_year"])
+    return named
 
 
 def select_markets(
@@ -111,20 +182,21 @@ def select_markets(
     names: Sequence[str] | None = None,
     active_on: date | None = None,
     expiring_on: date | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """List the desk's instruments by type, base coin, name, a day on which they were active, or expiry."""
     listings = read_table(spark, data_dir, "market_listings")
-    return instruments.select_markets(listings, types, coins, names, active_on, expiring_on)
+    return instruments.select_markets(listings, types, coins, names, active_on, expiring_on, year)
 
 
-def archive_daily_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_daily_plan(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Work out the archiver's to-do list: a row per day and market.
 
     Each morning's market lists decide what is archived for the previous day. A market that the desk has no name
     for stays on the list with the action ``skip``, so that the omission can be seen.
     """
     listings = read_table(spark, data_dir, "market_listings")
-    return instruments.archive_plan(listings, read_table(spark, data_dir, "subaccounts"))
+    return instruments.archive_plan(listings, read_table(spark, data_dir, "subaccounts"), year)
 
 
 def archive_backfill_calendar(
@@ -135,6 +207,7 @@ def archive_backfill_calendar(
     last_day: date = date(2020, 4, 2),
     markets_csv: str | None = None,
     listing_times: str | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """List for each day of a past period the futures that traded on it, so that a backfill asks for no others.
 
@@ -145,34 +218,65 @@ def archive_backfill_calendar(
     listings = read_table(spark, data_dir, "market_listings")
     if markets_csv is None:
         markets_csv = f"{folder}/markets"
-        write_csv(instruments.market_list(listings), markets_csv)
+        write_csv(instruments.market_list(listings, year), markets_csv)
     listed = read_listing_times(spark, listing_times) if listing_times else instruments.listing_times(listings)
     calendar = instruments.listing_calendar(read_market_list(spark, markets_csv), listed, first_day, last_day)
     write_csv(calendar.orderBy("day"), f"{folder}/calendar")
     return calendar
 
 
-def _archived_lines(spark: SparkSession, data_dir: str, names: Sequence[str] | None) -> DataFrame:
+@dataclass(frozen=True)
+class _ArchiveRun:
+    """The steps of archiving into ``folder`` some ``days`` of some instruments; None means all."""
+
+    folder: str
+    days: Sequence[date] | None
+    names: Sequence[str] | None
+    year: int
+
+    def __post_init__(self):
+        if self.days is not None and not self.days:
+            raise ValueError("name at least one day, or None for all")
+
+    def decode(self, lines: DataFrame) -> DataFrame:
+        """The messages that bear on the days; lines that cannot be read are set aside."""
+        messages = materialize(decode_feed(may_bear_on(lines, self.days) if self.days else lines))
+        append_new(invalid_lines(messages), f"{self.folder}/undecodable", "seq")
+        return messages.drop("line")
+
+    def store_trades(self, messages: DataFrame) -> DataFrame:
+        return self._store(flagged_trades(messages), ("trade_id", "price", "size", "side", "liquidation"), "trades")
+
+    def store_books(self, lines: DataFrame, messages: DataFrame, depth: int) -> DataFrame:
+        ladders = CurrentTable(lines.sparkSession, f"{self.folder}/ladders")
+        replayed = messages_for_days(lines, messages, self.days, ladders) if self.days else book_messages(messages)
+        books = to_wide(replay_ladders(OrderedSeries.of(replayed, MARKET, ["seq", "part"]), depth), depth)
+        levels = [name for name in books.columns if name not in replayed.columns]
+        return self._store(books, levels, "book", in_place=True)
+
+    def _store(self, rows: DataFrame, measures: Sequence[str], kind: str, in_place: bool = False) -> DataFrame:
+        columns, layer = ("seq", "time", *MARKET, "instrument", *measures), archive_layer(f"{self.folder}/{kind}")
+        named = project(derive(rows, instrument=instrument_name("symbol", self.year)), *columns)
+        if not self.days:
+            return project(_of_instruments(layer.write(named, in_place), self.names), *columns)
+        is_wanted = F.to_date("time").isin(list(self.days))
+        layer.replace_days(named.where(is_wanted), in_place)
+        return project(layer.read(rows.sparkSession, named.schema, self._choose).where(is_wanted), *columns)
+
+    def _choose(self, keys: DataFrame) -> DataFrame:
+        return _between(_of_instruments(keys, self.names), min(self.days), max(self.days))
+
+
+def _archived_lines(spark: SparkSession, data_dir: str, names: Sequence[str] | None, year: int) -> DataFrame:
     """The feed of the markets that have an instrument name, or one of the given ones."""
-    name = F.expr(instrument_name("symbol"))
+    name = F.expr(instrument_name("symbol", year))
     lines = read_for_parsing(spark, data_dir, "feed_messages")
     return lines.where(name.isNotNull() if names is None else name.isin(list(names)))
 
 
-def _set_undecodable_aside(messages: DataFrame, folder: str) -> DataFrame:
-    append_new(invalid_lines(messages), f"{folder}/undecodable", "seq")
-    return messages.drop("line")
+def _of_instruments(rows: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    return rows if names is None else rows.where(F.col("instrument").isin(list(names)))
 
 
-def _books_after(messages: DataFrame, depth: int) -> DataFrame:
-    replayed = project(messages.where(TIMED_KINDS), "seq", "time", *MARKET, "kind", "bids", "asks")
-    return to_wide(replay_ladders(OrderedSeries.of(replayed, MARKET, ["seq"]), depth), depth)
-
-
-def _store(
-    rows: DataFrame, measures: Sequence[str], path: str, days: Sequence[date] | None, in_place: bool = False
-) -> DataFrame:
-    columns = ("seq", "time", *MARKET, "instrument", *measures)
-    named = project(derive(rows, instrument=instrument_name("symbol")), *columns)
-    wanted = named if days is None else named.where(F.to_date("time").isin(list(days)))
-    return project(archive_layer(path).write(wanted, in_place), *columns)
+def _between(keys: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    return keys.withColumns({"first_day": F.lit(first_day), "last_day": F.lit(last_day)})

@@ -5,6 +5,7 @@ that its target already holds, and other symbols in full. Both replace whole day
 can be repeated or restarted, and both record themselves in the column ``load_type``.
 
 Recent means since the day before the most lagging symbol ends, so leave expired markets out of ``symbols``.
+A load lists and returns only the days that it covers. ``year`` is the one that a symbol like ``BTC-0327`` means.
 """
 
 from __future__ import annotations
@@ -13,32 +14,39 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.frames import derive, project
-from tickframe.functions.symbols import lake_name
+from tickframe.functions.symbols import CURRENT_YEAR, lake_name
 from tickframe.functions.times import date_parts
 from tickframe.operators import features
 from tickframe.session import output_folder
 from tickframe.sources.lake import DAY_PARTS, PARTITION_DATE, feature_layer, intermediate_layer, read_raw
-from tickframe.sources.loads import INITIAL_LOAD, LoadType, load, of_symbols
+from tickframe.sources.loads import INITIAL_LOAD, LoadType, due_folders, load, of_symbols
 from tickframe.sources.tables import SCHEMAS, read_table
 from tickframe.sources.vendor_csv import read_book_csv
 
 
 def load_book_intermediate(
-    spark: SparkSession, load_type: LoadType, raw: str, lake: str, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    load_type: LoadType,
+    raw: str,
+    lake: str,
+    symbols: Sequence[str] | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Load raw book folders into the intermediate layer, adding spread, mid price and imbalances."""
-    return refresh_book_intermediate(read_raw(spark, raw), lake, load_type, symbols)
+    due = due_folders(spark, intermediate_layer(lake), load_type, symbols, year)
+    return refresh_book_intermediate(read_raw(spark, raw, only=due), lake, load_type, symbols, year)
 
 
 def load_book_features(
-    spark: SparkSession, load_type: LoadType, lake: str, symbols: Sequence[str] | None = None
+    spark: SparkSession, load_type: LoadType, lake: str, symbols: Sequence[str] | None = None, year: int = CURRENT_YEAR
 ) -> DataFrame:
     """Load the intermediate layer into 10, 30 and 60 second book features."""
-    return refresh_book_features(intermediate_layer(lake).read(spark), lake, load_type, symbols)
+    due = due_folders(spark, feature_layer(lake, "book"), load_type, symbols, year)
+    return refresh_book_features(intermediate_layer(lake).read(spark, only=due), lake, load_type, symbols, year)
 
 
 def load_trade_features(
@@ -48,12 +56,15 @@ def load_trade_features(
     lake: str,
     symbols: Sequence[str] | None = None,
     legacy: bool = False,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Load raw trade folders into 10, 30 and 60 second trade features.
 
     ``legacy`` continues an older layer, whose liquidation columns describe sales.
     """
-    return refresh_trade_features(read_raw(spark, raw, SCHEMAS["market_trades"]), lake, load_type, symbols, legacy)
+    due = due_folders(spark, feature_layer(lake, "trades"), load_type, symbols, year)
+    trades = read_raw(spark, raw, SCHEMAS["market_trades"], due)
+    return refresh_trade_features(trades, lake, load_type, symbols, legacy, year)
 
 
 def load_vendor_books(spark: SparkSession, csv_folder: str, lake: str) -> DataFrame:
@@ -70,16 +81,24 @@ def lookup_features(
     last_day: date,
     seconds: int = 60,
     symbols: Sequence[str] | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
-    """Read stored book and trade features side by side; only the partitions asked for are opened."""
-    book, trades = (feature_layer(lake, kind).read(spark) for kind in ("book", "trades"))
-    return _side_by_side(book, trades, exchange, first_day, last_day, seconds, symbols)
+    """Read stored book and trade features side by side; only the partitions asked for are listed and opened."""
 
+    def choose(keys: DataFrame) -> DataFrame:
+        days = {"first_day": F.lit(first_day), "last_day": F.lit(last_day)}
+        return of_symbols(keys.where(_is_of(exchange, seconds)), symbols, year).withColumns(days)
 
-def book_intermediate_to_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    book, trades = (feature_layer(lake, kind).read(spark, only=choose) for kind in ("book", "trades"))
+    return features.features_side_by_side(book, trades)
+
+
+def book_intermediate_to_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
     """Build both book layers from the snapshot table, and return the stored features."""
     lake = output_folder(spark, output)
-    intermediate = refresh_book_intermediate(_as_raw(spark, data_dir, "book_snapshots"), lake, INITIAL_LOAD)
+    intermediate = refresh_book_intermediate(_as_raw(spark, data_dir, "book_snapshots"), lake, INITIAL_LOAD, year=year)
     return feature_columns(refresh_book_features(intermediate, lake, INITIAL_LOAD)).drop("load_type")
 
 
@@ -92,36 +111,48 @@ def lake_feature_lookup(
     last_day: date = date(2020, 3, 1),
     seconds: int = 60,
     symbols: Sequence[str] | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Build both feature layers from the snapshot and trade tables, and read some of their days side by side."""
     lake = output_folder(spark, output)
-    measured = features.with_book_measures(_under_lake_names(_as_raw(spark, data_dir, "book_snapshots")))
+    measured = features.with_book_measures(_under_lake_names(_as_raw(spark, data_dir, "book_snapshots"), year))
     book = refresh_book_features(measured, lake, INITIAL_LOAD)
-    trades = refresh_trade_features(_as_raw(spark, data_dir, "market_trades"), lake, INITIAL_LOAD)
-    return _side_by_side(book, trades, exchange, first_day, last_day, seconds, symbols)
+    trades = refresh_trade_features(_as_raw(spark, data_dir, "market_trades"), lake, INITIAL_LOAD, year=year)
+    wanted = _is_of(exchange, seconds) & F.expr(PARTITION_DATE).between(first_day, last_day)
+    return features.features_side_by_side(*(of_symbols(layer, symbols, year).where(wanted) for layer in (book, trades)))
 
 
 def refresh_book_intermediate(
-    raw: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None
+    raw: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None, year: int = CURRENT_YEAR
 ) -> DataFrame:
-    """Write what is due of day-partitioned raw snapshots to the intermediate layer, and return the layer."""
-    return load(_under_lake_names(raw), features.with_book_measures, intermediate_layer(lake), load_type, symbols)
+    """Write what is due of day-partitioned raw snapshots to the intermediate layer, and return it as stored."""
+    books = _under_lake_names(raw, year)
+    return load(books, features.with_book_measures, intermediate_layer(lake), load_type, symbols, year)
 
 
 def refresh_book_features(
-    intermediate: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None
+    intermediate: DataFrame,
+    lake: str,
+    load_type: LoadType,
+    symbols: Sequence[str] | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
-    """Write what is due of the intermediate layer to the book feature layer, and return that layer."""
-    return load(intermediate, features.book_features, feature_layer(lake, "book"), load_type, symbols)
+    """Write what is due of the intermediate layer to the book feature layer, and return it as stored."""
+    return load(intermediate, features.book_features, feature_layer(lake, "book"), load_type, symbols, year)
 
 
 def refresh_trade_features(
-    raw: DataFrame, lake: str, load_type: LoadType, symbols: Sequence[str] | None = None, legacy: bool = False
+    raw: DataFrame,
+    lake: str,
+    load_type: LoadType,
+    symbols: Sequence[str] | None = None,
+    legacy: bool = False,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
-    """Write what is due of day-partitioned raw trades to the trade feature layer, and return that layer."""
-    trades = _under_lake_names(derive(raw, market="symbol"))
+    """Write what is due of day-partitioned raw trades to the trade feature layer, and return it as stored."""
+    trades = _under_lake_names(derive(raw, market="symbol"), year)
     per_market = partial(features.trade_features, keys=["exchange", "market", "symbol"], legacy=legacy)
-    return load(trades, per_market, feature_layer(lake, "trades"), load_type, symbols)
+    return load(trades, per_market, feature_layer(lake, "trades"), load_type, symbols, year)
 
 
 def feature_columns(layer: DataFrame) -> DataFrame:
@@ -130,25 +161,12 @@ def feature_columns(layer: DataFrame) -> DataFrame:
     return project(layer, *keys, *(name for name in layer.columns if name not in (*keys, *DAY_PARTS)))
 
 
-def _side_by_side(
-    book: DataFrame,
-    trades: DataFrame,
-    exchange: str,
-    first_day: date,
-    last_day: date,
-    seconds: int,
-    symbols: Sequence[str] | None,
-) -> DataFrame:
-    wanted = (
-        (F.col("exchange") == exchange)
-        & (F.col("bucket_size") == features.bucket_label(seconds))
-        & F.expr(PARTITION_DATE).between(first_day, last_day)
-    )
-    return features.features_side_by_side(*(of_symbols(layer, symbols).where(wanted) for layer in (book, trades)))
+def _is_of(exchange: str, seconds: int) -> Column:
+    return (F.col("exchange") == exchange) & (F.col("bucket_size") == features.bucket_label(seconds))
 
 
-def _under_lake_names(raw: DataFrame) -> DataFrame:
-    return derive(raw, symbol=lake_name("symbol"))
+def _under_lake_names(raw: DataFrame, year: int) -> DataFrame:
+    return derive(raw, symbol=lake_name("symbol", year))
 
 
 def _as_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Decoding of the normalised market feed, one JSON line per message."""
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
 from tickframe.frames import derive, evaluate_once, project
@@ -30,6 +33,12 @@ def may_be_trades(lines: DataFrame) -> DataFrame:
     return lines.where(f"{mentions} OR NOT {is_closed('line')}")
 
 
+def may_bear_on(lines: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Skip, without parsing them, lines that can be neither liquidations nor of these days in any time zone."""
+    near = "|".join(sorted({str(day + timedelta(days=shift)) for day in days for shift in (-1, 0, 1)}))
+    return lines.where(f"{may_hold_string('line', 'liquidation')} OR line RLIKE '{near}'")
+
+
 def decode_feed(lines: DataFrame) -> DataFrame:
     """One typed message per feed line.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +12,12 @@ from tickframe.frames import derive
 from tickframe.functions.times import date_parts
 from tickframe.locations import Location
 from tickframe.session import configure
+from tickframe.sources.day_folders import Choice, DayFolders
 from tickframe.sources.tables import in_utc
 
 DAY_PARTS = ("year", "month", "day")
 PARTITION_DATE = "make_date(year, month, day)"
 
-# Values of some partition columns.
-Partition = Mapping[str, object]
-
-_LISTED_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 @dataclass(frozen=True)
 class Layer:
@@ -40,8 +36,8 @@ class Layer:
     def partitions(self) -> list[str]:
         return [*self.keys, *DAY_PARTS]
 
-    def is_empty(self, spark: SparkSession) -> bool:
-        return not any(name.startswith(f"{self.keys[0]}=") for name in Location(spark, self.path).children())
+    def folders(self, spark: SparkSession) -> DayFolders:
+        return DayFolders(spark, self.path, self.keys)
 
     def write(self, rows: DataFrame, in_place: bool = False) -> DataFrame:
         """Like ``replace_days``, and return the whole layer as stored."""
@@ -68,20 +64,19 @@ class Layer:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def read(self, spark: SparkSession, schema: StructType | None = None, like: Partition | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType | None = None, only: Choice | None = None) -> DataFrame:
         """The stored rows with their partition columns; filters on those skip whole folders.
 
-        Without a ``schema``, it is taken from the partition named by ``like``, or else from a recent one.
+        With ``only``, the files of other keys and days are not even listed. A missing ``schema`` is that of one day.
         """
         configure(spark)
+        paths = self.folders(spark).chosen(only) if only else [self.path]
         if schema is None:
-            schema = spark.read.parquet(self._any_partition(spark, like or {})).schema
-        return spark.read.schema(self._with_partitions(schema)).parquet(self.path)
-
-    def files(self, spark: SparkSession) -> DataFrame:
-        """The partition columns of every stored file, none of which is opened."""
-        reader = spark.read.format("binaryFile").schema(self._with_partitions(StructType.fromDDL(_LISTED_FILE)))
-        return reader.load(self.path).select(*self.partitions)
+            schema = spark.read.parquet(paths[0] if only and paths else self.folders(spark).any_day()).schema
+        declared = self._with_partitions(schema)
+        if not paths:
+            return spark.createDataFrame([], declared)
+        return spark.read.schema(declared).option("basePath", self.path).parquet(*paths)
 
     def _with_partitions(self, schema: StructType) -> StructType:
         """The partition columns are declared, so that a symbol made of digits stays text."""
@@ -89,17 +84,6 @@ class Layer:
         fields += [StructField(name, IntegerType() if name in DAY_PARTS else StringType()) for name in self.partitions]
         return StructType(fields)
 
-    def _any_partition(self, spark: SparkSession, like: Partition) -> str:
-        """One day's folder, whose files show the schema without a listing of the whole layer."""
-        path = self.path
-        for column in self.partitions:
-            names = [name for name in Location(spark, path).children() if name.startswith(f"{column}=")]
-            if not names:
-                raise FileNotFoundError(f"nothing is stored under {path}")
-            liked = f"{column}={like.get(column)}"
-            path = f"{path}/{liked if liked in names else max(names, key=lambda name: (len(name), name))}"
-        return path
-
 
 def raw_layer(path: str) -> Layer:
     """Archived books or trades by market and day."""
@@ -121,11 +105,12 @@ def feature_layer(lake: str, kind: str) -> Layer:
     return Layer(f"{lake}/feature/{kind}", ("exchange", "symbol", "bucket_size"), files_in_order=True)
 
 
-def read_raw(spark: SparkSession, path: str, schema: str | None = None, like: Partition | None = None) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, schema: str | None = None, only: Choice | None = None) -> DataFrame:
     """Archived books or trades, with ``year``, ``month`` and ``day`` columns that prune the scan.
 
     The folders are exchange, symbol or instrument, year, month and day, the last two unpadded. They may
     be named ``column=value`` or by the bare value, in which case the files hold exchange and symbol.
+    ``only`` chooses among the folders, and sees the name of the second as ``symbol`` in either case.
     """
     configure(spark)
     declared = StructType.fromDDL(schema) if schema else None
@@ -133,11 +118,12 @@ def read_raw(spark: SparkSession, path: str, schema: str | None = None, like: Pa
     if exchanges:
         markets = Location(spark, f"{path}/{exchanges[0]}").children()
         by_instrument = any(name.startswith("instrument=") for name in markets)
-        return in_utc((archive_layer if by_instrument else raw_layer)(path).read(spark, declared, like))
+        renaming = only and (lambda keys: only(keys.withColumnRenamed("instrument", "symbol")))
+        return in_utc((archive_layer if by_instrument else raw_layer)(path).read(spark, declared, renaming))
+    paths = raw_layer(path).folders(spark).chosen(only) if only else [path]
     reader = spark.read.schema(declared) if declared else spark.read
+    stored = reader.parquet(*paths or [raw_layer(path).folders(spark).any_day()], recursiveFileLookup=True)
     folders = "split(_metadata.file_path, '/')"
-    dated = derive(
-        reader.parquet(path, recursiveFileLookup=True),
-        **{name: f"try_cast(element_at({folders}, {place}) AS INT)" for place, name in enumerate(DAY_PARTS, -4)},
-    )
-    return in_utc(dated)
+    parts = {name: f"try_cast(element_at({folders}, {place}) AS INT)" for place, name in enumerate(DAY_PARTS, -4)}
+    dated = in_utc(derive(stored, **parts))
+    return dated if paths else dated.limit(0)

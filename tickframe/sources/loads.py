@@ -12,15 +12,16 @@ import json
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.frames import aggregate, derive
-from tickframe.functions.symbols import lake_name
+from tickframe.frames import derive
+from tickframe.functions.symbols import CURRENT_YEAR, lake_name
 from tickframe.locations import Location
+from tickframe.sources.day_folders import Choice
 from tickframe.sources.lake import PARTITION_DATE, Layer
 
 LoadType = Literal["initial-load", "delta-load"]
@@ -37,10 +38,25 @@ class _Scope:
     start: str = _FIRST_DAY
     stored: Sequence[str] = ()
 
+    @property
+    def first_day(self) -> Column:
+        is_stored = F.expr(_KEY).isin(list(self.stored))
+        return F.when(is_stored, max(self.start, _FIRST_DAY)).otherwise(_FIRST_DAY).cast("date")
+
     def of(self, source: DataFrame) -> DataFrame:
         """These are constant tests of partition columns, so the rows of other days are never read."""
-        day = F.expr(PARTITION_DATE)
-        return source.where((day >= _FIRST_DAY) & ((day >= self.start) | ~F.expr(_KEY).isin(list(self.stored))))
+        return source.where(F.expr(PARTITION_DATE) >= self.first_day)
+
+    def folders(self, symbols: Sequence[str] | None, year: int) -> Choice:
+        """Chooses at least the folders in scope, be they named by symbol, lake name or instrument."""
+
+        def choose(keys: DataFrame) -> DataFrame:
+            spans = derive(keys, symbol=lake_name("symbol", year), last_day=f"DATE'{date.max}'")
+            # An instrument name differs from a lake name only by lacking the underscore.
+            plain = derive(spans.withColumn("first_day", self.first_day), symbol="replace(symbol, '_', '')")
+            return of_symbols(plain, symbols and [symbol.replace("_", "") for symbol in symbols], year)
+
+        return choose
 
 
 def load(
@@ -49,39 +65,53 @@ def load(
     target: Layer,
     load_type: LoadType,
     symbols: Sequence[str] | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
-    """Pass what is due of ``source`` through ``build`` into ``target``, and return that layer.
+    """Pass what is due of ``source`` through ``build`` into ``target``, and return that part of the layer.
 
     The source has the date parts, and its symbols are lake names. Rows record the ``load_type`` that wrote them.
     """
-    if load_type not in (INITIAL_LOAD, DELTA_LOAD):
-        raise ValueError(f"unknown load type {load_type!r}; expected {INITIAL_LOAD} or {DELTA_LOAD}")
     spark = source.sparkSession
-    journal = _Journal(spark, target, symbols)
-    scope = _Scope() if load_type == INITIAL_LOAD else journal.unfinished() or _delta_scope(spark, target, symbols)
+    scope, journal = _due_scope(spark, target, load_type, symbols, year), _Journal(spark, target, symbols)
+    is_new = not Location(spark, target.path).exists()
     journal.begin(scope)
-    layer = target.write(build(scope.of(of_symbols(source, symbols))).withColumn("load_type", F.lit(load_type)))
+    rows = build(scope.of(of_symbols(source, symbols, year))).withColumn("load_type", F.lit(load_type))
+    target.replace_days(rows)
     journal.end()
-    return layer
+    return target.read(spark, rows.schema, None if is_new else scope.folders(symbols, year))
 
 
-def of_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
+def due_folders(
+    spark: SparkSession, target: Layer, load_type: LoadType, symbols: Sequence[str] | None, year: int = CURRENT_YEAR
+) -> Choice | None:
+    """The folders of its source that such a load needs, or None if it needs them all."""
+    scope = _due_scope(spark, target, load_type, symbols, year)
+    return scope.folders(symbols, year) if scope.stored or symbols is not None else None
+
+
+def of_symbols(rows: DataFrame, symbols: Sequence[str] | None, year: int = CURRENT_YEAR) -> DataFrame:
     """Select by lake name, so that markets which share a partition are always rewritten together."""
     if symbols is None:
         return rows
     named = rows.withColumn("_wanted", F.lit(list(symbols)).cast("array<string>"))
-    return named.where(f"exists(_wanted, wanted -> symbol = {lake_name('wanted')})").drop("_wanted")
+    return named.where(f"exists(_wanted, wanted -> symbol = {lake_name('wanted', year)})").drop("_wanted")
 
 
-def _delta_scope(spark: SparkSession, target: Layer, symbols: Sequence[str] | None) -> _Scope:
-    """Start one day before the last stored day of the symbol that lags most."""
-    if target.is_empty(spark):
+def _due_scope(
+    spark: SparkSession, target: Layer, load_type: LoadType, symbols: Sequence[str] | None, year: int
+) -> _Scope:
+    """A delta load starts one day before the last stored day of the symbol that lags most."""
+    if load_type not in (INITIAL_LOAD, DELTA_LOAD):
+        raise ValueError(f"unknown load type {load_type!r}; expected {INITIAL_LOAD} or {DELTA_LOAD}")
+    if load_type == INITIAL_LOAD:
+        return _Scope()
+    if unfinished := _Journal(spark, target, symbols).unfinished():
+        return unfinished
+    # One row per symbol folder, made from the names that were just listed.
+    ends = of_symbols(target.folders(spark).last_days(), symbols, year).selectExpr(_KEY, "last_day").collect()
+    if not ends:
         return _Scope()
-    files = derive(of_symbols(target.files(spark), symbols), key=_KEY)
-    # One row per symbol folder, which is fewer than the file listing that Spark already holds.
-    ends = aggregate(files, ["key"], last=f"max({PARTITION_DATE})")
-    stored, least_end = ends.selectExpr("collect_list(key)", "min(last)").first()
-    return _Scope(str(least_end - timedelta(days=1)), stored) if stored else _Scope()
+    return _Scope(str(min(last for _, last in ends) - timedelta(days=1)), sorted({key for key, _ in ends}))
 
 
 class _Journal:

@@ -12,6 +12,7 @@ from tickframe.functions.numbers import known, or_zero, read_integer
 from tickframe.functions.text import unescape_path
 from tickframe.functions.times import iso_time
 from tickframe.session import configure
+from tickframe.sources.day_folders import UNNAMED_PARTITION
 
 _LEVEL_COLUMN = re.compile(r"(?P<side>bid|ask)s(?P<level>\d+)(?P<measure>price|amount)")
 
@@ -25,7 +26,10 @@ BAR_LAYOUTS = {
 # The name of the folder that holds a file, which may be written as ``name`` or as ``column=name``.
 # It is escaped twice, once as a folder name and once as part of a URI.
 _FOLDER = "substring_index(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), '=', -1)"
-_FOLDER_NAME = f"IF(contains({_FOLDER}, '%'), {unescape_path(unescape_path(_FOLDER))}, {_FOLDER})"
+_FOLDER_NAME = f"""CASE
+    WHEN {_FOLDER} = '{UNNAMED_PARTITION}' THEN ''
+    WHEN contains({_FOLDER}, '%') THEN {unescape_path(unescape_path(_FOLDER))}
+    ELSE {_FOLDER} END"""
 
 
 def read_book_csv(spark: SparkSession, folder: str) -> DataFrame:
