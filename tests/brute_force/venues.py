@@ -144,7 +144,8 @@ def stream_trade_tape(tables):
             yield channel, "{}-{}".format(*mark), row.seq, round(price, 8), round(size, 8), *flags
 
 
-def stream_open_orders(tables):
+def open_sets(tables):
+    """Each order update and order list, with the orders of every subaccount that are open after it."""
     lists = [(row, data) for row, _, data in futures(tables, "open_orders", list) if row.subaccount is not None]
     books = defaultdict(dict)
     for row, data in sorted(order_updates(tables) + lists, key=lambda pair: pair[0].seq):
@@ -156,6 +157,19 @@ def stream_open_orders(tables):
             books[row.subaccount].pop(data["id"], None)
         else:
             books[row.subaccount][data["id"]] = row.seq, data
+        yield row, data, books
+
+
+def stream_open_order_envelopes(tables):
+    for row, data, books in open_sets(tables):
+        if isinstance(data, dict):
+            yield row.seq, row.subaccount, data["id"], "public:ftx:orders", envelope_date(row), sum(
+                map(len, books.values())
+            )
+
+
+def stream_open_orders(tables):
+    *_, (_, _, books) = open_sets(tables)
     for subaccount, orders in books.items():
         for seq, order in orders.values():
             yield subaccount, order["id"], seq, order["market"], *map(order.get, ORDER)

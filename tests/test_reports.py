@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.brute_force import accounts, feed, fix
+from tests.brute_force import accounts, feed, fix, venues
 from tests.brute_force.common import grouped, instrument_name
 from tests.comparing import assert_same_rows, csv_records, rows_of
-from tickframe.plans import archive, desk, fix_journal, order_logs, strategies
+from tickframe.plans import archive, desk, fix_journal, live, order_logs, strategies
+from tickframe.streaming.outputs import AppendLog, CurrentTable
 
 
 def test_each_poll_of_positions_is_one_sorted_envelope(spark, awkward, tmp_path):
@@ -79,3 +80,54 @@ def test_the_reject_report_keeps_each_line_as_it_was(spark, awkward, tmp_path):
     rejects = order_logs.order_log_rejects(spark, awkward.folder, str(tmp_path))
     reported = sorted(record["line"] for record in csv_records(tmp_path / "rejects"))
     assert reported == sorted(line for (line,) in rows_of(rejects.select("line")))
+
+
+@pytest.mark.parametrize(("name", "channel"), [("wallet_view", "wallets"), ("account_summary", "accountinfo")])
+def test_each_poll_is_one_envelope_with_the_rows_of_its_report(spark, awkward, tmp_path, name, channel):
+    report = getattr(desk, name)(spark, awkward.folder, str(tmp_path))
+    messages = rows_of(spark.read.parquet(f"{tmp_path}/messages"))
+    assert len({time for time, _, _ in messages}) == len(messages)
+    assert {sent_to for _, sent_to, _ in messages} == {f"public:ftx:{channel}"}
+    sent = ({**row, "polled_at": time} for time, _, payload in messages for row in json.loads(payload)["data"])
+    assert_same_rows(report, [tuple(map(row.get, report.columns)) for row in sent])
+
+
+def test_spot_fills_are_published_and_errors_set_aside(spark, awkward, tmp_path):
+    fills = desk.spot_fills(spark, awkward.folder, str(tmp_path)).select("subaccount", "price", "size")
+    sent = (json.loads(row.payload)["data"] for row in spark.read.parquet(f"{tmp_path}/messages").collect())
+    assert_same_rows(fills, [tuple(map(data.get, fills.columns)) for data in sent])
+    payloads = {row.seq: row.payload for row in awkward.venue_messages}
+    errors = spark.read.parquet(f"{tmp_path}/errors").collect()
+    assert errors
+    assert all(json.loads(payloads[row.seq])["error"] is not None for row in errors)
+
+
+def test_markets_without_a_name_are_reported(spark, sample, tmp_path):
+    master = live.stream_instrument_master(spark, sample.folder, f"{tmp_path}/master")
+    unnamed = rows_of(master.where("instrument = ''").select("market"))
+    assert unnamed
+    assert_same_rows(CurrentTable(spark, f"{tmp_path}/master/unnamed").read().select("market"), unnamed)
+    names = archive.instrument_names_by_year(spark, sample.folder, str(tmp_path))
+    reported = [(record["market"],) for record in csv_records(tmp_path / "unnamed" / "current_year=2021")]
+    assert_same_rows(names.where("instrument = '' AND current_year = 2021").select("market"), reported)
+
+
+def test_each_five_minute_bin_is_passed_on_once(spark, awkward, tmp_path):
+    candles = live.stream_candle_triples(spark, awkward.folder, str(tmp_path))
+    bins = AppendLog(spark, f"{tmp_path}/bins").read()
+    assert bins.count() == bins.select("symbol", "end_time").distinct().count()
+    closing = bins.where("bin_no % 3 = 0").selectExpr("symbol", "bin_no DIV 3", "end_time", "close")
+    assert_same_rows(candles.select("symbol", "candle_no", "end_time", "close"), rows_of(closing))
+
+
+def test_each_spot_subaccounts_latest_position_is_kept(spark, awkward, tmp_path):
+    live.stream_spot_positions(spark, awkward.folder, str(tmp_path))
+    current = CurrentTable(spark, f"{tmp_path}/current").read().where("position IS NOT NULL").select("position.*")
+    assert_same_rows(current, {row[1]: row for row in sorted(venues.stream_spot_positions(awkward))}.values())
+
+
+def test_the_latency_backfill_can_run_twice_into_one_folder(spark, awkward, tmp_path):
+    for run in (1, 2):
+        summary = rows_of(order_logs.order_latency_backfill(spark, awkward.folder, str(tmp_path)))
+        assert len(csv_records(tmp_path / "summary" / f"run={run}")) == len(summary)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/latencies"), summary)

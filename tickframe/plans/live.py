@@ -1,7 +1,8 @@
 """The streaming jobs, run on the input tables until all that has arrived is processed.
 
 Each returns its result so far. Run again with the same ``output``, it resumes with the files that have
-been added since. To keep a job running instead, call ``start`` on its ``StreamJob``.
+been added since. To keep a job running instead, call ``start`` on its ``StreamJob``. Jobs that name
+instruments take the ``year`` that a symbol such as ``BTC-0327`` means.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.functions.symbols import CURRENT_YEAR
 from tickframe.operators.orders import HEDGE_CAP
 from tickframe.session import output_folder
 from tickframe.sources.tables import read_for_parsing, read_table, stream_table
@@ -35,12 +37,14 @@ def stream_ticker_channels(spark: SparkSession, data_dir: str, output: str | Non
     return append_job(channels.ticker_messages(_messages(spark, data_dir)), output_folder(spark, output)).drain()
 
 
-def stream_order_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_order_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
     """Pass every change to one of the desk's orders on, under the desk's own field and instrument names.
 
     The stored ``messages`` also hold the channel and envelope that alerts and dashboards subscribe to.
     """
-    job = append_job(channels.order_messages(_messages(spark, data_dir)), output_folder(spark, output))
+    job = append_job(channels.order_messages(_messages(spark, data_dir), year), output_folder(spark, output))
     return job.drain().drop("channel", "payload")
 
 
@@ -52,13 +56,15 @@ def stream_fill_envelopes(spark: SparkSession, data_dir: str, output: str | None
     return append_job(channels.fill_messages(_messages(spark, data_dir)), output_folder(spark, output)).drain()
 
 
-def stream_trade_tape(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_trade_tape(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
     """Give the traders one strictly advancing tape of public trades per venue and instrument.
 
     Venues repeat recent history after every reconnect, so a trade is appended only if it is newer than all
     before it. The table ``newest`` holds what a new subscriber is sent first.
     """
-    return channels.trade_tape_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
+    return channels.trade_tape_job(_messages(spark, data_dir), output_folder(spark, output), year).drain()
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,9 +76,20 @@ def stream_open_orders(spark: SparkSession, data_dir: str, output: str | None =
     return desk_tables.open_orders_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
-def stream_client_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_open_order_envelopes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show the dashboard the whole desk's open orders, sorted by symbol, whenever one of them changes.
+
+    A row per order update, with the number of orders open after it. The envelopes that list them are stored in
+    ``messages``.
+    """
+    return desk_tables.open_order_envelopes_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
+
+
+def stream_client_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
     """Keep the highest client order id of each instrument and trading day, for traders to resume from."""
-    return desk_tables.client_ids_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
+    return desk_tables.client_ids_job(_messages(spark, data_dir), output_folder(spark, output), year).drain()
 
 
 def stream_fill_positions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,23 +100,27 @@ def stream_fill_positions(spark: SparkSession, data_dir: str, output: str | None
     return desk_tables.fill_positions_job(_messages(spark, data_dir), output_folder(spark, output)).drain()
 
 
-def stream_position_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_position_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
     """Maintain the table in which traders look up their positions as the venue last reported them.
 
     A row per subaccount and market held. A position that a successful poll no longer lists is removed.
     """
     polls = stream_table(spark, data_dir, "account_polls")
-    return desk_tables.polled_positions_job(polls, output_folder(spark, output)).drain()
+    return desk_tables.polled_positions_job(polls, output_folder(spark, output), year).drain()
 
 
-def stream_instrument_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_instrument_master(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = CURRENT_YEAR
+) -> DataFrame:
     """Maintain the table from which traders learn how to price and size an order in each future.
 
     A row per market that was ever live, as last listed. Markets for which the desk has no name are reported in
     ``unnamed``.
     """
     listings = stream_table(spark, data_dir, "market_listings")
-    return desk_tables.instrument_master_job(listings, output_folder(spark, output)).drain()
+    return desk_tables.instrument_master_job(listings, output_folder(spark, output), year).drain()
 
 
 def stream_spot_balances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -174,6 +195,7 @@ def stream_hedge_decisions(
     cap: float = HEDGE_CAP,
     absolute: bool = False,
     watermark: str | None = None,
+    year: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Answer each of the traders' hedge requests once, with the order to send or the reason for none.
 
@@ -182,7 +204,8 @@ def stream_hedge_decisions(
     """
     listings, polls = (partial(read_table, spark, data_dir, name) for name in ("market_listings", "account_polls"))
     requests = stream_table(spark, data_dir, "hedge_requests")
-    return monitors.hedge_job(requests, listings, polls, output_folder(spark, output), cap, absolute, watermark).drain()
+    job = monitors.hedge_job(requests, listings, polls, output_folder(spark, output), cap, absolute, watermark, year)
+    return job.drain()
 
 
 def stream_order_silence_alerts(

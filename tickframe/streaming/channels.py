@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickframe.frames import derive, project, top_per_key, union_all
-from tickframe.functions.symbols import instrument_label
+from tickframe.functions.symbols import CURRENT_YEAR, instrument_label
 from tickframe.functions.times import envelope_date
 from tickframe.operators.series import OrderedSeries
 from tickframe.operators.trades import TAPE_LENGTH, advancing, tape_entries
@@ -31,9 +31,9 @@ def ticker_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def order_messages(messages: DataFrame) -> DataFrame:
+def order_messages(messages: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """Each order update with its instrument name, typed and as an envelope on the orders channel."""
-    named = derive(ftx.order_updates(messages), instrument=instrument_label("symbol"))
+    named = derive(ftx.order_updates(messages), instrument=instrument_label("symbol", year))
     fields = list(dict.fromkeys(["subaccount", "order_id", "symbol", "instrument", *ftx.ORDER_FIELDS]))
     return project(
         named,
@@ -78,7 +78,7 @@ def routing_job(messages: DataFrame, folder: str) -> StreamJob:
     return append_job(routed, folder, partition_by=["route"])
 
 
-def trade_tape_job(messages: DataFrame, folder: str) -> StreamJob:
+def trade_tape_job(messages: DataFrame, folder: str, year: int = CURRENT_YEAR) -> StreamJob:
     """Append both venues' trades to ``tape``, in order and without repeats, and keep each channel's ``newest``.
 
     The newest trades double as the job's state, as they show how far each tape has come.
@@ -92,5 +92,5 @@ def trade_tape_job(messages: DataFrame, folder: str) -> StreamJob:
         kept = top_per_key(newest.followed_by(appended, batch_id), ["channel"], ["mark DESC"], TAPE_LENGTH)
         newest.commit(kept.drop("is_new", "rank"), batch_id)
 
-    trades = tape_entries(union_all(ftx.trades(messages), gateio.trades(messages)))
-    return batch_job(trades, folder, process, lambda: tape.read().drop("item", "mark"))
+    trades = tape_entries(union_all(ftx.trades(messages), gateio.trades(messages)), year)
+    return batch_job(trades, folder, process, lambda: tape.read().drop("item", "mark"), ordered_by=["channel"])

@@ -1,4 +1,4 @@
-"""The three shapes of streaming job: append, per-batch and merge."""
+"""The shapes of streaming job: append, per-batch, and merge as a whole or day by day."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickframe.frames import project
+from tickframe.frames import aggregate, derive, project, sort_key
 from tickframe.session import materialize, scratch_scope
+from tickframe.sources.lake import Layer
 from tickframe.streaming.outputs import CurrentTable
 
 
@@ -53,16 +55,22 @@ def batch_job(
     result: Callable[[], DataFrame],
     output_mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] = materialize,
+    ordered_by: Sequence[str] = (),
 ) -> StreamJob:
     """Call ``process``, which must be repeatable, with each micro-batch and its id.
 
     The batch goes through ``prepare`` first. By default it is stored, so that it is decoded only once
-    however often it is read.
+    however often it is read. If the result depends on the order of ``seq`` within some keys, name them in
+    ``ordered_by``: the job then fails on a row that comes after a later one of its key, instead of going wrong.
     """
+    reached = CurrentTable(rows.sparkSession, f"{folder}/reached")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            process(prepare(batch), batch_id)
+            prepared = prepare(batch)
+            if ordered_by:
+                reached.commit(_advanced(reached.followed_by(prepared, batch_id), ordered_by), batch_id)
+            process(prepared, batch_id)
 
     return StreamJob(_checkpointed(rows, folder).outputMode(output_mode).foreachBatch(run), result)
 
@@ -77,6 +85,7 @@ def merge_job(
     folder: str,
     merge: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] = as_it_comes,
+    ordered_by: Sequence[str] = (),
 ) -> StreamJob:
     """Keep the table ``current`` in the folder; ``merge`` reduces its rows and a batch's to the next version."""
     table = CurrentTable(rows.sparkSession, f"{folder}/current")
@@ -84,7 +93,52 @@ def merge_job(
     def process(batch: DataFrame, batch_id: int) -> None:
         table.commit(merge(table.followed_by(batch, batch_id).drop("is_new")), batch_id)
 
-    return batch_job(rows, folder, process, table.read, prepare=prepare)
+    return batch_job(rows, folder, process, table.read, prepare=prepare, ordered_by=ordered_by)
+
+
+def daily_merge_job(rows: DataFrame, folder: str, table: Layer, merge: Callable[[DataFrame], DataFrame]) -> StreamJob:
+    """Keep a ``table`` that grows by the day; ``merge`` reduces all rows ever seen for some days to their result.
+
+    Batches are added to a ``log`` by day, and only the days that a batch touches are read and written again. So a
+    batch costs no more as history grows, and a row corrects its day however late it comes.
+    """
+    spark, log = rows.sparkSession, f"{folder}/log"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        dated = derive(batch, log_day=f"ifnull(string(to_date({table.time})), 'none')", batch_id=str(batch_id))
+        writer = dated.hint("rebalance", "log_day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(log, mode="overwrite", partitionBy=["log_day", "batch_id"])
+        touched = [f"{log}/log_day={day}" for day in dated.selectExpr("collect_set(log_day)").first()[0]]
+        table.replace_days(merge(spark.read.schema(rows.schema).parquet(*touched, recursiveFileLookup=True)))
+
+    def result() -> DataFrame:
+        schema = merge(spark.createDataFrame([], rows.schema)).schema
+        return table.read(spark, schema).select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+    return batch_job(rows, folder, process, result)
+
+
+def first_arrivals(rows: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of a stream's rows with one ``identity`` the first by ``order``, emitted once, for a job in update mode.
+
+    Unlike ``dropDuplicates``, this chooses the first within a batch too. Should an earlier delivery turn up in a
+    later batch, it is emitted as well, and is then caught as being out of order.
+    """
+    stamped, position = derive(rows, batch_time="current_timestamp()"), sort_key(order)
+    firsts = aggregate(
+        stamped,
+        identity,
+        **{name: f"min_by({name}, {position})" for name in rows.columns if name not in identity},
+        is_from_this_batch=f"min(struct({', '.join(order)}, batch_time)).batch_time = max(batch_time)",
+    )
+    return firsts.where("is_from_this_batch").drop("is_from_this_batch")
+
+
+def _advanced(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The greatest ``seq`` of each key, unless a new row lies before a stored one."""
+    is_late = "min(seq) FILTER (WHERE is_new) < max(seq) FILTER (WHERE NOT is_new)"
+    complaint = f"concat('rows arrived out of order for ', to_json(struct({', '.join(keys)})))"
+    return aggregate(seen, keys, seq=f"IF({is_late}, raise_error({complaint}), max(seq))")
 
 
 def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:

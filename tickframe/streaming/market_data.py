@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickframe.frames import derive, first_per_key, latest_per_key, project, top_per_key, union_all
+from tickframe.frames import derive, latest_per_key, project, top_per_key, union_all
 from tickframe.operators import anchored_bars, bars, ladders
 from tickframe.operators.series import OrderedSeries, running_count, running_max
 from tickframe.operators.snapshots import TOP
@@ -17,7 +17,7 @@ from tickframe.sources.feed import TIMED_KINDS, decode_feed
 from tickframe.sources.lake import Layer
 from tickframe.sources.reports import comma_joined
 from tickframe.sources.tables import MARKET
-from tickframe.streaming.jobs import StreamJob, as_it_comes, batch_job, merge_job
+from tickframe.streaming.jobs import StreamJob, batch_job, daily_merge_job, first_arrivals
 from tickframe.streaming.outputs import AppendLog, CurrentTable
 
 
@@ -36,13 +36,10 @@ def live_book_job(lines: DataFrame, folder: str) -> StreamJob:
         shown = replayed.project("seq", *MARKET, "time", *TOP, "spread", **changes, is_match="kind = 'trade'")
         tops.commit(shown, batch_id)
         levels = ladders.resting_levels(messages, MARKET, ["is_new", "seq"])
-        # The part tells apart the levels that one message had set.
-        resting.commit(ladders.as_deltas(levels, "seq", *MARKET, "2 * item + int(side = 'ask') AS part"), batch_id)
+        resting.commit(ladders.as_deltas(levels, "seq", *MARKET, f"{ladders.LEVEL_PART} AS part"), batch_id)
 
-    decoded = decode_feed(lines).where(TIMED_KINDS)
-    return batch_job(
-        project(decoded, "seq", *MARKET, "time", "kind", "bids", "asks", part="0"), folder, process, tops.read
-    )
+    decoded = project(decode_feed(lines).where(TIMED_KINDS), "seq", *MARKET, "time", "kind", "bids", "asks", part="0")
+    return batch_job(decoded, folder, process, tops.read, ordered_by=MARKET)
 
 
 def anchored_bars_job(lines: DataFrame, folder: str, period: int = anchored_bars.PERIOD_SECONDS) -> StreamJob:
@@ -61,8 +58,8 @@ def anchored_bars_job(lines: DataFrame, folder: str, period: int = anchored_bars
         still_open = derive(merged.where("closed_at IS NULL"), seq="open_seq", time="opened_at", price="open")
         unfinished.commit(still_open, batch_id)
 
-    events = decode_feed(lines).where("kind IN ('trade', 'delta')")
-    return batch_job(project(events, "seq", *MARKET, "time", "price", "size"), folder, process, closed.read)
+    events = project(decode_feed(lines).where("kind IN ('trade', 'delta')"), "seq", *MARKET, "time", "price", "size")
+    return batch_job(events, folder, process, closed.read, ordered_by=MARKET)
 
 
 def merged_candles_job(messages: DataFrame, folder: str, size: int = 3) -> StreamJob:
@@ -72,7 +69,7 @@ def merged_candles_job(messages: DataFrame, folder: str, size: int = 3) -> Strea
     recent = CurrentTable(spark, f"{folder}/recent")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        unseen = derive(recent.not_yet_seen(batch, batch_id), bin_no="0L")
+        unseen = derive(batch, bin_no="0L")
         series = OrderedSeries.of(recent.followed_by(unseen, batch_id), ["symbol"], ["seq", "item"])
         counted = series.running(stored=running_max("bin_no"), added=running_count("is_new")).where("is_new")
         numbered = bins.commit(counted.project(*batch.columns, bin_no="stored + added"), batch_id)
@@ -83,8 +80,8 @@ def merged_candles_job(messages: DataFrame, folder: str, size: int = 3) -> Strea
 
     if size < 2:
         raise ValueError("at least two candles are needed to merge")
-    first_deliveries = first_per_key(bitmex.bins(messages), ["symbol", "end_time"], ["seq", "item"])
-    return batch_job(first_deliveries, folder, process, candles.read, output_mode="update")
+    firsts = first_arrivals(bitmex.bins(messages), ["symbol", "end_time"], ["seq", "item"])
+    return batch_job(firsts, folder, process, candles.read, output_mode="update", ordered_by=["symbol"])
 
 
 def daily_candles_job(messages: DataFrame, folder: str) -> StreamJob:
@@ -98,29 +95,20 @@ def daily_candles_job(messages: DataFrame, folder: str) -> StreamJob:
         channel="concat('ftx:md:', symbol, ':daily')",
         payload=comma_joined(["open", "close", "high", "low", "ifnull(volume, 0)"]),
     )
-    job = merge_job(candles, folder, lambda rows: latest_per_key(rows, ["market", "start"], ["seq", "item"]))
+    last_sent = partial(latest_per_key, keys=["market", "start"], order=["seq", "item"])
+    job = daily_merge_job(candles, folder, Layer(f"{folder}/current", [], "start"), last_sent)
     return job.showing(lambda table: table.drop("item"))
 
 
 def tumbling_bars_job(minute_bars: DataFrame, folder: str, widths: Sequence[int] = (5, 15)) -> StreamJob:
     """Keep clock-aligned ``bars`` of each width, stored by width and day.
 
-    A watermark would drop late bars and count revised ones twice. Instead all ``minutes`` are logged,
-    and the days that a batch touches are rolled up again from that log.
+    A watermark would drop late bars and count revised ones twice. Instead the days that a batch touches are
+    rolled up again.
     """
-    spark = minute_bars.sparkSession
-    minutes, rolled_up = AppendLog(spark, f"{folder}/minutes"), Layer(f"{folder}/bars", ["minutes"], "start")
 
     def roll_up(rows: DataFrame) -> DataFrame:
         return bars.roll_up(bars.latest_revisions(rows), widths, bars="int(count(*))")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        (days,) = minutes.commit(batch, batch_id).agg(F.collect_set("day")).first()
-        rolled_up.replace_days(roll_up(minutes.read().where(F.col("day").isin(days))))
-
-    def result() -> DataFrame:
-        stored = rolled_up.read(spark, roll_up(minutes.read()).schema)
-        return project(stored, "symbol", "int(minutes) AS minutes", "start", *bars.PRICES, "volume", "bars")
-
-    dated = derive(bars.complete_rows(minute_bars), day="to_date(start)")
-    return batch_job(dated, folder, process, result, prepare=as_it_comes)
+    table = Layer(f"{folder}/bars", ["minutes"], "start")
+    return daily_merge_job(bars.complete_rows(minute_bars), folder, table, roll_up)

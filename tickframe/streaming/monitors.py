@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.frames import aggregate, project, union_all
+from tickframe.functions.symbols import CURRENT_YEAR
 from tickframe.functions.times import MICROS_PER_SECOND
 from tickframe.operators import accounts, alerts, orders, quoting
 from tickframe.operators.alerts import Checks
@@ -37,6 +38,7 @@ def hedge_job(
     cap: float = orders.HEDGE_CAP,
     absolute: bool = False,
     watermark: str | None = None,
+    year: int = CURRENT_YEAR,
 ) -> StreamJob:
     """Append to ``decisions`` what each request calls for, once per request id. No order is ever sent.
 
@@ -46,7 +48,8 @@ def hedge_job(
     decisions = AppendLog(requests.sparkSession, f"{folder}/decisions")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        markets, holdings = orders.hedge_markets(load_listings()), accounts.holdings(load_polls())
+        markets = orders.hedge_markets(load_listings(), year)
+        holdings = accounts.holdings(orders.polls_bearing_on(batch, load_polls()))
         decisions.commit(orders.hedge_decisions(batch, markets, holdings, cap, absolute), batch_id)
 
     if watermark:

@@ -84,12 +84,3 @@ class CurrentTable(_BatchFolders):
         """The version from which a batch starts together with that batch, whose rows are marked ``is_new``."""
         new, stored = derive(batch, is_new="true"), self.before(batch_id)
         return new if stored is None else union_all(new, derive(stored, is_new="false"))
-
-    def not_yet_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of a batch whose ``seq`` lies beyond all stored ones.
-
-        An aggregation that keeps first deliveries emits a row again when its repeat arrives.
-        """
-        stored = self.before(batch_id)
-        newest = None if stored is None else stored.selectExpr("max(seq)").first()[0]
-        return batch if newest is None else batch.where(f"seq > {newest}")
