@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -49,12 +50,18 @@ def csv_records(folder) -> list[dict]:
     return [record for text in texts for record in csv.DictReader(io.StringIO(text))]
 
 
-def physical_plan(frame: DataFrame) -> str:
+def physical_plan(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 
+def unsound_steps(plans):
+    """Joins without keys, row-at-a-time Python, and rows gathered in one task without being reduced first."""
+    gathering = r"Exchange SinglePartition.*\n(?!.*(?:Aggregate|Limit))"
+    return re.findall(f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{gathering}", "\n".join(plans))
+
+
 def brute_force_version(name: str):
     """The brute-force function of that name, or None."""
     found = (getattr(module, name, None) for module in _MODULES)

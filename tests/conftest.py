@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tests.brute_force.common import Tables
+from tests.comparing import physical_plan
 from tickframe.operators.blocks import BLOCK_ROWS_SETTING
 from tickframe.session import build_session
 
@@ -62,3 +63,18 @@ def settings(spark):
 def blocks_of(settings):
     """A context manager that makes series longer than so many rows count as hot."""
     return lambda rows: settings({BLOCK_ROWS_SETTING: rows})
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """Gathers the plan of every table that is stored, streamed, counted or fetched."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda rows: plans.append(physical_plan(rows, "simple")) or action(rows)
+
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    for name in ("write", "writeStream"):
+        monkeypatch.setattr(frame, name, property(recording(getattr(frame, name).fget)))
+    return plans

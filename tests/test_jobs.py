@@ -9,17 +9,23 @@ from tests.comparing import (
     assert_matches_brute_force,
     assert_same_rows,
     brute_force_version,
-    physical_plan,
     rows_of,
     run_sql,
+    unsound_steps,
 )
 from tickframe.cli import find_jobs
 from tickframe.plans import sql
+from tickframe.session import materialize
 
-JOBS = {name: job for name, job in find_jobs().items() if "data_dir" in inspect.signature(job).parameters}
+
+def required_parameters(job):
+    return [name for name, each in inspect.signature(job).parameters.items() if each.default is each.empty]
+
+
+JOBS = {name: job for name, job in find_jobs().items() if required_parameters(job) == ["spark", "data_dir"]}
 
 # These have no single right result, and are tested by their properties elsewhere.
-INEXACT = {"latency_percentiles_approx", "midprice_model"}
+INEXACT = {"fix_message_trees", "latency_percentiles_approx", "midprice_model"}
 EXACT = sorted(JOBS.keys() - INEXACT)
 
 # An average takes some hundred rows to forget its start, and so a pass per block that is much shorter.
@@ -35,17 +41,21 @@ def assert_correct(name, result, tables):
         assert_same_rows(rows, rows_of(stated))
 
 
+def test_unsound_steps_are_seen_behind_a_stored_table(spark, executed_plans):
+    materialize(spark.range(9).crossJoin(spark.range(9).toDF("other"))).toArrow()
+    materialize(spark.range(9).selectExpr("sum(id) OVER (ORDER BY -id) AS total")).toArrow()
+    assert [step[:9] for step in unsound_steps(executed_plans)] == ["Broadcast", "Exchange "]
+
+
 def test_every_job_is_covered():
     assert [name for name in EXACT if not brute_force_version(name)] == []
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_realistic_tables(spark, sample, name):
-    result = JOBS[name](spark, sample.folder)
-    plan = physical_plan(result)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert name == "position_search" or "SinglePartition" not in plan
-    assert_correct(name, result, sample)
+def test_on_realistic_tables(spark, sample, executed_plans, name):
+    assert_correct(name, JOBS[name](spark, sample.folder), sample)
+    assert unsound_steps(executed_plans) == []
+    assert name == "position_search" or "SinglePartition" not in executed_plans[-1]
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT if not name.startswith("stream_")])
