@@ -12,7 +12,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +21,13 @@ from tickframe.session import build_session
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
+
+def find_jobs(*modules: ModuleType) -> Jobs:
+    """The jobs of some modules by name; by default those of ``tickframe.plans``."""
+    jobs, names = {}, (f"{plans.__name__}.{found.name}" for found in pkgutil.iter_modules(plans.__path__))
+    for module in modules or map(importlib.import_module, names):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
             if is_own and list(inspect.signature(function).parameters)[:1] == ["spark"]:
@@ -34,11 +35,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A subcommand per job."""
     parser = argparse.ArgumentParser(prog="tickframe", description="Market-data and trading analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -49,9 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if save:
