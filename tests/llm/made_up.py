@@ -17,7 +17,10 @@ def words(rng: random.Random, count: int) -> list[str]:
 
 
 def prose(rng: random.Random, sentences: int) -> str:
-    parts = (" ".join(words(rng, rng.randint(4, 16))).capitalize() + rng.choice([". ", ". ", ".\n"]) for _ in range(sentences))
+    parts = (
+        " ".join(words(rng, rng.randint(4, 16))).capitalize() + rng.choice([". ", ". ", ".\n"])
+        for _ in range(sentences)
+    )
     return "".join(parts).strip()
 
 
@@ -39,12 +42,16 @@ def with_insults(rng: random.Random, text: str) -> str:
 
 def as_junk(rng: random.Random, text: str) -> str:
     parts = text.split()
-    return rng.choice([" | ".join(parts), "!! ".join(parts).upper(), "$$$ ".join(parts), " ".join(parts[:1] * len(parts))])
+    return rng.choice(
+        [" | ".join(parts), "!! ".join(parts).upper(), "$$$ ".join(parts), " ".join(parts[:1] * len(parts))]
+    )
 
 
 def unusable_vectors(dimension: int) -> list:
     ones = [1.0] * (dimension - 1)
-    return [None, [], [0.0] * dimension, [None, *ones], [float("nan"), *ones], [float("inf"), *ones], [*ones, -float("inf")]]
+    return [
+        None, [], [0.0] * dimension, [None, *ones], [float("nan"), *ones], [float("inf"), *ones], [*ones, -float("inf")]
+    ]
 
 
 def float_rows(matrix: np.ndarray) -> list[list[float]]:

@@ -61,7 +61,10 @@ def test_fitting_on_nothing_or_on_one_class(spark, fit, without_labels):
     assert scores_of(spark, fit(documents, labels), ["text", None]).tolist() == [0, 0]
 
 
-@pytest.mark.parametrize(("job", "column", "threshold"), [(jobs.quality_scores, "quality", 0.3), (jobs.toxicity_scores, "toxic", 0.5)])
+@pytest.mark.parametrize(
+    ("job", "column", "threshold"), [(jobs.quality_scores, "quality", 0.3), (jobs.toxicity_scores, "toxic", 0.5)]
+)
+@pytest.mark.usefixtures("sound_plans")
 def test_the_jobs_are_accurate_on_held_out_documents(spark, job, column, threshold):
     # The smaller samples hold out too few toxic documents to measure a rate.
     sample = Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
@@ -71,7 +74,9 @@ def test_the_jobs_are_accurate_on_held_out_documents(spark, job, column, thresho
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= threshold) for row in rows)
     # Junk in the samples keeps its toxic label even where it has lost the words that earned it.
-    unknowable = {doc_id for doc_id, *marks in stored_rows(sample, "labels", "doc_id", "quality", "toxic") if marks == [0, 1]}
+    unknowable = {
+        doc_id for doc_id, *marks in stored_rows(sample, "labels", "doc_id", "quality", "toxic") if marks == [0, 1]
+    }
     judged = [row for row in rows if row.held_out and (column == "quality" or row.doc_id not in unknowable)]
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in judged if truth.get(row.doc_id) == label]) >= 0.97
@@ -80,7 +85,9 @@ def test_the_jobs_are_accurate_on_held_out_documents(spark, job, column, thresho
 
 
 def test_the_dictionary_sample_keeps_its_bounds(spark):
-    documents = spark.range(300).selectExpr("id AS doc_id", "concat(repeat('word ', int(2 + id % 2 * 18)), id % 100) AS text")
+    documents = spark.range(300).selectExpr(
+        "id AS doc_id", "concat(repeat('word ', int(2 + id % 2 * 18)), id % 100) AS text"
+    )
     labels = spark.range(300).selectExpr("id AS doc_id", "int(id % 2) AS label")
     sample = toxicity._sample(documents, labels, rows=20, size=1_000)
     assert sum(row.label == 0 for row in sample) == 20

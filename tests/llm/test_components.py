@@ -11,7 +11,9 @@ from tickframe.llm.joins import BROADCAST_BYTES_SETTING, prefiltered
 def test_long_paths_and_stars_take_few_passes(spark, monkeypatch):
     rng = random.Random(1)
     shuffled = rng.sample(range(1000, 1500), 500)
-    links = [*zip(range(499), range(1, 500)), *zip(shuffled, shuffled[1:]), *((9999, leaf) for leaf in range(2000, 2300))]
+    links = [
+        *zip(range(499), range(1, 500)), *zip(shuffled, shuffled[1:]), *((9999, leaf) for leaf in range(2000, 2300))
+    ]
     links += [(5000, 5000), (5001, 5002), (5002, 5001)]
     passes = []
     store = components._stored_edges

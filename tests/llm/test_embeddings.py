@@ -18,7 +18,9 @@ def recall(found, expected):
 def test_duplicates_equal_those_of_comparing_all_pairs(spark, block_rows):
     rng = np.random.default_rng(13)
     centres = rng.standard_normal((12, 16))[np.minimum(rng.geometric(0.35, 330), 11)]
-    vectors = made_up.float_rows((centres + 0.22 * rng.standard_normal(centres.shape)) * rng.uniform(0.01, 90, (330, 1)))
+    vectors = made_up.float_rows(
+        (centres + 0.22 * rng.standard_normal(centres.shape)) * rng.uniform(0.01, 90, (330, 1))
+    )
     vectors += [*vectors[:1] * 30, *made_up.unusable_vectors(16) * 2, [1.0, 2.0], [2.0, 4.0], [3.0]]
     rows = list(zip(rng.permutation(len(vectors)).tolist(), vectors))
     rows += [rows[5], (None, vectors[0])]
@@ -41,7 +43,9 @@ def test_neighbours_have_high_recall_over_many_shards_and_lengths(spark):
     rng = np.random.default_rng(15)
     rows = list(enumerate(made_up.float_rows(rng.standard_normal((2_000, 24)) * rng.lognormal(0, 0.4, (2_000, 1)))))
     vectors = spark.createDataFrame(rows, made_up.VECTORS)
-    found = search(build_index(vectors, shard_rows=700, leaf_rows=32), vectors.where("vec_id % 50 = 0"), 10, batch_rows=15)
+    found = search(
+        build_index(vectors, shard_rows=700, leaf_rows=32), vectors.where("vec_id % 50 = 0"), 10, batch_rows=15
+    )
     assert recall(found.collect(), brute_force.nearest(rows, rows[::50], 10)) >= 0.95
 
 
@@ -59,7 +63,9 @@ def test_the_stopping_test_spares_most_leaves_of_clustered_vectors(spark, monkey
     rng = np.random.default_rng(16)
     units = unit_rows(np.repeat(rng.standard_normal((64, 32)), 32, axis=0) + 0.05 * rng.standard_normal((2_048, 32)))
     vectors = spark.createDataFrame(list(enumerate(made_up.float_rows(units))), made_up.VECTORS)
-    searcher = _ShardSearch(build_index(vectors, leaf_rows=16).toArrow(), vectors.where("vec_id = 7").toArrow(), 5, 0.98)
+    searcher = _ShardSearch(
+        build_index(vectors, leaf_rows=16).toArrow(), vectors.where("vec_id = 7").toArrow(), 5, 0.98
+    )
     visited, verify = [], searcher._verify
     monkeypatch.setattr(searcher, "_verify", lambda leaf, *rest: visited.append(leaf) or verify(leaf, *rest))
     assert [vec_id < 32 for vec_id in searcher.run()["vec_id"].to_pylist()] == [True] * 5
@@ -67,7 +73,9 @@ def test_the_stopping_test_spares_most_leaves_of_clustered_vectors(spark, monkey
 
 
 def test_chi_square_quantiles():
-    assert [chi_square_quantile(0.95, degrees) for degrees in (1, 6, 12)] == pytest.approx([3.841, 12.592, 21.026], abs=1e-3)
+    assert [
+        chi_square_quantile(0.95, degrees) for degrees in (1, 6, 12)
+    ] == pytest.approx([3.841, 12.592, 21.026], abs=1e-3)
 
 
 def test_empty_tables_give_empty_ones(spark):
@@ -76,6 +84,7 @@ def test_empty_tables_give_empty_ones(spark):
     assert_rows(search(build_index(empty), spark.createDataFrame([(1, [1.0])], made_up.VECTORS)), [])
 
 
+@pytest.mark.usefixtures("sound_plans")
 def test_the_jobs_agree_with_brute_force(spark, sample):
     rows = stored_rows(sample, "embeddings", "vec_id", "embedding")
     assert_rows(jobs.near_duplicate_embeddings(spark, sample.folder), brute_force.embedding_duplicates(rows, 0.95))

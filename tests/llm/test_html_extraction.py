@@ -16,7 +16,8 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 FRAME = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style><script>x = "</p>"</script></head>
 <body class="has-sidebar"><header><h1>Site name</h1></header><div id="cookieNotice">We use cookies</div>
 <div class="c7"><a href="/">Home</a> | <a href="/more">More stories</a></div><!-- <p>advert</p> -->{}
-<aside><p>Elsewhere</p></aside><section class="comments"><article><p>A very long reader comment indeed</p></article></section>
+<aside><p>Elsewhere</p></aside>
+<section class="comments"><article><p>A very long reader comment indeed</p></article></section>
 <form><p>Sign up</p><button>Go</button></form><footer>&copy; Site"""
 
 
@@ -30,8 +31,14 @@ def alone(markup):
     [
         ("<article><h1>Title</h1><p><b>One<br><p>Two \n\t words</p></article>", "Title\nOne\nTwo words"),
         ("<article><header><h1>Title</h1></header><div><p>Body text</p></div></article>", "Title\nBody text"),
-        ("<div class=x><p>&lt;b&gt; &amp;amp; &#233;&#x41;</p><div class='ad slot'>Buy</div><p>On</p></div>", "<b> &amp; éA\nOn"),
-        ("<main><p>un<i>broken</i> <a href=x>link</a><p><a href=y>Only a link</a></main>", "unbroken link\nOnly a link"),
+        (
+            "<div class=x><p>&lt;b&gt; &amp;amp; &#233;&#x41;</p><div class='ad slot'>Buy</div><p>On</p></div>",
+            "<b> &amp; éA\nOn",
+        ),
+        (
+            "<main><p>un<i>broken</i> <a href=x>link</a><p><a href=y>Only a link</a></main>",
+            "unbroken link\nOnly a link",
+        ),
         ("<div>Lead<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>tail</div>", "Lead\none\ntwo\na\nb\ntail"),
         ("<div><p>Shown<span hidden>not</span></p><p style='display: none'>no</p></div>", "Shown"),
         ("<div><pre><span class=comment># kept</span></pre></div>", "# kept"),
@@ -43,7 +50,9 @@ def test_the_frame_is_left_out(article, text):
     assert alone(FRAME.format(article)) == text
 
 
-@pytest.mark.parametrize("markup", ["<div>" * 20_000 + "text", "</p></b>" * 9 + "text", "<![odd]>text", "text<!-- open"])
+@pytest.mark.parametrize(
+    "markup", ["<div>" * 20_000 + "text", "</p></b>" * 9 + "text", "<![odd]>text", "text<!-- open"]
+)
 def test_broken_markup(markup):
     assert alone(markup) == "text"
 
@@ -54,8 +63,12 @@ def test_the_host_overrules_a_misleading_page(spark, settings, broadcast_bytes):
         return f"<div class='post-{number} wide'><p>{body}</p></div><div class=talk><p>{chatter}</p></div>"
 
     misleading, long = story(99, "Brief.", "Endless chatter. " * 50), "word " * 200_000 + "end"
-    cases = [(f"https://News.example/{each}", story(each, "A proper story.", "Nice"), "A proper story.") for each in range(6)]
-    cases += [("http://news.example/gallery", "<section>Other template</section><div class=talk>Hi</div>", "Other template")] * 2
+    cases = [
+        (f"https://News.example/{each}", story(each, "A proper story.", "Nice"), "A proper story.") for each in range(6)
+    ]
+    cases += [
+        ("http://news.example/gallery", "<section>Other template</section><div class=talk>Hi</div>", "Other template")
+    ] * 2
     cases += [
         ("http://news.example/99", misleading, "Brief."),
         ("http://news.example/98", story(98, "", "Hello"), ""),
@@ -70,13 +83,16 @@ def test_the_host_overrules_a_misleading_page(spark, settings, broadcast_bytes):
     pages = with_extra_columns(spark.createDataFrame([row[:3] for row in rows], PAGES), "host paths text")
     assert alone(misleading).startswith("Endless")
     with settings({BROADCAST_BYTES_SETTING: broadcast_bytes}):
-        assert_rows(extract_main_text(pages).drop("content_path"), [(page_id, url, text) for page_id, url, _, text in rows])
+        assert_rows(
+            extract_main_text(pages).drop("content_path"), [(page_id, url, text) for page_id, url, _, text in rows]
+        )
 
 
 def test_an_empty_table_gives_an_empty_one(spark):
     assert_rows(extract_main_text(spark.createDataFrame([], PAGES)), [])
 
 
+@pytest.mark.usefixtures("sound_plans")
 def test_the_job_returns_the_sample_articles(spark, sample):
     expected = []
     for page_id, url, markup in stored_rows(sample, "pages", "page_id", "url", "html"):

@@ -12,7 +12,8 @@ from tickframe.llm.joins import BROADCAST_BYTES_SETTING
 def awkward_documents() -> list[tuple]:
     rng = random.Random(2)
     passage, giant = made_up.words(rng, 60), made_up.words(rng, 30_000)
-    texts = [None, "", " \t\n", "One", "oNE\x0b", "É", "é", "a b", "a\u00a0b", "a b c", "a b c d", "x x x x x x x", "x x x x"]
+    texts = [None, "", " \t\n", "One", "oNE\x0b", "É", "é", "a b", "a\u00a0b", "a b c", "a b c d"]
+    texts += ["x x x x x x x", "x x x x"]
     texts += [" ".join(giant), " ".join(giant[:29_000] + made_up.words(rng, 500)), " ".join(giant[:15_000])]
     for length in (5, 9, 14, 25, 40, 80, 150, 400):
         original = made_up.words(rng, length)
@@ -30,13 +31,20 @@ def awkward_documents() -> list[tuple]:
         (3, 0.5, {"boundary": 70, "tile_shingles": 4_000}, 1 << 20),
     ],
 )
-def test_every_link_is_found_whatever_the_boundary_and_tiles(spark, settings, words, threshold, options, broadcast_bytes):
+def test_every_link_is_found_whatever_the_boundary_and_tiles(
+    spark, settings, words, threshold, options, broadcast_bytes
+):
     rows = awkward_documents()
-    documents = with_extra_columns(spark.createDataFrame(rows, made_up.DOCUMENTS), "size prefix digest class_id text_hash")
+    documents = with_extra_columns(
+        spark.createDataFrame(rows, made_up.DOCUMENTS), "size prefix digest class_id text_hash"
+    )
     with settings({BROADCAST_BYTES_SETTING: broadcast_bytes}):
-        assert_rows(jaccard_join(documents, words, threshold, **options), brute_force.jaccard_join(rows, words, threshold))
+        assert_rows(
+            jaccard_join(documents, words, threshold, **options), brute_force.jaccard_join(rows, words, threshold)
+        )
 
 
+@pytest.mark.usefixtures("sound_plans")
 def test_the_job_agrees_with_brute_force(spark, sample):
     expected = brute_force.jaccard_join(stored_rows(sample, "documents", "doc_id", "text"), 3, 0.9)
     assert_rows(jobs.near_duplicate_documents(spark, sample.folder), expected)

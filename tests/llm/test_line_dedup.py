@@ -22,7 +22,9 @@ def expected_rows(spark, rows, rule):
         if regex.search(r"\p{L}", line)
     }
     first = {line: place for place, line in reversed(lines.items())}
-    vocabulary = spark.createDataFrame([(word,) for word in {word for line in first for word in line.split()}], "word STRING")
+    vocabulary = spark.createDataFrame(
+        [(word,) for word in {word for line in first for word in line.split()}], "word STRING"
+    )
     hashes = dict(vocabulary.selectExpr("word", "xxhash64(word)").collect())
 
     def simhash(words):
@@ -42,7 +44,9 @@ def expected_rows(spark, rows, rule):
         yield doc_id, text and "\n".join(kept), (text or "").count("\n") + 1 - len(kept)
 
 
-@pytest.mark.parametrize(("rule", "bucket_rows", "broadcast_bytes"), [(LineRule(), 4_096, 1 << 20), (LineRule(6, 0.95), 5, 0)])
+@pytest.mark.parametrize(
+    ("rule", "bucket_rows", "broadcast_bytes"), [(LineRule(), 4_096, 1 << 20), (LineRule(6, 0.95), 5, 0)]
+)
 def test_groups_equal_those_of_comparing_all_lines(spark, settings, rule, bucket_rows, broadcast_bytes):
     rng = random.Random(4)
     lines = ["", "  ", "---", "12 34"] * 3
@@ -51,12 +55,15 @@ def test_groups_equal_those_of_comparing_all_lines(spark, settings, rule, bucket
         lines += [" ".join(made_up.edited(rng, original, rng.randint(0, 3))) for _ in range(variants)]
         lines += [" ".join(rng.sample(original, length)), " ".join(reversed(original))]
     rng.shuffle(lines)
-    rows = [(100 - start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)] + [(500, None), (501, "")]
+    rows = [
+        (100 - start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)
+    ] + [(500, None), (501, "")]
     with settings({BROADCAST_BYTES_SETTING: broadcast_bytes}):
         cleaned = dedup_lines(spark.createDataFrame(rows, made_up.DOCUMENTS), rule, bucket_rows=bucket_rows)
         assert_rows(cleaned, expected_rows(spark, rows, rule))
 
 
+@pytest.mark.usefixtures("built_in_functions_only")
 def test_odd_rows_and_clashing_columns(spark):
     giant = made_up.words(random.Random(5), 60_000)
     rows = [

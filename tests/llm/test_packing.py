@@ -42,7 +42,7 @@ def count_sound_sequences(placed, capacity):
 @pytest.mark.parametrize("file", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, file):
     rng = random.Random(11)
-    fragments = ["a", "It", "'s", "'", "l", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "é", "à", ".", "!", "7", "長", "<|endoftext|>"]
+    fragments = [*"a'l \n\t\u00a0\u2003éà.!7長", "It", "'s", "  ", "<|endoftext|>"]
     texts = [None, "", " x" * 15, " x" * 16, " x" * 31, made_up.prose(rng, 2_000)]
     texts += ["".join(rng.choices(fragments, k=25)) for _ in range(400)]
     rows = [*enumerate(texts), (None, "no id"), (2, texts[2])]
@@ -62,7 +62,10 @@ def test_a_plan_places_every_piece_once(histogram, groups):
 
 def test_groups_have_equal_cardinality_and_round_up():
     groups = linear_groups({90: 1, 80: 3, 70: 1, 60: 1}, 2)
-    assert {size: list(supply) for size, supply in groups.items()} == {90: [(90, 1), (80, 2)], 80: [(80, 1), (70, 1), (60, 1)]}
+    assert {size: list(supply) for size, supply in groups.items()} == {
+        90: [(90, 1), (80, 2)],
+        80: [(80, 1), (70, 1), (60, 1)],
+    }
 
 
 def test_configurations_beat_best_fit_on_its_worst_case():
@@ -73,14 +76,18 @@ def test_configurations_beat_best_fit_on_its_worst_case():
 
 def test_sequences_are_assembled_alike_under_any_partitioning(spark):
     rng = random.Random(12)
-    rows = [(doc_id, made_up.prose(rng, rng.randint(0, 5)) if doc_id % 3 else "a common length") for doc_id in range(300)]
+    rows = [
+        (doc_id, made_up.prose(rng, rng.randint(0, 5)) if doc_id % 3 else "a common length") for doc_id in range(300)
+    ]
     rows += [rows[1], (None, None)]
     pieces = token_pieces(spark.createDataFrame(rows, made_up.DOCUMENTS), capacity=64)
     packed = pack_pieces(with_extra_columns(pieces, "row number first shard offset sequence_id"), capacity=64)
     placed = packed.collect()
     assert Counter(row[:5] for row in placed) == Counter(expected_pieces(rows, 64))
     assert {row.number for row in placed} == {"extra"}
-    sequences = {row.sequence_id: row.ids for row in assemble_sequences(pack_pieces(pieces.repartition(5), 64)).collect()}
+    sequences = {
+        row.sequence_id: row.ids for row in assemble_sequences(pack_pieces(pieces.repartition(5), 64)).collect()
+    }
     assert len(sequences) == count_sound_sequences(placed, 64)
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed)
 
@@ -91,6 +98,7 @@ def test_empty_tables_pass_and_oversized_pieces_fail(spark):
         pack_pieces(spark.createDataFrame([(1, 0, 2000), (2, 0, None)], "doc_id BIGINT, piece INT, length BIGINT"))
 
 
+@pytest.mark.usefixtures("sound_plans")
 def test_the_job_wastes_under_one_percent(spark, sample):
     placed = jobs.packed_sequences(spark, sample.folder).collect()
     expected = expected_pieces(stored_rows(sample, "documents", "doc_id", "text"), 1024)

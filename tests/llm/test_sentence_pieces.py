@@ -34,7 +34,9 @@ def unigram_model() -> bytes:
         return bytes([10, len(body)]) + body
 
     rng = random.Random(6)
-    texts = {"a", "b", "▁", *(rng.choice(["", "▁"]) + "".join(rng.choices("ab", k=rng.randint(2, 5))) for _ in range(40))}
+    texts = {
+        "a", "b", "▁", *(rng.choice(["", "▁"]) + "".join(rng.choices("ab", k=rng.randint(2, 5))) for _ in range(40))
+    }
     return piece("<unk>", 0, kind=2) + b"".join(piece(text, -rng.uniform(2, 9)) for text in sorted(texts))
 
 
@@ -72,9 +74,12 @@ def test_the_product_is_associative():
 def test_odd_rows_are_encoded_like_whole_texts_and_restored(spark):
     rng = random.Random(9)
     long = made_up.prose(rng, 3_000)
-    texts = [None, "", " ", "  two  spaces ", "𝔘\x00\t長<s>", long, long, "a" * 3_001, "".join(made_up.words(rng, 900)), "x" * 500]
+    texts = [None, "", " ", "  two  spaces ", "𝔘\x00\t長<s>", long, long]
+    texts += ["a" * 3_001, "".join(made_up.words(rng, 900)), "x" * 500]
     rows = [*enumerate(texts), (5, long), (None, long), (1, "")]
-    documents = with_extra_columns(spark.createDataFrame(rows, made_up.DOCUMENTS), "carried chunk document ids n_chunks")
+    documents = with_extra_columns(
+        spark.createDataFrame(rows, made_up.DOCUMENTS), "carried chunk document ids n_chunks"
+    )
     encoded = encode_pieces(documents.selectExpr("*", "text AS original"), chunk_chars=500)
     result = decode_pieces(encoded).collect()
     assert sorted((row.doc_id or 0, row.original or "") for row in result) == sorted((a or 0, b or "") for a, b in rows)
@@ -85,17 +90,22 @@ def test_odd_rows_are_encoded_like_whole_texts_and_restored(spark):
 
 def test_any_ids_decode_as_in_the_library(spark):
     rng = random.Random(10)
-    lists = [[rng.choice([rng.randrange(300), rng.randrange(32_000)]) for _ in range(rng.randrange(6))] for _ in range(400)]
+    lists = [
+        [rng.choice([rng.randrange(300), rng.randrange(32_000)]) for _ in range(rng.randrange(6))] for _ in range(400)
+    ]
     lists += [[1, 415, 0, 2], [415, 0, 1, 415]]
     broken = [None, [5, None], [32_000], [-1]]
     decoded = decode_pieces(spark.createDataFrame([(ids,) for ids in lists + broken], "ids ARRAY<INT>"))
-    assert [row.text for row in decoded.collect()] == [library(bpe_model()).decode(ids) or "" for ids in lists] + [None] * 4
+    assert [row.text for row in decoded.collect()] == [
+        library(bpe_model()).decode(ids) or "" for ids in lists
+    ] + [None] * 4
 
 
 def test_an_empty_table_gives_an_empty_one(spark):
     assert decode_pieces(encode_pieces(spark.createDataFrame([], made_up.DOCUMENTS))).collect() == []
 
 
+@pytest.mark.usefixtures("sound_plans")
 def test_the_job_agrees_with_the_library(spark, sample):
     result = {row.doc_id: (row.ids, row.restored) for row in jobs.sentence_piece_ids(spark, sample.folder).collect()}
     documents = stored_rows(sample, "documents", "doc_id", "text")

@@ -35,7 +35,9 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_templates_are_learned_from_labels(spark):
     names = [first + second for first in "ghjkm" for second in "pqrstu"]
-    urls = [(f"http://a.org/{part}/{number}", int(number % 10 == 0)) for part in ("news", "sport") for number in range(40)]
+    urls = [
+        (f"http://a.org/{part}/{number}", int(number % 10 == 0)) for part in ("news", "sport") for number in range(40)
+    ]
     urls += [(f"http://a.org/{part}/{number}.html", 1) for part in ("bets", "pills") for number in range(20)]
     urls += [(f"http://b.org/{name}/{part}", int(part == "spam")) for name in names for part in ("spam", "posts")]
     urls += [("http://c.org/only", 1)]
@@ -54,7 +56,12 @@ def test_templates_are_learned_from_labels(spark):
 
 
 def test_pages_crowded_with_symbols_are_labelled_bad(spark):
-    pages = {"<p>Plain words here.</p><script>a&&b||!c</script>": 0, "<p>WIN!! BIG$$$ now&amp;&amp;</p>": 1, "<p></p>": None, None: None}
+    pages = {
+        "<p>Plain words here.</p><script>a&&b||!c</script>": 0,
+        "<p>WIN!! BIG$$$ now&amp;&amp;</p>": 1,
+        "<p></p>": None,
+        None: None,
+    }
     labelled = label_junk_pages(spark.createDataFrame([(each, "old") for each in pages], "html STRING, label STRING"))
     assert_rows(labelled, pages.items())
 
@@ -63,6 +70,7 @@ def test_an_empty_table_gives_an_empty_one(spark):
     assert_rows(judge_urls(spark.createDataFrame([], LABELLED)), [])
 
 
+@pytest.mark.usefixtures("built_in_functions_only")
 def test_the_job_judges_every_page(spark, sample):
     judged = jobs.url_verdicts(spark, sample.folder).collect()
     urls = dict(stored_rows(sample, "pages", "page_id", "url"))

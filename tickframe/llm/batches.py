@@ -64,8 +64,9 @@ def sum_over_partitions(
         yield from itertools.starmap(_segment_row, totals.items())
 
     schema = "start BIGINT, kind STRING, cells BINARY"
+    summed = rows.mapInArrow(segments, schema).repartition("start").mapInArrow(merged, schema)
     total = np.zeros(cells)
-    for start, kind, data in rows.mapInArrow(segments, schema).repartition("start").mapInArrow(merged, schema).collect():
+    for start, kind, data in summed.collect():
         total[start : start + _CELLS_PER_SEGMENT] = np.frombuffer(data, kind)
     return total
 

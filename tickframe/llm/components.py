@@ -50,22 +50,24 @@ def summarize_links(members: pa.Table, left: np.ndarray, right: np.ndarray) -> p
     return pa.table({"class_id": class_ids, "links": links, "reaches": reaches}).filter(pa.array(links > 0))
 
 
-def linked_classes(classes: DataFrame, summaries: DataFrame) -> DataFrame:
-    """From all tasks' summaries, each class's ``digest`` with the ``n_links`` of its rows and their ``component_id``.
+def with_links(rows: DataFrame, row_id: str, classes: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add ``n_links`` and ``component_id``, the smallest ``first_id`` of all connected classes, from the summaries.
 
-    That is the smallest ``first_id`` of all classes that it is connected to.
+    A row belongs to the class with its ``digest``. One without a digest has no links and is its own component.
     """
     summaries = materialize(summaries)
     roots = connected_components(summaries.select("class_id", "reaches")).toDF("class_id", "root")
     counted = classes.join(aggregate(summaries, ["class_id"], links="sum(links)"), "class_id", "left")
     rooted = derive(counted.join(roots, "class_id", "left"), root="coalesce(root, class_id)")
     firsts = materialize(aggregate(rooted.where("links > 0"), ["root"], smallest="min(first_id)"))
-    return project(
+    described = project(
         rooted.join(firsts, "root", "left"),
         "digest",
         n_links="copies - 1 + coalesce(links, 0)",
         component_id="coalesce(smallest, first_id)",
     )
+    linked = rows.join(described, "digest", "left")
+    return derive(linked, n_links="coalesce(n_links, 0)", component_id=f"coalesce(component_id, {row_id})")
 
 
 def _stored_edges(rows: DataFrame, one: str, other: str, moved: str) -> DataFrame:

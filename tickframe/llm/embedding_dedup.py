@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickframe.frames import aggregate, derive, project
-from tickframe.llm.components import LINK_SUMMARY, linked_classes, summarize_links
+from tickframe.llm.components import LINK_SUMMARY, summarize_links, with_links
 from tickframe.llm.joins import broadcast_if_small
 from tickframe.llm.vectors import USABLE, as_matrix, block_counts, unit_rows
 from tickframe.session import materialize, scratch_scope
@@ -71,17 +71,15 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.95, block_rows
     """
     digest = f"if({USABLE}, struct(xxhash64(embedding), xxhash64(1, embedding)), NULL)"
     rows = project(vectors, "bigint(vec_id) AS vec_id", "embedding", digest=digest)
-    distinct = aggregate(
-        rows.where("digest IS NOT NULL"), ["digest"], first_id="min(vec_id)", copies="count(*)", embedding="first(embedding)"
-    )
+    usable = rows.where("digest IS NOT NULL")
+    distinct = aggregate(usable, ["digest"], first_id="min(vec_id)", copies="count(*)", embedding="first(embedding)")
     with scratch_scope() as keep:
         classes = materialize(derive(distinct, class_id="monotonically_increasing_id()", dimension="size(embedding)"))
-        counted = classes.drop("digest").join(broadcast_if_small(block_counts(classes, block_rows, "blocks")), "dimension")
-        blocked = derive(counted, block="pmod(xxhash64(class_id), blocks)")
+        counts = broadcast_if_small(block_counts(classes, block_rows, "blocks"))
+        blocked = derive(classes.drop("digest").join(counts, "dimension"), block="pmod(xxhash64(class_id), blocks)")
         doubtful = _screened(_quantised_blocks(blocked), threshold).join(blocked, "class_id")
-        linked = rows.drop("embedding").join(linked_classes(classes, _recomputed(doubtful, threshold)), "digest", "left")
-        result = project(linked, "vec_id", n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, vec_id)")
-        return keep(derive(result, kept="vec_id <=> component_id"))
+        linked = with_links(rows.drop("embedding"), "vec_id", classes, _recomputed(doubtful, threshold))
+        return keep(project(linked, "vec_id", "n_links", "component_id", kept="vec_id <=> component_id"))
 
 
 def _quantised_blocks(blocked: DataFrame) -> DataFrame:

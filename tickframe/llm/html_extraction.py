@@ -40,7 +40,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
             for page, preferred in zip(map(Page, batch["html"].to_pylist()), batch["paths"].to_pylist()):
                 paths.append(page.choose_path(preferred or []))
                 texts.append(page.text_at(paths[-1]))
-            yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "content_path": paths})
+            yield batch.select(["page_id", "url"]).append_column("text", texts).append_column("content_path", paths)
 
     winners = materialize(winning_paths(pages)) if winners is None else winners
     guided = project(pages, "page_id", "url", "html", host=HOST).join(broadcast_if_small(winners), "host", "left")
@@ -68,7 +68,8 @@ def winning_paths(pages: DataFrame, least_share: float = 0.25, paths_per_host: i
     ballots = voters.mapInArrow(vote, "host STRING, ballot ARRAY<STRING>")
     entries = ballots.selectExpr("host", "posexplode(ballot) AS (place, path)")
     counted = aggregate(entries, ["host", "path"], votes="count_if(place = 0)", pages="count(*)")
-    leading = top_per_key(counted.where(f"votes >= {least_share} * pages"), ["host"], ["votes DESC", "path"], paths_per_host)
+    winning = counted.where(f"votes >= {least_share} * pages")
+    leading = top_per_key(winning, ["host"], ["votes DESC", "path"], paths_per_host)
     # The added page keeps a path that won its only appearance behind one that nearly always wins.
     rated = derive(leading, doubt="1 - votes / (pages + 1)")
     return aggregate(rated, ["host"], paths="sort_array(collect_list(struct(doubt, path))).path")

@@ -15,16 +15,27 @@ _TEXT_BLOCKS = frozenset(
     summary table tbody tfoot th thead tr ul""".split()
 )
 _FRAME_BLOCKS = frozenset("aside dialog footer header menu nav".split())
-_NOT_TEXT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_NOT_TEXT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _BLOCKS = _CONTAINERS | _TEXT_BLOCKS | _FRAME_BLOCKS
 _BREAKS = frozenset(["br", "hr"])
 _IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 
 # Which open elements a start tag closes, innermost first. Any block also closes a paragraph.
-_CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_CLOSES = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # ARIA roles, and words in class names and ids, that mark a page's frame.
-_FRAME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_FRAME_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 _FRAME_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     footer gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply

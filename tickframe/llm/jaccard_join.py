@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from tickframe.frames import aggregate, derive, project
 from tickframe.llm.batches import slices, sum_over_partitions
-from tickframe.llm.components import LINK_SUMMARY, linked_classes, summarize_links
+from tickframe.llm.components import LINK_SUMMARY, summarize_links, with_links
 from tickframe.llm.joins import broadcast_if_small
 from tickframe.llm.shingles import shingle_set, sorted_distinct, word_hashes
 from tickframe.session import materialize, scratch_scope
@@ -95,7 +95,9 @@ def cheapest_boundary(sets: DataFrame) -> int:
     return best
 
 
-def _linked_rows(documents: DataFrame, words: int, threshold: float, boundary: int | None, tile_shingles: int) -> DataFrame:
+def _linked_rows(
+    documents: DataFrame, words: int, threshold: float, boundary: int | None, tile_shingles: int
+) -> DataFrame:
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive and threshold in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -108,17 +110,8 @@ def _linked_rows(documents: DataFrame, words: int, threshold: float, boundary: i
         candidates = _candidates(sets, cheapest_boundary(sets) if boundary is None else boundary, ratio)
         members = materialize(_tile_members(sets, materialize(candidates), tile_shingles))
         summaries = _verified(members.join(_texts_of(members, classes, texts), "class_id"), words, ratio)
-        linked = rows.drop("prefix").join(linked_classes(classes, summaries), "digest", "left")
-        return keep(
-            project(
-                linked,
-                "doc_id",
-                "text_hash",
-                n_shingles="size",
-                component_id="coalesce(component_id, doc_id)",
-                n_links="coalesce(n_links, 0)",
-            )
-        )
+        linked = with_links(rows.drop("prefix"), "doc_id", classes, summaries)
+        return keep(project(linked, "doc_id", "text_hash", "size AS n_shingles", "component_id", "n_links"))
 
 
 def _shingle_sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
@@ -156,7 +149,9 @@ def _prefixes(texts: DataFrame, words: int, ratio: Fraction) -> DataFrame:
                 }
             )
 
-    rows = texts.mapInArrow(describe, "doc_id BIGINT, text_hash BIGINT, size BIGINT, digest BINARY, prefix ARRAY<BIGINT>")
+    rows = texts.mapInArrow(
+        describe, "doc_id BIGINT, text_hash BIGINT, size BIGINT, digest BINARY, prefix ARRAY<BIGINT>"
+    )
     return derive(rows, digest="if(size > 0 AND doc_id IS NOT NULL, digest, NULL)")
 
 
@@ -207,7 +202,9 @@ def _candidates(sets: DataFrame, boundary: int, ratio: Fraction) -> DataFrame:
     listed = sets.where(large_enough_for(str(boundary)))
     heavy = project(listed, *identity, key="explode(tokens)", hits="1", seeks=f"size >= {boundary}")
     entries = light.unionByName(heavy)
-    sought = aggregate(entries.where("seeks"), ["block", "key"], smallest="min(size)", last="max(struct(size, class_id))")
+    sought = aggregate(
+        entries.where("seeks"), ["block", "key"], smallest="min(size)", last="max(struct(size, class_id))"
+    )
     found = sought.join(entries.drop("block", "seeks"), "key")
     found = found.where(f"struct(size, class_id) < last AND {large_enough_for('smallest')}")
     return aggregate(found, ["block", "class_id", "size"], hits="sum(hits)").where("hits >= 2").drop("hits")
@@ -232,7 +229,8 @@ def _texts_of(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataF
 def _verified(members: DataFrame, words: int, ratio: Fraction) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         sets = [shingles for batch in slices(tile.to_batches()) for shingles in _shingle_sets(batch, words)]
-        sizes, ids, seeks = np.array([len(each) for each in sets]), tile["class_id"].to_numpy(), tile["seeks"].to_numpy()
+        sizes = np.array([len(each) for each in sets])
+        ids, seeks = tile["class_id"].to_numpy(), tile["seeks"].to_numpy()
         larger, smaller = np.flatnonzero(seeks), np.flatnonzero(~seeks)
         common = _overlaps([sets[row] for row in larger], [sets[row] for row in smaller])
         above, below = sizes[larger, None], sizes[smaller]

@@ -107,4 +107,5 @@ def packing_manifest(documents: DataFrame, tokenizer_file: str = DEFAULT_TOKENIZ
 
 def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = documents.select("doc_id", score.alias("score"))
-    return project(scored, "doc_id", f"nvl({HELD_OUT}, false) AS held_out", "score", predicted=f"int(score >= {threshold}D)")
+    held_out = f"nvl({HELD_OUT}, false) AS held_out"
+    return project(scored, "doc_id", held_out, "score", predicted=f"int(score >= {threshold}D)")

@@ -32,6 +32,9 @@ _SLACK = 1e-9
 
 _CELLS_PER_RESCORE = 1 << 20
 
+# The query numbers, ids and scores of some pairs.
+_Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def build_index(
     vectors: DataFrame, projections: int = 12, shard_rows: int = 16_384, leaf_rows: int = 256, seed: int = 0
@@ -180,7 +183,7 @@ class _ShardSearch:
         """The stopping test: the squared projected distance beyond which a better point is too unlikely."""
         return self.quantile * (2 - 2 * self.score_to_beat / self.highest_scores + _SLACK)
 
-    def _verify(self, leaf: int, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _verify(self, leaf: int, queries: np.ndarray, reach: np.ndarray) -> _Hits:
         """Query, id and exact score of the leaf's points within reach that may be among a query's best."""
         rows = slice(self.bounds[leaf], self.bounds[leaf + 1])
         points, origins = self.points[rows], self.query_points[queries]
@@ -196,12 +199,12 @@ class _ShardSearch:
             scores[part] = np.cumsum(self.queries[queries[part]] * self.vectors[found[part]], axis=1)[:, -1]
         return self._top(queries, self.ids[found], scores)
 
-    def _merge(self, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+    def _merge(self, found: list[_Hits]) -> None:
         self.best = queries, _, scores = self._top(*map(np.concatenate, zip(self.best, *found)))
         is_last = _ranks(queries) == self.neighbours - 1
         self.score_to_beat[queries[is_last]] = scores[is_last]
 
-    def _top(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _top(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> _Hits:
         """Each query's best distinct ids, in order."""
         by_id = np.lexsort((-scores, ids, queries))
         is_new = np.ones(len(ids), bool)

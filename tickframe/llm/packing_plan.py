@@ -78,7 +78,8 @@ def optimal_configurations(demands: Mapping[int, int], capacity: int) -> list[Ru
         pivot_row = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot_row)
         uses[leaving], inverse[leaving], basis[:, leaving] = ratios[leaving], pivot_row, column
-    return [Run(Counter(np.repeat(sizes, column).tolist()), int(used)) for column, used in zip(basis.T, uses) if used >= 1]
+    configurations = (Counter(np.repeat(sizes, column).tolist()) for column in basis.T)
+    return [Run(contents, int(used)) for contents, used in zip(configurations, uses) if used >= 1]
 
 
 def best_fit(runs: list[Run], histogram: Mapping[int, int], capacity: int) -> list[Run]:
@@ -87,7 +88,8 @@ def best_fit(runs: list[Run], histogram: Mapping[int, int], capacity: int) -> li
 
     def shelve(contents: Counter[int], sequences: int) -> None:
         if contents and sequences:
-            by_room[capacity - sum(length * times for length, times in contents.items())].append(Run(contents, sequences))
+            used = sum(length * times for length, times in contents.items())
+            by_room[capacity - used].append(Run(contents, sequences))
 
     for run in runs:
         shelve(*run)

@@ -80,7 +80,9 @@ class PieceLattice:
 
     def own_text(self, chunk: Chunk, entry: int, exit_: int) -> str:
         """The text of the pieces that start in the chunk, given the states on the best path."""
-        return chunk.text[self._states(chunk.text, chunk.left)[entry][1] : self._states(chunk.text, chunk.right)[exit_][1]]
+        _, start = self._states(chunk.text, chunk.left)[entry]
+        _, end = self._states(chunk.text, chunk.right)[exit_]
+        return chunk.text[start:end]
 
     def _states(self, text: str, cut: int) -> list[State]:
         if cut in (0, len(text)):

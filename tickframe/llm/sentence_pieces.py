@@ -126,7 +126,8 @@ def _states_at_cuts(matrices: DataFrame) -> DataFrame:
 def _backtraced(chunks: DataFrame, model: Broadcast[bytes]) -> DataFrame:
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lattice, batch in _with_lattice(batches, model):
-            texts = list(map(lattice.own_text, _chunks_in(batch), batch["entry"].to_pylist(), batch["exit"].to_pylist()))
+            entries, exits = batch["entry"].to_pylist(), batch["exit"].to_pylist()
+            texts = list(map(lattice.own_text, _chunks_in(batch), entries, exits))
             yield batch.select(["carried", *_CHUNK]).append_column("ids", _id_lists(lattice, texts))
 
     return chunks.mapInArrow(trace, _with_carried(chunks, "document BIGINT, chunk INT, ids ARRAY<INT>"))

@@ -75,8 +75,9 @@ def path_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     counts = {"pages": "count(*)", "labelled": "count_if(label IN (0, 1))", "bad": "count_if(label = 1)"}
     paths = materialize(aggregate(urls, ["host", "segments"], **counts))
     depth, overall = paths.selectExpr("nvl(max(size(segments)), 0)", "nvl(sum(bad) / (sum(labelled) + 1), 0)").first()
-    hosts = project(aggregate(paths, ["host"], **_COUNTS), "host", template="'/'", purity=_smoothed(f"{overall}D", settings))
-    paths = paths.join(materialize(hosts), "host")
+    hosts = aggregate(paths, ["host"], **_COUNTS)
+    roots = project(hosts, "host", template="'/'", purity=_smoothed(f"{overall}D", settings))
+    paths = paths.join(materialize(roots), "host")
     for level in range(depth):
         paths = derive(paths, segment=f"get(segments, {level})")
         deeper = paths.join(_branches(paths.where("segment IS NOT NULL"), settings), [*_NODE, "segment"], "left")
@@ -86,7 +87,7 @@ def path_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def label_junk_pages(pages: DataFrame, symbols_per_word: float = 0.3) -> DataFrame:
-    """Add, or replace, a weak ``label`` from ``html``: 1 if its visible text is crowded with symbols, null if it has none.
+    """Set a weak ``label`` from ``html``: 1 if its visible text is crowded with symbols, and null if it has none.
 
     What the crawled pages show of their templates can then steer the crawl away from those not yet fetched.
     """
@@ -108,11 +109,12 @@ def _branches(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     Totals are stored and joined back, rather than taken over a window, so that Spark can split a hot node.
     """
     children = materialize(aggregate(paths, [*_NODE, "segment"], pages="sum(pages)", prior="max(purity)", **_COUNTS))
-    siblings = materialize(aggregate(children, _NODE, all_labelled="sum(labelled)", share="try_divide(sum(bad), sum(labelled))"))
+    siblings = aggregate(children, _NODE, all_labelled="sum(labelled)", share="try_divide(sum(bad), sum(labelled))")
+    compared = children.join(materialize(siblings), _NODE)
     variance = "labelled * share * (1 - share) * (1 - try_divide(labelled, all_labelled))"
     differs = f"abs(bad - labelled * share) - 0.5 > {settings.significance} * sqrt({variance})"
     band = f"least(floor({_BANDS} * try_divide(bad, labelled)), {_BANDS - 1})"
-    banded = derive(children.join(siblings, _NODE), band=f"if(pages >= {settings.least_pages} AND {differs}, {band}, -1)")
+    banded = derive(compared, band=f"if(pages >= {settings.least_pages} AND {differs}, {band}, -1)")
     merged = aggregate(
         banded,
         [*_NODE, "band"],
