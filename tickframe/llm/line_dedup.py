@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickframe.frames import aggregate, derive, evaluate_once, project
 from tickframe.llm.columns import unpack
 from tickframe.llm.components import connected_components
+from tickframe.llm.edit_distance import within_edit_distance
 from tickframe.llm.joins import broadcast_if_small
 from tickframe.session import materialize, scratch_scope
 
@@ -31,6 +32,9 @@ _LINE = ["digest", "fingerprint"]
 _REMAINING_TEXT = r"""transform(array(split(row.text, '\n')), lines ->
     array_join(transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no]), '\n'))[0]"""
 
+# A line of this size has fewer than 2**15 words.
+_USUAL_LINE_BYTES = 65_000
+
 # Keys are made so wide that a bucket holds no more unrelated lines than this on average.
 _STRANGERS_PER_BUCKET = 64
 
@@ -49,9 +53,12 @@ class LineRule:
     similarity: float = 0.8
     mask_digits: bool = True
 
-    def normalised(self, line: str) -> str:
-        words = rf"trim(regexp_replace(lower({line}), r'[^\p{{L}}\p{{M}}\p{{N}}]+', ' '))"
-        return f"regexp_replace({words}, '[1-9]', '0')" if self.mask_digits else words
+    def words(self, line: str) -> str:
+        """The words of the normalised line."""
+        masked = f"regexp_replace({line}, '[1-9]', '0')" if self.mask_digits else line
+        # Taking whole runs of the commonest characters is much faster than searching for the rare others.
+        runs = rf"regexp_extract_all(lower({masked}), r'(?:[a-z ]+|[\p{{L}}\p{{M}}\p{{N}}])++', 0)"
+        return f"array_remove(split(concat_ws(' ', {runs}), ' '), '')"
 
     def are_close(self, one: str, other: str) -> str:
         return f"bit_count({one} ^ {other}) <= {self.radius}"
@@ -95,23 +102,10 @@ def dedup_lines(
 
 def fingerprint_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
     """The ``place``, the ``digest`` and the SimHash ``fingerprint`` of every normalised line that has a letter."""
-    lines = evaluate_once(_lines_of(texts), "normal", rule.normalised("line")).where(r"normal RLIKE r'\p{L}'")
-    hashed = project(lines, "document.*", "line_no", "normal", digest="xxhash64(normal)")
-    words = derive(hashed, word="explode(array_distinct(split(normal, ' ')))")
-    # Each sum counts the votes for two bits, one in either half of a long.
-    votes = {f"votes_{bit}": f"sum(shiftright(hash, {bit}) & {1 << 32 | 1})" for bit in range(32)}
-    keys = ["doc_id", "text_hash", "line_no", "digest"]
-    counted = aggregate(project(words, *keys, hash="xxhash64(word)"), keys, words="count(*)", **votes)
-    bits = (
-        f"if((shiftright(votes_{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}) > half, shiftleft(1L, {bit}), 0L)"
-        for bit in range(64)
-    )
-    return project(
-        derive(counted, document="struct(doc_id, text_hash)", half="shiftright(words, 1)"),
-        "digest",
-        place=_PLACE,
-        fingerprint=" | ".join(bits),
-    )
+    usual = _lines_of(texts).where(f"octet_length(line) <= {_USUAL_LINE_BYTES}")
+    long_texts = texts.where(f"octet_length(text) > {_USUAL_LINE_BYTES}")
+    long = _lines_of(long_texts).where(f"octet_length(line) > {_USUAL_LINE_BYTES}")
+    return _simhashed(usual, rule, counter_bits=16).union(_simhashed(long, rule, counter_bits=32))
 
 
 def block_masks(radius: int, lines: int) -> list[int]:
@@ -127,6 +121,21 @@ def _lines_of(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("document", r"posexplode(split(text, '\n')) AS (line_no, line)")
 
 
+def _simhashed(lines: DataFrame, rule: LineRule, counter_bits: int) -> DataFrame:
+    """Each distinct word votes on each bit. Several counters of ``counter_bits`` share one 64-bit sum."""
+    worded = evaluate_once(lines.where(r"line RLIKE r'\p{L}'"), "words", rule.words("line"))
+    digested = project(worded, "document.*", "line_no", "words", digest="xxhash64(words)")
+    keys = ["doc_id", "text_hash", "line_no", "digest"]
+    hashes = project(derive(digested, word="explode(array_distinct(words))"), *keys, hash="xxhash64(word)")
+    ones = sum(1 << shift for shift in range(0, 64, counter_bits))
+    votes = {f"votes_{bit}": f"sum(shiftright(hash, {bit}) & {ones})" for bit in range(counter_bits)}
+    counted = aggregate(hashes, keys, half="count(*) DIV 2", **votes)
+    counters = (f"shiftright(votes_{bit % counter_bits}, {bit - bit % counter_bits})" for bit in range(64))
+    bits = (f"shiftleft(bigint(({each} & {2**counter_bits - 1}) > half), {bit})" for bit, each in enumerate(counters))
+    placed = derive(counted, document="struct(doc_id, text_hash)")
+    return project(placed, "digest", place=_PLACE, fingerprint=" | ".join(bits))
+
+
 def _bucketed(lines: DataFrame, masks: list[int]) -> DataFrame:
     signed = (mask - (mask >> 63 << 64) for mask in masks)
     return derive(lines, bucket=f"explode(array({', '.join(f'fingerprint & {mask}L' for mask in signed)}))")
@@ -144,7 +153,7 @@ def _suspects(lines: DataFrame, texts: DataFrame, masks: list[int], rule: LineRu
     placed = materialize(lines.join(broadcast_if_small(near), _LINE).select("place", "fingerprint"))
     holders = texts.join(broadcast_if_small(placed.select("place.document")), "document", "left_semi")
     fetched = project(_lines_of(holders), "line", place=_PLACE).join(placed, "place")
-    return project(fetched, "place", "fingerprint", normal=rule.normalised("line"))
+    return project(fetched, "place", "fingerprint", normal=f"concat_ws(' ', {rule.words('line')})")
 
 
 def _later_variants(suspects: DataFrame, masks: list[int], rule: LineRule, bucket_rows: int) -> DataFrame:
@@ -185,22 +194,8 @@ def _verified(pairs: DataFrame, suspects: DataFrame, rule: LineRule) -> DataFram
     """The pairs of places ``one`` and ``other`` whose normalised lines are similar enough."""
     for side in ("one", "other"):
         pairs = pairs.join(suspects.select("place", "normal").toDF(side, f"{side}_text"), side)
-    longer = "greatest(length(one_text), length(other_text))"
-    measured = derive(pairs, allowed=_allowed_edits(longer, rule), pieces=f"ceil(sqrt({longer}) / 6)")
-
-    def piece(text: str) -> str:
-        start, end = (f"int(length({text}) * ({number}) DIV pieces)" for number in ("piece - 1", "piece"))
-        return f"substr({text}, {start} + 1, {end} - {start})"
-
-    # The distance takes quadratic time. Its sum over aligned pieces is an upper bound that mostly settles the matter.
-    edits = f"levenshtein({piece('one_text')}, {piece('other_text')})"
-    piece_edits = f"if({piece('one_text')} = {piece('other_text')}, 0, {edits})"
-    upper_bound = f"aggregate(sequence(1, pieces), 0, (total, piece) -> total + {piece_edits})"
-    return measured.where(
-        f"""CASE WHEN abs(length(one_text) - length(other_text)) > allowed THEN false
-        WHEN {upper_bound} <= allowed THEN true
-        ELSE levenshtein(one_text, other_text, allowed) >= 0 END"""
-    )
+    limited = derive(pairs, allowed=_allowed_edits("greatest(length(one_text), length(other_text))", rule))
+    return within_edit_distance(limited, "one_text", "other_text", "allowed")
 
 
 def _allowed_edits(length: str, rule: LineRule) -> str:
