@@ -89,7 +89,7 @@ def dedup_lines(
         repeated = project(lines.where("copies > 1"), *_LINE, first="place")
         repeats = occurrences.join(repeated, _LINE).where("place != first").select("place")
         masks = block_masks(rule.radius, lines.count())
-        suspects = materialize(_suspects(lines, texts, masks, rule))
+        suspects = materialize(_with_text(_suspects(lines, masks, rule, bucket_rows), texts, rule))
         surplus = repeats.union(_later_variants(suspects, masks, rule, bucket_rows))
         removed = keep(aggregate(surplus.select("place.*"), ["document"], removed="collect_set(line_no)"))
     rows = project(documents, row="struct(*)", document=_DOCUMENT).join(broadcast_if_small(removed), "document", "left")
@@ -141,19 +141,24 @@ def _bucketed(lines: DataFrame, masks: list[int]) -> DataFrame:
     return derive(lines, bucket=f"explode(array({', '.join(f'fingerprint & {mask}L' for mask in signed)}))")
 
 
-def _suspects(lines: DataFrame, texts: DataFrame, masks: list[int], rule: LineRule) -> DataFrame:
-    """The few distinct lines whose fingerprint is close to another one's, with their ``normal`` text."""
+def _suspects(lines: DataFrame, masks: list[int], rule: LineRule, bucket_rows: int) -> DataFrame:
+    """The few lines whose fingerprint is close to another one's. Those of an overfull bucket are all taken untested."""
     entries = _bucketed(lines.select(*_LINE), masks)
-    mine, theirs = entries.alias("mine"), entries.alias("theirs")
-    is_near = F.expr(
-        f"""mine.bucket = theirs.bucket AND {rule.are_close('mine.fingerprint', 'theirs.fingerprint')}
-        AND mine.digest != theirs.digest"""
-    )
-    near = materialize(mine.join(theirs, is_near, "left_semi").select(*_LINE).distinct())
-    placed = materialize(lines.join(broadcast_if_small(near), _LINE).select("place", "fingerprint"))
-    holders = texts.join(broadcast_if_small(placed.select("place.document")), "document", "left_semi")
-    fetched = project(_lines_of(holders), "line", place=_PLACE).join(placed, "place")
-    return project(fetched, "place", "fingerprint", normal=f"concat_ws(' ', {rule.words('line')})")
+    sizes = aggregate(entries, ["bucket"], lines="count(*)")
+    overfull = broadcast_if_small(materialize(sizes.where(f"lines > {bucket_rows}").select("bucket")))
+    bounded = entries.join(overfull, "bucket", "left_anti")
+    is_near = f"""mine.bucket = theirs.bucket AND mine.digest != theirs.digest
+        AND {rule.are_close('mine.fingerprint', 'theirs.fingerprint')}"""
+    near = bounded.alias("mine").join(bounded.alias("theirs"), F.expr(is_near), "left_semi")
+    taken = materialize(near.unionByName(entries.join(overfull, "bucket", "left_semi")).select(*_LINE).distinct())
+    return materialize(lines.join(broadcast_if_small(taken), _LINE).select("place", "fingerprint"))
+
+
+def _with_text(suspects: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
+    """Add the ``normal`` form of the line at each ``place``."""
+    holders = texts.join(broadcast_if_small(suspects.select("place.document")), "document", "left_semi")
+    fetched = project(_lines_of(holders), "line", place=_PLACE).join(broadcast_if_small(suspects), "place")
+    return project(fetched, "place", "fingerprint", normal=f"concat_ws(' ', {rule.words('line')})").distinct()
 
 
 def _later_variants(suspects: DataFrame, masks: list[int], rule: LineRule, bucket_rows: int) -> DataFrame:
@@ -178,8 +183,8 @@ def _chain_pairs(entries: DataFrame, rule: LineRule) -> DataFrame:
 def _pairs_between_chains(entries: DataFrame, rule: LineRule) -> DataFrame:
     """The close pairs that lie in different chains. The largest chain of a bucket is never joined with itself."""
     chains = aggregate(entries, ["bucket", "chain"], lines="count(*)")
-    mixed = aggregate(chains, ["bucket"], largest="max(struct(lines, chain)).chain", chains="count(*)").where("chains > 1")
-    outsiders = entries.join(materialize(mixed), "bucket").where("chain != largest")
+    mixed = aggregate(chains, ["bucket"], largest="max(struct(lines, chain)).chain", chains="count(*)")
+    outsiders = entries.join(materialize(mixed.where("chains > 1")), "bucket").where("chain != largest")
     line = "struct(place, fingerprint, length, chain)"
     seeking = project(outsiders, "bucket", "largest", mine=line, part="explode(sequence(0, parts - 1))")
     pairs = seeking.join(project(entries, "bucket", "part", theirs=line), ["bucket", "part"]).where(
@@ -187,7 +192,8 @@ def _pairs_between_chains(entries: DataFrame, rule: LineRule) -> DataFrame:
         AND (theirs.chain = largest OR theirs.chain < mine.chain)
         AND abs(mine.length - theirs.length) <= {_allowed_edits('greatest(mine.length, theirs.length)', rule)}"""
     )
-    return project(pairs, one="mine.place", other="theirs.place", one_chain="mine.chain", other_chain="theirs.chain").distinct()
+    ends = project(pairs, one="mine.place", other="theirs.place", one_chain="mine.chain", other_chain="theirs.chain")
+    return ends.distinct()
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, rule: LineRule) -> DataFrame:
