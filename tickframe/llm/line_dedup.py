@@ -123,10 +123,11 @@ def _lines_of(texts: DataFrame) -> DataFrame:
 
 def _simhashed(lines: DataFrame, rule: LineRule, counter_bits: int) -> DataFrame:
     """Each distinct word votes on each bit. Several counters of ``counter_bits`` share one 64-bit sum."""
-    worded = evaluate_once(lines.where(r"line RLIKE r'\p{L}'"), "words", rule.words("line"))
-    digested = project(worded, "document.*", "line_no", "words", digest="xxhash64(words)")
+    word_hashes = f"transform({rule.words('line')}, word -> xxhash64(word))"
+    worded = evaluate_once(lines.where(r"line RLIKE r'\p{L}'"), "words", word_hashes)
     keys = ["doc_id", "text_hash", "line_no", "digest"]
-    hashes = project(derive(digested, word="explode(array_distinct(words))"), *keys, hash="xxhash64(word)")
+    digested = project(worded, "document.*", "line_no", "words", digest="xxhash64(words)")
+    hashes = project(digested, *keys, hash="explode(array_distinct(words))")
     ones = sum(1 << shift for shift in range(0, 64, counter_bits))
     votes = {f"votes_{bit}": f"sum(shiftright(hash, {bit}) & {ones})" for bit in range(counter_bits)}
     counted = aggregate(hashes, keys, half="count(*) DIV 2", **votes)
