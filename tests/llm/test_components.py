@@ -16,8 +16,8 @@ def test_long_paths_and_stars_take_few_passes(spark, monkeypatch):
     ]
     links += [(5000, 5000), (5001, 5002), (5002, 5001)]
     passes = []
-    store = components._stored_edges
-    monkeypatch.setattr(components, "_stored_edges", lambda *a, **k: passes.append(1) or store(*a, **k))
+    move = components._moved_edges
+    monkeypatch.setattr(components, "_moved_edges", lambda *a, **k: passes.append(1) or move(*a, **k))
     found = components.connected_components(spark.createDataFrame([*links, (None, 7)], "a BIGINT, b BIGINT"))
     assert_rows(found, ((node, root) for node, root in brute_force.components(links).items() if node != root))
     assert len(passes) < 20

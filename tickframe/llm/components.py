@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickframe.frames import aggregate, derive, project
+from tickframe.llm.joins import broadcast_if_small
 from tickframe.session import materialize, scratch_scope
 
 LINK_SUMMARY = "class_id BIGINT, links BIGINT, reaches BIGINT"
 
+_LINKS_PER_FILE = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for every node that reaches a smaller one.
@@ -22,16 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     with scratch_scope() as keep:
-        edges = _stored_edges(links, one, other, moved="true")
+        edges = materialize(_distinct_edges(links, one, other, moved="true"))
+        # No pass adds links, so their first count says how many files the later tables need.
+        files = edges.count() // _LINKS_PER_FILE + 1
         while not edges.where("moved").isEmpty():
-            parents = materialize(aggregate(edges, ["high"], parent="min(low)"))
-            ends = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
-            edges = _stored_edges(
-                ends,
-                "if(low = parent, high, parent)",
-                "coalesce(low_parent, low)",
-                moved="low != parent OR low_parent IS NOT NULL",
-            )
+            parents = broadcast_if_small(materialize(aggregate(edges, ["high"], parent="min(low)").coalesce(files)))
+            edges = materialize(_moved_edges(edges, parents).coalesce(files))
         return keep(project(edges, node="high", component="low"))
 
 
@@ -70,10 +69,15 @@ def with_links(rows: DataFrame, row_id: str, classes: DataFrame, summaries: Data
     return derive(linked, n_links="coalesce(n_links, 0)", component_id=f"coalesce(component_id, {row_id})")
 
 
-def _stored_edges(rows: DataFrame, one: str, other: str, moved: str) -> DataFrame:
+def _moved_edges(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    ends = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
+    moved = "low != parent OR low_parent IS NOT NULL"
+    return _distinct_edges(ends, "if(low = parent, high, parent)", "coalesce(low_parent, low)", moved)
+
+
+def _distinct_edges(rows: DataFrame, one: str, other: str, moved: str) -> DataFrame:
     ordered = project(rows, new_high=f"greatest({one}, {other})", new_low=f"least({one}, {other})", moved=moved)
-    edges = ordered.toDF("high", "low", "moved").where("high != low")
-    return materialize(aggregate(edges, ["high", "low"], moved="max(moved)"))
+    return aggregate(ordered.toDF("high", "low", "moved").where("high != low"), ["high", "low"], moved="max(moved)")
 
 
 def _local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
