@@ -172,7 +172,7 @@ def _searching_sets(leaders: DataFrame, tile_shingles: int) -> DataFrame:
     postings = project(leaders, "class_id", "size", token="explode(prefix)")
     lists = aggregate(postings, ["token"], length="count(*)", weight=f"sum({_WEIGHT})")
     sets = aggregate(
-        postings.join(broadcast_if_small(materialize(lists.where("length > 1"))), "token"),
+        postings.join(materialize(lists.where("length > 1")), "token"),
         ["class_id", "size"],
         tokens="sort_array(collect_list(token))",
         scanned="sum(length)",
