@@ -13,7 +13,8 @@ def within_edit_distance(pairs: DataFrame, one: str, other: str, allowed: str) -
     A common start and end are cut off first, which leaves the distance as it is. The sum of the distances between
     aligned pieces of the rest is an upper bound, and only if that is too high is the true distance taken.
     """
-    rows = evaluate_once(pairs.where(f"abs(length({one}) - length({other})) <= {allowed}"), "_head", _common_start(one, other))
+    rows = pairs.where(f"abs(length({one}) - length({other})) <= {allowed}")
+    rows = evaluate_once(rows, "_head", _common_start(one, other))
     rows = derive(rows, _one=f"reverse(substr({one}, _head + 1))", _other=f"reverse(substr({other}, _head + 1))")
     rows = evaluate_once(rows, "_tail", _common_start("_one", "_other"))
     rows = derive(rows, _left="substr(_one, _tail + 1)", _right="substr(_other, _tail + 1)")

@@ -34,9 +34,9 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenise each whole ``text``, append ``end_id``, and cut what exceeds ``capacity`` into full pieces.
 
-    Returns ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and ``ids`` (little-endian
-    unsigned 32-bit integers). Only a document's first piece can be short. A null or empty text is the end id alone.
-    Every row counts, also a repeated one or one with a null id; other columns are ignored.
+    Returns ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and ``ids``
+    (little-endian unsigned 32-bit integers). Only a document's first piece can be short. A null or empty text is the
+    end id alone. Every row counts, also a repeated one or one with a null id; other columns are ignored.
     """
     definition = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
 
@@ -65,7 +65,7 @@ def token_pieces(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 256, small_share: float = 0.25) -> DataFrame:
-    """Give each of the ``pieces`` (``doc_id``, ``piece``, ``length``) a ``sequence_id`` from 0 and its ``offset`` there.
+    """Give each of the ``pieces`` (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its ``offset`` there.
 
     All rows and columns are kept, and columns of those two names replaced. Lengths above ``small_share`` of the
     capacity are rounded into ``groups`` sizes. Sequences have no gaps and at most ``capacity`` ids. The places depend
@@ -77,7 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 256, smal
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     places = pieces.sparkSession.createDataFrame(_places(plan_sequences(histogram, capacity, groups, small_share)))
-    matched = _numbered(rows, histogram).join(F.broadcast(places), "length").where("number >= first AND number < end")
+    numbered = _numbered(rows, histogram, capacity)
+    matched = numbered.join(F.broadcast(places), "length").where("number >= first AND number < end")
     return unpack(
         matched,
         "row",
@@ -116,14 +117,14 @@ def _places(runs: list[Run]) -> pa.Table:
     return pa.table(list(np.array(places, np.int64).reshape(-1, len(names)).T), names)
 
 
-def _numbered(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+def _numbered(rows: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """Number the pieces of each length from 0. A common length is dealt into shards, whose counts are summed up."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard_rows = sum(histogram.values()) // min(8 * partitions, _MOST_SHARDS) + 1
-    shard_counts = ", ".join(str(histogram.get(length, 0) // shard_rows + 1) for length in range(max(histogram, default=0) + 1))
-    sharded = derive(rows, shard=f"pmod(xxhash64(row.doc_id, row.piece), array({shard_counts})[int(length)])")
+    shards = ", ".join(str(histogram.get(length, 0) // shard_rows + 1) for length in range(capacity + 1))
+    sharded = derive(rows, shard=f"pmod(xxhash64(row.doc_id, row.piece), array({shards})[int(length)])")
     sizes = aggregate(sharded, ["length", "shard"], pieces="count(*)")
-    earlier = project(sizes, "length", "shard", earlier="sum(pieces) OVER (PARTITION BY length ORDER BY shard) - pieces")
+    earlier = derive(sizes, earlier="sum(pieces) OVER (PARTITION BY length ORDER BY shard) - pieces").drop("pieces")
     # There are at most _MOST_SHARDS more shards than lengths.
     within = "row_number() OVER (PARTITION BY length, shard ORDER BY row.doc_id, row.piece)"
     return derive(sharded.join(F.broadcast(earlier), ["length", "shard"]), number=f"earlier + {within} - 1")
