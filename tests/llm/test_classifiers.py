@@ -9,7 +9,7 @@ from tests.brute_force.common import Tables
 from tests.llm import made_up
 from tests.llm.tables import stored_rows, with_extra_columns
 from tickframe.llm import jobs, toxicity
-from tickframe.llm.compression import windows_of
+from tickframe.llm.compression import train_pair, windows_of
 from tickframe.llm.joins import BROADCAST_BYTES_SETTING
 from tickframe.llm.quality import fit_quality, isotonic_fit
 from tickframe.llm.toxicity import fit_toxicity
@@ -99,6 +99,11 @@ def test_windows_cover_the_whole_text():
     assert "".join(windows_of("長" * 100)) == "長" * 100
 
 
+@pytest.mark.parametrize("text", ["長" * 5_000, "same " * 5_000, ""], ids=["unspaced", "monotonous", "empty"])
+def test_dictionaries_can_be_trained_on_next_to_nothing(text):
+    assert train_pair([windows_of(text)], [windows_of(text)]).gain()("word") == 0
+
+
 def test_isotonic_fit_pools_the_bins_that_are_out_of_order():
     knots = isotonic_fit([(0.1, 4, 0), (0.2, 2, 2), (0.3, 6, 2), (0.9, 5, 5)])
     assert np.interp([0, 0.2, 0.3, 0.6, 1], *knots) == pytest.approx([0, 0.5, 0.5, 0.75, 1])

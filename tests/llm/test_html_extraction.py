@@ -50,11 +50,9 @@ def test_the_frame_is_left_out(article, text):
     assert alone(FRAME.format(article)) == text
 
 
-@pytest.mark.parametrize(
-    "markup", ["<div>" * 20_000 + "text", "</p></b>" * 9 + "text", "<![odd]>text", "text<!-- open"]
-)
-def test_broken_markup(markup):
-    assert alone(markup) == "text"
+def test_broken_markup():
+    for markup in ("<div>" * 20_000 + "text", "</p></b>" * 9 + "text", "<![odd]>text", "text<!-- open"):
+        assert alone(markup) == "text"
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])

@@ -131,7 +131,7 @@ def _uses(documents: Sequence[Windows]) -> Counter[str]:
 def _train(documents: Sequence[Windows], size: int) -> bytes:
     """Dictionary content. Text that is too little to train on is its own dictionary."""
     samples = [_encoded(windows[start : start + 64]) for windows in documents for start in range(0, len(windows), 64)]
-    if sum(map(len, samples)) <= 2 * size:
+    if len(samples) < 8 or sum(map(len, samples)) <= 2 * size:
         return b"".join(samples)
     trained = zstandard.train_dictionary(size, samples, k=64, d=8, split_point=1.0).as_bytes()
     # Without its magic number a dictionary is taken as plain content. Its entropy tables would only add noise.

@@ -64,8 +64,9 @@ def fit_toxicity(
     """Fit on the ``documents`` (``doc_id``, ``text``) that have one of the ``labels`` (``doc_id``, ``label``).
 
     The dictionaries are trained on a sample of at most ``sample_rows`` distinct whole texts and ``sample_bytes``
-    of each class. The calibration covers all labelled documents, a repeated one each time. Rows with a null id or
-    label teach nothing, and other columns are ignored. Without any toxic example every text scores 0.
+    of each class, of which no text takes over an eighth. The calibration covers all labelled documents, a repeated
+    one each time. Rows with a null id or label teach nothing, and other columns are ignored. Without any toxic
+    example every text scores 0.
     """
     with scratch_scope():
         labels = stored_labels(labels)
@@ -77,7 +78,6 @@ def fit_toxicity(
 def _sample(texts: DataFrame, labels: DataFrame, rows: int, size: int) -> list[Row]:
     """``text_hash``, ``fold``, ``label`` and ``text`` of a sample that does not depend on the partitioning."""
     hashed = derive(texts, text_hash="xxhash64(text)", bytes="octet_length(text)")
-    # No single text may take up much of the sample.
     eligible = hashed.drop("text").where(f"bytes BETWEEN 1 AND {size // 8}").join(labels, "doc_id")
     drawn = top_per_key(eligible.drop("doc_id").distinct(), ["label"], ["text_hash"], rows)
     fitting = derive(drawn, total="sum(bytes) OVER (PARTITION BY label ORDER BY rank)").where(f"total <= {size}")

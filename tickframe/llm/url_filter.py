@@ -41,7 +41,7 @@ class TreeSettings:
 
     A segment with fewer than ``least_pages`` is variable. A branch stands out beyond ``significance`` standard errors.
     The parent's purity weighs as much as ``smoothing`` labels, and a template is rejected from a purity of
-    ``rejection``. The tree has ``depth`` levels; a longer path is judged by its template at that level.
+    ``rejection``. The tree has ``depth`` levels; the last takes the whole rest of a path as one segment.
     """
 
     least_pages: int = 5
@@ -100,7 +100,8 @@ def label_junk_pages(pages: DataFrame, symbols_per_word: float = 0.3) -> DataFra
 def _generalised_segments(depth: int) -> str:
     """The non-empty segments of ``path``, with long hexadecimal identifiers as ``{id}`` and numbers as ``{n}``."""
     identifiers = "regexp_replace(lower(path), '[0-9a-f]{8}[0-9a-f-]{8,}', '{id}')"
-    return f"slice(array_remove(split(regexp_replace({identifiers}, '[0-9]+', '{{n}}'), '/'), ''), 1, {depth})"
+    shape = f"regexp_replace({identifiers}, '[0-9]+', '{{n}}')"
+    return f"array_remove(split(trim(BOTH '/' FROM {shape}), '/+', {depth}), '')"
 
 
 def _branches(paths: DataFrame, settings: TreeSettings) -> DataFrame:
