@@ -66,12 +66,12 @@ def test_groups_equal_those_of_comparing_all_lines(spark, settings, rule, bucket
 @pytest.mark.usefixtures("built_in_functions_only")
 def test_odd_rows_and_clashing_columns(spark):
     giant = made_up.words(random.Random(5), 60_000)
+    refrain = " ".join(giant[:40])
     rows = [
         (None, "No id"),
         (1, "Copyright 2019, Made-Up Ltd.\r\nno ID!\n\nown line"),
         (2, "COPYRIGHT 2024 made up ltd\n "),
-        (3, "twice\ntwice"),
-        (3, "twice\ntwice"),
+        *[(3, f"{refrain}\n{refrain}")] * 3_000,
         (4, None),
         (5, ""),
         (6, " ".join(giant)),
@@ -85,8 +85,7 @@ def test_odd_rows_and_clashing_columns(spark):
     expected = [
         (None, "No id", 0),
         (1, "Copyright 2019, Made-Up Ltd.\r\n\nown line", 1),
-        (3, "twice", 1),
-        (3, "twice", 1),
+        *[(3, refrain, 1)] * 3_000,
         (4, None, 0),
         (5, "", 0),
         (6, " ".join(giant), 0),

@@ -82,8 +82,8 @@ def dedup_lines(
 
     Buckets are split into parts of about ``bucket_rows`` lines, which does not change the result.
     """
-    texts = project(documents, "text", document=_DOCUMENT)
     with scratch_scope() as keep:
+        texts = _distinct_documents(documents)
         occurrences = materialize(fingerprint_lines(texts, rule))
         lines = materialize(aggregate(occurrences, _LINE, place="min(place)", copies="count(*)"))
         repeated = project(lines.where("copies > 1"), *_LINE, first="place")
@@ -117,6 +117,16 @@ def block_masks(radius: int, lines: int) -> list[int]:
     return [sum(chosen) for chosen in itertools.combinations(blocks, matching)]
 
 
+def _distinct_documents(documents: DataFrame) -> DataFrame:
+    """Each ``document`` once with its ``text``. Only the texts whose id is not unique are shuffled."""
+    texts = project(documents, "text", document=_DOCUMENT, id="struct(doc_id)")
+    reused = materialize(aggregate(texts, ["id"], rows="count(*)").where("rows > 1").select("id"))
+    if reused.isEmpty():
+        return texts
+    reused = broadcast_if_small(reused)
+    return texts.join(reused, "id", "left_anti").union(texts.join(reused, "id", "left_semi").distinct())
+
+
 def _lines_of(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("document", r"posexplode(split(text, '\n')) AS (line_no, line)")
 
