@@ -45,14 +45,16 @@ def fills(positions: OrderedSeries, account: Account = DEFAULT_ACCOUNT) -> DataF
 def equity_curve(positions: OrderedSeries, account: Account = DEFAULT_ACCOUNT) -> OrderedSeries:
     """Add ``holding``, ``cash``, the ``value`` at each close, and ``drawdown`` and ``max_drawdown`` in percent.
 
-    A cut series is stored first, so that the passes for these totals read a few columns and repeat no rule.
+    A cut series is stored with its trades, and then read three times: to summarise the cash and peak of each
+    stretch, to find each stretch's deepest drawdown, and for the result.
     """
     outlay = f"traded * open + abs(traded) * {_commission('open', account)}"
     narrow = positions.keep("open", "close", "position").reusable()
-    paid = _with_trades(narrow).reusable().running(spent=running_sum(outlay))
-    valued = paid.derive(cash=f"{account.cash} - spent", value="cash + holding * close")
-    peaked = valued.running(peak=running_max(f"greatest(value, {account.cash})"))
-    drawn = peaked.derive(drawdown="try_divide(100 * (peak - value), peak)")
+    balanced = _with_trades(narrow).reusable().running_balance(change=f"-({outlay})", mark="holding * close")
+    valued = balanced.derive(
+        cash=f"{account.cash} + balance", value=f"{account.cash} + worth", peak=f"{account.cash} + greatest(best, 0)"
+    )
+    drawn = valued.derive(drawdown="try_divide(100 * (peak - value), peak)")
     return drawn.running(max_drawdown=running_max("drawdown"))
 
 
@@ -71,7 +73,7 @@ def trade_log(positions: OrderedSeries, account: Account = DEFAULT_ACCOUNT) -> D
         profitloss="held_before * (open - entry.open)",
         pnlcomm="profitloss - closecomm",
         totalpnl="holding * open - bought",
-        totalpnlcomm=f"holding * open + abs(holding) * {_commission('open', account)} - spent",
+        totalpnlcomm=f"holding * open + abs(holding) * {_commission('open', account)} + balance",
     )
     return totalled.project(
         *positions.keys,

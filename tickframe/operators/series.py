@@ -231,6 +231,22 @@ class OrderedSeries:
         summed = self._without_copies() if any(measure.counts_copies for measure in measures.values()) else self
         return windowed._carry_in(aggregate(summed.only_cut().rows, self.block_keys, **totals), carried, merged)
 
+    def running_balance(self, change: str, mark: str) -> OrderedSeries:
+        """Add ``balance``, the sum of ``change`` so far, ``worth``, that plus ``mark``, and the ``best`` worth so far.
+
+        A stretch's best worth just shifts with the balance carried into it, so one pass summarises all three.
+        """
+        so_far, earlier = f"OVER ({self.in_block} {_THROUGH_CURRENT})", f"OVER ({self.across_blocks} {_BEFORE_CURRENT})"
+        summed = self.shuffled().derive(balance=f"ifnull(sum({change}) {so_far}, 0)")
+        windowed = summed.derive(worth=f"balance + ({mark})").derive(best=f"max(worth) {so_far}")
+        if not self.is_split:
+            return windowed
+        totals = aggregate(windowed.only_cut().rows, self.block_keys, _sum=f"sum({change})", _best="max(worth)")
+        opened = derive(totals, _opening=f"ifnull(sum(_sum) {earlier}, 0)")
+        carried = {"balance": "_opening", "best": f"max(_opening + _best) {earlier}"}
+        shifted = {name: f"ifnull(_carry.balance, 0) + {name}" for name in ("balance", "worth", "best")}
+        return windowed._carry_in(opened, carried, {**shifted, "best": f"greatest(_carry.best, {shifted['best']})"})
+
     def history(self, name: str, value: str, depth: int) -> OrderedSeries:
         """Add an array of the non-null ``value`` on the ``depth`` rows before, nearest first.
 
