@@ -7,14 +7,14 @@ import regex
 from tests.llm import brute_force, made_up
 from tests.llm.tables import assert_rows, with_extra_columns
 from tickframe.llm.joins import BROADCAST_BYTES_SETTING
-from tickframe.llm.line_dedup import LineRule, block_masks, dedup_lines
+from tickframe.llm.line_dedup import LineRule, dedup_lines
 
 
 def normalised(line):
     return regex.sub("[0-9]", "0", " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower())))
 
 
-def expected_rows(spark, rows, rule):
+def expected_rows(rows, rule):
     lines = {
         (doc_id, number): normalised(line)
         for doc_id, text in sorted(rows)
@@ -22,20 +22,13 @@ def expected_rows(spark, rows, rule):
         if regex.search(r"\p{L}", line)
     }
     first = {line: place for place, line in reversed(lines.items())}
-    vocabulary = spark.createDataFrame(
-        [(word,) for word in {word for line in first for word in line.split()}], "word STRING"
-    )
-    hashes = dict(vocabulary.selectExpr("word", "xxhash64(word)").collect())
 
-    def simhash(words):
-        return sum(1 << bit for bit in range(64) if 2 * sum(hashes[word] >> bit & 1 for word in words) > len(words))
+    def are_alike(one, other):
+        allowed = round((1 - rule.similarity) * max(len(one), len(other)), 6)
+        return abs(len(one) - len(other)) <= allowed and brute_force.edit_distance(one, other) <= allowed
 
-    prints = {line: simhash(set(line.split())) for line in first}
     roots = brute_force.components(
-        (first[one], first[other])
-        for one, other in itertools.combinations(first, 2)
-        if (prints[one] ^ prints[other]).bit_count() <= rule.radius
-        and brute_force.edit_distance(one, other) <= round((1 - rule.similarity) * max(len(one), len(other)), 6)
+        (first[one], first[other]) for one, other in itertools.combinations(first, 2) if are_alike(one, other)
     )
     assert len(roots) > 50
     surplus = {place for place, line in lines.items() if roots.get(first[line], first[line]) != place}
@@ -45,7 +38,7 @@ def expected_rows(spark, rows, rule):
 
 
 @pytest.mark.parametrize(
-    ("rule", "bucket_rows", "broadcast_bytes"), [(LineRule(), 4_096, 1 << 20), (LineRule(6, 0.95), 5, 0)]
+    ("rule", "bucket_rows", "broadcast_bytes"), [(LineRule(), 4_096, 1 << 20), (LineRule(0.95), 5, 0)]
 )
 def test_groups_equal_those_of_comparing_all_lines(spark, settings, rule, bucket_rows, broadcast_bytes):
     rng = random.Random(4)
@@ -60,7 +53,7 @@ def test_groups_equal_those_of_comparing_all_lines(spark, settings, rule, bucket
     ] + [(500, None), (501, "")]
     with settings({BROADCAST_BYTES_SETTING: broadcast_bytes}):
         cleaned = dedup_lines(spark.createDataFrame(rows, made_up.DOCUMENTS), rule, bucket_rows=bucket_rows)
-        assert_rows(cleaned, expected_rows(spark, rows, rule))
+        assert_rows(cleaned, expected_rows(rows, rule))
 
 
 @pytest.mark.usefixtures("built_in_functions_only")
@@ -99,10 +92,26 @@ def test_an_empty_table_stays_empty(spark):
     assert_rows(dedup_lines(spark.createDataFrame([], made_up.DOCUMENTS)), [])
 
 
-@pytest.mark.parametrize("lines", [0, 10**6, 10**9, 10**12])
-def test_close_fingerprints_share_a_bucket_at_every_corpus_size(lines):
-    masks = block_masks(3, lines)
-    assert min(mask.bit_count() for mask in masks) + 10 >= lines.bit_length()
-    for bits in itertools.combinations(range(64), 3):
-        flipped = sum(1 << bit for bit in bits)
-        assert any(not flipped & mask for mask in masks)
+def test_copies_with_one_word_in_seven_changed_are_all_found(spark):
+    rng, lines = random.Random(6), []
+    for length in (8, 14, 30, 60) * 20:
+        words = made_up.words(rng, length)
+        lines.append(" ".join(words))
+        for place in rng.sample(range(length), length // 7):
+            words[place] = made_up.words(rng, 1)[0]
+        lines.append(" ".join(words))
+    rows = list(enumerate(lines))
+    assert_rows(dedup_lines(spark.createDataFrame(rows, made_up.DOCUMENTS)), expected_rows(rows, LineRule()))
+
+
+def test_short_lines_meet_wherever_their_edits_fall(spark):
+    rng, pairs = random.Random(7), []
+    # Made-up lines of so many different letters that each is like its own copy alone.
+    letters = [chr(code) for code in range(0x4E00, 0x9000)]
+    for length in range(5, 20):
+        for places in itertools.combinations(range(length), length // 5):
+            for edit in ("x", ""):
+                line = "".join(rng.sample(letters, length))
+                pairs.append((line, "".join(edit if place in places else each for place, each in enumerate(line))))
+    documents = spark.createDataFrame(list(enumerate(map("\n".join, pairs))), made_up.DOCUMENTS)
+    assert_rows(dedup_lines(documents), [(number, line, 1) for number, (line, _) in enumerate(pairs)])

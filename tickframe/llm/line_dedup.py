@@ -1,21 +1,21 @@
 """Removal of repeated and nearly repeated lines across a corpus, with built-in functions only.
 
-A line is normalised, and its distinct words give a 64-bit SimHash (Charikar, 2002). Two lines are linked if their
-fingerprints differ in few bits and their edit similarity is high. Of each connected group the first occurrence
-stays. Close fingerprints are found by the pigeonhole principle (Manku, Jain and Das Sarma, 2007): cut into
-``radius + m`` blocks, they agree on at least ``m``.
+Two normalised lines are linked if their edit similarity is high. Of each connected group the first occurrence stays.
+Few edits leave runs of characters intact, so lines are compared if they share a seed: a run whose width follows from
+the similarity and their length. A line's seeds are its runs of smallest hash (Broder, 1997), so like lines choose
+alike. Nothing but the edit distance judges the lines that meet in a seed's bucket.
 
-Only the groups matter, not every link. Lines are therefore first chained to their neighbours in each bucket, which
-joins up even a huge family of variants in linear work. Just the pairs that the chains leave apart are then compared.
+Only the groups matter, not every link. The lines of a crowded bucket are therefore first chained to their neighbours,
+which joins up even a huge family of variants in linear work. Just the pairs that this leaves apart are then compared.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickframe.frames import aggregate, derive, evaluate_once, project
 from tickframe.llm.columns import unpack
@@ -26,17 +26,19 @@ from tickframe.session import materialize, scratch_scope
 
 _DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 _PLACE = "struct(document, line_no)"
-_LINE = ["digest", "fingerprint"]
 
 # The one-element array only names the list of lines, so that the text is split once.
 _REMAINING_TEXT = r"""transform(array(split(row.text, '\n')), lines ->
     array_join(transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no]), '\n'))[0]"""
 
-# A line of this size has fewer than 2**15 words.
-_USUAL_LINE_BYTES = 65_000
+# Lines are classed by the bit length of their allowed edits. The last class takes all longer lines.
+_LENGTH_CLASSES = 6
 
-# Keys are made so wide that a bucket holds no more unrelated lines than this on average.
-_STRANGERS_PER_BUCKET = 64
+# In a bucket of up to so many lines, all pairs are compared at once.
+_FEW_LINES = 16
+
+# Up to this length, the plain distance turns down unrelated lines sooner than its bounds do.
+_USUAL_LINE_LENGTH = 2_000
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,20 @@ class LineRule:
 
     Normalising lower-cases a line and leaves only its letters and digits, with single spaces between words.
     With ``mask_digits`` all digits read alike, so that dates and counters do not tell lines apart. Normalised lines
-    are linked if their fingerprints differ in at most ``radius`` bits, and their Levenshtein distance is at most
-    ``1 - similarity`` of the longer one. An edit moves a short line's fingerprint further than a long one's.
+    are alike if their Levenshtein distance is at most ``1 - similarity`` of the longer one.
+
+    A line looks for its like under ``seeds`` of its runs. Lines that have no more runs than that, and allow at most
+    three edits, always meet. Others miss each other if the edits touch all their seeds, which takes many small edits
+    spread over the whole line. More seeds miss less and shuffle more.
     """
 
-    radius: int = 3
     similarity: float = 0.8
     mask_digits: bool = True
+    seeds: int = 32
+
+    def __post_init__(self):
+        if not 0 < self.similarity <= 1:
+            raise ValueError("the similarity must be above 0 and at most 1")
 
     def words(self, line: str) -> str:
         """The words of the normalised line."""
@@ -60,8 +69,16 @@ class LineRule:
         runs = rf"regexp_extract_all(lower({masked}), r'(?:[a-z ]+|[\p{{L}}\p{{M}}\p{{N}}])++', 0)"
         return f"array_remove(split(concat_ws(' ', {runs}), ' '), '')"
 
-    def are_close(self, one: str, other: str) -> str:
-        return f"bit_count({one} ^ {other}) <= {self.radius}"
+    def seed_width(self, edits: int) -> int:
+        """The width of a seed for lines that allow at least so many edits, with a space added at each end.
+
+        It is the longer of two runs: one that the edits must leave intact, and one that they are expected to leave
+        if each falls on a random character.
+        """
+        similarity = Fraction(str(self.similarity))
+        untouched = math.ceil(edits / (1 - similarity)) + 2 - edits
+        certain = min(math.ceil(untouched / (edits + 1)), math.ceil(similarity / (1 - similarity)))
+        return max(certain, int(math.log(edits, 1 / similarity)))
 
 
 def dedup_lines(
@@ -83,14 +100,13 @@ def dedup_lines(
     Buckets are split into parts of about ``bucket_rows`` lines, which does not change the result.
     """
     with scratch_scope() as keep:
-        texts = _distinct_documents(documents)
-        occurrences = materialize(fingerprint_lines(texts, rule))
-        lines = materialize(aggregate(occurrences, _LINE, place="min(place)", copies="count(*)"))
-        repeated = project(lines.where("copies > 1"), *_LINE, first="place")
-        repeats = occurrences.join(repeated, _LINE).where("place != first").select("place")
-        masks = block_masks(rule.radius, lines.count())
-        suspects = materialize(_with_text(_suspects(lines, masks, rule, bucket_rows), texts, rule))
-        surplus = repeats.union(_later_variants(suspects, masks, rule, bucket_rows))
+        lines = materialize(_normalised_lines(_distinct_documents(documents), rule))
+        copies = aggregate(lines, ["digest"], first="min(place)", copies="count(*)")
+        repeated = broadcast_if_small(materialize(copies.where("copies > 1").drop("copies")))
+        marked = derive(lines.join(repeated, "digest", "left"), is_repeat="nvl(place != first, false)")
+        surplus = marked.where("is_repeat").select("place")
+        if rule.similarity < 1:
+            surplus = surplus.union(_later_variants(marked.where("NOT is_repeat"), rule, bucket_rows))
         removed = keep(aggregate(surplus.select("place.*"), ["document"], removed="collect_set(line_no)"))
     rows = project(documents, row="struct(*)", document=_DOCUMENT).join(broadcast_if_small(removed), "document", "left")
     rows = derive(rows, remaining=f"if(removed IS NULL, row.text, {_REMAINING_TEXT})")
@@ -100,23 +116,6 @@ def dedup_lines(
     return unpack(rows, "row", text="remaining", **counted)
 
 
-def fingerprint_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
-    """The ``place``, the ``digest`` and the SimHash ``fingerprint`` of every normalised line that has a letter."""
-    usual = _lines_of(texts).where(f"octet_length(line) <= {_USUAL_LINE_BYTES}")
-    long_texts = texts.where(f"octet_length(text) > {_USUAL_LINE_BYTES}")
-    long = _lines_of(long_texts).where(f"octet_length(line) > {_USUAL_LINE_BYTES}")
-    return _simhashed(usual, rule, counter_bits=16).union(_simhashed(long, rule, counter_bits=32))
-
-
-def block_masks(radius: int, lines: int) -> list[int]:
-    """Bit masks, under one of which any two fingerprints within ``radius`` agree; wider ones for more ``lines``."""
-    matching = next(
-        count for count in itertools.count(1) if 2 ** (64 * count / (radius + count)) * _STRANGERS_PER_BUCKET >= lines
-    )
-    blocks = [sum(1 << bit for bit in range(first, 64, radius + matching)) for first in range(radius + matching)]
-    return [sum(chosen) for chosen in itertools.combinations(blocks, matching)]
-
-
 def _distinct_documents(documents: DataFrame) -> DataFrame:
     """Each ``document`` once with its ``text``. Only the texts whose id is not unique are shuffled."""
     texts = project(documents, "text", document=_DOCUMENT, id="struct(doc_id)")
@@ -127,92 +126,101 @@ def _distinct_documents(documents: DataFrame) -> DataFrame:
     return texts.join(reused, "id", "left_anti").union(texts.join(reused, "id", "left_semi").distinct())
 
 
-def _lines_of(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr("document", r"posexplode(split(text, '\n')) AS (line_no, line)")
-
+def _normalised_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
+    """Every line that has a letter, in its ``normal`` form. Its ``id`` is stable only once the table is stored."""
+    lines = texts.selectExpr("document", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    normal = evaluate_once(lines.where(r"line RLIKE r'\p{L}'"), "normal", f"concat_ws(' ', {rule.words('line')})")
+    measured = project(normal, "normal", place=_PLACE, digest="xxhash64(normal)", length="length(normal)")
+    return derive(measured, id="monotonically_increasing_id()")
 
-def _simhashed(lines: DataFrame, rule: LineRule, counter_bits: int) -> DataFrame:
-    """Each distinct word votes on each bit. Several counters of ``counter_bits`` share one 64-bit sum."""
-    word_hashes = f"transform({rule.words('line')}, word -> xxhash64(word))"
-    worded = evaluate_once(lines.where(r"line RLIKE r'\p{L}'"), "words", word_hashes)
-    keys = ["doc_id", "text_hash", "line_no", "digest"]
-    digested = project(worded, "document.*", "line_no", "words", digest="xxhash64(words)")
-    hashes = project(digested, *keys, hash="explode(array_distinct(words))")
-    ones = sum(1 << shift for shift in range(0, 64, counter_bits))
-    votes = {f"votes_{bit}": f"sum(shiftright(hash, {bit}) & {ones})" for bit in range(counter_bits)}
-    counted = aggregate(hashes, keys, half="count(*) DIV 2", **votes)
-    counters = (f"shiftright(votes_{bit % counter_bits}, {bit - bit % counter_bits})" for bit in range(64))
-    bits = (f"shiftleft(bigint(({each} & {2**counter_bits - 1}) > half), {bit})" for bit, each in enumerate(counters))
-    placed = derive(counted, document="struct(doc_id, text_hash)")
-    return project(placed, "digest", place=_PLACE, fingerprint=" | ".join(bits))
 
+def _later_variants(lines: DataFrame, rule: LineRule, bucket_rows: int) -> DataFrame:
+    """The places of the distinct lines that are connected to an earlier one."""
+    sized = derive(_bucketed(lines, rule), lines="count(*) OVER (PARTITION BY bucket)")
+    entries = materialize(sized.where("lines > 1"))
+    crowded = derive(
+        entries.where(f"lines > {_FEW_LINES}"), parts=f"ceil(lines / {bucket_rows})", part="pmod(xxhash64(id), parts)"
+    )
+    pairs = _all_pairs(entries.where(f"lines <= {_FEW_LINES}"), rule).union(_chain_pairs(crowded, rule))
+    chained = connected_components(_verified(pairs, lines, rule))
+    chains = broadcast_if_small(chained.toDF("id", "chain"))
+    grouped = derive(crowded.join(chains, "id", "left"), chain="coalesce(chain, id)")
+    links = _verified(_pairs_between_chains(grouped, rule), lines, rule).union(chained)
+    placed = _with_both(materialize(links), lines, "place")
+    return connected_components(placed.select("one_place", "other_place")).select("node")
 
-def _bucketed(lines: DataFrame, masks: list[int]) -> DataFrame:
-    signed = (mask - (mask >> 63 << 64) for mask in masks)
-    return derive(lines, bucket=f"explode(array({', '.join(f'fingerprint & {mask}L' for mask in signed)}))")
 
+def _bucketed(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """A row for each seed of a line. A pair meets in its longer line's class, so a line may enter several.
 
-def _suspects(lines: DataFrame, masks: list[int], rule: LineRule, bucket_rows: int) -> DataFrame:
-    """The few lines whose fingerprint is close to another one's. Those of an overfull bucket are all taken untested."""
-    entries = _bucketed(lines.select(*_LINE), masks)
-    sizes = aggregate(entries, ["bucket"], lines="count(*)")
-    overfull = broadcast_if_small(materialize(sizes.where(f"lines > {bucket_rows}").select("bucket")))
-    bounded = entries.join(overfull, "bucket", "left_anti")
-    is_near = f"""mine.bucket = theirs.bucket AND mine.digest != theirs.digest
-        AND {rule.are_close('mine.fingerprint', 'theirs.fingerprint')}"""
-    near = bounded.alias("mine").join(bounded.alias("theirs"), F.expr(is_near), "left_semi")
-    taken = materialize(near.unionByName(entries.join(overfull, "bucket", "left_semi")).select(*_LINE).distinct())
-    return materialize(lines.join(broadcast_if_small(taken), _LINE).select("place", "fingerprint"))
+    ``start`` is the seed's position, or null if the line holds that run more than once.
+    """
 
+    def class_of(length: str) -> str:
+        return f"least(length(bin({_allowed_edits(length, rule)})), {_LENGTH_CLASSES})"
 
-def _with_text(suspects: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
-    """Add the ``normal`` form of the line at each ``place``."""
-    holders = texts.join(broadcast_if_small(suspects.select("place.document")), "document", "left_semi")
-    fetched = project(_lines_of(holders), "line", place=_PLACE).join(broadcast_if_small(suspects), "place")
-    return project(fetched, "place", "fingerprint", normal=f"concat_ws(' ', {rule.words('line')})").distinct()
+    longest = f"floor(length / CAST({rule.similarity} AS DECIMAL(7, 6)))"
+    widths = ", ".join(str(rule.seed_width(1 << bit)) for bit in range(_LENGTH_CLASSES))
+    classed = derive(lines, length_class=f"explode(sequence({class_of('length')}, {class_of(longest)}))")
+    measured = derive(classed, width=f"element_at(array({widths}), length_class)")
+    run = "xxhash64(length_class, substr(characters, 4 * start + 1, 4 * width))"
+    # Characters of a fixed size are cut out without a search. The one-element array spares each run a copy of them.
+    runs = f"""transform(array(encode(concat(' ', normal, ' '), 'UTF-32')), characters ->
+        transform(sequence(0, greatest(length + 2 - width, 0)), start -> {run}))[0]"""
+    hashed = evaluate_once(measured, "runs", runs)
+    seeds = derive(hashed, bucket=f"explode(slice(array_distinct(sort_array(runs)), 1, {rule.seeds}))")
+    located = evaluate_once(seeds, "start", "int(array_position(runs, bucket))")
+    recurs = "array_contains(slice(runs, start + 1, size(runs)), bucket)"
+    return project(located, "id", "length", "bucket", start=f"if({recurs}, NULL, start)")
 
 
-def _later_variants(suspects: DataFrame, masks: list[int], rule: LineRule, bucket_rows: int) -> DataFrame:
-    """The places of the distinct lines that are connected to an earlier one."""
-    entries = _bucketed(project(suspects, "place", "fingerprint", length="length(normal)"), masks)
-    sizes = aggregate(entries, ["bucket"], lines="count(*)").where("lines > 1")
-    entries = entries.join(materialize(project(sizes, "bucket", parts=f"ceil(lines / {bucket_rows})")), "bucket")
-    entries = derive(entries, part="pmod(xxhash64(place), parts)")
-    chained = connected_components(_verified(_chain_pairs(entries, rule), suspects, rule).select("one", "other"))
-    grouped = derive(entries.join(chained.toDF("place", "chain"), "place", "left"), chain="coalesce(chain, place)")
-    bridges = _verified(_pairs_between_chains(materialize(grouped), rule), suspects, rule)
-    return chained.union(connected_components(bridges.select("one_chain", "other_chain"))).select("node")
+def _all_pairs(entries: DataFrame, rule: LineRule) -> DataFrame:
+    """Each line with every other one of its bucket."""
+    mine, theirs = (project(entries, "bucket", f"struct(id, length, start) AS {side}") for side in ("mine", "theirs"))
+    return _alignable(mine.join(theirs, "bucket").where("mine.id < theirs.id"), rule)
 
 
 def _chain_pairs(entries: DataFrame, rule: LineRule) -> DataFrame:
-    """Each line with its predecessor in every bucket, if their fingerprints are close."""
-    previous = "lag(struct(place, fingerprint)) OVER (PARTITION BY bucket, part ORDER BY fingerprint, length, place)"
-    close = derive(entries, previous=previous).where(rule.are_close("fingerprint", "previous.fingerprint"))
-    return project(close, one="place", other="previous.place").distinct()
+    """Each line with its predecessor in every bucket."""
+    previous = "lag(struct(id, length, start)) OVER (PARTITION BY bucket, part ORDER BY length, id)"
+    return _alignable(project(entries, mine="struct(id, length, start)", theirs=previous), rule)
 
 
 def _pairs_between_chains(entries: DataFrame, rule: LineRule) -> DataFrame:
-    """The close pairs that lie in different chains. The largest chain of a bucket is never joined with itself."""
+    """The pairs that lie in different chains. The largest chain of a bucket is never joined with itself."""
     chains = aggregate(entries, ["bucket", "chain"], lines="count(*)")
     mixed = aggregate(chains, ["bucket"], largest="max(struct(lines, chain)).chain", chains="count(*)")
     outsiders = entries.join(materialize(mixed.where("chains > 1")), "bucket").where("chain != largest")
-    line = "struct(place, fingerprint, length, chain)"
+    line = "struct(id, length, start, chain)"
     seeking = project(outsiders, "bucket", "largest", mine=line, part="explode(sequence(0, parts - 1))")
-    pairs = seeking.join(project(entries, "bucket", "part", theirs=line), ["bucket", "part"]).where(
-        f"""{rule.are_close('mine.fingerprint', 'theirs.fingerprint')}
-        AND (theirs.chain = largest OR theirs.chain < mine.chain)
-        AND abs(mine.length - theirs.length) <= {_allowed_edits('greatest(mine.length, theirs.length)', rule)}"""
-    )
-    ends = project(pairs, one="mine.place", other="theirs.place", one_chain="mine.chain", other_chain="theirs.chain")
-    return ends.distinct()
+    pairs = seeking.join(project(entries, "bucket", "part", theirs=line), ["bucket", "part"])
+    return _alignable(pairs.where("theirs.chain = largest OR theirs.chain < mine.chain"), rule)
+
+
+def _alignable(pairs: DataFrame, rule: LineRule) -> DataFrame:
+    """The ids ``one`` and ``other`` of the lines ``mine`` and ``theirs``, unless their seeds lie too far apart."""
+    shift, growth = "nvl(mine.start - theirs.start, 0)", "mine.length - theirs.length"
+    allowed = _allowed_edits("greatest(mine.length, theirs.length)", rule)
+    possible = pairs.where(f"abs({shift}) + abs({growth} - {shift}) <= {allowed}")
+    return project(possible, one="least(mine.id, theirs.id)", other="greatest(mine.id, theirs.id)")
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
+    """The pairs of ids ``one`` and ``other`` whose normalised lines are similar enough."""
+    texts = _with_both(materialize(pairs.distinct()), lines, "normal")
+    measured = derive(texts, longer="greatest(length(one_normal), length(other_normal))")
+    limited = derive(measured, allowed=_allowed_edits("longer", rule))
+    screened = limited.where(f"longer > {_USUAL_LINE_LENGTH} OR levenshtein(one_normal, other_normal, allowed) >= 0")
+    return within_edit_distance(screened, "one_normal", "other_normal", "allowed").select("one", "other")
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, rule: LineRule) -> DataFrame:
-    """The pairs of places ``one`` and ``other`` whose normalised lines are similar enough."""
+def _with_both(pairs: DataFrame, lines: DataFrame, column: str) -> DataFrame:
+    """Add to stored pairs the ``column`` of their lines ``one`` and ``other``."""
+    ids = materialize(project(pairs, id="explode(array(one, other))").distinct())
+    needed = lines.select("id", column).join(broadcast_if_small(ids), "id", "left_semi")
     for side in ("one", "other"):
-        pairs = pairs.join(suspects.select("place", "normal").toDF(side, f"{side}_text"), side)
-    limited = derive(pairs, allowed=_allowed_edits("greatest(length(one_text), length(other_text))", rule))
-    return within_edit_distance(limited, "one_text", "other_text", "allowed")
+        pairs = pairs.join(needed.toDF(side, f"{side}_{column}"), side)
+    return pairs
 
 
 def _allowed_edits(length: str, rule: LineRule) -> str:
