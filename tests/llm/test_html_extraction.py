@@ -86,6 +86,21 @@ def test_the_host_overrules_a_misleading_page(spark, settings, broadcast_bytes):
         )
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_every_template_of_a_large_host_keeps_its_consensus(spark, settings, broadcast_bytes):
+    stories = [("A proper story.", "Nice")] * 4 + [("Brief.", "Endless chatter. " * 50)]
+    cases = [
+        (f"<div class=theme-{one}{other}><p>{body}</p></div><div class=talk><p>{chatter}</p></div>", body)
+        for one in "qrstuvwxyz"
+        for other in "qrstuvwxyz"
+        for body, chatter in stories
+    ]
+    rows = [(number, f"http://blogs.example/{number}", markup) for number, (markup, _) in enumerate(cases)]
+    with settings({BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        texts = extract_main_text(spark.createDataFrame(rows, PAGES)).select("page_id", "text")
+        assert_rows(texts, enumerate(body for _, body in cases))
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert_rows(extract_main_text(spark.createDataFrame([], PAGES)), [])
 

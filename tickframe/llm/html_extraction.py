@@ -13,14 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tickframe.frames import aggregate, derive, project, top_per_key
+from tickframe.frames import aggregate, project
 from tickframe.llm.batches import slices
 from tickframe.llm.html_page import Page
 from tickframe.llm.joins import broadcast_if_small
 from tickframe.llm.urls import HOST
-from tickframe.session import materialize
+from tickframe.session import materialize, scratch_scope
 
 _PATHS = pa.list_(pa.string())
+_PAGE = ["host", "digest"]
+_LEAST_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -37,39 +39,61 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             texts, paths = [], []
-            for page, preferred in zip(map(Page, batch["html"].to_pylist()), batch["paths"].to_pylist()):
-                paths.append(page.choose_path(preferred or []))
+            for page, preferred in zip(map(Page, batch["html"].to_pylist()), batch["path"].to_pylist()):
+                paths.append(page.choose_path([preferred] if preferred else []))
                 texts.append(page.text_at(paths[-1]))
             yield batch.select(["page_id", "url"]).append_column("text", texts).append_column("content_path", paths)
 
-    winners = materialize(winning_paths(pages)) if winners is None else winners
-    guided = project(pages, "page_id", "url", "html", host=HOST).join(broadcast_if_small(winners), "host", "left")
+    with scratch_scope() as keep:
+        entries = materialize(_ballot_entries(pages))
+        winners = materialize(_winners(entries, _LEAST_SHARE)) if winners is None else winners
+        overruled = keep(_overruled_pages(entries, winners))
+    guided = _keyed(pages, "page_id", "url").join(broadcast_if_small(overruled), _PAGE, "left")
     added = StructType.fromDDL("url STRING, text STRING, content_path STRING")
     return guided.mapInArrow(extract, StructType([guided.schema["page_id"], *added]))
 
 
-def winning_paths(pages: DataFrame, least_share: float = 0.25, paths_per_host: int = 32) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, the most reliable first.
+def winning_paths(pages: DataFrame, least_share: float = _LEAST_SHARE) -> DataFrame:
+    """A row for each winning ``path`` of each ``host``. The more reliable a path, the smaller its ``doubt``.
 
     A path wins if it gets the vote of ``least_share`` of the pages that have it, so that each template of a host has
-    a winner of its own. Pages beyond the ``paths_per_host`` most used winners choose for themselves. Votes are
-    summed in the tasks that cast them, so a hot host sends no more rows than any other.
+    a winner of its own, however many there are. Votes are summed in the tasks that read them, so a hot host sends
+    no more rows than any other.
     """
+    return _winners(_ballot_entries(pages), least_share)
+
+
+def _keyed(pages: DataFrame, *kept: str) -> DataFrame:
+    """Pages are told apart by their content, since ids may be null or repeated."""
+    return project(pages, *kept, "html", host=HOST, digest="xxhash64(html)")
+
+
+def _ballot_entries(pages: DataFrame) -> DataFrame:
+    """Each ``path`` of each page that has a host, with its ``place`` by score. Only a page with text ``may_vote``."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            ballots = []
+            ballots, may_vote = [], []
             for html in batch["html"].to_pylist():
                 scores = Page(html).scores()
-                ballots.append(sorted(scores, key=scores.get, reverse=True) if any(scores.values()) else [])
-            yield pa.record_batch({"host": batch["host"], "ballot": pa.array(ballots, _PATHS)})
-
-    voters = project(pages, "html", host=HOST).where("host != ''")
-    ballots = voters.mapInArrow(vote, "host STRING, ballot ARRAY<STRING>")
-    entries = ballots.selectExpr("host", "posexplode(ballot) AS (place, path)")
-    counted = aggregate(entries, ["host", "path"], votes="count_if(place = 0)", pages="count(*)")
-    winning = counted.where(f"votes >= {least_share} * pages")
-    leading = top_per_key(winning, ["host"], ["votes DESC", "path"], paths_per_host)
+                ballots.append(sorted(scores, key=scores.get, reverse=True))
+                may_vote.append(any(scores.values()))
+            ranked = batch.select(_PAGE).append_column("ballot", pa.array(ballots, _PATHS))
+            yield ranked.append_column("may_vote", pa.array(may_vote, pa.bool_()))
+
+    voters = _keyed(pages).where("host != ''")
+    ballots = voters.mapInArrow(vote, "host STRING, digest BIGINT, ballot ARRAY<STRING>, may_vote BOOLEAN")
+    return ballots.selectExpr(*_PAGE, "may_vote", "posexplode(ballot) AS (place, path)")
+
+
+def _winners(entries: DataFrame, least_share: float) -> DataFrame:
+    counted = aggregate(entries.where("may_vote"), ["host", "path"], votes="count_if(place = 0)", pages="count(*)")
     # The added page keeps a path that won its only appearance behind one that nearly always wins.
-    rated = derive(leading, doubt="1 - votes / (pages + 1)")
-    return aggregate(rated, ["host"], paths="sort_array(collect_list(struct(doubt, path))).path")
+    return project(counted.where(f"votes >= {least_share} * pages"), "host", "path", doubt="1 - votes / (pages + 1)")
+
+
+def _overruled_pages(entries: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each page's most reliable winning ``path``, for the few pages where that is not their own best."""
+    offered = entries.join(broadcast_if_small(winners), ["host", "path"])
+    chosen = aggregate(offered, _PAGE, best="min(struct(doubt, path, place))")
+    return chosen.where("best.place > 0").select(*_PAGE, "best.path")
