@@ -58,6 +58,28 @@ def test_nights_add_up_to_a_full_run_without_reading_history(spark, tmp_path, mo
         assert_same_rows(archive_layer(f"{output}/{kind}").read(spark).select(everything.columns), rows_of(everything))
 
 
+def test_nights_set_aside_unreadable_lines_of_no_day_once(spark, tmp_path):
+    # These lines are made up and broken on purpose.
+    broken = [
+        None,
+        "",
+        '"text"',
+        '{"type": "trade", "timesta',
+        '{"type": "book_change", "bids": [{"price": 1, "amount": 1}',
+        '{"type": "trade", "id": 7}',
+        '{"type": "trade", "timestamp": "2021-13-45T00:00:00Z"}',
+        '{"type": "trade", "localTimestamp": "1999-01-01T00:00:00Z", "timesta',
+    ]
+    of_another_day = '{"type": "trade", "timestamp": "2021-06-01T00:00:00Z"}'
+    lines = list(enumerate([*broken, of_another_day], 100))
+    write_feed(tmp_path)
+    rows = [{"seq": seq, "exchange": "ftx", "symbol": "BTC-0326", "line": line} for seq, line in lines]
+    folder, output = add_file(tmp_path, "feed_messages", rows), tmp_path / "archive"
+    for day in DAYS[:2]:
+        archive.archive_day(spark, folder, day, str(output), year=2021)
+        assert_same_rows(spark.read.parquet(f"{output}/undecodable").select("seq", "line"), lines[:-1])
+
+
 def test_a_batch_merges_only_the_days_that_it_touches(spark, tmp_path):
     merged = []
 

@@ -34,9 +34,14 @@ def may_be_trades(lines: DataFrame) -> DataFrame:
 
 
 def may_bear_on(lines: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Skip, without parsing them, lines that can be neither liquidations nor of these days in any time zone."""
+    """Skip, without parsing them, lines that can be neither liquidations nor of these days in any time zone.
+
+    Null, unclosed and dateless lines may be of any day, so they always pass.
+    """
     near = "|".join(sorted({str(day + timedelta(days=shift)) for day in days for shift in (-1, 0, 1)}))
-    return lines.where(f"{may_hold_string('line', 'liquidation')} OR line RLIKE '{near}'")
+    is_dateless = r"""try_cast(regexp_extract(line, r'"(\d{4}-\d\d-\d\d)') AS DATE) IS NULL"""
+    of_any_day = f"NOT {is_closed('line')} OR {is_dateless}"
+    return lines.where(f"{may_hold_string('line', 'liquidation')} OR line RLIKE '{near}' OR {of_any_day}")
 
 
 def decode_feed(lines: DataFrame) -> DataFrame:
