@@ -6,8 +6,9 @@ import regex
 
 from tests.llm import brute_force, made_up
 from tests.llm.tables import assert_rows, with_extra_columns
+from tickframe.llm import line_dedup
 from tickframe.llm.joins import BROADCAST_BYTES_SETTING
-from tickframe.llm.line_dedup import LineRule, dedup_lines
+from tickframe.llm.line_dedup import PASS_CHARACTERS_SETTING, LineRule, dedup_lines
 
 
 def normalised(line):
@@ -115,3 +116,20 @@ def test_short_lines_meet_wherever_their_edits_fall(spark):
                 pairs.append((line, "".join(edit if place in places else each for place, each in enumerate(line))))
     documents = spark.createDataFrame(list(enumerate(map("\n".join, pairs))), made_up.DOCUMENTS)
     assert_rows(dedup_lines(documents), [(number, line, 1) for number, (line, _) in enumerate(pairs)])
+
+
+def test_a_corpus_too_large_for_one_pass_loses_no_link(spark, settings, monkeypatch):
+    rng, lines, sizes, alike = random.Random(8), [], [], line_dedup._alike
+    for length in list(range(7, 40)) * 2:
+        words = made_up.words(rng, length)
+        lines += [" ".join(words), " ".join(made_up.edited(rng, words, 1))]
+
+    def measured(pairs, *others):
+        sizes.append(sum(pair.longer for pair in pairs.collect()))
+        return alike(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_alike", measured)
+    rows, room = list(enumerate(lines)), sum(map(len, lines)) // 4
+    with settings({PASS_CHARACTERS_SETTING: room}):
+        assert_rows(dedup_lines(spark.createDataFrame(rows, made_up.DOCUMENTS)), expected_rows(rows, LineRule()))
+    assert max(sizes) < 1.2 * room < sum(sizes)

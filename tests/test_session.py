@@ -1,5 +1,6 @@
 """The shared folder and the command line."""
 
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pytest
 from tests.brute_force import accounts
 from tests.comparing import rows_of
 from tickframe import cli
-from tickframe.session import materialize, scratch_folder, scratch_scope
+from tickframe.session import materialize, scratch_folder, scratch_scope, sparing_disk
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -43,3 +44,22 @@ def test_a_job_runs_from_the_command_line(spark, awkward, tmp_path):
     matches = sum(row[1] == "Büro" for row in accounts.position_view(awkward))
     page = spark.read.parquet(f"{tmp_path}/page").select("row_no", "subaccount", "net_size", "total_matches")
     assert sorted(rows_of(page)) == [(n, "Büro", -2.0, matches) for n in (1, 2, 3)]
+
+
+def test_sparing_disk_frees_shuffle_files_and_restores_the_settings(spark, settings):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    with settings({"spark.sql.parquet.compression.codec": "gzip"}):
+        with sparing_disk(spark):
+            stored = materialize(spark.range(1_000).repartition(3))
+        assert spark.conf.get("spark.sql.parquet.compression.codec") == "gzip"
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+    assert stored.count() == 1_000
