@@ -8,6 +8,7 @@ from tests.made_up_tables import add_file
 from tickframe.operators import daily_replay
 from tickframe.operators.orders import polls_bearing_on
 from tickframe.plans import archive
+from tickframe.sources.feed import may_bear_on
 from tickframe.sources.lake import Layer, archive_layer
 from tickframe.sources.tables import stream_table
 from tickframe.streaming.jobs import daily_merge_job
@@ -58,6 +59,30 @@ def test_nights_add_up_to_a_full_run_without_reading_history(spark, tmp_path, mo
         assert_same_rows(archive_layer(f"{output}/{kind}").read(spark).select(everything.columns), rows_of(everything))
 
 
+def test_a_night_looks_for_its_messages_in_one_day_of_lines(spark, tmp_path, monkeypatch):
+    decoded, decode = [], archive.decode_feed
+    monkeypatch.setattr(archive, "decode_feed", lambda lines: decoded.append(lines.count()) or decode(lines))
+    report = archive.archive_day(spark, write_feed(tmp_path), DAYS[1], str(tmp_path / "archive"), year=2021)
+    # The day's own eleven messages, the late delta and the liquidation.
+    assert decoded == [13]
+    assert_same_rows(report.where("status = 'archived'").select("book_rows", "trade_rows"), [(12, 1)])
+
+
+def test_a_neighbouring_date_is_skipped_only_if_its_time_is_plainly_in_utc(spark):
+    kept = [
+        "2021-01-01T10:00:00Z",
+        "2020-12-31T23:30:00-01:00",
+        "2021-01-02T00:30:00.5+01:00",
+        "2021-01-02T00:00:10+00:00:30",
+        "2020-12-31 20:00:00 America/New_York",
+        "2020-12-31T25:00:00Z",
+    ]
+    skipped = ["2020-12-31T23:59:59.999999Z", "2021-01-02T00:00:00+00:00", "2021-01-03T00:30:00+01:00"]
+    rows = [(time, json.dumps({"localTimestamp": skipped[0], "timestamp": time})) for time in kept + skipped]
+    lines = may_bear_on(spark.createDataFrame(rows, "time STRING, line STRING"), [date(2021, 1, 1)])
+    assert_same_rows(lines.select("time"), list(zip(kept)))
+
+
 def test_nights_set_aside_unreadable_lines_of_no_day_once(spark, tmp_path):
     # These lines are made up and broken on purpose.
     broken = [

@@ -34,7 +34,10 @@ def messages_for_days(lines: DataFrame, decoded: DataFrame, days: Sequence[date]
 
     usable = stored.join(spans, market).where("before_seq <= first_seq").select(stored.columns)
     needed = spans.join(aggregate(usable, MARKET, since="max(before_seq)"), market, "left")
-    fresh = lines.join(materialize(needed), market).where("seq BETWEEN ifnull(since, seq) AND last_seq")
+    needed = materialize(project(needed, "since", "last_seq", of_exchange="exchange", of_symbol="symbol"))
+    # Unlike an inner join, a semi-join is done before the lines are spread over the cores.
+    is_needed = "exchange = of_exchange AND symbol = of_symbol AND seq >= ifnull(since, seq) AND seq <= last_seq"
+    fresh = lines.join(needed, F.expr(is_needed), "left_semi")
     messages = materialize(union_all(book_messages(decode_feed(fresh)), usable.drop("before_seq")).join(spans, market))
 
     levels = resting_levels(messages.where("seq < first_seq"), MARKET, ["seq"]).join(spans, market)

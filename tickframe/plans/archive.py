@@ -104,7 +104,9 @@ def archive_day(
     planned = archive_daily_plan(spark, data_dir, year).where(F.col("archive_date") == day)
     with scratch_scope() as keep:
         plan = materialize(derive(_of_instruments(planned, names), symbol="market"))
-        lines = _archived_lines(spark, data_dir, names, year).join(plan, list(MARKET), "left_semi")
+        # Naming a market costs more than reading a line, so the plan is narrowed rather than the feed.
+        feed = read_for_parsing(spark, data_dir, "feed_messages")
+        lines = feed.join(_of_named_markets(plan, names, year), list(MARKET), "left_semi")
         messages = run.decode(lines)
         prices = (f"{side}price{level}" for side in SIDES for level in range(ARCHIVE_DEPTH))
         levels = " + ".join(f"int({known(price)} IS NOT NULL)" for price in prices)
@@ -269,9 +271,12 @@ class _ArchiveRun:
 
 def _archived_lines(spark: SparkSession, data_dir: str, names: Sequence[str] | None, year: int) -> DataFrame:
     """The feed of the markets that have an instrument name, or one of the given ones."""
+    return _of_named_markets(read_for_parsing(spark, data_dir, "feed_messages"), names, year)
+
+
+def _of_named_markets(rows: DataFrame, names: Sequence[str] | None, year: int) -> DataFrame:
     name = F.expr(instrument_name("symbol", year))
-    lines = read_for_parsing(spark, data_dir, "feed_messages")
-    return lines.where(name.isNotNull() if names is None else name.isin(list(names)))
+    return rows.where(name.isNotNull() if names is None else name.isin(list(names)))
 
 
 def _of_instruments(rows: DataFrame, names: Sequence[str] | None) -> DataFrame:

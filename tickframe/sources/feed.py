@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ _LINE = """type STRING, name STRING, isSnapshot BOOLEAN, timestamp STRING, local
     bids ARRAY<STRUCT<price DOUBLE, amount DOUBLE>>, asks ARRAY<STRUCT<price DOUBLE, amount DOUBLE>>,
     id BIGINT, price DOUBLE, amount DOUBLE, side STRING"""
 
+_UTC_CLOCK = r'T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|\+00:00)"'
+
 # This venue sends no usable time with its books, so the time of capture stands in.
 _LOCALLY_TIMED_EXCHANGE = "gateio"
 
@@ -36,12 +39,17 @@ def may_be_trades(lines: DataFrame) -> DataFrame:
 def may_bear_on(lines: DataFrame, days: Sequence[date]) -> DataFrame:
     """Skip, without parsing them, lines that can be neither liquidations nor of these days in any time zone.
 
-    Null, unclosed and dateless lines may be of any day, so they always pass.
+    A neighbouring date counts unless its time is plainly in UTC. Null, unclosed and dateless lines may be of any day,
+    so they always pass.
     """
-    near = "|".join(sorted({str(day + timedelta(days=shift)) for day in days for shift in (-1, 0, 1)}))
+    around = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
+    dates = [str(day) if day in days else f"{day}(?!{_UTC_CLOCK})" for day in sorted(around)]
+    # A pattern that starts with fixed text is found much faster.
+    start = commonprefix(dates)
+    near = f"{start}(?:{'|'.join(each.removeprefix(start) for each in dates)})"
     is_dateless = r"""try_cast(regexp_extract(line, r'"(\d{4}-\d\d-\d\d)') AS DATE) IS NULL"""
     of_any_day = f"NOT {is_closed('line')} OR {is_dateless}"
-    return lines.where(f"{may_hold_string('line', 'liquidation')} OR line RLIKE '{near}' OR {of_any_day}")
+    return lines.where(f"{may_hold_string('line', 'liquidation')} OR line RLIKE r'{near}' OR {of_any_day}")
 
 
 def decode_feed(lines: DataFrame) -> DataFrame:
