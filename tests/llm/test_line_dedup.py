@@ -133,3 +133,16 @@ def test_a_corpus_too_large_for_one_pass_loses_no_link(spark, settings, monkeypa
     with settings({PASS_CHARACTERS_SETTING: room}):
         assert_rows(dedup_lines(spark.createDataFrame(rows, made_up.DOCUMENTS)), expected_rows(rows, LineRule()))
     assert max(sizes) < 1.2 * room < sum(sizes)
+
+
+def test_tables_of_lines_do_not_pile_up_in_the_driver(spark, settings, executed_plans):
+    rng, lines = random.Random(9), []
+    for _ in range(70):
+        words = made_up.words(rng, 12)
+        lines += [" ".join(words)] * 2 + [" ".join([*words, "too"])]
+    rows = list(enumerate(lines))
+    # Each table of repeats, candidates or groups would fit this bound on its own.
+    with settings({BROADCAST_BYTES_SETTING: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        cleaned = dedup_lines(spark.createDataFrame(rows, made_up.DOCUMENTS))
+        assert sum(plan.count("BroadcastExchange") for plan in executed_plans) == 0
+        assert_rows(cleaned, expected_rows(rows, LineRule()))
