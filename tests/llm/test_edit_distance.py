@@ -3,7 +3,16 @@
 import random
 
 from tests.llm import brute_force
-from tickframe.llm.edit_distance import counts_allow, letter_counts, possibly_within, within_edit_distance
+from tickframe.llm.edit_distance import (
+    LONGEST_CODED,
+    codes_allow,
+    counts_allow,
+    letter_counts,
+    possibly_within,
+    reversed_codes,
+    triple_codes,
+    within_edit_distance,
+)
 
 PAIRS = "number INT, one STRING, other STRING, allowed INT"
 ALPHABETS = ("etaoinshr dl", "eéèaàoöü ßñn", "абвгдеж иклм", "日本語中文字 かなカナ語", "etaoins hr😀😁𠀀")
@@ -51,3 +60,23 @@ def test_texts_that_only_share_a_phrase_are_turned_down_before_their_distance(sp
 def test_letter_counts_tell_long_texts_of_other_words_apart(spark):
     rows = [(0, "the end " * 900, "the fog " * 900, 1_440), (1, "the end " * 900, "the and " * 900, 1_440)]
     assert [row.number for row in spark.createDataFrame(rows, PAIRS).where(COUNTS_ALLOW).collect()] == [1]
+
+
+def test_codes_keep_texts_that_use_up_all_their_edits_and_turn_down_unrelated_ones(spark):
+    rng, close, unrelated = random.Random(3), [], []
+    for alphabet in ALPHABETS:
+        for length in (30, 64, 171):
+            text = letters(rng, alphabet, length)
+            for copy in corrupted(rng, alphabet, text):
+                close.append((text, copy, int(brute_force.edit_distance(text, copy))))
+        text = letters(rng, alphabet, LONGEST_CODED + 100)
+        close += [(text, text[200:], 200), (text, text[50:], 50), ("", text[:9], 9)]
+        unrelated.append((-1, text[:400], text[400:800], 80))
+    close += [(other, one, distance) for one, other, distance in close]
+    pairs = spark.createDataFrame([(number, *pair) for number, pair in enumerate(close)] + unrelated, PAIRS)
+    coded = pairs.selectExpr("*", *(f"{triple_codes(side)} AS {side}_codes" for side in ("one", "other")))
+    possible = codes_allow(coded, ("one_codes", "other_codes"), ("one", "other"), "allowed")
+    assert sorted(row.number for row in possible.collect()) == list(range(len(close)))
+    backwards = (reversed_codes("one_codes"), reversed_codes("other_codes"))
+    possible = codes_allow(coded, backwards, ("reverse(one)", "reverse(other)"), "allowed")
+    assert sorted(row.number for row in possible.collect()) == list(range(len(close)))

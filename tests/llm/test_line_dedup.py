@@ -146,3 +146,24 @@ def test_tables_of_lines_do_not_pile_up_in_the_driver(spark, settings, executed_
         cleaned = dedup_lines(spark.createDataFrame(rows, made_up.DOCUMENTS))
         assert sum(plan.count("BroadcastExchange") for plan in executed_plans) == 0
         assert_rows(cleaned, expected_rows(rows, LineRule()))
+
+
+@pytest.mark.parametrize("bucket_rows", [4_096, 50])
+def test_lines_that_share_a_phrase_are_not_shuffled_pair_by_pair(spark, monkeypatch, bucket_rows):
+    rng, pairs, sizes, alike = random.Random(10), [], [], line_dedup._alike
+    # Made-up lines of random letters. The typos of each copy leave no seed intact outside the phrase that all share.
+    phrase = "".join(rng.choices("abcdefghijklmnop", k=40))
+    for _ in range(200):
+        own = rng.choices("abcdefghijklmnop", k=160)
+        misspelt = ["x" if place % 8 == 0 else letter for place, letter in enumerate(own)]
+        pairs.append((phrase + "".join(own), phrase + "".join(misspelt)))
+
+    def measured(candidates, *others):
+        sizes.append(candidates.count())
+        return alike(candidates, *others)
+
+    monkeypatch.setattr(line_dedup, "_alike", measured)
+    documents = spark.createDataFrame(list(enumerate(map("\n".join, pairs))), made_up.DOCUMENTS)
+    cleaned = dedup_lines(documents, bucket_rows=bucket_rows)
+    assert_rows(cleaned, [(number, line, 1) for number, (line, _) in enumerate(pairs)])
+    assert sum(sizes) < 20 * len(pairs)
